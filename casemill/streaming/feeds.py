@@ -1,0 +1,101 @@
+"""Reading a folder of Parquet files as a stream, and replaying a stored history as such a feed."""
+
+import math
+import posixpath
+from collections.abc import Callable
+from typing import NamedTuple, Protocol
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from casemill.functions.logic import holds
+from casemill.sources.store import current_release, latest_version, new_release
+
+
+class Feed(NamedTuple):
+    """A Parquet file, or a folder to which such files are added. Without a limit, one batch takes all."""
+
+    path: str
+    files_per_batch: int | None = None
+
+    def open(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        # By default Spark ignores files that are a week older than the newest it has seen.
+        reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        # A plain path must be a folder, while a pattern may also match a single file.
+        folder, name = posixpath.split(self.path.rstrip("/"))
+        return reader.parquet(posixpath.join(folder, f"{{{name}}}"))
+
+
+class Consumer(Protocol):
+    """Stored tables that take in a stream of rows with the schema `source`."""
+
+    source: StructType
+
+    def __init__(self, spark: SparkSession, folder: str): ...
+
+    def absorb(self, rows: DataFrame, batch: str, /) -> None:
+        """Take in one batch. After a stop, the same rows come again under the same id."""
+
+    def read(self) -> DataFrame:
+        """The result so far."""
+
+
+def consume(
+    stream: DataFrame, absorb: Callable[[DataFrame, str], None], progress_dir: str, every: str | None = None
+) -> None:
+    """Pass each batch that `progress_dir` does not list as done to `absorb`, with its id.
+
+    This returns once it has caught up. With an interval such as '5 minutes' in `every`, it keeps
+    looking for new files until the query is stopped.
+    """
+
+    def handle(rows: DataFrame, number: int) -> None:
+        # Batch numbers start over with a new progress folder; the query's id does not repeat.
+        query = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        absorb(rows, f"{query}/{number}")
+
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", progress_dir)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
+
+
+def follow(spark: SparkSession, kind: type[Consumer], feed: Feed, folder: str, every: str | None = None) -> DataFrame:
+    """Bring the tables in `folder` up to date with a feed, from wherever the last run stopped."""
+    consumer = kind(spark, folder)
+    consume(feed.open(spark, kind.source), consumer.absorb, f"{folder}/progress", every)
+    return consumer.read()
+
+
+def backfill(kind: type[Consumer], history: DataFrame, arrived_at: str, folder: str, batches: int = 3) -> DataFrame:
+    """Fill the tables in `folder` by streaming a stored history through them, in about that many batches.
+
+    The history is laid out as a feed only once per folder, so a stopped backfill resumes.
+    """
+    spark, replay = history.sparkSession, f"{folder}/replay"
+    if not latest_version(spark, replay).number:
+        with new_release(spark, replay) as target:
+            periods = history.withColumn("period", _period(history, arrived_at, batches))
+            periods.write.parquet(target, partitionBy="period")
+    path = current_release(spark, replay)
+    feed = Feed(path, math.ceil(len(spark.read.schema(kind.source).parquet(path).inputFiles()) / batches))
+    consumer = kind(spark, folder)
+    consume(feed.open(spark, kind.source), consumer.absorb, f"{replay}/progress")
+    return consumer.read()
+
+
+def in_order_of_arrival(history: DataFrame, arrived_at: str, count: int) -> list[DataFrame]:
+    """Cut a history into `count` consecutive periods of similar size. Equal times stay together."""
+    period = _period(history, arrived_at, count)
+    return [history.where(period == number) for number in range(count)]
+
+
+def _period(history: DataFrame, arrived_at: str, count: int) -> Column:
+    if count < 1:
+        raise ValueError("A history needs at least one period")
+    seconds = (F.col(arrived_at) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long")
+    levels = [number / count for number in range(1, count)]
+    ends = history.select(seconds.alias("seconds")).approxQuantile("seconds", levels, 0.01) if levels else []
+    return sum((holds(seconds > end).cast("int") for end in ends), F.lit(0))
