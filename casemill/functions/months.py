@@ -1,6 +1,7 @@
 """Reporting months, which are text of the form YYYY-MM."""
 
 import re
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -77,6 +78,11 @@ def month_number_in_hyphenated(name: Column | str) -> Column:
     return _number_of_name(F.regexp_extract(F.lower(name), piece, 1))
 
 
+def utc_now() -> Column:
+    """The present time in UTC, as all tables keep it, whatever the session's time zone."""
+    return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
 def month_index(month: str) -> int:
     """`month_index_of` for a month given as a parameter, which must be valid."""
     if not re.fullmatch(_MONTH, month):

@@ -24,7 +24,9 @@ class BatchOutcome(NamedTuple):
     blocked_agencies: int
 
 
-def run_batch(files: DataFrame, dataset: str, data_dir: str, out_dir: str, run_id: str | None = None) -> BatchOutcome:
+def run_batch(
+    files: DataFrame, dataset: str, data_dir: str, out_dir: str, run_id: str | None = None, program: str = ""
+) -> BatchOutcome:
     """Take sheets whose `content` is CSV text to Gold, with the county list and corrections of `data_dir`.
 
     Called again with the `run_id` of a stopped run, it goes on after the last finished stage.
@@ -34,10 +36,10 @@ def run_batch(files: DataFrame, dataset: str, data_dir: str, out_dir: str, run_i
     silver_path, report_path, gold_path = (f"{out_dir}/{dataset}_{name}" for name in ("silver", "report", "gold"))
 
     def bronze() -> dict:
-        return {"rejected_files": ingest_sheets(files, dataset, out_dir).rejected.count()}
+        return {"rejected_files": ingest_sheets(files, dataset, out_dir, program).rejected.count()}
 
     def silver() -> dict:
-        published = publish_silver(spark, dataset, bronze_path, silver_path, report_path, data_dir)
+        published = publish_silver(spark, dataset, bronze_path, silver_path, report_path, data_dir, program)
         return {"blocked_agencies": published.gate.warn_if_blocked()}
 
     def gold() -> dict:

@@ -1,11 +1,10 @@
 """Ingesting a landing folder into Bronze tables, with a report of the files turned away."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from casemill.functions.logic import first_label
 from casemill.functions.months import month_in_file_name
@@ -15,11 +14,13 @@ from casemill.schemas import ELIGIBILITY_BRONZE, INT, LONG, TEXT, TIMELINESS_BRO
 from casemill.session import cached
 from casemill.sources.landing import CSV, XLS, XLSX, is_delivery, read_landing_folder
 from casemill.sources.store import Table, write_report
-from casemill.sources.workbooks import DATA_SHEETS, UNREADABLE, sheet_cells, sheets_as_csv
+from casemill.sources.workbooks import UNREADABLE, sheet_cells, sheets_as_csv
 from casemill.vocabulary import ELIGIBILITY, TIMELINESS, require_dataset
 
 ALL_FORMATS = (CSV, XLS, XLSX)
 
+BRONZE_SCHEMAS = {ELIGIBILITY: ELIGIBILITY_BRONZE, TIMELINESS: TIMELINESS_BRONZE}
+
 _CELL_COLUMNS = {
     "file_id": LONG,
     "agency_id": LONG,
@@ -32,20 +33,6 @@ _CELL_COLUMNS = {
 WORKBOOK_CELLS = declare(**_CELL_COLUMNS, required=_CELL_COLUMNS)
 
 
-class SheetLayout(NamedTuple):
-    """How the files of one dataset become Bronze rows."""
-
-    lines: Callable[[DataFrame], DataFrame]
-    rows: Callable[[DataFrame], DataFrame]
-    schema: StructType
-
-
-LAYOUTS = {
-    ELIGIBILITY: SheetLayout(sheets.eligibility_lines, sheets.eligibility_rows, ELIGIBILITY_BRONZE),
-    TIMELINESS: SheetLayout(sheets.all_lines, sheets.timeliness_rows, TIMELINESS_BRONZE),
-}
-
-
 class Ingested(NamedTuple):
     """The stored Bronze rows, and the stored report of rejected files."""
 
@@ -55,12 +42,10 @@ class Ingested(NamedTuple):
 
 def bronze_table(spark: SparkSession, bronze_dir: str, dataset: str) -> Table:
     require_dataset(dataset)
-    return Table(spark, f"{bronze_dir}/{dataset}_bronze", LAYOUTS[dataset].schema, month_column="report_month")
+    return Table(spark, f"{bronze_dir}/{dataset}_bronze", BRONZE_SCHEMAS[dataset], month_column="report_month")
 
 
-def as_text(
-    files: DataFrame, formats: Collection[str] = ALL_FORMATS, data_sheets: Mapping[str, str] = DATA_SHEETS
-) -> DataFrame:
+def as_text(files: DataFrame, formats: Collection[str] = ALL_FORMATS, program: str = "") -> DataFrame:
     """Binary deliveries of the given formats as CSV text, so that one parser serves them all."""
     if not formats or not set(formats) <= set(ALL_FORMATS):
         raise ValueError(f"Expected some of the formats {', '.join(ALL_FORMATS)}, got {formats!r}")
@@ -70,25 +55,30 @@ def as_text(
         rejection = first_label({UNREADABLE: ~F.is_valid_utf8(text)})
         texts.append(files.where(is_delivery(CSV)).withColumns({"rejection": rejection, "content": text}))
     if excel := [extension for extension in formats if extension != CSV]:
-        texts.append(sheets_as_csv(files.where(is_delivery(*excel)), data_sheets))
+        texts.append(sheets_as_csv(files.where(is_delivery(*excel)), program))
     return union_all(*texts)
 
 
 def ingest_folder(
-    spark: SparkSession, dataset: str, landing_dir: str, bronze_dir: str, formats: Collection[str] = ALL_FORMATS
+    spark: SparkSession,
+    dataset: str,
+    landing_dir: str,
+    bronze_dir: str,
+    formats: Collection[str] = ALL_FORMATS,
+    program: str = "",
 ) -> Ingested:
     """Rebuild a dataset's Bronze table from its landing folder."""
     require_dataset(dataset)
-    return ingest_sheets(as_text(read_landing_folder(spark, landing_dir, dataset), formats), dataset, bronze_dir)
+    files = as_text(read_landing_folder(spark, landing_dir, dataset), formats, program)
+    return ingest_sheets(files, dataset, bronze_dir, program)
 
 
-def ingest_sheets(files: DataFrame, dataset: str, bronze_dir: str) -> Ingested:
+def ingest_sheets(files: DataFrame, dataset: str, bronze_dir: str, program: str = "") -> Ingested:
     """Rebuild a dataset's Bronze table from files whose `content` is CSV text."""
     table = bronze_table(files.sparkSession, bronze_dir, dataset)
-    layout = LAYOUTS[dataset]
-    with cached(layout.lines(files)) as lines:
+    with cached(sheets.sheet_lines(files, dataset, program)) as lines:
         rejected = write_report(sheets.rejected_files(lines), f"{bronze_dir}/{dataset}_rejected")
-        return Ingested(table.overwrite(layout.rows(lines)), rejected)
+        return Ingested(table.overwrite(sheets.bronze_rows(lines, dataset)), rejected)
 
 
 def ingest_workbook_cells(workbooks: DataFrame, bronze_dir: str) -> Ingested:

@@ -15,7 +15,7 @@ from casemill.functions import csv_text
 from casemill.functions.logic import first_label
 from casemill.functions.months import month_in_file_name
 from casemill.functions.text import collapse_space
-from casemill.vocabulary import REPORT_CELLS, SHEET_COLUMNS, SHEET_HEADERS
+from casemill.vocabulary import ELIGIBILITY, REPORT_CELLS, SHEET_COLUMNS, sheet_headers
 
 FILE_COLUMNS = ("file_id", "agency_id", "dataset", "file_name", "report_month")
 
@@ -34,7 +34,40 @@ def header_texts(record: Column) -> Column:
     return F.transform(csv_text.raw_cells(record), lambda cell: collapse_space(csv_text.unquote(cell)))
 
 
-def eligibility_lines(files: DataFrame, headers: Mapping[str, str] = SHEET_HEADERS) -> DataFrame:
+def sheet_lines(files: DataFrame, dataset: str, program: str = "") -> DataFrame:
+    """The lines of a dataset's files, whose `content` is CSV text."""
+    return _caseload_lines(files, program) if dataset == ELIGIBILITY else _all_lines(files)
+
+
+def bronze_rows(lines: DataFrame, dataset: str) -> DataFrame:
+    """Lines as Bronze rows, their cells as received.
+
+    Caseload rows have the ten standard columns, null where empty or absent. Processing rows have
+    their first four cells, empty text where empty or absent.
+    """
+    if dataset == ELIGIBILITY:
+        cells = {column: csv_text.cell_at("cells", F.col("positions")[column]) for column in SHEET_COLUMNS}
+    else:
+        cells = {name: F.ifnull(csv_text.cell_at("cells", at), F.lit("")) for at, name in enumerate(REPORT_CELLS)}
+    return (
+        lines.where(F.col("row_idx").isNotNull())
+        .withColumn("cells", csv_text.raw_cells("record"))
+        .select(
+            "agency_id",
+            F.col("file_name").alias("source_file"),
+            "row_idx",
+            "report_month",
+            *(cell.alias(name) for name, cell in cells.items()),
+        )
+    )
+
+
+def rejected_files(lines: DataFrame) -> DataFrame:
+    """Each file that was turned away, with its `rejection`."""
+    return lines.where(F.col("rejection").isNotNull()).select(*FILE_COLUMNS, "rejection")
+
+
+def _caseload_lines(files: DataFrame, program: str) -> DataFrame:
     """The lines of caseload sheets from below the header through State Total.
 
     `positions` tells where each standard column stands in the file, so columns may come in any
@@ -42,7 +75,7 @@ def eligibility_lines(files: DataFrame, headers: Mapping[str, str] = SHEET_HEADE
     """
     positions = (
         (F.nullifzero(F.array_position("header", header)) - 1).cast("int").alias(column)
-        for header, column in headers.items()
+        for header, column in sheet_headers(program).items()
     )
     county_position = F.col("positions.county_name")
 
@@ -62,29 +95,12 @@ def eligibility_lines(files: DataFrame, headers: Mapping[str, str] = SHEET_HEADE
     return _lines(sheets, rejections, HEADER_ROW + 1, F.col("end"), "positions")
 
 
-def all_lines(files: DataFrame) -> DataFrame:
+def _all_lines(files: DataFrame) -> DataFrame:
     """Every line of each file, for sheets whose layout is worked out later."""
     size = F.zeroifnull(F.array_size("records"))
     return _lines(_with_records(files), {NO_RECORDS: size == 0}, 0, size)
 
 
-def eligibility_rows(lines: DataFrame) -> DataFrame:
-    """Bronze caseload rows: the ten standard columns as received, null where empty or absent."""
-    cells = {column: csv_text.cell_at("cells", F.col(f"positions.{column}")) for column in SHEET_COLUMNS}
-    return _rows(lines, cells)
-
-
-def timeliness_rows(lines: DataFrame) -> DataFrame:
-    """Bronze processing rows: the first four cells as received, empty text where empty or absent."""
-    cells = {name: F.coalesce(csv_text.cell_at("cells", at), F.lit("")) for at, name in enumerate(REPORT_CELLS)}
-    return _rows(lines, cells)
-
-
-def rejected_files(lines: DataFrame) -> DataFrame:
-    """Each file that was turned away, with its `rejection`."""
-    return lines.where(F.col("rejection").isNotNull()).select(*FILE_COLUMNS, "rejection")
-
-
 def _with_records(files: DataFrame) -> DataFrame:
     return files.withColumns(
         {
@@ -103,17 +119,3 @@ def _lines(sheets: DataFrame, rejections: Mapping[str, Column], start: int, end:
         .select(*FILE_COLUMNS, "rejection", *kept, F.posexplode_outer(body).alias("row_idx", "record"))
         .withColumn("row_idx", F.col("row_idx") + start)
     )
-
-
-def _rows(lines: DataFrame, cells: Mapping[str, Column]) -> DataFrame:
-    return (
-        lines.where(F.col("row_idx").isNotNull())
-        .withColumn("cells", csv_text.raw_cells("record"))
-        .select(
-            "agency_id",
-            F.col("file_name").alias("source_file"),
-            "row_idx",
-            "report_month",
-            *(cell.alias(name) for name, cell in cells.items()),
-        )
-    )

@@ -1,12 +1,12 @@
 """The append-only log of check results, and what can be read from it."""
 
 import time
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.functions.logic import any_of, first_label, holds, mapped, verdict
+from casemill.functions.months import utc_now
 from casemill.operators.joins import spread_join
 from casemill.operators.ordering import SLICE, rank_within, running_total, slice_groups
 from casemill.schemas import MONITORING_RESULTS
@@ -39,7 +39,7 @@ class EvidenceLog:
         run_id = time.time_ns() // 1000 if run_id is None else run_id
         stamps = {
             "run_id": F.lit(run_id).cast("long"),
-            "run_timestamp": F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz"),
+            "run_timestamp": utc_now(),
             "reporting_month": F.lit(month and f"{month}-01").cast("date"),
         }
         rows = with_severity(findings).withColumns(stamps).select(*MONITORING_RESULTS.names)

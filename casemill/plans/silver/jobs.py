@@ -93,7 +93,7 @@ def timeliness_validation_report(spark: SparkSession, data_dir: str, out_dir: st
 def validation_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each agency one verdict per staged table, judging a table by the columns it really has."""
     counties = read_table(spark, data_dir, "county_reference")
-    staged = {name: spark.read.parquet(table_path(data_dir, f"{name}_staged")) for name in REPORT_DATASETS}
+    staged = {name: spark.read.parquet(table_path(spark, data_dir, f"{name}_staged")) for name in REPORT_DATASETS}
     summaries = {name: validation.validate(rows, counties).summary() for name, rows in staged.items()}
     return labelled("dataset", summaries).drop("rules")
 
@@ -139,8 +139,8 @@ def warehouse_typed_load(spark: SparkSession, data_dir: str, out_dir: str | None
     warehouse_dir = work_folder(spark, out_dir)
 
     def load(dataset: str) -> DataFrame:
-        loaded = warehouse.load_staged_files(spark, dataset, table_path(data_dir, f"{dataset}_staged"), warehouse_dir)
-        return warehouse.control_totals(loaded, dataset)
+        staged = table_path(spark, data_dir, f"{dataset}_staged")
+        return warehouse.control_totals(warehouse.load_staged_files(spark, dataset, staged, warehouse_dir), dataset)
 
     totals = concurrently(spark, *(partial(load, dataset) for dataset in REPORT_DATASETS))
     return labelled("dataset", dict(zip(REPORT_DATASETS, totals)))
@@ -170,8 +170,9 @@ def timeliness_month_replace(
 
 
 def _publish(spark: SparkSession, dataset: str, data_dir: str, out_dir: str) -> DataFrame:
-    bronze_path = table_path(data_dir, f"{dataset}_bronze")
-    published = publish_silver(spark, dataset, bronze_path, f"{out_dir}/{dataset}", f"{out_dir}/{dataset}_report", data_dir)
+    bronze_path = table_path(spark, data_dir, f"{dataset}_bronze")
+    silver_path, report_path = f"{out_dir}/{dataset}_silver", f"{out_dir}/{dataset}_report"
+    published = publish_silver(spark, dataset, bronze_path, silver_path, report_path, data_dir)
     published.gate.warn_if_blocked()
     return published.rows
 

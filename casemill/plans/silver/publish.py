@@ -39,11 +39,12 @@ def publish_silver(
     silver_path: str,
     report_path: str,
     data_dir: str | None = None,
+    program: str = "",
 ) -> Published:
     """Publish a dataset from stored Bronze. Caseload needs the corrections and counties of `data_dir`."""
     require_dataset(dataset)
     if dataset == TIMELINESS:
-        return publish_processing(read_path(spark, bronze_path, TIMELINESS_BRONZE), silver_path, report_path)
+        return publish_processing(read_path(spark, bronze_path, TIMELINESS_BRONZE), silver_path, report_path, program)
     if data_dir is None:
         raise ValueError("Caseload rows need the folder that holds name_corrections and county_reference")
     lookups = read_tables(spark, data_dir, "name_corrections", "county_reference")
@@ -68,14 +69,14 @@ def publish_caseload(
         return _publish(ELIGIBILITY, rows, report, silver_path)
 
 
-def publish_processing(bronze: DataFrame, silver_path: str, report_path: str) -> Published:
+def publish_processing(bronze: DataFrame, silver_path: str, report_path: str, program: str = "") -> Published:
     """Publish processing rows.
 
     The report has three parts: `agencies` with rule results and warnings, `workbooks` with the
     state of each layout, and `totals` with each section's printed TOTAL beside its details.
     """
     spark = bronze.sparkSession
-    with cached(sections.typed(sections.mark_rows(bronze))) as marked:
+    with cached(sections.typed(sections.mark_rows(bronze, program))) as marked:
         details = marked.where(F.col("role") == sections.DETAIL)
         checked, rules = validate(details)
         rules = [rule for rule in rules if rule.name != TOTAL_RECONCILIATION]

@@ -5,8 +5,6 @@ few rows that matter (titles, headers and totals) are aggregated into one layout
 Every row then finds its role by comparing its position with that layout.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +12,9 @@ from casemill.functions.logic import all_of, any_of, first_label, holds, stacked
 from casemill.functions.text import empty_to_null, strip, without
 from casemill.operators.conversion import COUNT, RATE, convert
 from casemill.operators.joins import spread_join
-from casemill.vocabulary import APPLICATIONS, PROCESSING_TYPES, REDETERMINATIONS, REPORT_CELLS, WORKBOOK
+from casemill.vocabulary import APPLICATIONS, PROCESSING_TYPES, REDETERMINATIONS, REPORT_CELLS, WORKBOOK, section_title
 
-# The title of each section, upper-cased, and the header row that follows it.
-SECTION_TITLES = {APPLICATIONS: "FOOD BENEFITS APPLICATIONS", REDETERMINATIONS: "FOOD BENEFITS REDETERMINATIONS"}
+# The header row that follows the title of each section.
 SECTION_HEADER = ("Region", "Disposed", "Timely", "Percent")
 
 # Rows between header and total that report nothing, upper-cased.
@@ -35,7 +32,7 @@ CONVERSIONS = {"disposed_count": COUNT, "timely_count": COUNT, "source_percent":
 _BLOCK_BITS = 16
 
 
-def mark_rows(bronze: DataFrame, titles: Mapping[str, str] = SECTION_TITLES) -> DataFrame:
+def mark_rows(bronze: DataFrame, program: str = "") -> DataFrame:
     """Every Bronze row, trimmed, with its section's `processing_type` and its `role`.
 
     The role is DETAIL, TOTAL or null. In a workbook with a `layout_fault` it is always null.
@@ -48,7 +45,7 @@ def mark_rows(bronze: DataFrame, titles: Mapping[str, str] = SECTION_TITLES) ->
     }
     roles = {TOTAL: any_of(row == _total(section) for section in PROCESSING_TYPES), DETAIL: ~_is_filler()}
     return (
-        spread_join(cells, _layouts(cells, titles), WORKBOOK, "left")
+        spread_join(cells, _layouts(cells, program), WORKBOOK, "left")
         .withColumn("processing_type", F.when(F.col("layout_fault").isNull(), first_label(inside)))
         .select(
             *WORKBOOK,
@@ -119,7 +116,7 @@ def reconcile_totals(typed_rows: DataFrame) -> DataFrame:
     )
 
 
-def _layouts(cells: DataFrame, titles: Mapping[str, str]) -> DataFrame:
+def _layouts(cells: DataFrame, program: str) -> DataFrame:
     """Per workbook its month, its `layout_fault`, and each section's header, total and end position."""
 
     def within(section: str, position: Column) -> Column:
@@ -134,7 +131,7 @@ def _layouts(cells: DataFrame, titles: Mapping[str, str]) -> DataFrame:
         "MISSING_HEADER": any_of(_header(section).isNull() for section in PROCESSING_TYPES),
     }
     return (
-        _landmarks(cells, titles)
+        _landmarks(cells, program)
         .withColumns({f"{s}_end": _first_after(all_titles, _title(s)) for s in PROCESSING_TYPES})
         .withColumns({f"{s}_header": within(s, _first_after("headers", _title(s))) for s in PROCESSING_TYPES})
         .withColumns({f"{s}_total": within(s, _first_after("totals", _header(s))) for s in PROCESSING_TYPES})
@@ -143,7 +140,7 @@ def _layouts(cells: DataFrame, titles: Mapping[str, str]) -> DataFrame:
     )
 
 
-def _landmarks(cells: DataFrame, titles: Mapping[str, str]) -> DataFrame:
+def _landmarks(cells: DataFrame, program: str) -> DataFrame:
     """Per workbook its titles and months, and the header and total positions that can matter.
 
     A sheet may repeat its header without end, so positions are first gathered per block of rows.
@@ -152,7 +149,8 @@ def _landmarks(cells: DataFrame, titles: Mapping[str, str]) -> DataFrame:
     """
     row = F.col("row_idx")
     is_header = all_of(F.col(cell) == text for cell, text in zip(REPORT_CELLS, SECTION_HEADER))
-    is_title = {s: any_of(F.upper(cell) == titles[s] for cell in REPORT_CELLS) for s in PROCESSING_TYPES}
+    upper_cased = [F.upper(cell) for cell in REPORT_CELLS]
+    is_title = {s: F.lit(section_title(s, program)).isin(upper_cased) for s in PROCESSING_TYPES}
     blocks = cells.groupBy(*WORKBOOK, F.shiftright(row, _BLOCK_BITS)).agg(
         F.min("report_month").alias("reporting_month"),
         F.max("report_month").alias("last_month"),

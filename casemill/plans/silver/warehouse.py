@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemill.functions.months import utc_now
 from casemill.functions.ratios import money_total
 from casemill.schemas import INPUT_TABLES, MONEY
 from casemill.sources.store import Table
@@ -10,6 +11,13 @@ from casemill.streaming.feeds import Feed, consume
 from casemill.vocabulary import ELIGIBILITY, require_dataset
 
 
+def stage(silver: DataFrame, dataset: str, staged_path: str) -> None:
+    """Add published Silver rows to the staged files of their dataset, stamped with the present time."""
+    require_dataset(dataset)
+    rows = silver.withColumn("loaded_at", utc_now()).select(*INPUT_TABLES[f"{dataset}_staged"].names)
+    rows.write.parquet(staged_path, mode="append")
+
+
 def load_staged_files(spark: SparkSession, dataset: str, staged_path: str, warehouse_dir: str) -> DataFrame:
     """Append the files at `staged_path` that were not loaded yet, and return the whole table."""
     require_dataset(dataset)
@@ -17,8 +25,8 @@ def load_staged_files(spark: SparkSession, dataset: str, staged_path: str, wareh
     if dataset == ELIGIBILITY:
         # The cast rounds the double's shortest decimal form, so 1.005 becomes 1.01.
         staged = staged.withColumn("avg_payment_per_case", F.col("avg_payment_per_case").try_cast(MONEY))
-    table = Table(spark, f"{warehouse_dir}/{dataset}", staged.schema)
-    consume(staged, table.append, f"{warehouse_dir}/{dataset}_progress")
+    table = Table(spark, f"{warehouse_dir}/{dataset}_loaded", staged.schema)
+    consume(staged, table.append, f"{table.path}/progress")
     return table.read()
 
 

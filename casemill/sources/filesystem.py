@@ -12,6 +12,9 @@ class Folder:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._child(name))
+
     def names(self) -> list[str]:
         """The sorted names in the folder, hidden ones aside; none if there is no such folder."""
         if not self._system.isDirectory(self._path):
@@ -34,7 +37,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
+        if self.has(name) or not self._system.rename(draft, target):
             raise FileExistsError(f"Another writer created {target.toString()} first")
 
     def _child(self, name: str):

@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from casemill.schemas import INPUT_TABLES
+from casemill.sources.filesystem import Folder
 from casemill.sources.store import Table
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where an input table lies: a Parquet file, or a folder of them, called `<name>.parquet`."""
-    return f"{data_dir}/{name}.parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where an input table lies: in Parquet as `<name>.parquet`, or else as a job stored it, as `<name>`."""
+    folder = Folder(spark, data_dir)
+    is_stored = not folder.has(f"{name}.parquet") and folder.has(name)
+    return f"{data_dir}/{name}" if is_stored else f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    return read_path(spark, table_path(spark, data_dir, name), INPUT_TABLES[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -6,9 +6,8 @@ cells out of the right sheet; everything that is done with them happens in DataF
 
 import csv
 import io
-import re
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,11 +18,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from casemill.schemas import INT, LONG, TEXT, declare
 from casemill.sources import xls, xlsx
-from casemill.vocabulary import ELIGIBILITY
-
-# The name of each dataset's data sheet, upper-cased and without spaces, as a regular expression.
-# A dataset that is not listed has its data on the first sheet.
-DATA_SHEETS = {ELIGIBILITY: "CNTYWEBDATA"}
+from casemill.vocabulary import ELIGIBILITY, caseload_sheet_name
 
 UNREADABLE = "UNREADABLE"
 NO_DATA_SHEET = "NO_DATA_SHEET"
@@ -45,7 +40,7 @@ for _module in (xls, xlsx, sys.modules[__name__]):
     cloudpickle.register_pickle_by_value(_module)
 
 
-def sheet_cells(workbooks: DataFrame, data_sheets: Mapping[str, str] = DATA_SHEETS) -> DataFrame:
+def sheet_cells(workbooks: DataFrame, program: str = "") -> DataFrame:
     """One row per non-empty cell of each data sheet: sheet_name, row_idx, col_idx and cell_text.
 
     A workbook that gives no cells has one row without a position, with its `rejection` if any.
@@ -56,20 +51,23 @@ def sheet_cells(workbooks: DataFrame, data_sheets: Mapping[str, str] = DATA_SHEE
             yield {"sheet_name": sheet_name, "cells": cells[start : start + _CELLS_PER_ROW]}
 
     schema = declare(**_FILE, rejection=TEXT, sheet_name=TEXT, cells=ArrayType(_CELL))
-    return _decode(workbooks, data_sheets, rows, schema).select("*", F.inline_outer("cells")).drop("cells")
+    return _decode(workbooks, program, rows, schema).select("*", F.inline_outer("cells")).drop("cells")
 
 
-def sheets_as_csv(workbooks: DataFrame, data_sheets: Mapping[str, str] = DATA_SHEETS) -> DataFrame:
+def sheets_as_csv(workbooks: DataFrame, program: str = "") -> DataFrame:
     """One row per workbook with its data sheet as CSV text in `content`, or with a `rejection`."""
 
     def rows(sheet_name: str | None, cells: Cells) -> Iterator[dict]:
         yield {"content": _csv_text(cells)}
 
-    return _decode(workbooks, data_sheets, rows, declare(**_FILE, rejection=TEXT, content=TEXT))
+    return _decode(workbooks, program, rows, declare(**_FILE, rejection=TEXT, content=TEXT))
 
 
-def _decode(workbooks: DataFrame, data_sheets: Mapping[str, str], make_rows, schema: StructType) -> DataFrame:
+def _decode(
+    workbooks: DataFrame, program: str, make_rows: Callable[[str | None, Cells], Iterator[dict]], schema: StructType
+) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
+    data_sheets = {ELIGIBILITY: caseload_sheet_name(program)}
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, consumed = [], 0
@@ -86,11 +84,11 @@ def _decode(workbooks: DataFrame, data_sheets: Mapping[str, str], make_rows, sch
     return workbooks.select(*_FILE, "content").mapInArrow(decode, schema)
 
 
-def _read_data_sheet(content: bytes, pattern: str | None) -> tuple[str | None, str | None, Cells]:
+def _read_data_sheet(content: bytes, wanted: str | None) -> tuple[str | None, str | None, Cells]:
     """The rejection, if any, and the name and sorted non-empty cells of the data sheet."""
     try:
         book = xls.XlsWorkbook(content) if content.startswith(xls.SIGNATURE) else xlsx.XlsxWorkbook(content)
-        sheet = _choose_sheet(book.sheet_names, pattern)
+        sheet = _choose_sheet(book.sheet_names, wanted)
         if sheet is None:
             return NO_DATA_SHEET, None, []
         cells = sorted(cell for cell in book.cells(sheet) if cell[2])
@@ -104,11 +102,15 @@ def _read_data_sheet(content: bytes, pattern: str | None) -> tuple[str | None, s
     return None, book.sheet_names[sheet], cells
 
 
-def _choose_sheet(names: list[str], pattern: str | None) -> int | None:
-    if names and (pattern is None or len(names) == 1):
+def _choose_sheet(names: list[str], wanted: str | None) -> int | None:
+    """The last sheet of the wanted name in any case and spacing, or the only one; if none is wanted, the first."""
+    if names and (wanted is None or len(names) == 1):
         return 0
-    matching = (index for index, name in enumerate(names) if re.fullmatch(pattern, name.upper().replace(" ", "")))
-    return max(matching, default=None)
+    return max((index for index, name in enumerate(names) if _squeezed(name) == _squeezed(wanted)), default=None)
+
+
+def _squeezed(name: str) -> str:
+    return name.upper().replace(" ", "")
 
 
 def _csv_text(cells: Cells) -> str:

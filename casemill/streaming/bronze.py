@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from casemill.functions.logic import first_label
 from casemill.functions.months import month_in_file_name
 from casemill.operators.combine import union_all
-from casemill.plans.bronze.ingest import LAYOUTS, bronze_table
-from casemill.plans.bronze.sheets import FILE_COLUMNS
+from casemill.plans.bronze.ingest import bronze_table
+from casemill.plans.bronze.sheets import FILE_COLUMNS, bronze_rows, sheet_lines
 from casemill.schemas import LANDED_FILES, LONG, TEXT, declare
 from casemill.session import cached, concurrently
 from casemill.sources.landing import CSV, is_delivery
@@ -47,11 +47,11 @@ class BronzeIngestion:
         new = files.join(self.ledger.read(), "file_id", "left_anti").dropDuplicates(["file_id"])
         is_sheet = F.col("dataset").isin(*REPORT_DATASETS) & is_delivery(CSV)
         skipped = new.where(~is_sheet).withColumn("report_month", month_in_file_name("file_name"))
-        parsed = (layout.lines(new.where(is_sheet & _is_of(dataset))) for dataset, layout in LAYOUTS.items())
+        parsed = (sheet_lines(new.where(is_sheet & _is_of(dataset)), dataset) for dataset in REPORT_DATASETS)
         with cached(union_all(*parsed, skipped.select(*FILE_COLUMNS))) as lines:
             appends = (
-                partial(self.bronze[dataset].append, layout.rows(lines.where(_is_of(dataset))), batch)
-                for dataset, layout in LAYOUTS.items()
+                partial(table.append, bronze_rows(lines.where(_is_of(dataset)), dataset), batch)
+                for dataset, table in self.bronze.items()
             )
             concurrently(files.sparkSession, *appends)
             statuses = {"SKIPPED": ~is_sheet, "REJECTED": F.isnotnull("rejection")}

@@ -64,6 +64,22 @@ WORKBOOK = ("agency_id", "source_file")
 REPORT_CELLS = ("c0", "c1", "c2", "c3")
 
 
+def sheet_headers(program: str = "") -> dict[str, str]:
+    """The standard headers on sheets that put the program's name in them, as in 'Total XYZ Payments'."""
+    payments = " ".join(f"Total {program} Payments".split())
+    return {payments if column == "total_payments" else header: column for header, column in SHEET_HEADERS.items()}
+
+
+def section_title(processing_type: str, program: str = "") -> str:
+    """The title of a section of a processing report, upper-cased."""
+    return f"{program} Food Benefits {processing_type}".strip().upper()
+
+
+def caseload_sheet_name(program: str = "") -> str:
+    """The name of the sheet that holds the data of a caseload workbook."""
+    return f"{program} CNTY WEB DATA".strip()
+
+
 def require_dataset(dataset: str) -> None:
     """Refuse anything but the two monthly reports."""
     if dataset not in REPORT_DATASETS:
