@@ -55,9 +55,9 @@ def rate(text: Column) -> Column:
 
 
 def _half_up(number: Column, places: int) -> Column:
-    # Rescaling 1e-999999999 would build a number of that many digits. Any exponent this low
-    # rounds to zero, so a merely tiny one can stand in for it.
-    tamed = F.regexp_replace(number, r"[eE]-0*+[0-9]{6,}", "e-99999")
+    # Rescaling 1e-999999999 would build a number of that many digits. With any exponent this long
+    # a number rounds to zero or overflows, so a shorter one can stand in for it.
+    tamed = F.regexp_replace(number, r"(?<=[eE]|[eE][+-])0*+[0-9]{6,}", "99999")
     is_zero = ~number.rlike(r"\A[^1-9eE]*+[1-9]")
     return F.when(is_zero, "0").otherwise(tamed).try_cast(T.DecimalType(30, places))
 

@@ -4,8 +4,13 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from casemill.plans.gold.acceptance import TrustedGold, publish_gold
+from casemill.plans.gold.star import Sources
+from casemill.schemas import ELIGIBILITY_STAGED, TIMELINESS_STAGED
 from casemill.session import build_session
+from casemill.vocabulary import COUNTY_REGIONS
 from tests.awkward_tables import write_awkward_tables
+from tests.support import caseload_row, county_list, frame, processing_month, processing_row
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +47,25 @@ def awkward_data(tmp_path_factory) -> str:
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture(scope="session")
+def sources(spark) -> Sources:
+    """One month of two agencies. The first is incomplete and does not add up; the second is sound."""
+    counties = [(2, f"County {region}", f"0{region}", region) for region in COUNTY_REGIONS]
+    caseload = [caseload_row(agency_id=2, county_name=name) for _, name, *_ in counties]
+    return Sources(
+        frame(spark, ELIGIBILITY_STAGED, [caseload_row(eligible_5_17_count=None), *caseload]),
+        frame(spark, TIMELINESS_STAGED, [processing_row(), *processing_month(agency_id=2)]),
+        county_list(spark, (1, "Ash", "001", "01"), *counties),
+    )
+
+
+@pytest.fixture(scope="session")
+def gold_dir(tmp_path_factory) -> str:
+    return str(tmp_path_factory.mktemp("gold"))
+
+
+@pytest.fixture(scope="session")
+def gold(sources, gold_dir) -> TrustedGold:
+    return publish_gold(sources, gold_dir)

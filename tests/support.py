@@ -6,14 +6,17 @@ from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from casemill import schemas
+from casemill.sources import store
 from casemill.vocabulary import AGE_BANDS, GOVERNED_REGIONS, PROCESSING_TYPES
 
 LOADED = datetime(2024, 2, 5, 8)
@@ -55,6 +58,29 @@ def processing_month(**changes) -> list[dict]:
     return [processing_row(region_code=region, processing_type=kind, **changes) for region, kind in pairs]
 
 
+def deliver(folder: Path, dataset: str, agency: int, files: dict[str, str | bytes]) -> str:
+    """Put an agency's files in a landing folder under `folder`, and return that landing folder."""
+    target = folder / "landing" / dataset / str(agency)
+    target.mkdir(parents=True, exist_ok=True)
+    for name, content in files.items():
+        (target / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder / "landing")
+
+
+@contextmanager
+def stopped_before_commit(path_ending: str) -> Iterator[None]:
+    """Expect the block to be stopped just before it commits the output whose path ends like this."""
+    commit = store._commit
+
+    def commit_or_stop(spark, path, *args):
+        if path.endswith(path_ending):
+            raise OSError("stopped for the test")
+        commit(spark, path, *args)
+
+    with patch.object(store, "_commit", commit_or_stop), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
 def rows_of(result: DataFrame, *columns: str | Column) -> list[tuple]:
     """The rows of a result as sorted tuples, nulls last."""
     table = (result.select(*columns) if columns else result).toArrow()
