@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from casemill.operators.combine import union_all
 from casemill.operators.joins import spread_join
-from casemill.session import checkpointed
+from casemill.operators.sizes import will_broadcast
+from casemill.sources.store import materialized
 
-_JUMPS_PER_PASS = 3
+# While the links can be broadcast, further jumps in a pass cost no shuffle and save whole passes.
+_JUMPS_WHILE_SMALL = 7
 
 
 def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -28,10 +30,12 @@ def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
     finished = []
     while True:
-        known = union_all(unfinished, *finished)
-        for _ in range(_JUMPS_PER_PASS):
-            unfinished = _jump(unfinished, known, scope)
-        advanced = checkpointed(unfinished)
+        onward = union_all(unfinished, *finished).select(
+            *scope, F.col("node").alias("target"), F.struct("target", "hops", "finished").alias("onward")
+        )
+        for _ in range(_JUMPS_WHILE_SMALL if will_broadcast(onward) else 1):
+            unfinished = _jump(unfinished, onward, scope)
+        advanced = materialized(unfinished)
         finished.append(advanced.where("finished"))
         unfinished = advanced.where(~F.col("finished"))
         some_finished, all_finished = advanced.agg(F.bool_or("finished"), F.bool_and("finished")).first()
@@ -40,11 +44,8 @@ def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
             return union_all(ended, unfinished.select(*scope, "node"))
 
 
-def _jump(walkers: DataFrame, known: DataFrame, scope: Sequence[str]) -> DataFrame:
-    onward = known.select(
-        *scope, F.col("node").alias("target"), F.struct("target", "hops", "finished").alias("onward")
-    )
-    return spread_join(walkers, onward, ["target", *scope], "left").select(
+def _jump(walkers: DataFrame, onward: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return spread_join(walkers, onward, [*scope, "target"], "left").select(
         *scope,
         "node",
         F.coalesce("onward.target", "target").alias("target"),

@@ -60,7 +60,7 @@ def relationship(model: str, column: str, parent: str, within: Sequence[str] = (
 
     def offenders(models: Models) -> DataFrame:
         children = models[model].where(F.isnotnull(column))
-        return spread_join(children, models[parent].select(*key), key, "left_anti")
+        return spread_join(children, models[parent], key, "left_anti")
 
     return Expectation(model, "relationships", column, offenders)
 

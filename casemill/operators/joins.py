@@ -1,34 +1,57 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.logic import all_of
+from casemill.operators.sizes import input_bytes, is_small, will_broadcast
+
+# Hot keys are looked for in about this much of the input.
+_SAMPLE_BYTES = 32 << 20
+
+# Salts are hashed to partitions at random, so several small pieces spread better than one full one.
+_SALTS_PER_PARTITION = 4
+
+
+def join_on(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", nulls_match: bool = False
+) -> DataFrame:
+    """An inner, left, left_semi or left_anti join that leaves the columns of `rows` in their order."""
+    renamed = {name: f"_lookup_{name}" for name in on}
+    equal = (F.equal_null(*pair) if nulls_match else F.col(pair[0]) == F.col(pair[1]) for pair in renamed.items())
+    return rows.join(lookup.withColumnsRenamed(renamed), all_of(equal), how).drop(*renamed.values())
 
 
 def spread_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", nulls_match: bool = False
 ) -> DataFrame:
-    """Join many `rows` to a `lookup` in a shape that lets Spark split hot keys over many tasks.
+    """`join_on` for inputs of any size and skew.
 
-    No side is forced into a broadcast: Spark picks one only while the lookup is under its size
-    threshold. Beyond that, adaptive execution cuts oversized partitions of `rows` into pieces,
-    but only if both sides come straight from a shuffle that nothing else relies on. A lookup
-    that was just aggregated by the join key, or an aggregation by that key after the join, would
-    silently turn this off. Joining on a hash of the key as well gives the join its own shuffles.
+    No broadcast is forced: Spark picks one while the lookup is under its size threshold. Beyond
+    that, a sample is taken right away to find the keys that would overfill a shuffle partition,
+    and these are salted. The sample only steers where rows go; the result is exact either way.
 
-    `how` is inner, left, left_semi or left_anti. The key columns appear once, as in `rows`.
+    Adaptive execution alone is not enough. It measures compressed bytes, so it overlooks a flood
+    of identical rows, and it cannot split a join whose lookup was just aggregated by the same key.
     """
-    renamed = {name: f"_lookup_{name}" for name in on}
-    equal = [
-        F.col(name).eqNullSafe(F.col(other)) if nulls_match else F.col(name) == F.col(other)
-        for name, other in renamed.items()
-    ]
-    same_route = F.hash(on[0]) == F.hash(F.col(renamed[on[0]]).try_cast(rows.schema[on[0]].dataType))
-    joined = rows.join(lookup.withColumnsRenamed(renamed), all_of([*equal, same_route]), how)
-    return joined.drop(*renamed.values())
+    if how in ("left_semi", "left_anti"):
+        lookup = lookup.select(*on).distinct()
+    if is_small(rows) or will_broadcast(lookup):
+        return join_on(rows, lookup, on, how, nulls_match)
+    # Both sides must hash a key alike.
+    lookup = lookup.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
+    keys, hot_in_lookup = list(on), _hot_keys(lookup, on) if how == "inner" else {}
+    if hot_in_rows := _hot_keys(rows, on):
+        rows, lookup = _salted(rows, lookup, on, hot_in_rows, "_salt")
+        keys.append("_salt")
+    if hot_in_lookup:
+        lookup, rows = _salted(lookup, rows, on, hot_in_lookup, "_second_salt")
+        keys.append("_second_salt")
+    return join_on(rows, lookup, keys, how, nulls_match).drop(*keys[len(on) :])
 
 
 def flag_matches(
@@ -37,3 +60,34 @@ def flag_matches(
     """Add the boolean `flag`: does `lookup` hold the row's key? Repeats in it multiply nothing."""
     keys = lookup.select(*on).distinct().withColumn(flag, F.lit(True))
     return spread_join(rows, keys, on, "left", nulls_match).withColumn(flag, F.col(flag).isNotNull())
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """By key hash, the number of salts for each key with more than one partition's share of the rows.
+
+    There are fewer such keys than partitions.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = rows.sample(_SAMPLE_BYTES / max(input_bytes(rows), _SAMPLE_BYTES), seed=0)
+    # The rollup adds the total, which sorts first.
+    counts = sample.select(F.xxhash64(*on).alias("key")).rollup("key").count()
+    largest = counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(partitions)
+    loads = {key: count * partitions / largest[0]["count"] for key, count in largest[1:]}
+    return {key: math.ceil(load * _SALTS_PER_PARTITION) for key, load in loads.items() if load > 1}
+
+
+def _salted(
+    spread: DataFrame, repeated: DataFrame, on: Sequence[str], salts: dict[int, int], name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each hot row of `spread` one salt, and repeat the rows of `repeated` for all salts of their key.
+
+    A row's salt comes from its input partition, which spreads identical rows too and does not
+    change when a lost task is run again.
+    """
+    hot = F.broadcast(spread.sparkSession.createDataFrame(pa.table({"_hot": [*salts], "_salts": [*salts.values()]})))
+    count = F.coalesce("_salts", F.lit(1))
+    values = (F.spark_partition_id() % count, F.explode(F.sequence(F.lit(0), count - 1)))
+    return tuple(
+        side.join(hot, F.xxhash64(*on) == F.col("_hot"), "left").withColumn(name, value).drop("_hot", "_salts")
+        for side, value in zip((spread, repeated), values)
+    )

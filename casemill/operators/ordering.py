@@ -1,7 +1,7 @@
 """Numbering and running totals that never bring a whole table or group into one task.
 
 Rows are range-partitioned into slices of similar size. Each slice counts on its own, and then
-adds what the slices before it came to. Range bounds are sampled, so the slices are checkpointed:
+adds what the slices before it came to. Range bounds are sampled, so the slices are written out:
 both steps, and any task that is rerun, must see the same ones.
 """
 
@@ -11,8 +11,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.operators.joins import spread_join
-from casemill.session import checkpointed
+from casemill.operators.joins import join_on
+from casemill.sources.store import materialized
 
 SLICE = "_slice"
 
@@ -24,7 +24,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     """Number all rows from `start` without gaps. Rows that tie take consecutive numbers."""
     # The input partition breaks ties, so that even a flood of identical rows is spread out.
     ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
-    slices = checkpointed(
+    slices = materialized(
         ordered.withColumns(
             {SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)}
         )
@@ -36,7 +36,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
 
 def slice_groups(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add the `SLICE` column that `running_total` needs. It never decreases along a group's order."""
-    return checkpointed(rows.repartitionByRange(*group, *order).withColumn(SLICE, F.spark_partition_id()))
+    return materialized(rows.repartitionByRange(*group, *order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def running_total(
@@ -53,7 +53,7 @@ def running_total(
     )
     # Only a slice's first group can have begun earlier: `carried` has at most one row per slice.
     local = slices.withColumn(name, F.sum(value).over(within))
-    totals = spread_join(local, F.broadcast(carried), [*group, SLICE], "left", nulls_match=True)
+    totals = join_on(local, F.broadcast(carried), [*group, SLICE], "left", nulls_match=True)
     return totals.withColumn(name, F.col(name) + F.zeroifnull("_carried")).drop("_carried")
 
 

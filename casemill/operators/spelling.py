@@ -24,10 +24,12 @@ def nearest_spelling(texts: DataFrame, candidates: DataFrame, scope: Sequence[st
 
     Both frames hold `scope` and `column`. Of equally near candidates the first by code point wins.
     """
+    relevant = spread_join(candidates.select(*scope, F.col(column).alias("suggestion")), texts, scope, "left_semi")
+    offers = _signatures(relevant, "suggestion", growths=(0,))
     probes = _signatures(texts.select(*scope, column), column, growths=(-1, 0, 1))
-    offers = _signatures(candidates.select(*scope, F.col(column).alias("suggestion")), "suggestion", growths=(0,))
+    # Spark's size estimate does not know how many signatures a text has, so it must not broadcast them.
     return (
-        spread_join(offers, probes, ["signature", *scope])
+        offers.join(probes.hint("merge"), ["signature", *scope])
         .withColumn("edit_distance", F.levenshtein(column, "suggestion", MAX_DISTANCE))
         .where(F.col("edit_distance") >= 0)
         .groupBy(*scope, column)

@@ -8,7 +8,7 @@ from casemill.functions.logic import any_of, first_label, mapped
 from casemill.functions.months import month_in_file_name
 from casemill.operators.joins import spread_join
 from casemill.plans.bronze.sheets import HEADER_ROW, NO_MONTH, header_texts
-from casemill.session import checkpointed
+from casemill.sources.store import materialized
 from casemill.sources.landing import CSV, is_lock_file
 from casemill.vocabulary import COUNTY_LIST, SHEET_HEADERS, TIMELINESS
 
@@ -30,7 +30,7 @@ def inventory(files: DataFrame) -> DataFrame:
         otherwise="READY",
     )
     # The content is read once. Only its digest is kept and shuffled.
-    listing = checkpointed(
+    listing = materialized(
         files.select("file_id", "agency_id", "dataset", "file_name", "content")
         .withColumn("report_month", month_in_file_name("file_name"))
         .withColumn("size_bytes", F.zeroifnull(F.octet_length("content")).cast("long"))

@@ -94,7 +94,7 @@ def assert_sound_keys(star: Star) -> None:
     still report on. That is the agency's fault, not the build's, and its own checks fail for it.
     """
     agency = ["agency_id"]
-    listed = spread_join(star["fact_processing"], star["dim_region"].select(*agency), agency, "left_semi")
+    listed = spread_join(star["fact_processing"], star["dim_region"], agency, "left_semi")
     assert_expectations(
         {**star, "listed_fact_processing": listed},
         [

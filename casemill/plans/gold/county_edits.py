@@ -78,7 +78,7 @@ class CountyDimension:
 
 def orphaned_facts(eligibility: DataFrame, counties: DataFrame, changes: DataFrame) -> DataFrame:
     """Per county that the changes retire, the caseload facts that would be left without it."""
-    retiring = latest_edits(changes).where(F.col("change_type") == RETIRE).select(*_CODE)
+    retiring = latest_edits(changes).where(F.col("change_type") == RETIRE)
     return (
         caseload_facts(eligibility, spread_join(counties, retiring, _CODE, "left_semi"))
         .groupBy(*_CODE)

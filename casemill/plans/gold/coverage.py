@@ -11,7 +11,7 @@ from casemill.operators.spelling import nearest_spelling
 from casemill.plans.counties import COUNTY, has_county_region, listed_names, named_counties
 from casemill.plans.gold.facts import is_governed_region
 from casemill.plans.gold.star import Sources
-from casemill.session import checkpointed
+from casemill.sources.store import materialized
 from casemill.vocabulary import COMBINED_REGION, ELIGIBILITY, TIMELINESS
 
 
@@ -68,7 +68,7 @@ def crosswalk(eligibility: DataFrame, counties: DataFrame) -> DataFrame:
 
 def name_suggestions(eligibility: DataFrame, counties: DataFrame) -> DataFrame:
     """Each unlisted name of Silver, with the agency's nearest listed name if one is within two edits."""
-    unmatched = checkpointed(_unlisted(_reported_names(eligibility, "row_count"), counties))
+    unmatched = materialized(_unlisted(_reported_names(eligibility, "row_count"), counties))
     nearest = nearest_spelling(unmatched, listed_names(counties), ["agency_id"], "county_match")
     return unmatched.join(nearest, list(COUNTY), "left")
 

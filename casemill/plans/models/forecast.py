@@ -13,7 +13,7 @@ from casemill.functions.ratios import array_mean, array_median
 from casemill.operators.combine import greatest_per_key
 from casemill.plans.counties import COUNTY, named_counties
 from casemill.plans.monitoring.anomalies import BASELINE_MONTHS
-from casemill.session import checkpointed
+from casemill.sources.store import materialized
 
 HORIZON_MONTHS = 3
 
@@ -28,7 +28,7 @@ def forecast_cases(eligibility: DataFrame, origin: str) -> DataFrame:
     whole history, and from the same month a year before.
     """
     now = month_index(origin)
-    series = checkpointed(_detrended_series(eligibility, now))
+    series = materialized(_detrended_series(eligibility, now))
     seasons = F.lit(_seasonal_pattern(series))
 
     def season(index: Column) -> Column:

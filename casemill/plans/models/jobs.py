@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill.plans.models import forecast, risk
-from casemill.session import checkpointed, work_folder
-from casemill.sources.store import write_report
+from casemill.session import work_folder
+from casemill.sources.store import materialized, write_report
 from casemill.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -26,7 +26,7 @@ def benchmark_miss_risk(
 ) -> DataFrame:
     """Train and save the risk model, and score each region's next month with the saved model."""
     out_dir = work_folder(spark, out_dir)
-    history = checkpointed(risk.region_months(read_table(spark, data_dir, "timeliness_staged")))
+    history = materialized(risk.region_months(read_table(spark, data_dir, "timeliness_staged")))
     risk.train(history, origin, f"{out_dir}/risk_model")
     scores = risk.score(history, origin, risk.load_model(spark, f"{out_dir}/risk_model"))
     _report(risk.held_out_error(scores, history, origin), f"{out_dir}/risk_error")

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.logic import any_of, first_label, holds, verdict
-from casemill.operators.joins import flag_matches
-from casemill.plans.counties import COUNTY, named_counties, with_county_match
+from casemill.functions.text import match_key
+from casemill.plans.counties import COUNTY, listed_names, named_counties
 from casemill.plans.gold.facts import is_governed_region, with_reporting_month
 from casemill.plans.monitoring.evidence import with_severity
 from casemill.vocabulary import (
@@ -64,21 +64,21 @@ def freshness(staged: DataFrame, counties: DataFrame, months: Sequence[str], che
 
 def county_completeness(eligibility: DataFrame, counties: DataFrame, months: Sequence[str]) -> DataFrame:
     """Per month, how many listed counties are missing, lack a measure, report zero, or are fine."""
-    listed = with_county_match(counties)
+    listed = listed_names(counties).withColumn("is_listed", F.lit(True))
     lacks_measure = any_of(F.isnull(name) for name in REQUIRED_MEASURES)
     reported = (
         named_counties(in_months(eligibility, months))
         .groupBy(*COUNTY, "reporting_month")
         .agg(F.bool_or(lacks_measure).alias("has_null"), F.bool_and(F.col("case_count") == 0).alias("is_zero"))
     )
-    classes = {"unexpected": ~F.col("is_listed"), "null": F.col("has_null"), "zero": F.col("is_zero")}
+    classes = {"unexpected": F.isnull("is_listed"), "null": F.col("has_null"), "zero": F.col("is_zero")}
     found = (
-        flag_matches(reported, listed, COUNTY, "is_listed")
+        reported.join(listed, list(COUNTY), "left")
         .withColumn("class", first_label(classes, otherwise="ok"))
         .groupBy(*AGENCY_MONTH)
         .agg(*(F.count_if(F.col("class") == name).alias(f"{name}_counties") for name in (*classes, "ok")))
     )
-    expected = listed.groupBy("agency_id").agg(F.count_distinct("county_match").alias("expected_counties"))
+    expected = counties.groupBy("agency_id").agg(F.count_distinct(match_key("county_name")).alias("expected_counties"))
     present = [f"{name}_counties" for name in ("null", "zero", "ok")]
     return (
         _for_each_month(expected, months)

@@ -7,7 +7,8 @@ from casemill.operators.combine import labelled
 from casemill.plans.gold.star import Sources
 from casemill.plans.monitoring import anomalies, arrival, evidence, operations
 from casemill.plans.monitoring.health import health_checks
-from casemill.session import checkpointed, work_folder
+from casemill.session import work_folder
+from casemill.sources.store import materialized
 from casemill.sources.tables import read_table, read_tables
 
 # The months that are monitored unless others are asked for.
@@ -20,7 +21,7 @@ def monitoring_health_run(
 ) -> DataFrame:
     """Run the seven health checks of a month for every agency, and append them to the evidence log."""
     changes = read_table(spark, data_dir, "county_changes")
-    findings = checkpointed(health_checks(Sources.staged(spark, data_dir), changes, month))
+    findings = materialized(health_checks(Sources.staged(spark, data_dir), changes, month))
     evidence.EvidenceLog(spark, work_folder(spark, out_dir)).record(findings, "health", run_id, month)
     return evidence.with_severity(findings.select("agency_id", "check_name", "observed", "status"))
 

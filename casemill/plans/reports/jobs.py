@@ -93,7 +93,7 @@ def research_dataset_export(
     """Export a year of county caseload as CSV for the agencies that pass validation, and read it back."""
     path = f"{work_folder(spark, out_dir)}/export"
     summary = validate(*read_tables(spark, data_dir, "eligibility_staged", "county_reference")).summary()
-    approved = write_report(summary, f"{path}_validation").where(F.col("status") == PASS).select("agency_id")
+    approved = write_report(summary, f"{path}_validation").where(F.col("status") == PASS)
     facts = serving.caseload(spark, data_dir).where(F.col("reporting_month").isin(months_of_year(year)))
     deliveries.write_export(spread_join(facts, approved, ["agency_id"], "left_semi"), path)
     return deliveries.read_export(spark, path)

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from casemill.functions.months import is_valid_month
 from casemill.schemas import conform
+from casemill.session import work_folder
 from casemill.sources.filesystem import Folder
 
 
@@ -58,6 +59,11 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder, where they outlive any executor."""
+    return write_parquet(rows, work_folder(rows.sparkSession))
+
+
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new folder as JSON lines and return them as read from there."""
     rows.write.json(path, ignoreNullFields=False)
