@@ -1,7 +1,7 @@
 """Conditions, statuses and other small building blocks of checks."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -41,6 +41,11 @@ def verdict(failed: Column) -> Column:
     return F.when(failed, FAIL).otherwise(PASS)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used. Spark would repeat it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def mapped(key: Column | str, values: Mapping) -> Column:
     """Look a key up in a short, fixed mapping; null if it is not there."""
     return F.try_element_at(F.create_map(*(F.lit(part) for pair in values.items() for part in pair)), key)

@@ -1,9 +1,13 @@
-"""Exact reading of numbers from text. No expression here raises, whatever the text."""
+"""Exact reading of numbers from text. No expression here raises, whatever the text.
+
+Nearly all cells are short and plain, and take a quick cast. Only the rest are checked digit by digit.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from casemill.functions.logic import once
 from casemill.functions.text import strip, without
 from casemill.schemas import MONEY
 
@@ -17,10 +21,13 @@ def is_number(text: Column) -> Column:
 
 def whole_number(text: Column) -> Column:
     """The bigint that text denotes ('200.0', '1e3'); null if fractional, too large or no number."""
-    nearest = _half_up(text, 0)
-    return F.when(text.rlike(r"\A-?[0-9]{1,18}\z"), text.try_cast("long")).when(
-        is_number(text), F.when(_is_lossless(text, nearest), nearest.try_cast("long"))
-    )
+
+    def if_exact(nearest: Column) -> Column:
+        return F.when(_is_lossless(text, nearest), nearest.try_cast("long"))
+
+    is_plain = text.rlike(r"\A-?[0-9]{1,18}(?:\.0*)?\z")
+    quick = F.substring_index(text, ".", 1).try_cast("long")
+    return F.when(is_plain, quick).when(is_number(text), once(_half_up(text, 0), if_exact))
 
 
 def half_even(text: Column, places: int) -> Column:
@@ -29,11 +36,14 @@ def half_even(text: Column, places: int) -> Column:
     Spark's cast rounds half up, which differs only at an exact tie, and a tie has just one more
     decimal place than the result.
     """
+
+    def rounded(finer: Column) -> Column:
+        return F.when(_is_lossless(text, finer), F.bround(finer, places)).otherwise(_half_up(text, places))
+
     result = T.DecimalType(30, places)
-    finer = _half_up(text, places + 1)
-    rounded = F.when(_is_lossless(text, finer), F.bround(finer, places)).otherwise(_half_up(text, places))
-    needs_no_rounding = text.rlike(rf"\A-?[0-9]{{1,18}}(?:\.[0-9]{{0,{places}}})?\z")
-    return F.when(needs_no_rounding, text.try_cast(result)).when(is_number(text), rounded.try_cast(result))
+    is_plain = text.rlike(rf"\A-?[0-9]{{1,18}}(?:\.[0-9]{{0,{places}}})?\z")
+    careful = once(_half_up(text, places + 1), rounded).try_cast(result)
+    return F.when(is_plain, text.try_cast(result)).when(is_number(text), careful)
 
 
 def money(text: Column) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from casemill.functions.logic import once
 from casemill.schemas import MONEY_TOTAL
 
 
@@ -49,5 +50,4 @@ def array_median(values: Column) -> Column:
         size = F.size(ordered)
         return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
 
-    # Passing the array through a lambda evaluates and sorts it once, not once per use.
-    return F.transform(F.array(F.sort_array(values)), middle)[0]
+    return once(F.sort_array(values), middle)

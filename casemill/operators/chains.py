@@ -11,7 +11,7 @@ from casemill.operators.sizes import will_broadcast
 from casemill.sources.store import materialized
 
 # While the links can be broadcast, further jumps in a pass cost no shuffle and save whole passes.
-_JUMPS_WHILE_SMALL = 7
+_JUMPS_WHILE_SMALL = 3
 
 
 def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

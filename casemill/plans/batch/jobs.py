@@ -1,16 +1,14 @@
 """End-to-end jobs over the archive of landed files. Repeat `out_dir` and `run_id` to resume one."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casemill.plans.batch.layers import run_batch
+from casemill.plans.bronze.ingest import archived_sheets
 from casemill.plans.gold.star import Star
 from casemill.plans.reports.caseload import monthly_totals
 from casemill.plans.reports.processing import monthly_trend
 from casemill.plans.semantic.views import caseload_view, processing_view
 from casemill.session import work_folder
-from casemill.sources.landing import CSV, is_delivery
-from casemill.sources.tables import read_table
 from casemill.vocabulary import ELIGIBILITY, TIMELINESS
 
 
@@ -30,5 +28,5 @@ def files_to_timeliness_rates(
 
 
 def _run(spark: SparkSession, dataset: str, data_dir: str, out_dir: str | None, run_id: str | None) -> Star:
-    files = read_table(spark, data_dir, "landed_files").where((F.col("dataset") == dataset) & is_delivery(CSV))
+    files = archived_sheets(spark, data_dir, dataset)
     return run_batch(files, dataset, data_dir, work_folder(spark, out_dir), run_id).star

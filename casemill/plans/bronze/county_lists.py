@@ -8,8 +8,7 @@ from casemill.functions.logic import all_of, any_of, first_label, holds
 from casemill.operators.combine import repeated_keys
 from casemill.operators.joins import flag_matches
 from casemill.schemas import COUNTY_REFERENCE
-from casemill.session import cached
-from casemill.sources.store import Table, new_release, write_parquet
+from casemill.sources.store import Table, new_release, scratch_copy, write_parquet
 from casemill.vocabulary import COUNTY_REGIONS
 
 # The headers that a county list must start with, and the columns they become.
@@ -64,7 +63,7 @@ def load_county_lists(files: DataFrame, out_dir: str) -> DataFrame:
     These records and the files that could not be read are kept under `review`.
     """
     spark = files.sparkSession
-    with cached(list_lines(files)) as lines, new_release(spark, f"{out_dir}/review") as review:
+    with scratch_copy(list_lines(files)) as lines, new_release(spark, f"{out_dir}/review") as review:
         lines.where(F.isnotnull("rejection")).drop("row_idx", "record").write.json(f"{review}/rejected_files")
         records = write_parquet(checked_counties(lines), f"{review}/records")
     accepted = records.where(F.col("status") == "OK").select(*COUNTY_REFERENCE.names)

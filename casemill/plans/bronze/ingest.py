@@ -11,9 +11,9 @@ from casemill.functions.months import month_in_file_name
 from casemill.operators.combine import union_all
 from casemill.plans.bronze import sheets
 from casemill.schemas import ELIGIBILITY_BRONZE, INT, LONG, TEXT, TIMELINESS_BRONZE, declare
-from casemill.session import cached
 from casemill.sources.landing import CSV, XLS, XLSX, is_delivery, read_landing_folder
-from casemill.sources.store import Table, write_report
+from casemill.sources.store import Table, scratch_copy, write_report
+from casemill.sources.tables import read_table
 from casemill.sources.workbooks import UNREADABLE, sheet_cells, sheets_as_csv
 from casemill.vocabulary import ELIGIBILITY, TIMELINESS, require_dataset
 
@@ -45,6 +45,11 @@ def bronze_table(spark: SparkSession, bronze_dir: str, dataset: str) -> Table:
     return Table(spark, f"{bronze_dir}/{dataset}_bronze", BRONZE_SCHEMAS[dataset], month_column="report_month")
 
 
+def archived_sheets(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    """A dataset's CSV deliveries in the table of landed files."""
+    return read_table(spark, data_dir, "landed_files").where((F.col("dataset") == dataset) & is_delivery(CSV))
+
+
 def as_text(files: DataFrame, formats: Collection[str] = ALL_FORMATS, program: str = "") -> DataFrame:
     """Binary deliveries of the given formats as CSV text, so that one parser serves them all."""
     if not formats or not set(formats) <= set(ALL_FORMATS):
@@ -76,7 +81,7 @@ def ingest_folder(
 def ingest_sheets(files: DataFrame, dataset: str, bronze_dir: str, program: str = "") -> Ingested:
     """Rebuild a dataset's Bronze table from files whose `content` is CSV text."""
     table = bronze_table(files.sparkSession, bronze_dir, dataset)
-    with cached(sheets.sheet_lines(files, dataset, program)) as lines:
+    with scratch_copy(sheets.sheet_lines(files, dataset, program)) as lines:
         rejected = write_report(sheets.rejected_files(lines), f"{bronze_dir}/{dataset}_rejected")
         return Ingested(table.overwrite(sheets.bronze_rows(lines, dataset)), rejected)
 
@@ -86,7 +91,7 @@ def ingest_workbook_cells(workbooks: DataFrame, bronze_dir: str) -> Ingested:
     table = Table(workbooks.sparkSession, f"{bronze_dir}/workbook_cells", WORKBOOK_CELLS, "report_month")
     month = month_in_file_name("file_name")
     undated = workbooks.where(month.isNull()).drop("content").withColumn("rejection", F.lit(sheets.NO_MONTH))
-    with cached(sheet_cells(workbooks.where(month.isNotNull())).withColumn("report_month", month)) as cells:
+    with scratch_copy(sheet_cells(workbooks.where(month.isNotNull())).withColumn("report_month", month)) as cells:
         report = sheets.rejected_files(union_all(cells, undated))
         rejected = write_report(report, f"{bronze_dir}/workbook_cells_rejected")
         return Ingested(table.overwrite(cells.where(F.isnotnull("row_idx")).select(*_CELL_COLUMNS)), rejected)

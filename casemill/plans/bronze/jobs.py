@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.operators.combine import labelled
+from casemill.operators.combine import labelled, union_all
 from casemill.operators.profile import profile_text_columns
-from casemill.plans.bronze import county_lists, ingest, inspection, profiling
+from casemill.plans.bronze import county_lists, ingest, inspection, profiling, sheets
 from casemill.session import work_folder
-from casemill.sources.landing import CSV, XLSX, is_delivery, read_landing_folder, restore_landing_folder
+from casemill.sources.landing import CSV, XLS, XLSX, is_delivery, read_landing_folder, restore_landing_folder
 from casemill.sources.store import write_report
 from casemill.sources.tables import read_table, read_tables
 from casemill.vocabulary import COUNTY_LIST, ELIGIBILITY, REPORT_DATASETS, TIMELINESS
@@ -33,6 +33,18 @@ def excel_workbook_ingest(spark: SparkSession, data_dir: str, out_dir: str | Non
     return ingest.ingest_workbook_cells(workbooks, work_folder(spark, out_dir)).rows
 
 
+def excel_timeliness_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load processing reports that came as Excel workbooks into the same Bronze grid as those in CSV."""
+    workbooks = read_table(spark, data_dir, "excel_workbooks").where(F.col("dataset") == TIMELINESS)
+    return ingest.ingest_sheets(ingest.as_text(workbooks, [XLS, XLSX]), TIMELINESS, work_folder(spark, out_dir)).rows
+
+
+def rejected_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sheets that ingestion would turn away and why, so that they can be asked for again."""
+    lines = (sheets.sheet_lines(ingest.archived_sheets(spark, data_dir, name), name) for name in REPORT_DATASETS)
+    return sheets.rejected_files(union_all(*lines))
+
+
 def county_reference_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load delivered county lists, publishing sound records and keeping the rest for review."""
     files = read_landing_folder(spark, _restore(spark, data_dir, COUNTY_LIST), COUNTY_LIST)
@@ -46,8 +58,7 @@ def landed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find caseload sheets whose columns differ from the standard layout."""
-    files = read_table(spark, data_dir, "landed_files")
-    return inspection.header_drift(files.where((F.col("dataset") == ELIGIBILITY) & is_delivery(CSV)))
+    return inspection.header_drift(ingest.archived_sheets(spark, data_dir, ELIGIBILITY))
 
 
 def workbook_kind_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from casemill.functions.months import is_valid_month, month_index, month_index_o
 from casemill.functions.ratios import array_median
 from casemill.plans.gold.facts import is_governed_region
 from casemill.plans.reports.processing import timeliness_by
-from casemill.session import cached
 from casemill.sources.store import current_release, new_release
 from casemill.vocabulary import APPLICATIONS, BENCHMARK_RATE
 
@@ -63,8 +62,8 @@ def train(history: DataFrame, origin: str, model_path: str) -> None:
     examples = known.select(F.col("missed").cast("double").alias("label"), *_FEATURES)
     # One neutral hit and one neutral miss keep the fit defined when history is short or one-sided.
     prior = spark.range(2, numPartitions=1).select(F.col("id").cast("double"), *(F.lit(0.0) for _ in _FEATURES))
-    with cached(_with_vector(examples.union(prior)).select("label", "features")) as training:
-        model = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-4).fit(training)
+    training = _with_vector(examples.union(prior))
+    model = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-4).fit(training)
     with new_release(spark, model_path) as folder:
         model.save(folder)
 

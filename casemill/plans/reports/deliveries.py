@@ -12,7 +12,7 @@ from casemill.operators.expectations import ExpectationError
 from casemill.plans.semantic import metrics
 from casemill.plans.semantic.views import CASELOAD, PROCESSING
 from casemill.schemas import CASELOAD_MEASURE_TYPES, LONG, TEXT, conform, declare
-from casemill.session import concurrently
+from casemill.session import concurrently, listing_in_one_wave
 from casemill.sources.store import current_release, new_release, write_parquet
 
 EXPORT_SCHEMA = declare(
@@ -80,4 +80,5 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     # Spark reads both a missing cell and any text equal to nullValue as null. A value that no file
     # can hold keeps empty text from being taken for null.
     reader = spark.read.schema(EXPORT_SCHEMA).options(**_CSV_FORMAT, multiLine=True, nullValue=uuid.uuid4().hex)
-    return reader.csv(current_release(spark, path), mode="FAILFAST").select(*EXPORT_SCHEMA.names)
+    with listing_in_one_wave(spark):
+        return reader.csv(current_release(spark, path), mode="FAILFAST").select(*EXPORT_SCHEMA.names)

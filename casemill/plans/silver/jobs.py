@@ -9,7 +9,7 @@ from casemill.operators.conversion import conversion_outcomes, convert
 from casemill.plans.silver import caseload, sections, validation, warehouse
 from casemill.plans.silver.corrections import correction_chains
 from casemill.plans.silver.history import CaseloadHistory, ProcessingHistory
-from casemill.plans.silver.publish import publish_silver
+from casemill.plans.silver.publish import Published, publish_silver
 from casemill.session import concurrently, work_folder
 from casemill.sources.store import write_report
 from casemill.sources.tables import read_table, read_tables, table_path
@@ -19,12 +19,20 @@ from casemill.vocabulary import ELIGIBILITY, REPORT_DATASETS, TIMELINESS
 
 def silver_eligibility_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean and validate Bronze caseload rows, and publish those of the agencies that pass."""
-    return _publish(spark, ELIGIBILITY, data_dir, work_folder(spark, out_dir))
+    return _publish(spark, ELIGIBILITY, data_dir, work_folder(spark, out_dir)).rows
 
 
 def silver_timeliness_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract and validate the rows of processing reports, and publish those of the agencies that pass."""
-    return _publish(spark, TIMELINESS, data_dir, work_folder(spark, out_dir))
+    return _publish(spark, TIMELINESS, data_dir, work_folder(spark, out_dir)).rows
+
+
+def silver_gate_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish both datasets, and show rule by rule why each agency was let through or held back."""
+    out_dir = work_folder(spark, out_dir)
+    runs = concurrently(spark, *(partial(_publish, spark, name, data_dir, out_dir) for name in REPORT_DATASETS))
+    reports = (validation.rule_rows(published.gate.report) for published in runs)
+    return labelled("dataset", dict(zip(REPORT_DATASETS, reports)))
 
 
 def eligibility_structure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,12 +177,12 @@ def timeliness_month_replace(
     return history.read()
 
 
-def _publish(spark: SparkSession, dataset: str, data_dir: str, out_dir: str) -> DataFrame:
+def _publish(spark: SparkSession, dataset: str, data_dir: str, out_dir: str) -> Published:
     bronze_path = table_path(spark, data_dir, f"{dataset}_bronze")
     silver_path, report_path = f"{out_dir}/{dataset}_silver", f"{out_dir}/{dataset}_report"
     published = publish_silver(spark, dataset, bronze_path, silver_path, report_path, data_dir)
     published.gate.warn_if_blocked()
-    return published.rows
+    return published
 
 
 def _marked_reports(spark: SparkSession, data_dir: str) -> DataFrame:

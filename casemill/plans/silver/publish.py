@@ -17,8 +17,8 @@ from casemill.plans.gate import GateOutcome
 from casemill.plans.silver import caseload, sections
 from casemill.plans.silver.validation import TOTAL_RECONCILIATION, validate
 from casemill.schemas import ELIGIBILITY_BRONZE, ELIGIBILITY_SILVER, TIMELINESS_BRONZE, TIMELINESS_SILVER
-from casemill.session import cached, concurrently
-from casemill.sources.store import Table, new_release, write_json
+from casemill.session import concurrently
+from casemill.sources.store import Table, new_release, scratch_copy, write_json
 from casemill.sources.tables import read_path, read_tables
 from casemill.vocabulary import ELIGIBILITY, FAIL, PASS, TIMELINESS, require_dataset
 
@@ -58,7 +58,7 @@ def publish_caseload(
     trimmed = caseload.county_rows(bronze).withColumns({name: strip(name) for name in ("report_month", "county_name")})
     cleaned = convert(caseload.correct_names(trimmed, corrections), caseload.CONVERSIONS)
     removed = bronze.groupBy("agency_id").agg(F.struct(*caseload.removal_counts()).alias("structure"))
-    with cached(cleaned) as rows:
+    with scratch_copy(cleaned) as rows:
         checked, rules = validate(rows, counties)
         rules.insert(0, RowRule("TYPE_CONVERSION", F.col("error_columns") != ""))
         counts = removed.join(count_breaches(checked, rules, ["agency_id"]), "agency_id", "left")
@@ -76,7 +76,7 @@ def publish_processing(bronze: DataFrame, silver_path: str, report_path: str, pr
     state of each layout, and `totals` with each section's printed TOTAL beside its details.
     """
     spark = bronze.sparkSession
-    with cached(sections.typed(sections.mark_rows(bronze, program))) as marked:
+    with scratch_copy(sections.typed(sections.mark_rows(bronze, program))) as marked:
         details = marked.where(F.col("role") == sections.DETAIL)
         checked, rules = validate(details)
         rules = [rule for rule in rules if rule.name != TOTAL_RECONCILIATION]

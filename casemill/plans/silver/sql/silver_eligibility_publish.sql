@@ -1,16 +1,4 @@
--- uses: classified_caseload, eligibility_standardized_rows, eligibility_typed_rows, county_labels
-WITH cleaned AS (
-    SELECT agency_id, source_file, row_idx, text.report_month, text.county_name,
-           typed.* EXCLUDE (agency_id, source_file, row_idx),
-           upper(regexp_replace(text.county_name, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g')) AS label
-    FROM classified_caseload
-    JOIN eligibility_standardized_rows AS text USING (agency_id, source_file, row_idx)
-    JOIN eligibility_typed_rows AS typed USING (agency_id, source_file, row_idx)
-    WHERE kind = 'kept'
-)
-SELECT cleaned.* EXCLUDE (error_columns, label)
-FROM cleaned LEFT JOIN county_labels USING (agency_id, label)
-QUALIFY bool_and(coalesce(
-    error_columns = '' AND is_listed AND regexp_full_match(report_month, '\d{4}-(0[1-9]|1[0-2])')
-    AND case_count >= 0 AND eligible_individual_count >= 0 AND total_payments >= 0, false
-)) OVER (PARTITION BY agency_id)
+-- uses: cleaned_caseload as eligibility_staged, caseload_breaches
+SELECT * EXCLUDE (error_columns, broken)
+FROM caseload_breaches
+QUALIFY bool_and(error_columns = '' AND len(broken) = 0) OVER (PARTITION BY agency_id)

@@ -14,8 +14,7 @@ from casemill.functions.text import strip
 from casemill.operators.rules import PROFILE, WARNING, GrainRule, RowRule, Rule, assess, mark_failures, with_verdict
 from casemill.plans.counties import flag_listed_counties
 from casemill.schemas import ELIGIBILITY_STAGED, TIMELINESS_STAGED
-from casemill.session import cached
-from casemill.sources.store import new_release, write_parquet
+from casemill.sources.store import new_release
 from casemill.vocabulary import (
     ELIGIBILITY,
     OFFICE_UNITS,
@@ -118,16 +117,17 @@ def rule_rows(summary: DataFrame) -> DataFrame:
     return summary.select("agency_id", F.inline("rules"))
 
 
-def quarantine(rows: DataFrame, out_dir: str, counties: DataFrame | None = None) -> DataFrame:
-    """Split rows into `quarantined` and `passed`, released together, and return the former.
+def quarantine(rows: DataFrame, path: str, counties: DataFrame | None = None) -> DataFrame:
+    """Release rows in two folders, `outcome=quarantined` and `outcome=passed`, and return the former.
 
-    Quarantined rows are kept whole, with the blocking rules they break in `failed_rules`.
+    Rows are kept whole, with the blocking rules that they break in `failed_rules`.
     """
-    validation = validate(rows, counties)
-    failures = mark_failures(validation.rows, validation.rules, ["agency_id"]).select(*rows.columns, "failed_rules")
-    with cached(failures) as marked, new_release(rows.sparkSession, out_dir) as folder:
-        marked.where(F.col("failed_rules") == "").drop("failed_rules").write.parquet(f"{folder}/passed")
-        return write_parquet(marked.where(F.col("failed_rules") != ""), f"{folder}/quarantined")
+    spark, (checked, rules) = rows.sparkSession, validate(rows, counties)
+    marked = mark_failures(checked, rules, ["agency_id"]).select(*rows.columns, "failed_rules")
+    routed = marked.withColumn("outcome", F.when(F.col("failed_rules") == "", "passed").otherwise("quarantined"))
+    with new_release(spark, path) as folder:
+        routed.write.parquet(folder, partitionBy="outcome")
+    return spark.read.schema(routed.schema).parquet(folder).where(F.col("outcome") == "quarantined").drop("outcome")
 
 
 def _padded(rows: DataFrame, schema: StructType) -> DataFrame:

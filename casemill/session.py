@@ -1,14 +1,14 @@
-"""The Spark session, its shared folder, and ways to reuse work within a job."""
+"""The Spark session, its settings and its shared folder."""
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,7 +20,7 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings. Under spark-submit, leave `master` to the launcher."""
     builder = SparkSession.builder.appName("casemill").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
@@ -47,13 +47,22 @@ def work_folder(spark: SparkSession, out_dir: str | None = None) -> str:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that several actions read. Lost blocks are recomputed from their lineage."""
-    rows.persist()
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
     try:
-        yield rows
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        rows.unpersist()
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def listing_in_one_wave(spark: SparkSession) -> AbstractContextManager[None]:
+    """List a folder per agency with one task per core, where Spark would start one for each folder."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,6 +1,8 @@
 """Small control files, on whichever file system Spark itself reads and writes."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,5 +42,15 @@ class Folder:
         if self.has(name) or not self._system.rename(draft, target):
             raise FileExistsError(f"Another writer created {target.toString()} first")
 
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """Make a subfolder with a new name, and remove it again after the block."""
+        made = self._child(f"scratch-{uuid.uuid4().hex}")
+        self._system.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._system.delete(made, True)
+
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.functions.logic import any_of
+from casemill.session import listing_in_one_wave
 
 CSV = ".csv"
 XLS = ".xls"
@@ -36,7 +37,8 @@ def is_delivery(*extensions: str) -> Column:
 def read_landing_folder(spark: SparkSession, landing_dir: str, dataset: str | None = None) -> DataFrame:
     """One row per file of a dataset, or of all: file_id, agency_id, dataset, file_name, binary content."""
     folder = f"{landing_dir}/{dataset}" if dataset else landing_dir
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    with listing_in_one_wave(spark):
+        scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     filled = scan.select(_place(F.col("_metadata.file_path")).alias("place"), "content")
     # Spark lists files of no bytes but gives no row for them, and an empty delivery must be reported.
     listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))

@@ -3,11 +3,12 @@
 Spark's overwrite mode deletes first and writes afterwards, so a stopped job leaves a broken table.
 Here every write goes to a new folder under `data/`, and a small numbered file under `_versions/`
 then names the folders that make up the output. Until that file exists, readers see the version
-before. Nothing is ever deleted. An output takes one writer at a time.
+before. No version is ever deleted. An output takes one writer at a time.
 """
 
 import json
 import uuid
+from bisect import bisect
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from casemill.functions.months import is_valid_month
 from casemill.schemas import conform
-from casemill.session import work_folder
+from casemill.session import shared_folder, work_folder
 from casemill.sources.filesystem import Folder
 
 
@@ -33,8 +34,12 @@ class Version(NamedTuple):
 def latest_version(spark: SparkSession, path: str) -> Version:
     """The current version; number 0, without folders, if nothing was committed yet."""
     versions = Folder(spark, f"{path}/_versions")
-    names = versions.names()
-    return Version(**json.loads(versions.read_text(names[-1]))) if names else Version(0, [], [])
+    # Versions are numbered without gaps, so a stream's long history can be searched instead of listed.
+    beyond = 1
+    while versions.has(_version_file(beyond)):
+        beyond *= 2
+    number = bisect(range(1, beyond), False, beyond // 2, key=lambda probe: not versions.has(_version_file(probe)))
+    return Version(**json.loads(versions.read_text(_version_file(number)))) if number else Version(0, [], [])
 
 
 @contextmanager
@@ -64,6 +69,14 @@ def materialized(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, work_folder(rows.sparkSession))
 
 
+@contextmanager
+def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialized`, for rows that are needed only within the block."""
+    spark = rows.sparkSession
+    with Folder(spark, shared_folder(spark)).scratch() as folder:
+        yield write_parquet(rows, f"{folder}/rows")
+
+
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new folder as JSON lines and return them as read from there."""
     rows.write.json(path, ignoreNullFields=False)
@@ -141,6 +154,10 @@ class Table:
         return [f"{folder}/{name}" for name in Folder(self.spark, target).names()]
 
 
+def _version_file(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 def _new_folder() -> str:
     return f"data/{uuid.uuid4().hex}"
 
@@ -151,4 +168,4 @@ def _month_of(folder: str) -> str:
 
 def _commit(spark: SparkSession, path: str, base: Version, folders: list[str], *batches: str) -> None:
     version = Version(base.number + 1, folders, [*base.batches, *batches])
-    Folder(spark, f"{path}/_versions").create_text(f"{version.number:012d}.json", json.dumps(version._asdict()))
+    Folder(spark, f"{path}/_versions").create_text(_version_file(version.number), json.dumps(version._asdict()))

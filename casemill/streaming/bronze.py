@@ -11,9 +11,9 @@ from casemill.operators.combine import union_all
 from casemill.plans.bronze.ingest import bronze_table
 from casemill.plans.bronze.sheets import FILE_COLUMNS, bronze_rows, sheet_lines
 from casemill.schemas import LANDED_FILES, LONG, TEXT, declare
-from casemill.session import cached, concurrently
+from casemill.session import concurrently
 from casemill.sources.landing import CSV, is_delivery
-from casemill.sources.store import Table
+from casemill.sources.store import Table, scratch_copy
 from casemill.vocabulary import REPORT_DATASETS
 
 LEDGER = declare(
@@ -44,11 +44,15 @@ class BronzeIngestion:
         The ledger is written last. A batch that is replayed before that finds the same files new,
         and each Bronze table recognizes the batch if it has taken it already.
         """
-        new = files.join(self.ledger.read(), "file_id", "left_anti").dropDuplicates(["file_id"])
+        known = self.ledger.read()
+
+        def new(condition: Column) -> DataFrame:
+            return files.where(condition).join(known, "file_id", "left_anti").dropDuplicates(["file_id"])
+
         is_sheet = F.col("dataset").isin(*REPORT_DATASETS) & is_delivery(CSV)
-        skipped = new.where(~is_sheet).withColumn("report_month", month_in_file_name("file_name"))
-        parsed = (sheet_lines(new.where(is_sheet & _is_of(dataset)), dataset) for dataset in REPORT_DATASETS)
-        with cached(union_all(*parsed, skipped.select(*FILE_COLUMNS))) as lines:
+        skipped = new(~is_sheet).withColumn("report_month", month_in_file_name("file_name"))
+        parsed = (sheet_lines(new(is_sheet & _is_of(dataset)), dataset) for dataset in REPORT_DATASETS)
+        with scratch_copy(union_all(*parsed, skipped.select(*FILE_COLUMNS))) as lines:
             appends = (
                 partial(table.append, bronze_rows(lines.where(_is_of(dataset)), dataset), batch)
                 for dataset, table in self.bronze.items()

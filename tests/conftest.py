@@ -22,7 +22,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.ui.retainedExecutions": "1",
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
 

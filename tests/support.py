@@ -122,18 +122,6 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def final_plan(result: DataFrame) -> str:
     """The physical plan as it was after running to the end."""
     result.collect()

@@ -190,3 +190,12 @@ def test_the_bronze_profile_covers_every_text_column(spark, awkward_data):
         ).fetchone()
         assert [row.row_count, row.null_count, row.min_value, row.max_value, row.max_length] == exact
         assert row.distinct_estimate == pytest.approx(distinct, abs=2)
+
+
+def test_excel_reports_reach_bronze_cell_for_cell(spark, awkward_data):
+    reports = read_table(spark, awkward_data, "excel_workbooks").where("dataset = 'timeliness'")
+    cells = jobs.excel_workbook_ingest(spark, awkward_data).join(reports.select("file_id", "file_name"), "file_id")
+    grid = rows_of(jobs.excel_timeliness_ingest(spark, awkward_data))
+    filled = [(*row[:4], at, text) for row in grid for at, text in enumerate(row[4:]) if text]
+    columns = ("agency_id", "file_name", "row_idx", "report_month", "col_idx", "cell_text")
+    assert filled and sorted(filled) == rows_of(cells, *columns)

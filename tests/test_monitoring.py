@@ -4,11 +4,11 @@ from datetime import datetime
 
 from casemill import schemas
 from casemill.plans.monitoring import anomalies, arrival, evidence, jobs
+from casemill.session import configured
 from casemill.sources.tables import read_table
 from tests.support import (
     AS_IF_LARGE,
     caseload_row,
-    configured,
     county_list,
     frame,
     processing_month,

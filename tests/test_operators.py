@@ -15,7 +15,8 @@ from casemill.operators.joins import flag_matches, spread_join
 from casemill.operators.ordering import number_rows, rank_within, running_total, slice_groups, top_within
 from casemill.operators.profile import profile_text_columns
 from casemill.operators.spelling import nearest_spelling
-from tests.support import AS_IF_LARGE, configured, frame, in_order, rows_of, values_of
+from casemill.session import configured
+from tests.support import AS_IF_LARGE, frame, in_order, rows_of, values_of
 
 
 @pytest.fixture(autouse=True)

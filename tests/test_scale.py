@@ -11,7 +11,8 @@ from casemill.operators.ordering import SLICE, number_rows, slice_groups
 from casemill.plans.monitoring import jobs as monitoring
 from casemill.plans.reports import jobs as reports
 from casemill.plans.silver import jobs as silver
-from tests.support import AS_IF_LARGE, configured, final_plan, frame, rows_of
+from casemill.session import configured
+from tests.support import AS_IF_LARGE, final_plan, frame, rows_of
 
 ROWS = 60_000
 

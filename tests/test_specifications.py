@@ -1,30 +1,48 @@
-"""Every job that SQL can state is run in Spark and compared with that SQL in DuckDB."""
+"""Every job that SQL can state is run in Spark and compared with that SQL in DuckDB.
+
+On small tables a job mostly waits for planning, so the selected jobs run a few at a time, each in
+a session of its own.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from casemill.catalog import all_jobs
 from casemill.plans.specifications import has_specification, specification
-from tests.support import AS_IF_LARGE, assert_same_rows, configured, duck, rows_of
+from casemill.session import configured
+from tests.support import AS_IF_LARGE, assert_same_rows, duck, rows_of
 
 JOBS = {name: job for name, job in all_jobs().items() if has_specification(name)}
 
+# The fixture with each set of tables, and the settings to run on it with.
+SETTINGS = {
+    "small_data": {},
+    "awkward_data": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"},
+}
 
-def check(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    expected = duck(data_dir).execute(specification(name))
-    assert result.columns == [column[0] for column in expected.description]
-    found = rows_of(result)
-    assert_same_rows(found, expected.fetchall())
-    return found
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    def run(name, tables, data_dir):
+        session = spark.newSession()
+        with configured(session, SETTINGS[tables]):
+            result = JOBS[name](session, data_dir)
+            return result.columns, rows_of(result)
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, small_data, name):
-    check(spark, small_data, name)
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = [(case["name"], case["tables"]) for case in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case, request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", SETTINGS)
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql_on_awkward_rows(spark, awkward_data, name):
-    """Here nothing is broadcast, and the session is not in UTC."""
-    with configured(spark, {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"}):
-        assert check(spark, awkward_data, name)
+def test_job_matches_its_sql(request, results, name, tables):
+    columns, rows = results[name, tables].result()
+    with duck(request.getfixturevalue(tables)) as connection:
+        expected = connection.execute(specification(name))
+        assert columns == [column[0] for column in expected.description]
+        assert_same_rows(rows, expected.fetchall())
+    assert rows or tables == "small_data"

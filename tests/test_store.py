@@ -73,6 +73,13 @@ def test_a_release_that_fails_never_becomes_current(spark, out):
     assert current_release(spark, out) == first
 
 
+def test_the_latest_of_any_number_of_releases_is_found(spark, out):
+    for _ in range(20):
+        with new_release(spark, out) as folder:
+            pass
+        assert current_release(spark, out) == folder
+
+
 def test_the_slower_of_two_writers_is_refused(spark, out):
     with pytest.raises(FileExistsError), new_release(spark, out), new_release(spark, out) as faster:
         pass

@@ -86,9 +86,9 @@ def test_quarantined_and_passed_rows_together_are_the_input(spark, out):
     changes = [{}, {"region_code": "CCC"}, {"region_code": "03"}, {"region_code": "03", "disposed_count": 0}]
     rows = frame(spark, TIMELINESS_STAGED, [processing_row(**change) for change in changes])
     quarantined = quarantine(rows, out)
-    passed = spark.read.parquet(f"{current_release(spark, out)}/passed")
+    passed = spark.read.parquet(f"{current_release(spark, out)}/outcome=passed")
     assert rows_of(quarantined, "failed_rules") == [
         ("COUNT_RELATIONSHIP,ZERO_DENOMINATOR,GRAIN_UNIQUENESS",),
         ("GRAIN_UNIQUENESS",),
     ]
-    assert rows_of(passed.unionByName(quarantined.drop("failed_rules"))) == rows_of(rows)
+    assert rows_of(passed.unionByName(quarantined).drop("failed_rules")) == rows_of(rows)
