@@ -20,11 +20,11 @@ WRONG_HEADER = "WRONG_HEADER"
 def list_lines(files: DataFrame) -> DataFrame:
     """One row per record of each file. A file that cannot be read has one row with its `rejection`."""
     has_header = all_of(csv_text.cell_at("header", at) == header for at, header in enumerate(HEADERS))
-    records = F.when(F.col("rejection").isNull(), csv_text.records("content"))
+    records = F.posexplode_outer(F.when(F.col("rejection").isNull(), csv_text.records("content")))
     return (
         files.withColumn("header", csv_text.raw_cells(csv_text.record_at("content", 0)))
         .withColumn("rejection", F.coalesce("rejection", first_label({WRONG_HEADER: ~holds(has_header)})))
-        .select("file_id", "agency_id", "file_name", "rejection", F.posexplode_outer(records).alias("row_idx", "record"))
+        .select("file_id", "agency_id", "file_name", "rejection", records.alias("row_idx", "record"))
     )
 
 

@@ -8,8 +8,8 @@ from casemill.functions.logic import any_of, first_label, mapped
 from casemill.functions.months import month_in_file_name
 from casemill.operators.joins import spread_join
 from casemill.plans.bronze.sheets import HEADER_ROW, NO_MONTH, header_texts
-from casemill.sources.store import materialized
 from casemill.sources.landing import CSV, is_lock_file
+from casemill.sources.store import materialized
 from casemill.vocabulary import COUNTY_LIST, SHEET_HEADERS, TIMELINESS
 
 # A processing report holds one of these words, and at least three of the four header words.
@@ -54,8 +54,9 @@ def inventory(files: DataFrame) -> DataFrame:
 def header_drift(files: DataFrame) -> DataFrame:
     """One finding for each header of a caseload sheet that is missing, unexpected, repeated or moved."""
     standard = {header: position for position, header in enumerate(SHEET_HEADERS, 1)}
+    found = header_texts(csv_text.record_at(F.ifnull("content", F.lit("")), HEADER_ROW))
     # The standard headers go in front of the file's own, so that an absent one still gets a row.
-    listed = F.concat(F.lit(list(standard)), header_texts(csv_text.record_at(F.ifnull("content", F.lit("")), HEADER_ROW)))
+    listed = F.concat(F.lit(list(standard)), found)
     position = F.when(F.col("index") >= len(standard), F.col("index") - len(standard) + 1)
     findings = {
         "MISSING": F.col("occurrences") == 0,

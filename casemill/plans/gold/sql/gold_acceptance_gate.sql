@@ -10,7 +10,8 @@ WITH reported AS (
 ), balances(agency_id, check_name, amount) AS (
     SELECT agency_id, unnest(['DUPLICATE_FIPS', 'NULL_COUNTY_KEYS', 'UNRESOLVED_MEMBERS', 'PROCESSING_GRAIN',
                               'CASELOAD_GRAIN', 'PROCESSING_TYPE', 'PROCESSING_COUNTS', 'NEGATIVE_MEASURES',
-                              'AGE_BANDS', 'PROCESSING_POPULATION', 'CASELOAD_POPULATION', 'CASELOAD_RECONCILIATION']), 0
+                              'AGE_BANDS', 'PROCESSING_POPULATION', 'CASELOAD_POPULATION',
+                              'CASELOAD_RECONCILIATION']), 0
     FROM agencies
     UNION ALL SELECT agency_id, 'DUPLICATE_FIPS', 1 FROM gold_dim_county
               GROUP BY agency_id, county_fips HAVING count(county_fips) > 1

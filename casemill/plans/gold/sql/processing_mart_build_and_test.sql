@@ -1,13 +1,16 @@
 -- uses: gold_dim_month, gold_dim_region, gold_fact_processing
 WITH results(model, test_name, column_name, failures) AS (
     SELECT 'dim_month', 'not_null', name, value
-    FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(['month_key', 'reporting_month'])) FROM gold_dim_month) ON COLUMNS(*))
+    FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(['month_key', 'reporting_month'])) FROM gold_dim_month)
+          ON COLUMNS(*))
     UNION ALL
     SELECT 'dim_region', 'not_null', name, value
-    FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(['region_key', 'region_code'])) FROM gold_dim_region) ON COLUMNS(*))
+    FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(['region_key', 'region_code'])) FROM gold_dim_region)
+          ON COLUMNS(*))
     UNION ALL
     SELECT 'fact_processing', 'not_null', name, value
-    FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(* EXCLUDE agency_id)) FROM gold_fact_processing) ON COLUMNS(*))
+    FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(* EXCLUDE agency_id)) FROM gold_fact_processing)
+          ON COLUMNS(*))
     UNION ALL
     SELECT 'dim_month', 'unique', 'month_key', count(*)
     FROM (SELECT 1 FROM gold_dim_month GROUP BY month_key HAVING count(month_key) > 1)
@@ -31,6 +34,7 @@ WITH results(model, test_name, column_name, failures) AS (
     FROM gold_fact_processing WHERE disposed_count < 0 OR timely_count < 0 OR timely_count > disposed_count
     UNION ALL
     SELECT 'fact_processing', 'grain_unique', '*', count(*)
-    FROM (SELECT 1 FROM gold_fact_processing GROUP BY agency_id, region_key, month_key, processing_type HAVING count(*) > 1)
+    FROM (SELECT 1 FROM gold_fact_processing
+          GROUP BY agency_id, region_key, month_key, processing_type HAVING count(*) > 1)
 )
 SELECT *, CASE WHEN failures = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM results

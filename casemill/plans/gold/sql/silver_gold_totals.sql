@@ -2,7 +2,11 @@
 WITH caseload AS (
     SELECT agency_id, side, count(*)::DECIMAL(38, 2) AS row_count,
            sum(COLUMNS('_count$|^total_payments$'))::DECIMAL(38, 2)
-    FROM (SELECT *, 'silver' AS side FROM eligibility_staged UNION ALL BY NAME SELECT *, 'gold' AS side FROM caseload_facts)
+    FROM (
+        SELECT *, 'silver' AS side FROM eligibility_staged
+        UNION ALL BY NAME
+        SELECT *, 'gold' AS side FROM caseload_facts
+    )
     GROUP BY agency_id, side
 ), processing AS (
     SELECT agency_id, side, count(*)::DECIMAL(38, 2) AS row_count, sum(COLUMNS('_count$'))::DECIMAL(38, 2)

@@ -8,7 +8,8 @@ WITH observed AS (
     FROM observed
     WINDOW in_time AS (PARTITION BY agency_id, check_name ORDER BY moment)
 ), numbered AS (
-    SELECT *, count(*) FILTER (follows_pass) OVER (PARTITION BY agency_id, check_name ORDER BY moment) AS incident_number
+    SELECT *,
+           count(*) FILTER (follows_pass) OVER (PARTITION BY agency_id, check_name ORDER BY moment) AS incident_number
     FROM linked
     WHERE level > 1
 )

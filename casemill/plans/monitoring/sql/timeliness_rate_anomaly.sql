@@ -6,7 +6,8 @@ WITH compared AS (
            sum(timely_count) FILTER (list_contains(earlier_months, reported)) AS earlier_timely,
            nullif(sum(disposed_count) FILTER (list_contains(earlier_months, reported)), 0) AS earlier_disposed
     FROM (SELECT *, unnest(['Applications', 'Redeterminations']) AS processing_type FROM expected_months)
-    LEFT JOIN (SELECT * RENAME (reporting_month AS reported) FROM regional_processing) USING (agency_id, processing_type)
+    LEFT JOIN (SELECT * RENAME (reporting_month AS reported) FROM regional_processing)
+        USING (agency_id, processing_type)
     GROUP BY ALL
 )
 SELECT agency_id, reporting_month, processing_type, timely / disposed AS current_rate,

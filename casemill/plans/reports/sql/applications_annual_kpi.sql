@@ -8,6 +8,7 @@ WITH totals AS (
     GROUP BY agency_id, year
 )
 SELECT agency_id, year, row_count, disposed::BIGINT AS total_disposed, timely::BIGINT AS total_timely,
-       (sign(timely) * ((2000 * abs(timely) + divisor) // (2 * divisor))::BIGINT * 0.1)::DECIMAL(18, 1) AS timeliness_pct,
+       (sign(timely) * ((2000 * abs(timely) + divisor) // (2 * divisor))::BIGINT * 0.1)::DECIMAL(18, 1)
+           AS timeliness_pct,
        (sign(gap) * ((200 * abs(gap) + divisor) // (2 * divisor))::BIGINT * 0.01)::DECIMAL(18, 2) AS gap_points
 FROM totals

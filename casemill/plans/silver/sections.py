@@ -91,7 +91,8 @@ def reconcile_totals(typed_rows: DataFrame) -> DataFrame:
     """
 
     def figures(section: str) -> dict[str, Column]:
-        is_detail, is_total = ((F.col("processing_type") == section) & (F.col("role") == r) for r in (DETAIL, TOTAL))
+        role = F.when(F.col("processing_type") == section, F.col("role"))
+        is_detail, is_total = role == DETAIL, role == TOTAL
         return {
             "detail_rows": F.count_if(is_detail),
             "detail_disposed": F.zeroifnull(F.sum(F.when(is_detail, F.col("disposed_count")))),
@@ -101,7 +102,10 @@ def reconcile_totals(typed_rows: DataFrame) -> DataFrame:
             "workbook_details": F.count_if(F.col("role") == DETAIL),
         }
 
-    differences = {f"{name}_difference": F.col(f"total_{name}") - F.col(f"detail_{name}") for name in ("disposed", "timely")}
+    differences = {
+        "disposed_difference": F.col("total_disposed") - F.col("detail_disposed"),
+        "timely_difference": F.col("total_timely") - F.col("detail_timely"),
+    }
     outcomes = {
         "NO_TOTAL": any_of(F.isnull(name) for name in differences),
         "MATCH": all_of(F.col(name) == 0 for name in differences),

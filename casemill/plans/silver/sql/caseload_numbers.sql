@@ -9,8 +9,8 @@ WITH cells AS (
            is_amount AND NOT (is_count AND contains(cell, '$')) AS is_number,
            regexp_extract(text, '^([+-]?)(\d*)\.?(\d*)[eE]?(.*)', ['sign', 'whole', 'fraction', 'exponent']) AS part,
            repeat('0', 100) || part['whole'] || part['fraction'] || repeat('0', 103) AS digits,
-           100 + length(part['whole']) + least(greatest(coalesce(try_cast(part['exponent'] AS DOUBLE), 0), -99), 99)::INTEGER
-               AS point,
+           100 + length(part['whole'])
+               + least(greatest(coalesce(try_cast(part['exponent'] AS DOUBLE), 0), -99), 99)::INTEGER AS point,
            CASE WHEN part['sign'] = '-' THEN -1 ELSE 1 END AS signum,
            try_cast(left(digits, point + 2) AS HUGEINT) AS cents,
            rtrim(substr(digits, point + 3), '0') AS rest

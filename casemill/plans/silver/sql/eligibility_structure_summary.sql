@@ -8,7 +8,8 @@ SELECT agency_id, source_file, count(*) AS input_rows, count(*) FILTER (kind = '
        CASE WHEN output_rows = 0 THEN 'EMPTY' ELSE 'OK' END AS status
 FROM (
     SELECT *, row_number() OVER (PARTITION BY agency_id, source_file, kind ORDER BY row_idx) AS place,
-           cells IS NOT DISTINCT FROM (SELECT list(header ORDER BY expected_position) FROM standard_headers) AS is_header
+           cells IS NOT DISTINCT FROM (SELECT list(header ORDER BY expected_position) FROM standard_headers)
+               AS is_header
     FROM classified_caseload
 )
 GROUP BY agency_id, source_file

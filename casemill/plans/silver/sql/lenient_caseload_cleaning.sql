@@ -3,8 +3,8 @@ WITH counts AS (
     SELECT agency_id, source_file, row_idx, column_name,
            regexp_extract(text, '^([+-]?)(\d*)\.?(\d*)[eE]?(.*)', ['sign', 'whole', 'fraction', 'exponent']) AS part,
            repeat('0', 100) || part['whole'] || part['fraction'] || repeat('0', 100) AS digits,
-           100 + length(part['whole']) + least(greatest(coalesce(try_cast(part['exponent'] AS DOUBLE), 0), -99), 99)::INTEGER
-               AS point,
+           100 + length(part['whole'])
+               + least(greatest(coalesce(try_cast(part['exponent'] AS DOUBLE), 0), -99), 99)::INTEGER AS point,
            try_cast(left(digits, point) AS HUGEINT) AS units, rtrim(substr(digits, point + 1), '0') AS rest,
            units + (rest > '5' OR rest = '5' AND units % 2 = 1)::INTEGER AS magnitude,
            try_cast(CASE WHEN part['sign'] = '-' THEN -magnitude ELSE magnitude END AS BIGINT) AS value

@@ -5,8 +5,8 @@ WITH numbers AS (
            regexp_extract(replace(text, ',', ''), '^([+-]?)(\d*)\.?(\d*)[eE]?(.*)',
                           ['sign', 'whole', 'fraction', 'exponent']) AS part,
            repeat('0', 100) || part['whole'] || part['fraction'] || repeat('0', 100) AS digits,
-           100 + length(part['whole']) + least(greatest(coalesce(try_cast(part['exponent'] AS DOUBLE), 0), -99), 99)::INTEGER
-               AS point,
+           100 + length(part['whole'])
+               + least(greatest(coalesce(try_cast(part['exponent'] AS DOUBLE), 0), -99), 99)::INTEGER AS point,
            CASE WHEN rtrim(substr(digits, point + 1), '0') = ''
                 THEN try_cast(part['sign'] || left(digits, point) AS BIGINT) END AS value
     FROM report_lines UNPIVOT (text FOR cell IN (c1, c2))

@@ -1,7 +1,8 @@
 -- uses: trimmed_caseload, caseload_numbers
 WITH placed AS (
     SELECT agency_id, source_file, row_idx, coalesce(label IN ('STATE OFFICE', 'CALL CENTERS'), false) AS is_office,
-           min(row_idx) FILTER (starts_with(label, 'STATE TOTAL')) OVER (PARTITION BY agency_id, source_file) AS control,
+           min(row_idx) FILTER (starts_with(label, 'STATE TOTAL'))
+               OVER (PARTITION BY agency_id, source_file) AS control,
            control IS NULL OR row_idx < control AS is_above
     FROM trimmed_caseload
 )

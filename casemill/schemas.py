@@ -12,7 +12,6 @@ TEXT = T.StringType()
 INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
-BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 TIMESTAMP = T.TimestampNTZType()
 MONEY = T.DecimalType(18, 2)

@@ -35,6 +35,7 @@ ODD_NUMBERS = [
     *("$12", "$ 1,000.50", "$", "\xa012\t", "1 2", "*", "<10", "NaN", "Infinity", "1d", "0x1F", "١٢", "1e", ".", "-"),
 ]
 ODD_COUNTS = [None, 0, 0, -5, 1, 19, 20, 10**12]
+ODD_AMOUNTS = [None, Decimal(0), Decimal("-0.01"), Decimal("9999999999999999.99")]
 ODD_UNITS = [None, "02", "09", "12", "3", "04 ", "MEPD", "mepd", " CCC", "VIC", "UNKNOWN", "Pool", "01"]
 ODD_TYPES = [None, "", " Applications", "APPLICATIONS", "Renewals", "Applications"]
 ODD_FILE_NAMES = [
@@ -100,8 +101,8 @@ class _Agency:
             self.add("county_changes", *change, kind, self.pick("New", ODD_NAMES), None, self.random.choice(MOMENTS))
         links = {"Oak1": "Oak", "Ahs": "Oak1", "Self": "Self", "Tail": "Loop", "Loop": "Pool", "Pool": "Loop"}
         links |= {f"Step {step}": f"Step {step + 1}" for step in range(self.random.randrange(30))}
-        self.tables["name_corrections"] += [(self.agency, "defect", *link) for link in links.items()]
-        self.tables["name_corrections"] += [(self.agency, "case", "Mcvel", "McVel"), (self.agency, "case", "Eden", "Ahs")]
+        for kind, entries in {"defect": links, "case": {"Mcvel": "McVel", "Eden": "Ahs"}}.items():
+            self.tables["name_corrections"] += [(self.agency, kind, *entry) for entry in entries.items()]
 
     def staged_month(self, month: str) -> None:
         on_time = datetime.fromisoformat(f"{month}-28") + timedelta(days=self.pick(10, [18, 19, 33, 34, 60], 3))
@@ -112,7 +113,7 @@ class _Agency:
         for name in NAMES * self.pick(1, [0, 2]):
             name = f"{name}\r\n" if self.agency == 2 and name == "Yew" else self.pick(name, ODD_NAMES)
             counts = [self.pick(count, ODD_COUNTS) for count in (self.random.choice([3, 4, 5]), 10, 2, 2, 2, 2, 2)]
-            payments = self.pick(Decimal("100.05"), [None, Decimal(0), Decimal("-0.01"), Decimal("9999999999999999.99")])
+            payments = self.pick(Decimal("100.05"), ODD_AMOUNTS)
             average = self.pick(25.0, [None, 1.005, -2.675, float("nan"), float("inf"), 1e16, 1e-7])
             self.add("eligibility_staged", self.agency, name, *counts, payments, average, *lineage())
         for unit in GOVERNED_REGIONS * self.pick(1, [0, 2]):

@@ -15,7 +15,12 @@ from tests.support import caseload_row, county_list, frame, processing_month, pr
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
+    # Tests run thousands of tiny queries, which gain nothing from the optimizing compiler or checksums.
     settings = {
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.explainMode": "simple",

@@ -25,7 +25,8 @@ def landing(tmp_path):
 def data(tmp_path):
     folder = tmp_path / "data"
     folder.mkdir()
-    pq.write_table(arrow_table(schemas.COUNTY_REFERENCE, [(1, "Ash", "001", "01")]), folder / "county_reference.parquet")
+    counties = arrow_table(schemas.COUNTY_REFERENCE, [(1, "Ash", "001", "01")])
+    pq.write_table(counties, folder / "county_reference.parquet")
     return str(folder)
 
 

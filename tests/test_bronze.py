@@ -92,7 +92,8 @@ def test_only_sound_county_records_are_published(spark, tmp_path, out):
     }
     landed = read_landing_folder(spark, deliver(tmp_path, "reference", 1, files), "reference")
     records = load_county_lists(as_text(landed, [".csv"]), out)
-    assert rows_of(records, "row_idx", "status") == [(1, "OK"), (3, "BAD_REGION"), (4, "DUPLICATE_FIPS"), (5, "EXTRA_FIELD")]
+    statuses = dict(rows_of(records, "row_idx", "status"))
+    assert statuses == {1: "OK", 3: "BAD_REGION", 4: "DUPLICATE_FIPS", 5: "EXTRA_FIELD"}
     assert rows_of(read_table(spark, out, "county_reference")) == [(1, "Ash", "007", "01")]
     rejected = spark.read.json(f"{current_release(spark, f'{out}/review')}/rejected_files")
     assert rows_of(rejected, "file_name", "rejection") == [("other.csv", "WRONG_HEADER")]
@@ -101,7 +102,8 @@ def test_only_sound_county_records_are_published(spark, tmp_path, out):
 def test_xlsx_cells_keep_their_true_position_and_whole_text():
     shared = "<si><r><t>Ri</t></r><r><t xml:space='preserve'>ch </t></r><rPh><t>guide</t></rPh></si>"
     rows = (
-        '<row r="3"><c r="B3" t="s"><v>0</v></c><c><v>1.50E+3</v></c><c r="AA3" t="str"><f>X</f><v>a&amp;b</v></c></row>'
+        '<row r="3"><c r="B3" t="s"><v>0</v></c><c><v>1.50E+3</v></c>'
+        '<c r="AA3" t="str"><f>X</f><v>a&amp;b</v></c></row>'
         '<row><c t="inlineStr"><is><t>one_x000D_two</t></is></c></row>'
     )
     book = XlsxWorkbook(xlsx_file([("Cover", ""), ("Data", rows)], shared))
@@ -166,7 +168,8 @@ def cells_by_pattern_matching(workbook):
     shared = re.findall(r"<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.DOTALL)
     for name, key in sheets[:1]:
         target = re.search(rf'Id="{key}"[^>]*Target="(?:/xl/)?([^"]*)"', parts["xl/_rels/workbook.xml.rels"])[1]
-        for letter, row, kind, body in re.findall(r'<c r="(\D)(\d+)"([^>]*)>(.*?)</c>', parts[f"xl/{target}"], re.DOTALL):
+        cells = re.findall(r'<c r="(\D)(\d+)"([^>]*)>(.*?)</c>', parts[f"xl/{target}"], re.DOTALL)
+        for letter, row, kind, body in cells:
             body = shared[int(body[3:-4])] if kind == ' t="s"' else body
             if text := unescape(re.sub("<[^>]*>", "", body)):
                 yield workbook["file_id"], name, int(row) - 1, ord(letter) - ord("A"), text

@@ -22,7 +22,8 @@ def test_only_agencies_that_pass_are_published_under_the_keys_as_built(gold):
         (1, "PROCESSING_POPULATION", 19),
     ]
     assert rows_of(gold.star["dim_county"], "agency_id", "county_key") == [(2, key) for key in range(2, 13)]
-    assert rows_of(acceptance.publication_summary(gold), "agency_id", "published", "processing_rows", "caseload_rows") == [
+    summary = acceptance.publication_summary(gold)
+    assert rows_of(summary, "agency_id", "published", "processing_rows", "caseload_rows") == [
         (1, False, 0, 0),
         (2, True, 20, 11),
     ]
@@ -63,7 +64,7 @@ def test_the_mart_equals_the_star_row_for_row(spark, sources, gold, out):
 
 def test_reconciliation_tells_null_from_minus_one_and_from_absent(spark):
     def cells(counts):
-        rows = [processing_row(region_code=code, disposed_count=count, timely_count=None) for code, count in counts.items()]
+        rows = [processing_row(region_code=code, disposed_count=counts[code], timely_count=None) for code in counts]
         return frame(spark, schemas.TIMELINESS_STAGED, rows)
 
     found = differing_cells(cells({"01": None, "03": None, "04": None}), cells({"01": -1, "04": None, "05": None}))

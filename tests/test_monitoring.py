@@ -26,7 +26,8 @@ def agencies(spark, count):
 def test_freshness_turns_on_the_due_date_and_the_end_of_a_leap_february(spark):
     arrivals = [datetime(2024, 2, 15, 23, 59), datetime(2024, 2, 16), datetime(2024, 2, 29, 23), datetime(2024, 3, 1)]
     rows = [caseload_row(agency_id=agency, loaded_at=at) for agency, at in enumerate([*arrivals, datetime(2024, 3, 6)])]
-    judged = arrival.freshness(frame(spark, schemas.ELIGIBILITY_STAGED, rows), agencies(spark, 5), ["2024-01"], "2024-03-05")
+    staged = frame(spark, schemas.ELIGIBILITY_STAGED, rows)
+    judged = arrival.freshness(staged, agencies(spark, 5), ["2024-01"], "2024-03-05")
     assert rows_of(judged, "days_late", "status", "severity") == [
         (0, "PASS", "INFO"),
         (1, "WARN", "MEDIUM"),
@@ -39,7 +40,8 @@ def test_freshness_turns_on_the_due_date_and_the_end_of_a_leap_february(spark):
 def test_a_missing_pair_and_a_doubled_one_do_not_cancel_out(spark):
     rows = processing_month(agency_id=0)
     staged = frame(spark, schemas.TIMELINESS_STAGED, [*rows[1:], rows[1], rows[0] | {"region_code": "CCC"}])
-    assert rows_of(arrival.pair_completeness(staged, agencies(spark, 1), ["2024-01"])) == [(0, "2024-01", 20, 1, 1, 0, "FAIL")]
+    judged = arrival.pair_completeness(staged, agencies(spark, 1), ["2024-01"])
+    assert rows_of(judged) == [(0, "2024-01", 20, 1, 1, 0, "FAIL")]
 
 
 def test_volume_warns_from_exactly_a_quarter_skips_gaps_and_fails_on_silence(spark):
@@ -60,7 +62,10 @@ def test_volume_warns_from_exactly_a_quarter_skips_gaps_and_fails_on_silence(spa
 
 def test_the_rate_baseline_is_pooled_and_exactly_ten_points_warn(spark):
     counts = {"2023-11": (10, 10), "2023-12": (90, 50), "2024-01": (10, 7)}
-    rows = [processing_row(agency_id=0, reporting_month=m, disposed_count=d, timely_count=t) for m, (d, t) in counts.items()]
+    rows = [
+        processing_row(agency_id=0, reporting_month=month, disposed_count=disposed, timely_count=timely)
+        for month, (disposed, timely) in counts.items()
+    ]
     judged = anomalies.rate_anomalies(frame(spark, schemas.TIMELINESS_STAGED, rows), agencies(spark, 1), ["2024-01"])
     assert 0.7 - 0.6 < 0.1
     assert rows_of(judged, "processing_type", "baseline_rate", "status") == [
@@ -76,8 +81,8 @@ def test_incidents_span_slices(spark):
         for day, status in [*enumerate(statuses, 1), (2, "PASS"), (15, "unknown")]
     ]
     with configured(spark, AS_IF_LARGE):
-        found = rows_of(evidence.incidents(frame(spark, schemas.MONITORING_RESULTS, rows)).drop("agency_id", "check_name"))
-    assert found == [
+        incidents = evidence.incidents(frame(spark, schemas.MONITORING_RESULTS, rows))
+    assert rows_of(incidents.drop("agency_id", "check_name")) == [
         (1, datetime(2024, 1, 2), datetime(2024, 1, 14), 13, "FAIL", datetime(2024, 1, 15)),
         (2, datetime(2024, 1, 17), datetime(2024, 1, 17), 1, "WARN", datetime(2024, 1, 18)),
         (3, datetime(2024, 1, 19), datetime(2024, 1, 19), 1, "FAIL", None),

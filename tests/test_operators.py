@@ -38,7 +38,8 @@ def test_flagging_matches_multiplies_nothing(spark):
 
 def test_the_greatest_row_is_taken_whole_with_nulls_lowest(spark):
     rows = frame(spark, "key int, a int, b int", [(1, 2, None), (1, 1, 9), (1, None, 9), (2, 5, None), (2, 5, -1)])
-    assert rows_of(greatest_per_key(rows, ["key"], ["a", "b"], F.count("*").alias("n"))) == [(1, 2, None, 3), (2, 5, -1, 2)]
+    greatest = greatest_per_key(rows, ["key"], ["a", "b"], F.count("*").alias("rows"))
+    assert rows_of(greatest) == [(1, 2, None, 3), (2, 5, -1, 2)]
 
 
 def test_differing_rows_counts_copies(spark):
@@ -61,8 +62,9 @@ def test_numbering_nothing(spark):
 
 def test_running_totals_carry_over_slices(spark):
     random = Random(2)
-    groups = {group: [random.randrange(-5, 9) for _ in range(size)] for group, size in {None: 200, 1: 3, 2: 400}.items()}
-    rows = frame(spark, "g int, at int, v int", [(g, at, v) for g, values in groups.items() for at, v in enumerate(values)])
+    sizes = {None: 200, 1: 3, 2: 400}
+    groups = {group: [random.randrange(-5, 9) for _ in range(size)] for group, size in sizes.items()}
+    rows = frame(spark, "g int, at int, v int", [(g, at, v) for g in groups for at, v in enumerate(groups[g])])
     totals = running_total(slice_groups(rows, ["g"], ["at"]), ["g"], ["at"], F.col("v"), "total")
     expected = [(g, at, total) for g, values in groups.items() for at, total in enumerate(accumulate(values))]
     assert rows_of(totals, "g", "at", "total") == in_order(expected)
@@ -126,7 +128,8 @@ def test_nearest_spelling_finds_what_comparing_all_pairs_finds(spark):
     nearest = {(scope, word): min((edit_distance(word, name), name) for name in listed[scope]) for scope, word in asked}
     candidates = frame(spark, "scope int, word string", [(scope, word) for scope in listed for word in listed[scope]])
     found = nearest_spelling(frame(spark, "scope int, word string", asked), candidates, ["scope"], "word")
-    assert rows_of(found) == in_order((*key, name, distance) for key, (distance, name) in nearest.items() if distance <= 2)
+    expected = [(*key, name, distance) for key, (distance, name) in nearest.items() if distance <= 2]
+    assert rows_of(found) == sorted(expected)
 
 
 CELLS = [("13,228", "$1,000.125", "$2.5", "x"), ("100.5", "pending", "#DIV/0!", "y"), ("<10", " ", None, "z")]

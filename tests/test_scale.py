@@ -26,7 +26,8 @@ def many_partitions(spark):
 @pytest.fixture
 def skewed(spark, many_partitions):
     """Rows of which a third are copies with key 0."""
-    return spark.range(ROWS, numPartitions=24).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key"))
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
+    return spark.range(ROWS, numPartitions=24).select(key.alias("key"))
 
 
 def largest_share(rows, part):

@@ -9,6 +9,7 @@ from tests.support import frame, rows_of
 HEADER = "Region|Disposed|Timely|Percent"
 APPLICATIONS = ["Food Benefits APPLICATIONS", HEADER, "01|100|38|38.0%", "TOTAL|100|38|38.0%"]
 REDETERMINATIONS = ["|\tfood benefits redeterminations ", HEADER, "02/09|80|31|38.75%", "total|81|31|"]
+FILLERS = [HEADER, "( Blank )|1", "unknown", "|5|5", "Notes: x", "*|definition"]
 
 LAYOUTS = {
     "plain": (["Food Benefits Timeliness", "", *APPLICATIONS, *REDETERMINATIONS], "OK", ["01", "02/09"]),
@@ -20,11 +21,7 @@ LAYOUTS = {
         "OK",
         ["01", "02/09"],
     ),
-    "fillers": (
-        [*APPLICATIONS[:3], HEADER, "( Blank )|1", "unknown", "|5|5", "Notes: x", "*|definition", "MEPD", *REDETERMINATIONS],
-        "OK",
-        ["01", "MEPD", "02/09"],
-    ),
+    "fillers": ([*APPLICATIONS[:3], *FILLERS, "MEPD", *REDETERMINATIONS], "OK", ["01", "MEPD", "02/09"]),
     "prose is no title": ([*APPLICATIONS, "About food benefits redeterminations"], "MISSING_SECTION", []),
     "section twice": (APPLICATIONS * 2 + REDETERMINATIONS, "DUPLICATE_SECTION", []),
     "both titles in a row": ([APPLICATIONS[0] + REDETERMINATIONS[0], *APPLICATIONS[1:]], "DUPLICATE_SECTION", []),

@@ -35,7 +35,8 @@ def findings(entry):
 
 def test_a_blocked_agency_is_reported_and_keeps_its_earlier_silver(spark, out):
     counties = county_list(spark, *((agency, "McVel") for agency in (1, 2, 3, 4)))
-    corrections = frame(spark, schemas.NAME_CORRECTIONS, [(1, "case", "Mcvel1", "McVel1"), (1, "defect", "McVel1", "McVel")])
+    entries = [(1, "case", "Mcvel1", "McVel1"), (1, "defect", "McVel1", "McVel")]
+    corrections = frame(spark, schemas.NAME_CORRECTIONS, entries)
 
     def publish(*rows):
         bronze = frame(spark, schemas.ELIGIBILITY_BRONZE, rows)
@@ -121,7 +122,8 @@ def test_each_staged_file_is_loaded_once_also_after_a_stop(spark, out):
         warehouse.stage(silver, "eligibility", f"{out}/staged")
 
     def load():
-        return values_of(warehouse.load_staged_files(spark, "eligibility", f"{out}/staged", out), "avg_payment_per_case")
+        loaded = warehouse.load_staged_files(spark, "eligibility", f"{out}/staged", out)
+        return values_of(loaded, "avg_payment_per_case")
 
     stage(1.005)
     with stopped_before_commit("eligibility_loaded"):

@@ -53,7 +53,8 @@ def test_an_older_load_that_comes_late_only_moves_the_first_arrival(spark, recei
 
 
 def test_a_restatement_replaces_figures_instead_of_adding_to_them(receive):
-    assert rows_of(receive(TimelinessRates, processing_row(), processing_row(region_code="03")), "timeliness_rate") == [(0.9,)]
+    rates = receive(TimelinessRates, processing_row(), processing_row(region_code="03"))
+    assert rows_of(rates, "timeliness_rate") == [(0.9,)]
     with stopped_before_commit("rates"):
         receive(TimelinessRates, processing_row(loaded_at=LATE, timely_count=100))
     assert rows_of(receive(TimelinessRates), "region_count", "total_disposed", "timeliness_rate") == [(2, 200, 0.95)]
