@@ -1,4 +1,4 @@
-"""Tests declared per table and column. Each yields its offending rows; none means that it passes."""
+"""Tests declared per table and column. Each yields its offending rows or keys; none means that it passes."""
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from casemill.functions.logic import verdict
 from casemill.operators.combine import repeated_keys, union_all
-from casemill.operators.joins import spread_join
 from casemill.vocabulary import FAIL
 
 WHOLE_ROW = "*"
@@ -22,13 +21,18 @@ class ExpectationError(AssertionError):
 
 
 class Expectation(NamedTuple):
-    """A test of one model. It has a `condition` if each row can be judged on its own."""
+    """A test of one model.
+
+    It has a `condition` if each row can be judged on its own. Each offender is one failure, unless
+    `weight` names its column that says how many it stands for.
+    """
 
     model: str
     test_name: str
     column_name: str
     offenders: Callable[[Models], DataFrame]
     condition: Column | None = None
+    weight: str | None = None
 
 
 def no_row(model: str, test_name: str, condition: Column, column: str = WHOLE_ROW) -> Expectation:
@@ -55,14 +59,14 @@ def unique_grain(model: str, columns: Sequence[str]) -> Expectation:
 
 
 def relationship(model: str, column: str, parent: str, within: Sequence[str] = ()) -> Expectation:
-    """Every non-null value occurs in the parent's column of the same name."""
+    """Every non-null value occurs in the parent's column of the same name. Each orphaned row is a failure."""
     key = [*within, column]
 
     def offenders(models: Models) -> DataFrame:
-        children = models[model].where(F.isnotnull(column))
-        return spread_join(children, models[parent], key, "left_anti")
+        used = models[model].where(F.isnotnull(column)).groupBy(*key).agg(F.count("*").alias("rows"))
+        return used.join(models[parent].select(*key).distinct(), key, "left_anti")
 
-    return Expectation(model, "relationships", column, offenders)
+    return Expectation(model, "relationships", column, offenders, weight="rows")
 
 
 def run_expectations(models: Models, expectations: Sequence[Expectation]) -> DataFrame:
@@ -73,7 +77,8 @@ def run_expectations(models: Models, expectations: Sequence[Expectation]) -> Dat
     results, per_row = [], defaultdict(list)
     for test in expectations:
         if test.condition is None:
-            results.append(test.offenders(models).agg(F.inline(F.array(_result(test, F.count("*"))))))
+            failures = F.zeroifnull(F.sum(test.weight)) if test.weight else F.count("*")
+            results.append(test.offenders(models).agg(F.inline(F.array(_result(test, failures)))))
         else:
             per_row[test.model].append(_result(test, F.count_if(test.condition)))
     results += (models[model].agg(F.inline(F.array(*counts))) for model, counts in per_row.items())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from casemill.functions.logic import all_labels, verdict
 from casemill.operators.combine import repeated_keys
 from casemill.operators.joins import flag_matches
+from casemill.operators.sizes import measured
 from casemill.vocabulary import FAIL, PASS
 
 WARNING = "WARNING"
@@ -97,7 +98,7 @@ def mark_failures(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str]) ->
     blocking = [rule for rule in rules if rule.status == FAIL]
     if grain := _grain_rule(blocking):
         key = [*by, *grain.columns]
-        rows = flag_matches(rows, repeated_keys(rows, key), key, "_repeated", nulls_match=True)
+        rows = flag_matches(rows, measured(repeated_keys(rows, key)), key, "_repeated", nulls_match=True)
     breaches = {rule.name: F.col("_repeated") if rule is grain else rule.broken for rule in blocking}
     return rows.withColumn("failed_rules", all_labels(breaches)).drop("_repeated")
 

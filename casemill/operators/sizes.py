@@ -1,7 +1,9 @@
-"""What Spark knows about the size of a DataFrame without running it."""
+"""How large a DataFrame is, for choosing between ways that all give the same result."""
 
 from pyspark.sql import DataFrame
 
+from casemill.sources.store import materialized
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of all the files and tables that the rows are computed from."""
@@ -19,6 +21,15 @@ def will_broadcast(rows: DataFrame) -> bool:
     return _estimate(rows._jdf.queryExecution().optimizedPlan()) <= _broadcast_threshold(rows)
 
 
+def measured(summary: DataFrame) -> DataFrame:
+    """A summary of large input, written out so that it is computed once and its true size is known.
+
+    Spark takes an aggregate to be about as large as its input. Joined back to that input, it would
+    have all of it shuffled, even if the summary turns out to be a handful of rows.
+    """
+    return summary if is_small(summary) else materialized(summary)
+
+
 def _estimate(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 

@@ -7,6 +7,7 @@ from casemill.functions import csv_text
 from casemill.functions.logic import all_of, any_of, first_label, holds
 from casemill.operators.combine import repeated_keys
 from casemill.operators.joins import flag_matches
+from casemill.operators.sizes import measured
 from casemill.schemas import COUNTY_REFERENCE
 from casemill.sources.store import Table, new_release, scratch_copy, write_parquet
 from casemill.vocabulary import COUNTY_REGIONS
@@ -51,7 +52,7 @@ def checked_counties(lines: DataFrame) -> DataFrame:
         "DUPLICATE_FIPS": F.col("is_repeated"),
     }
     return (
-        flag_matches(counties, repeated_keys(counties, code), code, "is_repeated")
+        flag_matches(counties, measured(repeated_keys(counties, code)), code, "is_repeated")
         .withColumn("status", first_label(faults, otherwise="OK"))
         .drop("has_extra", "is_repeated")
     )

@@ -7,6 +7,7 @@ from casemill.functions import csv_text
 from casemill.functions.logic import any_of, first_label, mapped
 from casemill.functions.months import month_in_file_name
 from casemill.operators.joins import spread_join
+from casemill.operators.sizes import measured
 from casemill.plans.bronze.sheets import HEADER_ROW, NO_MONTH, header_texts
 from casemill.sources.landing import CSV, is_lock_file
 from casemill.sources.store import materialized
@@ -45,7 +46,7 @@ def inventory(files: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     return (
-        spread_join(listing, originals, same_content, "left")
+        spread_join(listing, measured(originals), same_content, "left")
         .withColumn("copy_of", F.nullif("original", "file_id"))
         .drop("digest", "original", "copies")
     )

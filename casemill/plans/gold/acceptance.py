@@ -94,9 +94,10 @@ def assert_sound_keys(star: Star) -> None:
     still report on. That is the agency's fault, not the build's, and its own checks fail for it.
     """
     agency = ["agency_id"]
-    listed = spread_join(star["fact_processing"], star["dim_region"], agency, "left_semi")
+    reported_regions = star["fact_processing"].select(*agency, "region_key").distinct()
+    listed = reported_regions.join(star["dim_region"].select(*agency).distinct(), agency)
     assert_expectations(
-        {**star, "listed_fact_processing": listed},
+        {**star, "reported_regions": listed},
         [
             not_null("dim_month", "month_key"),
             unique("dim_month", "month_key"),
@@ -106,7 +107,7 @@ def assert_sound_keys(star: Star) -> None:
             not_null("dim_county", "county_key"),
             unique("dim_county", "county_key"),
             relationship("dim_county", "region_key", "dim_region", agency),
-            relationship("listed_fact_processing", "region_key", "dim_region", agency),
+            relationship("reported_regions", "region_key", "dim_region", agency),
             relationship("fact_processing", "month_key", "dim_month"),
             relationship("fact_caseload", "county_key", "dim_county"),
             relationship("fact_caseload", "month_key", "dim_month"),

@@ -8,6 +8,7 @@ from casemill.functions.ratios import money_total
 from casemill.operators.combine import greatest_per_key, union_all
 from casemill.operators.joins import spread_join
 from casemill.operators.ordering import number_rows
+from casemill.operators.sizes import measured
 from casemill.plans.gold.dimensions import keyed_counties
 from casemill.plans.gold.facts import caseload_facts
 from casemill.schemas import LONG, TEXT, declare
@@ -80,7 +81,7 @@ def orphaned_facts(eligibility: DataFrame, counties: DataFrame, changes: DataFra
     """Per county that the changes retire, the caseload facts that would be left without it."""
     retiring = latest_edits(changes).where(F.col("change_type") == RETIRE)
     return (
-        caseload_facts(eligibility, spread_join(counties, retiring, _CODE, "left_semi"))
+        caseload_facts(eligibility, measured(spread_join(counties, retiring, _CODE, "left_semi")))
         .groupBy(*_CODE)
         .agg(
             F.count("*").alias("orphan_rows"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casemill.functions.logic import any_of, first_label, stacked
 from casemill.operators.combine import labelled, repeated_keys
 from casemill.operators.joins import flag_matches, spread_join
+from casemill.operators.sizes import measured
 from casemill.plans.counties import COUNTY, with_county_match
 from casemill.plans.gold import facts
 from casemill.schemas import MONEY_TOTAL
@@ -66,7 +67,7 @@ def loaded_before(staged: DataFrame, moment: str) -> DataFrame:
 def latest_loads(processing: DataFrame) -> DataFrame:
     """Of each agency and month, only the rows that were loaded last."""
     latest = processing.groupBy("agency_id", "reporting_month").agg(F.max("loaded_at").alias("loaded_at"))
-    return spread_join(processing, latest, latest.columns, "left_semi")
+    return spread_join(processing, measured(latest), latest.columns, "left_semi")
 
 
 def caseload_exceptions(eligibility: DataFrame, counties: DataFrame) -> DataFrame:
@@ -76,11 +77,11 @@ def caseload_exceptions(eligibility: DataFrame, counties: DataFrame) -> DataFram
     flags = {"negative_measure": facts.has_negative_measure(), "age_mismatch": facts.has_age_mismatch()}
     # Flagging comes first, so that only the few exceptions are joined to their counties.
     exceptions = (
-        flag_matches(named, repeated_keys(named, grain), grain, "duplicate_grain")
+        flag_matches(named, measured(repeated_keys(named, grain)), grain, "duplicate_grain")
         .withColumns(flags)
         .where(any_of(F.col(flag) for flag in ("duplicate_grain", *flags)))
     )
-    return facts.caseload_facts(exceptions, counties).select(
+    return facts.caseload_facts(measured(exceptions), counties).select(
         "agency_id",
         "county_fips",
         F.col("reporting_month").alias("report_month"),

@@ -64,7 +64,7 @@ def missing_checks(runs: DataFrame, evidence: DataFrame, catalog: DataFrame) ->
             "run_id",
             "agency_id",
             "check_name",
-            mapped("check_name", domains).alias("health_domain"),
+            mapped("check_name", domains).cast("string").alias("health_domain"),
             "started_at",
             F.col("status").alias("run_status"),
             F.size(found).cast("long").alias("checks_recorded"),

@@ -9,6 +9,7 @@ from casemill.functions.ratios import quotient
 from casemill.functions.text import match_key
 from casemill.operators.joins import spread_join
 from casemill.operators.ordering import rank_within, top_within
+from casemill.operators.sizes import measured
 from casemill.plans.counties import COUNTY, listed_names, named_counties
 from casemill.plans.semantic import metrics
 from casemill.vocabulary import AGE_BANDS
@@ -82,7 +83,7 @@ def growth_ranking(facts: DataFrame, months: int) -> DataFrame:
     age = F.col("end_index") - index
     start, end = F.col("start_cases"), F.col("end_cases")
     growth = (
-        spread_join(facts.where(F.isnotnull("county_fips")), latest, ["agency_id"])
+        spread_join(facts.where(F.isnotnull("county_fips")), measured(latest), ["agency_id"])
         .where(age.isin(0, months))
         .groupBy("agency_id", "county_fips", "end_index")
         .agg(

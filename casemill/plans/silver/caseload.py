@@ -11,6 +11,7 @@ from casemill.functions.text import label_key, strip, title_case, without
 from casemill.operators.conversion import AMOUNT, AVERAGE, COUNT
 from casemill.operators.joins import spread_join
 from casemill.operators.ordering import top_within
+from casemill.operators.sizes import measured
 from casemill.plans.counties import flag_listed_counties
 from casemill.schemas import MONEY_TOTAL
 from casemill.vocabulary import (
@@ -132,7 +133,7 @@ def reconcile_state_totals(bronze: DataFrame) -> DataFrame:
     difference = F.col("control_value") - F.col("county_sum") - F.col("office_sum")
     outcomes = {"NO_TOTAL": F.col("difference").isNull(), "MATCH": F.col("difference") == 0}
     return (
-        spread_join(values, controls, WORKBOOK, "left")
+        spread_join(values, measured(controls), WORKBOOK, "left")
         .withColumn("role", first_label(roles, otherwise="county"))
         .groupBy(*WORKBOOK)
         .agg(stacked("measure", sums))

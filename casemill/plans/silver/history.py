@@ -11,6 +11,7 @@ from casemill.functions.logic import first_label, holds
 from casemill.functions.months import is_valid_month
 from casemill.operators.combine import greatest_per_key
 from casemill.operators.joins import spread_join
+from casemill.operators.sizes import measured
 from casemill.plans.counties import COUNTY, with_county_match
 from casemill.schemas import CASELOAD_MEASURE_TYPES, LONG, TEXT, TIMELINESS_STAGED, TIMESTAMP, declare
 from casemill.session import concurrently
@@ -109,4 +110,4 @@ def _keep_latest_loads(stored: DataFrame, increment: DataFrame) -> DataFrame:
     # A load that comes again ties with its stored self, and `is_new` lets just one of them through.
     both = stored.withColumn("is_new", F.lit(False)).unionByName(increment.withColumn("is_new", F.lit(True)))
     latest = greatest_per_key(both, _AGENCY_MONTH, ["loaded_at", "source_file", "is_new"])
-    return spread_join(both, latest, latest.columns, "left_semi").drop("is_new")
+    return spread_join(both, measured(latest), latest.columns, "left_semi").drop("is_new")

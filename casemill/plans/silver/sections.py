@@ -12,6 +12,7 @@ from casemill.functions.logic import all_of, any_of, first_label, holds, stacked
 from casemill.functions.text import empty_to_null, strip, without
 from casemill.operators.conversion import COUNT, RATE, convert
 from casemill.operators.joins import spread_join
+from casemill.operators.sizes import measured
 from casemill.vocabulary import APPLICATIONS, PROCESSING_TYPES, REDETERMINATIONS, REPORT_CELLS, WORKBOOK, section_title
 
 # The header row that follows the title of each section.
@@ -45,7 +46,7 @@ def mark_rows(bronze: DataFrame, program: str = "") -> DataFrame:
     }
     roles = {TOTAL: any_of(row == _total(section) for section in PROCESSING_TYPES), DETAIL: ~_is_filler()}
     return (
-        spread_join(cells, _layouts(cells, program), WORKBOOK, "left")
+        spread_join(cells, measured(_layouts(cells, program)), WORKBOOK, "left")
         .withColumn("processing_type", F.when(F.col("layout_fault").isNull(), first_label(inside)))
         .select(
             *WORKBOOK,

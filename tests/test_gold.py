@@ -52,7 +52,7 @@ def test_broken_keys_are_a_fault_of_the_build(gold):
         "fact_caseload.county_key fails relationships 10 times",
         "fact_caseload.month_key fails relationships 11 times",
         "fact_processing.month_key fails relationships 20 times",
-        "listed_fact_processing.region_key fails relationships 2 times",
+        "reported_regions.region_key fails relationships 1 times",
     ]
 
 

@@ -172,7 +172,7 @@ def test_each_kind_of_expectation_counts_and_lists_its_offenders(spark):
         ("parent", "not_null", 2, "FAIL"),
         ("parent", "unique", 1, "FAIL"),
     ]
-    assert rows_of(tests[-1].offenders(models)) == [(2, -1), (2, None)]
+    assert rows_of(tests[-1].offenders(models)) == [(2, 2)]
     with pytest.raises(expectations.ExpectationError, match="child.key fails relationships 2 times"):
         expectations.assert_expectations(models, tests[-1:])
 
