@@ -15,6 +15,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def is_blank(text: Column | str) -> Column:
+    """Empty, or nothing but white space; unknown for null."""
+    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
+
+
 def collapse_space(text: Column | str) -> Column:
     """Remove outer white space and turn each inner run of it into one space."""
     return F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}+", " "))

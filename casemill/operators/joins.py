@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.logic import all_of
-from casemill.operators.sizes import input_bytes, is_small, will_broadcast
+from casemill.operators.sizes import input_bytes, is_small, shuffle_partitions, will_broadcast
 
 # Hot keys are looked for in about this much of the input.
 _SAMPLE_BYTES = 32 << 20
@@ -44,14 +44,17 @@ def spread_join(
         return join_on(rows, lookup, on, how, nulls_match)
     # Both sides must hash a key alike.
     lookup = lookup.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
-    keys, hot_in_lookup = list(on), _hot_keys(lookup, on) if how == "inner" else {}
-    if hot_in_rows := _hot_keys(rows, on):
-        rows, lookup = _salted(rows, lookup, on, hot_in_rows, "_salt")
-        keys.append("_salt")
+    hot_in_rows = _hot_keys(rows, on)
+    # Only an inner join may repeat `rows`, which spreading the lookup calls for.
+    hot_in_lookup = _hot_keys(lookup, on) if how == "inner" else {}
+    salts = []
+    if hot_in_rows:
+        salts.append("_first_salt")
+        rows, lookup = _salted(rows, lookup, on, hot_in_rows, salts[-1])
     if hot_in_lookup:
-        lookup, rows = _salted(lookup, rows, on, hot_in_lookup, "_second_salt")
-        keys.append("_second_salt")
-    return join_on(rows, lookup, keys, how, nulls_match).drop(*keys[len(on) :])
+        salts.append("_second_salt")
+        lookup, rows = _salted(lookup, rows, on, hot_in_lookup, salts[-1])
+    return join_on(rows, lookup, [*on, *salts], how, nulls_match).drop(*salts)
 
 
 def flag_matches(
@@ -67,7 +70,7 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
 
     There are fewer such keys than partitions.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows)
     sample = rows.sample(_SAMPLE_BYTES / max(input_bytes(rows), _SAMPLE_BYTES), seed=0)
     # The rollup adds the total, which sorts first.
     counts = sample.select(F.xxhash64(*on).alias("key")).rollup("key").count()

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.logic import stacked
-from casemill.functions.text import strip
+from casemill.functions.text import is_blank
 
 # A sketch of 2**15 buckets has a standard error of about 0.6 percent.
 _SKETCH_BITS = 15
@@ -22,7 +22,7 @@ def _statistics(value: Column) -> dict[str, Column]:
     return {
         "row_count": F.count("*"),
         "null_count": F.count_if(value.isNull()),
-        "blank_count": F.count_if(strip(value) == ""),
+        "blank_count": F.count_if(is_blank(value)),
         "min_value": F.min(value),
         "max_value": F.max(value),
         "max_length": F.max(F.length(value)),

@@ -30,6 +30,10 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if is_small(summary) else materialized(summary)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _estimate(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.operators.joins import spread_join
+from casemill.operators.sizes import shuffle_partitions
 
 MAX_DISTANCE = 2
 _PIECES = 8
@@ -45,8 +46,11 @@ def _signatures(rows: DataFrame, column: str, growths: Sequence[int]) -> DataFra
         for first, second in combinations(range(_PIECES), 2)
         for first_growth, second_growth in product(growths, repeat=2)
     )
-    cases = rows.withColumn("size", F.length(column)).select(
-        "*", F.inline(F.expr(f"array({damages})")).alias("first", "second", "shift", "growth")
+    # A few bytes of text become many rows, so they are spread out first.
+    cases = rows.repartition(shuffle_partitions(rows), *rows.columns).select(
+        "*",
+        F.length(column).alias("size"),
+        F.inline(F.expr(f"array({damages})")).alias("first", "second", "shift", "growth"),
     )
     first, second = F.col("first"), F.col("second")
     length = F.col("size") - F.col("growth")

@@ -86,7 +86,9 @@ def _detrended_series(eligibility: DataFrame, now: int) -> DataFrame:
     usable = named_counties(eligibility.where(is_valid_month("report_month") & (F.col("case_count") >= 0)))
     past = F.filter("cases", lambda point: point["index"] <= now)
     # Comparing each month with the same month a year before takes the season out of the trend.
-    yearly_changes = F.transform("logs", lambda point: point["value"] - _value_at("logs", point["index"] - 12))
+    yearly_changes = F.map_values(
+        F.transform_values("by_month", lambda index, value: value - F.try_element_at("by_month", index - 12))
+    )
 
     def without_trend(point: Column) -> Column:
         return _point(point["index"], point["value"] - F.col("trend") * (point["index"] - now))
@@ -96,6 +98,7 @@ def _detrended_series(eligibility: DataFrame, now: int) -> DataFrame:
         .groupBy(*COUNTY)
         .agg(F.collect_list(_point(month_index_of("report_month"), F.col("case_count"))).alias("cases"))
         .withColumn("logs", F.transform(past, lambda point: _point(point["index"], F.log1p(point["value"]))))
+        .withColumn("by_month", F.map_from_entries("logs"))
         .withColumn("trend", F.zeroifnull(array_median(F.array_compact(yearly_changes)) / 12))
         .select(*COUNTY, "cases", "trend", F.transform("logs", without_trend).alias("detrended"))
     )
@@ -124,4 +127,4 @@ def _point(index: Column, value: Column) -> Column:
 
 
 def _value_at(points: str, index: Column) -> Column:
-    return F.get(F.filter(points, lambda point: point["index"] == index), 0)["value"]
+    return F.try_element_at(F.map_from_entries(points), index)

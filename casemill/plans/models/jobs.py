@@ -16,7 +16,7 @@ def caseload_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, origin: str = "2024-09"
 ) -> DataFrame:
     """Forecast each county's cases for three months, beside the recent average that monitoring expects."""
-    forecasts = forecast.forecast_cases(read_table(spark, data_dir, "eligibility_staged"), origin)
+    forecasts = materialized(forecast.forecast_cases(read_table(spark, data_dir, "eligibility_staged"), origin))
     _report(forecast.held_out_error(forecasts), f"{work_folder(spark, out_dir)}/forecast_error")
     return forecasts
 

@@ -5,28 +5,34 @@ from pyspark.sql import functions as F
 
 from casemill.functions.months import utc_now
 from casemill.functions.ratios import money_total
-from casemill.schemas import INPUT_TABLES, MONEY
+from casemill.operators.joins import spread_join
+from casemill.schemas import ELIGIBILITY_STAGED, MONEY, TIMELINESS_STAGED, retyped
+from casemill.sources.filesystem import Folder
 from casemill.sources.store import Table
 from casemill.streaming.feeds import Feed, consume
-from casemill.vocabulary import ELIGIBILITY, require_dataset
+from casemill.vocabulary import ELIGIBILITY, TIMELINESS, WORKBOOK, require_dataset
+
+STAGED_SCHEMAS = {ELIGIBILITY: ELIGIBILITY_STAGED, TIMELINESS: TIMELINESS_STAGED}
+LOADED_SCHEMAS = {ELIGIBILITY: retyped(ELIGIBILITY_STAGED, avg_payment_per_case=MONEY), TIMELINESS: TIMELINESS_STAGED}
 
 
 def stage(silver: DataFrame, dataset: str, staged_path: str) -> None:
-    """Add published Silver rows to the staged files of their dataset, stamped with the present time."""
+    """Add the Silver rows of workbooks that are not staged yet, stamped with the present time."""
     require_dataset(dataset)
-    rows = silver.withColumn("loaded_at", utc_now()).select(*INPUT_TABLES[f"{dataset}_staged"].names)
-    rows.write.parquet(staged_path, mode="append")
+    spark, schema = silver.sparkSession, STAGED_SCHEMAS[dataset]
+    if Folder(spark, staged_path).names():
+        silver = spread_join(silver, spark.read.schema(schema).parquet(staged_path), WORKBOOK, "left_anti")
+    silver.withColumn("loaded_at", utc_now()).select(*schema.names).write.parquet(staged_path, mode="append")
 
 
 def load_staged_files(spark: SparkSession, dataset: str, staged_path: str, warehouse_dir: str) -> DataFrame:
     """Append the files at `staged_path` that were not loaded yet, and return the whole table."""
     require_dataset(dataset)
-    staged = Feed(staged_path).open(spark, INPUT_TABLES[f"{dataset}_staged"])
-    if dataset == ELIGIBILITY:
-        # The cast rounds the double's shortest decimal form, so 1.005 becomes 1.01.
-        staged = staged.withColumn("avg_payment_per_case", F.col("avg_payment_per_case").try_cast(MONEY))
-    table = Table(spark, f"{warehouse_dir}/{dataset}_loaded", staged.schema)
-    consume(staged, table.append, f"{table.path}/progress")
+    table = Table(spark, f"{warehouse_dir}/{dataset}_loaded", LOADED_SCHEMAS[dataset])
+    staged = Feed(staged_path).open(spark, STAGED_SCHEMAS[dataset])
+    # A double is rounded from its shortest decimal form, so 1.005 becomes 1.01.
+    typed = staged.select(*(F.col(field.name).try_cast(field.dataType).alias(field.name) for field in table.schema))
+    consume(typed, table.append, f"{table.path}/progress")
     return table.read()
 
 
@@ -37,7 +43,7 @@ def control_totals(loaded: DataFrame, dataset: str) -> DataFrame:
         amounts = {"total_payments": "total_payments", "average_checksum": "avg_payment_per_case"}
     else:
         month, volume, amounts = "reporting_month", "disposed_count", {}
-    return loaded.groupBy("agency_id", "source_file").agg(
+    return loaded.groupBy(*WORKBOOK).agg(
         F.count("*").alias("row_count"),
         F.count_distinct(month).alias("month_count"),
         F.sum(volume).alias("volume"),

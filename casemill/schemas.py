@@ -29,6 +29,11 @@ def declare(*, required: Collection[str] = (), **columns: T.DataType) -> T.Struc
     return T.StructType([T.StructField(name, kind, name not in required) for name, kind in columns.items()])
 
 
+def retyped(schema: T.StructType, **types: T.DataType) -> T.StructType:
+    """A schema with other types for some of its columns."""
+    return T.StructType([T.StructField(f.name, types.get(f.name, f.dataType), f.nullable) for f in schema])
+
+
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Put rows in the schema's column order, refusing any other names or types.
 

@@ -11,9 +11,13 @@ class Folder:
     """A folder reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The folder's full address. A path without a scheme lies on the cluster's default file system."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 

@@ -4,7 +4,6 @@ A name may carry its delivery number, as in `file-17--caseload-may-2025.csv`; th
 percent-encoded, so that any original name fits. Other files are numbered by a hash of their path.
 """
 
-import os
 import re
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from casemill.functions.logic import any_of
 from casemill.session import listing_in_one_wave
+from casemill.sources.filesystem import Folder
 
 CSV = ".csv"
 XLS = ".xls"
@@ -62,9 +62,11 @@ def read_landing_folder(spark: SparkSession, landing_dir: str, dataset: str | No
 def restore_landing_folder(archive: DataFrame, landing_dir: str, datasets: Iterable[str] = ()) -> None:
     """Unpack a table of archived deliveries into a landing folder, to ingest them again.
 
-    The folders of `datasets` are made even if the archive holds no file for them.
+    The folders of `datasets` are made even if the archive holds no file for them. Spark has no
+    writer for single named files, so tasks write through pyarrow, which must reach the file system.
     """
-    system, root = pyarrow.fs.FileSystem.from_uri(landing_dir if ":/" in landing_dir else os.path.abspath(landing_dir))
+    uri = Folder(archive.sparkSession, landing_dir).uri()
+    system, root = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
     for folder in (root, *(f"{root}/{dataset}" for dataset in datasets)):
         system.create_dir(folder)
 

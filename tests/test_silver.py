@@ -116,10 +116,10 @@ def test_the_latest_load_survives_whatever_the_order_repeats_and_stops(spark, ou
     ]
 
 
-def test_each_staged_file_is_loaded_once_also_after_a_stop(spark, out):
-    def stage(average):
-        silver = frame(spark, schemas.ELIGIBILITY_SILVER, [caseload_row(row_idx=2, avg_payment_per_case=average)])
-        warehouse.stage(silver, "eligibility", f"{out}/staged")
+def test_each_workbook_is_staged_and_loaded_once_also_after_a_stop(spark, out):
+    def stage(*averages):
+        rows = [caseload_row(source_file=str(average), avg_payment_per_case=average) for average in averages]
+        warehouse.stage(frame(spark, schemas.ELIGIBILITY_SILVER, rows), "eligibility", f"{out}/staged")
 
     def load():
         loaded = warehouse.load_staged_files(spark, "eligibility", f"{out}/staged", out)
@@ -129,5 +129,5 @@ def test_each_staged_file_is_loaded_once_also_after_a_stop(spark, out):
     with stopped_before_commit("eligibility_loaded"):
         load()
     assert load() == load() == [Decimal("1.01")]
-    stage(float("inf"))
+    stage(1.005, float("inf"))
     assert load() == [Decimal("1.01"), None]
