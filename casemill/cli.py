@@ -54,7 +54,8 @@ ARGUMENTS = {
     "--month": {"required": True, "help": "the month to check, as YYYY-MM"},
     "--run-id": {"required": True, "type": int, "help": "repeat it to resume a stopped run"},
     "--program": {"default": "", "help": "the program's name, if sheet names, titles and headers carry it"},
-    "--files-per-batch": {"type": int},
+    "--restore-months": {"action": "store_true", "help": "take missing months from file names"},
+    "--files-per-batch": {"type": int, "help": "at most this many files in one batch"},
     "--every": {"help": "keep running, and look for new files this often, such as '5 minutes'"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the job"},
     "--save": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
@@ -85,7 +86,8 @@ def counties(spark: SparkSession, args: Namespace) -> None:
 
 def silver(spark: SparkSession, args: Namespace) -> bool:
     """Validate Bronze and publish the agencies that pass."""
-    published = publish_silver(spark, args.dataset, args.bronze, args.silver, args.report, args.data, args.program)
+    paths = (args.bronze, args.silver, args.report, args.data)
+    published = publish_silver(spark, args.dataset, *paths, args.program, args.restore_months)
     return published.gate.warn_if_blocked() > 0
 
 
@@ -130,7 +132,7 @@ COMMANDS = {
     run: ("job", "--data", "--set", "--save"),
     ingest: ("dataset", "--landing", "--out", "--program"),
     counties: ("--landing", "--out"),
-    silver: ("dataset", "--bronze", "--silver", "--report", "--data", "--program"),
+    silver: ("dataset", "--bronze", "--silver", "--report", "--data", "--program", "--restore-months"),
     stage: ("dataset", "--silver", "--data"),
     gold: ("--data", "--out"),
     batch: ("dataset", "--landing", "--data", "--out", "--run-id", "--program"),
@@ -144,7 +146,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "jobs":
         for name, job in all_jobs().items():
-            print(f"{name}({', '.join(_optional_parameters(job))})\n    {inspect.getdoc(job)}")
+            print(f"{name}({', '.join(_optional_parameters(job))})\n    {job.__doc__.splitlines()[0]}")
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("casemill").setLevel(logging.INFO)

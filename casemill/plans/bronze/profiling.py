@@ -1,4 +1,4 @@
-"""Describing Bronze tables. Nothing here changes or judges the data."""
+"""What Bronze tables hold: which months, and which reporting entities."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ def resolve_months(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_restored_months(bronze: DataFrame) -> DataFrame:
+    """Bronze rows in which a missing `report_month` is taken from the file name."""
+    return resolve_months(bronze).withColumn("report_month", F.col("resolved_month")).select(*bronze.columns)
+
+
 def month_origins(bronze: DataFrame) -> DataFrame:
     """`resolve_months` once per workbook and written month, with the number of rows concerned."""
     return resolve_months(bronze.groupBy(*WORKBOOK, "report_month").agg(F.count("*").alias("row_count")))

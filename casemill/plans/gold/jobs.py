@@ -6,7 +6,7 @@ from casemill.operators.combine import differing_rows, labelled
 from casemill.operators.expectations import run_expectations
 from casemill.plans.gold import acceptance, coverage, facts, mart, reconciliation
 from casemill.plans.gold.county_edits import CountyDimension, orphaned_facts
-from casemill.plans.gold.star import Sources, build_star
+from casemill.plans.gold.star import Sources, build_star, read_star
 from casemill.session import work_folder
 from casemill.sources.tables import read_table, read_tables
 from casemill.vocabulary import CASELOAD_MEASURES, ELIGIBILITY, PROCESSING_MEASURES, TIMELINESS
@@ -34,6 +34,19 @@ def processing_mart_build_and_test(spark: SparkSession, data_dir: str, out_dir:
     return run_expectations(tables, mart.mart_tests())
 
 
+def mart_gold_comparison(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
+    """Count per table the rows in which a fresh processing mart and trusted Gold differ.
+
+    Without a `gold_dir`, Gold is published anew, and the difference is what its gate holds back.
+    """
+    sources = Sources.staged(spark, data_dir)
+    if gold_dir:
+        gold = read_star(spark, acceptance.trusted_path(gold_dir))
+    else:
+        gold = acceptance.publish_gold(sources, work_folder(spark)).star
+    return reconciliation.compare_builds(mart.build_mart(sources, work_folder(spark)), gold, ("mart", "gold"))
+
+
 def gold_dim_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh the month dimension, which all agencies and both facts share."""
     return _refresh(spark, data_dir, out_dir, "dim_month")

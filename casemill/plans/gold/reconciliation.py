@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.logic import any_of, first_label, stacked
-from casemill.operators.combine import labelled, repeated_keys
+from casemill.operators.combine import differing_rows, labelled, repeated_keys
 from casemill.operators.joins import flag_matches, spread_join
 from casemill.operators.sizes import measured
 from casemill.plans.counties import COUNTY, with_county_match
 from casemill.plans.gold import facts
+from casemill.plans.gold.star import Star
 from casemill.schemas import MONEY_TOTAL
 
 _SIDES = ("silver", "gold")
@@ -59,6 +60,24 @@ def differing_cells(silver: DataFrame, gold: DataFrame) -> DataFrame:
     )
 
 
+def compare_builds(left: Star, right: Star, names: tuple[str, str]) -> DataFrame:
+    """For each table that two builds share, the rows that only one of them has, copies counted.
+
+    The two counts are called `only_in_<name>`. Both are zero if and only if the tables are equal.
+    """
+    surplus = F.col("left_copies") - F.col("right_copies")
+    counts = [
+        F.zeroifnull(F.sum(F.greatest(rows, F.lit(0)))).alias(f"only_in_{name}")
+        for rows, name in zip((surplus, -surplus), names)
+    ]
+    compared = {
+        model: differing_rows(left[model], right[model], "left_copies", "right_copies").agg(*counts)
+        for model in left
+        if model in right
+    }
+    return labelled("model", compared)
+
+
 def loaded_before(staged: DataFrame, moment: str) -> DataFrame:
     """Staged rows as a build at that moment saw them."""
     return staged.where(F.col("loaded_at") < F.lit(moment).cast("timestamp_ntz"))

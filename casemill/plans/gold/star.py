@@ -1,6 +1,6 @@
 """The declared tables of the star schema, and building them in dependency order."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection
 from functools import partial
 from typing import NamedTuple
 
@@ -79,39 +79,48 @@ class Sources(NamedTuple):
 
 def build_star(sources: Sources, path: str, tables: Collection[str] = ALL_TABLES) -> Star:
     """Rebuild the named tables in full and release them together. Facts read the written dimensions."""
-    spark = sources.counties.sparkSession
+    spark, star = sources.counties.sparkSession, {}
+    dimension_builders = {
+        "dim_month": lambda: dimensions.dim_month(*sources.reports().values()),
+        "dim_region": lambda: dimensions.dim_region(sources.counties),
+        "dim_county": lambda: dimensions.dim_county(sources.counties),
+    }
+    fact_builders = {
+        "fact_processing": lambda: facts.fact_processing(sources.timeliness, star["dim_region"]),
+        "fact_caseload": lambda: facts.fact_caseload(sources.eligibility, star["dim_county"]),
+    }
+
+    def write(name: str, build: Callable[[], DataFrame]) -> None:
+        star[name] = write_parquet(conform(build(), SCHEMAS[name]), f"{folder}/{name}")
+
     with new_release(spark, path) as folder:
-        dimension_builders = {
-            "dim_month": lambda: dimensions.dim_month(*sources.reports().values()),
-            "dim_region": lambda: dimensions.dim_region(sources.counties),
-            "dim_county": lambda: dimensions.dim_county(sources.counties),
-        }
-        written = _write(spark, dimension_builders, tables, folder)
-        fact_builders = {
-            "fact_processing": lambda: facts.fact_processing(sources.timeliness, written["dim_region"]),
-            "fact_caseload": lambda: facts.fact_caseload(sources.eligibility, written["dim_county"]),
-        }
-        return written | _write(spark, fact_builders, tables, folder)
+        for builders in (dimension_builders, fact_builders):
+            concurrently(spark, *(partial(write, name, build) for name, build in builders.items() if name in tables))
+    return {name: star[name] for name in tables}
 
 
 def release_star(spark: SparkSession, star: Star, path: str) -> Star:
-    """Store tables as one release. Keys change between builds, so readers must never mix two."""
+    """Store tables for many readers, as one release: keys change between builds and must never mix.
+
+    Facts get a folder per month, so that a query for a period reads only that period.
+    """
+
+    def write(name: str) -> None:
+        rows = conform(star[name], SCHEMAS[name])
+        if name.startswith("fact_"):
+            rows.hint("rebalance", "month_key").write.parquet(f"{folder}/{name}", partitionBy="month_key")
+        else:
+            rows.write.parquet(f"{folder}/{name}")
+
     with new_release(spark, path) as folder:
-        return _write(spark, {name: partial(star.get, name) for name in star}, star, folder)
+        concurrently(spark, *(partial(write, name) for name in star))
+    return read_star(spark, path)
 
 
 def read_star(spark: SparkSession, path: str) -> Star:
     """The tables of the current release."""
     folder = current_release(spark, path)
-    names = Folder(spark, folder).names()
-    return {name: spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}") for name in names}
-
-
-def _write(
-    spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]], tables: Collection[str], folder: str
-) -> Star:
-    def write(name: str) -> DataFrame:
-        return write_parquet(conform(builders[name](), SCHEMAS[name]), f"{folder}/{name}")
-
-    names = [name for name in builders if name in tables]
-    return dict(zip(names, concurrently(spark, *(partial(write, name) for name in names))))
+    return {
+        name: spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}").select(*SCHEMAS[name].names)
+        for name in Folder(spark, folder).names()
+    }

@@ -9,6 +9,7 @@ from casemill.functions.logic import any_of, first_label, holds, mapped, verdict
 from casemill.functions.months import utc_now
 from casemill.operators.joins import spread_join
 from casemill.operators.ordering import SLICE, rank_within, running_total, slice_groups
+from casemill.operators.sizes import measured
 from casemill.schemas import MONITORING_RESULTS
 from casemill.sources.store import Table
 from casemill.vocabulary import FAIL, PASS, WARN
@@ -76,7 +77,7 @@ def actionable(evidence: DataFrame) -> DataFrame:
     issues = evidence.where(F.col("status").isin(WARN, FAIL))
     moments = issues.select("agency_id", "run_timestamp").distinct()
     ranks = rank_within(moments, ["agency_id"], [F.desc_nulls_last("run_timestamp")], "recency_rank")
-    ranked = spread_join(issues, ranks, moments.columns, nulls_match=True)
+    ranked = spread_join(issues, ranks, moments.columns, "left", nulls_match=True)
     return ranked.withColumn("needs_alert", F.col("status") == FAIL)
 
 
@@ -105,6 +106,6 @@ def incidents(evidence: DataFrame) -> DataFrame:
         )
         .where(F.col("observations") > 0)
     )
-    return running_total(stretches, _CHECK, ["started_at"], F.lit(1), "incident_number").select(
+    return running_total(measured(stretches), _CHECK, ["started_at"], F.lit(1), "incident_number").select(
         *_CHECK, "incident_number", "started_at", "last_seen_at", "observations", "worst_status", "resolved_at"
     )

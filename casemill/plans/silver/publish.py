@@ -13,10 +13,11 @@ from casemill.functions.text import strip
 from casemill.operators.conversion import convert
 from casemill.operators.joins import spread_join
 from casemill.operators.rules import PROFILE, RowRule, count_breaches, rule_result, rule_results, with_verdict
+from casemill.plans.bronze.profiling import with_restored_months
 from casemill.plans.gate import GateOutcome
 from casemill.plans.silver import caseload, sections
 from casemill.plans.silver.validation import TOTAL_RECONCILIATION, validate
-from casemill.schemas import ELIGIBILITY_BRONZE, ELIGIBILITY_SILVER, TIMELINESS_BRONZE, TIMELINESS_SILVER
+from casemill.schemas import ELIGIBILITY_SILVER, INPUT_TABLES, TIMELINESS_SILVER
 from casemill.session import concurrently
 from casemill.sources.store import Table, new_release, scratch_copy, write_json
 from casemill.sources.tables import read_path, read_tables
@@ -40,15 +41,22 @@ def publish_silver(
     report_path: str,
     data_dir: str | None = None,
     program: str = "",
+    restore_months: bool = False,
 ) -> Published:
-    """Publish a dataset from stored Bronze. Caseload needs the corrections and counties of `data_dir`."""
+    """Publish a dataset from stored Bronze. Caseload needs the corrections and counties of `data_dir`.
+
+    A row without a month blocks its agency, unless `restore_months` lets the file name supply it.
+    """
     require_dataset(dataset)
+    bronze = read_path(spark, bronze_path, INPUT_TABLES[f"{dataset}_bronze"])
+    if restore_months:
+        bronze = with_restored_months(bronze)
     if dataset == TIMELINESS:
-        return publish_processing(read_path(spark, bronze_path, TIMELINESS_BRONZE), silver_path, report_path, program)
+        return publish_processing(bronze, silver_path, report_path, program)
     if data_dir is None:
         raise ValueError("Caseload rows need the folder that holds name_corrections and county_reference")
     lookups = read_tables(spark, data_dir, "name_corrections", "county_reference")
-    return publish_caseload(read_path(spark, bronze_path, ELIGIBILITY_BRONZE), *lookups, silver_path, report_path)
+    return publish_caseload(bronze, *lookups, silver_path, report_path)
 
 
 def publish_caseload(

@@ -88,7 +88,8 @@ def workbook_structure(marked: DataFrame) -> DataFrame:
 def reconcile_totals(typed_rows: DataFrame) -> DataFrame:
     """For both sections of each sound workbook, the printed TOTAL against the sum of its details.
 
-    `typed_rows` are marked rows that went through `typed`.
+    `typed_rows` are marked rows that went through `typed`. A sum beyond bigint counts as zero, so
+    that one absurd sheet shows as a mismatch instead of failing the job for every agency.
     """
 
     def figures(section: str) -> dict[str, Column]:
@@ -96,19 +97,19 @@ def reconcile_totals(typed_rows: DataFrame) -> DataFrame:
         is_detail, is_total = role == DETAIL, role == TOTAL
         return {
             "detail_rows": F.count_if(is_detail),
-            "detail_disposed": F.zeroifnull(F.sum(F.when(is_detail, F.col("disposed_count")))),
-            "detail_timely": F.zeroifnull(F.sum(F.when(is_detail, F.col("timely_count")))),
+            "detail_disposed": F.zeroifnull(F.try_sum(F.when(is_detail, F.col("disposed_count")))),
+            "detail_timely": F.zeroifnull(F.try_sum(F.when(is_detail, F.col("timely_count")))),
             "total_disposed": F.max(F.when(is_total, F.col("disposed_count"))),
             "total_timely": F.max(F.when(is_total, F.col("timely_count"))),
             "workbook_details": F.count_if(F.col("role") == DETAIL),
         }
 
     differences = {
-        "disposed_difference": F.col("total_disposed") - F.col("detail_disposed"),
-        "timely_difference": F.col("total_timely") - F.col("detail_timely"),
+        "disposed_difference": F.try_subtract("total_disposed", "detail_disposed"),
+        "timely_difference": F.try_subtract("total_timely", "detail_timely"),
     }
     outcomes = {
-        "NO_TOTAL": any_of(F.isnull(name) for name in differences),
+        "NO_TOTAL": F.isnull("total_disposed") | F.isnull("total_timely"),
         "MATCH": all_of(F.col(name) == 0 for name in differences),
     }
     return (

@@ -69,4 +69,4 @@ def test_unknown_datasets_jobs_and_parameters_are_refused(spark, command):
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert casemill("jobs") == 0
     listing = capsys.readouterr().out
-    assert all(f"{name}(" in listing and job.__doc__ in listing for name, job in all_jobs().items())
+    assert all(f"{name}(" in listing and job.__doc__.splitlines()[0] in listing for name, job in all_jobs().items())

@@ -6,12 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from casemill import schemas
-from casemill.operators.combine import differing_rows
 from casemill.operators.expectations import ExpectationError
 from casemill.plans.gold import acceptance
 from casemill.plans.gold.county_edits import CountyDimension
 from casemill.plans.gold.mart import build_mart
-from casemill.plans.gold.reconciliation import differing_cells
+from casemill.plans.gold.reconciliation import compare_builds, differing_cells
 from casemill.plans.gold.star import read_star
 from tests.support import county_list, frame, processing_row, rows_of, stopped_before_commit, values_of
 
@@ -56,9 +55,9 @@ def test_broken_keys_are_a_fault_of_the_build(gold):
     ]
 
 
-def test_the_mart_equals_the_star_row_for_row(spark, sources, gold, out):
-    fact = build_mart(sources, out)["fact_processing"].where("agency_id = 2")
-    assert differing_rows(fact, gold.star["fact_processing"], "mart", "star").isEmpty()
+def test_the_mart_differs_from_gold_only_by_the_blocked_agency(spark, sources, gold, out):
+    differences = compare_builds(gold.star, build_mart(sources, out), ("gold", "mart"))
+    assert rows_of(differences) == [("dim_month", 0, 0), ("dim_region", 0, 2), ("fact_processing", 0, 1)]
     assert "source_percent" not in spark.table("stg_timeliness").columns
 
 

@@ -1,5 +1,6 @@
 """Properties of the plans that matter on large inputs."""
 
+import re
 from collections import Counter
 from random import Random
 
@@ -10,6 +11,7 @@ from casemill.operators.joins import join_on, spread_join
 from casemill.operators.ordering import SLICE, number_rows, slice_groups
 from casemill.plans.monitoring import jobs as monitoring
 from casemill.plans.reports import jobs as reports
+from casemill.plans.semantic.views import caseload_view
 from casemill.plans.silver import jobs as silver
 from casemill.session import configured
 from tests.support import AS_IF_LARGE, final_plan, frame, rows_of
@@ -80,6 +82,12 @@ def test_scans_read_only_the_columns_and_months_that_are_needed(spark, small_dat
     assert "ReadSchema: struct<agency_id:bigint,case_count:bigint,report_month:string>" in plan
 
 
+def test_a_query_for_a_period_reads_only_those_months_of_trusted_gold(spark, gold):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(caseload_view(gold.star).where("quarter = 'Q1'"))
+    assert re.search(r"PartitionFilters: \[[^]]*dynamicpruningexpression\(month_key", plan)
+
+
 @pytest.mark.parametrize(
     "job",
     [silver.timeliness_typed_rows, silver.state_total_reconciliation, monitoring.freshness_sla],

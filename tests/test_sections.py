@@ -57,6 +57,12 @@ def test_a_workbook_has_one_month_or_gives_nothing(spark):
     assert rows_of(details, "source_file", "reporting_month") == [("partly dated", "2024-02")] * 2
 
 
+def test_absurd_counts_are_a_mismatch_and_no_overflow(spark):
+    lines = [*APPLICATIONS[:2], f"03|{2**63 - 1}|{-(2**63)}", *APPLICATIONS[2:], *REDETERMINATIONS]
+    typed = sections.typed(sections.mark_rows(frame(spark, TIMELINESS_BRONZE, report_rows(lines))))
+    assert rows_of(sections.reconcile_totals(typed), "outcome") == [("MISMATCH",)] * 2
+
+
 def test_cells_never_shift_and_totals_are_kept_apart(spark):
     lines = ["XYZ Food Benefits Applications", HEADER, "01||38|38", "03|1,000|2.0|", "TOTAL|1000|40"]
     lines += ["XYZ Food Benefits Redeterminations", *REDETERMINATIONS[1:]]

@@ -11,7 +11,7 @@ from casemill import schemas
 from casemill.plans.gate import GateError
 from casemill.plans.silver import warehouse
 from casemill.plans.silver.history import CaseloadHistory, ProcessingHistory
-from casemill.plans.silver.publish import publish_caseload, publish_processing
+from casemill.plans.silver.publish import publish_caseload, publish_processing, publish_silver
 from casemill.sources.store import current_release
 from tests.support import caseload_row, county_list, frame, processing_row, rows_of, stopped_before_commit, values_of
 from tests.test_sections import APPLICATIONS, REDETERMINATIONS, report_rows
@@ -78,6 +78,14 @@ def test_processing_is_published_despite_warnings_and_wrong_totals_but_not_failu
     assert rows_of(totals, "processing_type", "total_disposed") == [("Applications", None), ("Redeterminations", 81)]
 
 
+def test_lost_months_can_be_restored_from_file_names(spark, out):
+    rows = report_rows(APPLICATIONS + REDETERMINATIONS, name="times_2024_03.xlsx", month=None)
+    frame(spark, schemas.TIMELINESS_BRONZE, rows).drop("report_month").write.parquet(f"{out}/bronze")
+    paths = (f"{out}/{name}" for name in ("bronze", "silver", "report"))
+    published = publish_silver(spark, "timeliness", *paths, restore_months=True)
+    assert values_of(published.rows, "reporting_month") == ["2024-03"] * 2
+
+
 def test_an_upsert_is_all_or_nothing_and_can_be_repeated(spark, out):
     staged = [caseload_row(), caseload_row(county_name="Oak"), caseload_row(report_month="2023-12")]
     batch = [caseload_row(county_name="ASH", row_idx=at, case_count=cases) for at, cases in [(2, 9), (3, None)]]
