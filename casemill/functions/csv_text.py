@@ -7,6 +7,8 @@ record stood. In sheets laid out for people all three carry meaning, so these ar
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from casemill.functions.text import empty_to_null
+
 # Possessive quantifiers keep matching linear, and off the stack, however long a cell is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -24,18 +26,16 @@ def record_at(content: Column | str, index: int) -> Column:
     return F.regexp_extract(content, rf"\A{_BYTE_ORDER_MARK}{_RECORD * (index + 1)}", index + 1)
 
 
-def raw_cells(record: Column | str) -> Column:
-    """The cells of a raw record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+def cells(record: Column | str) -> Column:
+    """The texts of a raw record's cells."""
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1), _unquote)
 
 
-def unquote(cell: Column) -> Column:
-    """The text of a raw cell."""
-    inside = F.regexp_replace(cell, rf'\A"({_INSIDE_QUOTES})"?', "$1")
-    return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+def cell_at(texts: Column | str, position: Column | int) -> Column:
+    """The cell at a position counted from 0; null if it is empty or absent."""
+    return empty_to_null(F.get(texts, position))
 
 
-def cell_at(cells: Column | str, position: Column | int) -> Column:
-    """The text of the raw cell at a position counted from 0; null if it is empty or absent."""
-    cell = F.get(cells, position)
-    return F.when(~cell.isin("", '""', '"'), unquote(cell))
+def _unquote(cell: Column) -> Column:
+    inside = F.regexp_replace(cell, rf'\A"({_INSIDE_QUOTES})"?', "$1")
+    return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)

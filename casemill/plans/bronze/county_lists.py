@@ -23,7 +23,7 @@ def list_lines(files: DataFrame) -> DataFrame:
     has_header = all_of(csv_text.cell_at("header", at) == header for at, header in enumerate(HEADERS))
     records = F.posexplode_outer(F.when(F.col("rejection").isNull(), csv_text.records("content")))
     return (
-        files.withColumn("header", csv_text.raw_cells(csv_text.record_at("content", 0)))
+        files.withColumn("header", csv_text.cells(csv_text.record_at("content", 0)))
         .withColumn("rejection", F.coalesce("rejection", first_label({WRONG_HEADER: ~holds(has_header)})))
         .select("file_id", "agency_id", "file_name", "rejection", records.alias("row_idx", "record"))
     )
@@ -33,8 +33,8 @@ def checked_counties(lines: DataFrame) -> DataFrame:
     """The records below the header that hold anything, each with OK or its first fault as `status`."""
     extra_cells = F.slice("cells", len(HEADERS) + 1, F.size("cells"))
     counties = (
-        lines.where((F.col("row_idx") > 0) & _any_filled(csv_text.raw_cells("record")))
-        .withColumn("cells", csv_text.raw_cells("record"))
+        lines.where((F.col("row_idx") > 0) & _any_filled(csv_text.cells("record")))
+        .withColumn("cells", csv_text.cells("record"))
         .select(
             "file_id",
             "agency_id",
@@ -73,4 +73,4 @@ def load_county_lists(files: DataFrame, out_dir: str) -> DataFrame:
 
 
 def _any_filled(cells: Column) -> Column:
-    return F.exists(cells, lambda cell: csv_text.unquote(cell) != "")
+    return F.exists(cells, lambda cell: cell != "")

@@ -89,9 +89,9 @@ def ingest_sheets(files: DataFrame, dataset: str, bronze_dir: str, program: str
 def ingest_workbook_cells(workbooks: DataFrame, bronze_dir: str) -> Ingested:
     """Rebuild the Bronze table that keeps every cell of each workbook's data sheet where it stood."""
     table = Table(workbooks.sparkSession, f"{bronze_dir}/workbook_cells", WORKBOOK_CELLS, "report_month")
-    month = month_in_file_name("file_name")
-    undated = workbooks.where(month.isNull()).drop("content").withColumn("rejection", F.lit(sheets.NO_MONTH))
-    with scratch_copy(sheet_cells(workbooks.where(month.isNotNull())).withColumn("report_month", month)) as cells:
+    dated, month = workbooks.withColumn("report_month", month_in_file_name("file_name")), F.col("report_month")
+    undated = dated.where(month.isNull()).drop("content").withColumn("rejection", F.lit(sheets.NO_MONTH))
+    with scratch_copy(sheet_cells(dated.where(month.isNotNull()))) as cells:
         report = sheets.rejected_files(union_all(cells, undated))
         rejected = write_report(report, f"{bronze_dir}/workbook_cells_rejected")
         return Ingested(table.overwrite(cells.where(F.isnotnull("row_idx")).select(*_CELL_COLUMNS)), rejected)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from casemill.functions.logic import first_label, holds
 from casemill.functions.months import month_in_path
 from casemill.functions.text import label_key
+from casemill.operators.sizes import measured
 from casemill.plans.counties import flag_listed_counties
 from casemill.vocabulary import NON_GEOGRAPHIC_NAMES, WORKBOOK
 
@@ -40,7 +41,7 @@ def reporting_entities(bronze: DataFrame, counties: DataFrame) -> DataFrame:
         "COUNTY": F.col("is_listed"),
     }
     return (
-        flag_listed_counties(names, counties)
+        flag_listed_counties(measured(names), counties)
         .withColumn("entity_class", first_label(classes, otherwise="UNRECOGNIZED"))
         .drop("is_listed")
     )

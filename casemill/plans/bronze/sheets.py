@@ -31,7 +31,7 @@ NO_RECORDS = "NO_RECORDS"
 
 def header_texts(record: Column) -> Column:
     """The cells of a raw header record, with wrapped and padded text evened out."""
-    return F.transform(csv_text.raw_cells(record), lambda cell: collapse_space(csv_text.unquote(cell)))
+    return F.transform(csv_text.cells(record), collapse_space)
 
 
 def sheet_lines(files: DataFrame, dataset: str, program: str = "") -> DataFrame:
@@ -48,10 +48,10 @@ def bronze_rows(lines: DataFrame, dataset: str) -> DataFrame:
     if dataset == ELIGIBILITY:
         cells = {column: csv_text.cell_at("cells", F.col("positions")[column]) for column in SHEET_COLUMNS}
     else:
-        cells = {name: F.ifnull(csv_text.cell_at("cells", at), F.lit("")) for at, name in enumerate(REPORT_CELLS)}
+        cells = {name: F.ifnull(F.get("cells", at), F.lit("")) for at, name in enumerate(REPORT_CELLS)}
     return (
         lines.where(F.col("row_idx").isNotNull())
-        .withColumn("cells", csv_text.raw_cells("record"))
+        .withColumn("cells", csv_text.cells("record"))
         .select(
             "agency_id",
             F.col("file_name").alias("source_file"),
@@ -64,7 +64,8 @@ def bronze_rows(lines: DataFrame, dataset: str) -> DataFrame:
 
 def rejected_files(lines: DataFrame) -> DataFrame:
     """Each file that was turned away, with its `rejection`."""
-    return lines.where(F.col("rejection").isNotNull()).select(*FILE_COLUMNS, "rejection")
+    # A filter on the rejection alone would be pushed below the split, and repeat it for each use.
+    return lines.where(F.when(F.isnull("row_idx"), F.col("rejection")).isNotNull()).select(*FILE_COLUMNS, "rejection")
 
 
 def _caseload_lines(files: DataFrame, program: str) -> DataFrame:
@@ -80,7 +81,7 @@ def _caseload_lines(files: DataFrame, program: str) -> DataFrame:
     county_position = F.col("positions.county_name")
 
     def is_last_line(record: Column, index: Column) -> Column:
-        county = csv_text.cell_at(csv_text.raw_cells(record), county_position)
+        county = F.get(csv_text.cells(record), county_position)
         # The cheap search spares nearly all records from being split into cells here.
         return (index > HEADER_ROW) & record.contains(LAST_LINE) & county.startswith(LAST_LINE)
 

@@ -1,13 +1,14 @@
-"""The seven checks that every monthly monitoring run records for every agency."""
+"""The checks that monitoring records for every agency: seven on the data, and six on its upkeep."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.logic import first_label, stacked, verdict
+from casemill.operators.combine import union_all
 from casemill.plans.gold.county_edits import orphaned_facts
 from casemill.plans.gold.star import Sources
-from casemill.plans.monitoring import anomalies
-from casemill.plans.monitoring.arrival import in_months, is_regional
+from casemill.plans.monitoring import anomalies, operations
+from casemill.plans.monitoring.arrival import freshness, in_months, is_regional
 from casemill.vocabulary import APPLICATIONS, PROCESSING_ROWS_PER_MONTH
 
 
@@ -63,6 +64,57 @@ def health_checks(sources: Sources, changes: DataFrame, month: str) -> DataFrame
     return _measurements(sources, changes, month).select("agency_id", stacked("check_name", checks))
 
 
+def operational_checks(
+    sources: Sources, runs: DataFrame, evidence: DataFrame, catalog: DataFrame, month: str, check_date: str
+) -> DataFrame:
+    """Findings on the punctuality of a month's reports, on each monthly job and on the last monitoring run."""
+
+    def as_check(results: DataFrame, name: str, finding: dict[str, Column]) -> DataFrame:
+        return results.select("agency_id", stacked("check_name", {name: finding}))
+
+    checks = []
+    for dataset, rows in sources.reports().items():
+        punctuality = _finding(
+            "FRESHNESS",
+            f"SILVER.{dataset.upper()}",
+            "Days by which the report is past its due date.",
+            expected=F.col("due_date"),
+            observed=F.col("days_late"),
+            status=F.col("status"),
+        )
+        arrivals = freshness(rows, sources.counties, [month], check_date)
+        checks.append(as_check(arrivals, f"{dataset.upper()}_FRESHNESS_SLA", punctuality))
+
+    jobs = operations.cadence(runs, sources.counties, check_date)
+    for job in operations.MONTHLY_JOBS:
+        regularity = _finding(
+            "OPERATIONAL",
+            f"JOB.{job.upper()}",
+            "Days since the job last succeeded. Its latest run must have succeeded too.",
+            expected=F.lit(f"at most {operations.CADENCE_DAYS}"),
+            observed=F.col("days_since_success"),
+            status=F.col("status"),
+        )
+        checks.append(as_check(jobs.where(F.col("job_name") == job), f"{job.upper()}_JOB_CADENCE", regularity))
+
+    skipped = (
+        operations.missing_checks(runs, evidence, catalog)
+        .groupBy("agency_id", F.col("run_id").alias("last_run_id"))
+        .agg(F.count("*").alias("skipped"))
+    )
+    monitors = jobs.where(F.col("job_name") == operations.MONITORING_JOB)
+    completeness = _finding(
+        "OPERATIONAL",
+        "JOB.MONITORING",
+        "Checks of the catalog that the latest monitoring run did not record.",
+        expected=F.lit(0),
+        observed=F.when(F.isnotnull("last_run_id"), F.zeroifnull("skipped")),
+        status=verdict(F.isnull("last_run_id") | F.isnotnull("skipped")),
+    )
+    latest = monitors.join(skipped, ["agency_id", "last_run_id"], "left")
+    return union_all(*checks, as_check(latest, "MONITORING_COMPLETENESS", completeness))
+
+
 def _measurements(sources: Sources, changes: DataFrame, month: str) -> DataFrame:
     """One row per listed agency with everything that the checks look at."""
     eligibility, timeliness, counties = sources

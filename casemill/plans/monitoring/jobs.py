@@ -6,14 +6,17 @@ from casemill.functions.months import month_range
 from casemill.operators.combine import labelled
 from casemill.plans.gold.star import Sources
 from casemill.plans.monitoring import anomalies, arrival, evidence, operations
-from casemill.plans.monitoring.health import health_checks
+from casemill.plans.monitoring.health import health_checks, operational_checks
 from casemill.session import work_folder
 from casemill.sources.store import materialized
 from casemill.sources.tables import read_table, read_tables
 
-# The months that are monitored unless others are asked for.
+# The months that are monitored, and the day on which they are judged, unless others are asked for.
 FIRST = "2023-01"
 LAST = "2024-12"
+CHECK_DATE = "2025-01-20"
+
+_RESULT_COLUMNS = ("agency_id", "check_name", "observed", "status")
 
 
 def monitoring_health_run(
@@ -23,11 +26,26 @@ def monitoring_health_run(
     changes = read_table(spark, data_dir, "county_changes")
     findings = materialized(health_checks(Sources.staged(spark, data_dir), changes, month))
     evidence.EvidenceLog(spark, work_folder(spark, out_dir)).record(findings, "health", run_id, month)
-    return evidence.with_severity(findings.select("agency_id", "check_name", "observed", "status"))
+    return evidence.with_severity(findings.select(*_RESULT_COLUMNS))
+
+
+def operational_health_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    month: str = LAST,
+    check_date: str = CHECK_DATE,
+    run_id: int | None = None,
+) -> DataFrame:
+    """Record late reports, failed or overdue jobs and skipped checks as evidence, so that they alert too."""
+    logs = read_tables(spark, data_dir, "job_runs", "monitoring_results", "check_catalog")
+    findings = materialized(operational_checks(Sources.staged(spark, data_dir), *logs, month, check_date))
+    evidence.EvidenceLog(spark, work_folder(spark, out_dir)).record(findings, "operations", run_id, month)
+    return evidence.with_severity(findings.select(*_RESULT_COLUMNS))
 
 
 def freshness_sla(
-    spark: SparkSession, data_dir: str, first: str = FIRST, last: str = LAST, check_date: str = "2025-01-20"
+    spark: SparkSession, data_dir: str, first: str = FIRST, last: str = LAST, check_date: str = CHECK_DATE
 ) -> DataFrame:
     """Say of each expected report whether it was on time, within the grace period or overdue."""
     sources, months = Sources.staged(spark, data_dir), month_range(first, last)

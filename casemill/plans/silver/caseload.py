@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions import numbers
-from casemill.functions.logic import all_of, first_label, holds, stacked
+from casemill.functions.logic import all_of, first_label, holds, once, stacked
 from casemill.functions.months import month_number_in_hyphenated
 from casemill.functions.ratios import money_total
 from casemill.functions.text import label_key, strip, title_case, without
@@ -107,11 +107,11 @@ def reconcile_state_totals(bronze: DataFrame) -> DataFrame:
         .groupBy(*WORKBOOK)
         .agg(F.min("row_idx").alias("control_row"))
     )
-    values = bronze.withColumns({name: strip(without(name, AMOUNT.noise)) for name in REQUIRED_MEASURES}).select(
+    values = bronze.select(
         *WORKBOOK,
         "row_idx",
         label_key("county_name").isin(*OFFICE_NAMES).alias("is_office"),
-        *(numbers.money(F.col(name)).alias(name) for name in REQUIRED_MEASURES),
+        *(lenient_amount(name).alias(name) for name in REQUIRED_MEASURES),
     )
     roles = {
         "control": F.col("row_idx") == F.col("control_row"),
@@ -144,11 +144,12 @@ def reconcile_state_totals(bronze: DataFrame) -> DataFrame:
 
 def lenient_count(cell: Column | str) -> Column:
     """A count rounded to a whole, since sheets may store 15.154 where they show 15; else null."""
-    return numbers.half_even(strip(cell), 0).try_cast("long")
+    return once(strip(cell), lambda text: numbers.half_even(text, 0)).try_cast("long")
 
 
 def lenient_amount(cell: Column | str) -> Column:
-    return numbers.money(strip(without(cell, AMOUNT.noise)))
+    """An amount in cents, or null."""
+    return once(strip(without(cell, AMOUNT.noise)), numbers.money)
 
 
 def clean_leniently(bronze: DataFrame, counties: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Decoding Excel workbooks inside Spark tasks.
 
-Spark cannot open these containers, so this is the one step that runs in Python. It only takes the
-cells out of the right sheet; everything that is done with them happens in DataFrames.
+Spark cannot open these containers, so this step runs in Python. It only takes the cells out of the
+right sheet; everything that is done with them happens in DataFrames. Workbooks come as rows with a
+`dataset` and binary `content`, and keep their other columns.
 """
 
 import csv
@@ -14,9 +15,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from casemill.schemas import INT, LONG, TEXT, declare
+from casemill.schemas import INT, TEXT, declare
 from casemill.sources import xls, xlsx
 from casemill.vocabulary import ELIGIBILITY, caseload_sheet_name
 
@@ -30,7 +31,6 @@ _MAX_COLUMNS = 16_384
 _CELLS_PER_ROW = 50_000
 _BYTES_PER_BATCH = 1 << 20
 
-_FILE = {"file_id": LONG, "agency_id": LONG, "dataset": TEXT, "file_name": TEXT}
 _CELL = declare(row_idx=INT, col_idx=INT, cell_text=TEXT)
 
 Cells = list[tuple[int, int, str]]
@@ -50,8 +50,8 @@ def sheet_cells(workbooks: DataFrame, program: str = "") -> DataFrame:
         for start in range(0, max(len(cells), 1), _CELLS_PER_ROW):
             yield {"sheet_name": sheet_name, "cells": cells[start : start + _CELLS_PER_ROW]}
 
-    schema = declare(**_FILE, rejection=TEXT, sheet_name=TEXT, cells=ArrayType(_CELL))
-    return _decode(workbooks, program, rows, schema).select("*", F.inline_outer("cells")).drop("cells")
+    decoded = _decode(workbooks, program, rows, sheet_name=TEXT, cells=ArrayType(_CELL))
+    return decoded.select("*", F.inline_outer("cells")).drop("cells")
 
 
 def sheets_as_csv(workbooks: DataFrame, program: str = "") -> DataFrame:
@@ -60,12 +60,14 @@ def sheets_as_csv(workbooks: DataFrame, program: str = "") -> DataFrame:
     def rows(sheet_name: str | None, cells: Cells) -> Iterator[dict]:
         yield {"content": _csv_text(cells)}
 
-    return _decode(workbooks, program, rows, declare(**_FILE, rejection=TEXT, content=TEXT))
+    return _decode(workbooks, program, rows, content=TEXT)
 
 
 def _decode(
-    workbooks: DataFrame, program: str, make_rows: Callable[[str | None, Cells], Iterator[dict]], schema: StructType
+    workbooks: DataFrame, program: str, make_rows: Callable[[str | None, Cells], Iterator[dict]], **columns: DataType
 ) -> DataFrame:
+    """Replace each workbook's `content` by its `rejection` and the `columns` of the rows made from its sheet."""
+    schema = StructType([*workbooks.drop("content").schema, *declare(rejection=TEXT, **columns)])
     arrow_schema = to_arrow_schema(schema)
     data_sheets = {ELIGIBILITY: caseload_sheet_name(program)}
 
@@ -81,7 +83,7 @@ def _decode(
                 rows, consumed = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return workbooks.select(*_FILE, "content").mapInArrow(decode, schema)
+    return workbooks.mapInArrow(decode, schema)
 
 
 def _read_data_sheet(content: bytes, wanted: str | None) -> tuple[str | None, str | None, Cells]:

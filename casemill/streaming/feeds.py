@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casemill.functions.logic import holds
+from casemill.sources.filesystem import Folder
 from casemill.sources.store import current_release, latest_version, new_release
 
 
@@ -20,12 +21,14 @@ class Feed(NamedTuple):
     files_per_batch: int | None = None
 
     def open(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        folder, name = posixpath.split(self.path.rstrip("/"))
+        if not Folder(spark, folder or ".").has(name):
+            raise FileNotFoundError(f"There is no feed at {self.path}")
         # By default Spark ignores files that are a week older than the newest it has seen.
         reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A plain path must be a folder, while a pattern may also match a single file.
-        folder, name = posixpath.split(self.path.rstrip("/"))
         return reader.parquet(posixpath.join(folder, f"{{{name}}}"))
 
 

@@ -128,10 +128,7 @@ def test_month_ranges_cross_years_and_refuse_nonsense():
 
 
 def parsed_csv(content):
-    def cells(record):
-        return F.transform(csv_text.raw_cells(record), csv_text.unquote)
-
-    return F.transform(csv_text.records(content), cells)
+    return F.transform(csv_text.records(content), csv_text.cells)
 
 
 def test_csv_text_survives_a_round_trip(spark):

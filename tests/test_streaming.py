@@ -30,6 +30,11 @@ def receive(spark, tmp_path, out):
     return run
 
 
+def test_a_mistyped_feed_is_not_taken_for_an_empty_one(spark, out):
+    with pytest.raises(FileNotFoundError):
+        follow(spark, LatestCaseload, Feed(f"{out}/nowhere"), out)
+
+
 def test_no_file_is_ingested_twice(spark, receive, out):
     report = (1, 1, "timeliness", "may-2024.csv", LATE, "a\nb")
     others = [(2, 1, "eligibility", "may-2024.csv", EARLY, None), (3, 1, "reference", "list.csv", EARLY, "x")]
