@@ -19,14 +19,16 @@ from casemill.plans.gold.acceptance import publish_gold
 from casemill.plans.gold.star import Sources
 from casemill.plans.monitoring.jobs import monitoring_health_run
 from casemill.plans.silver import warehouse
-from casemill.plans.silver.publish import SILVER_SCHEMAS, publish_silver
+from casemill.plans.silver.publish import publish_silver
+from casemill.schemas import SILVER
 from casemill.session import build_session
+from casemill.sources.feeds import Feed
 from casemill.sources.landing import read_landing_folder
 from casemill.sources.tables import read_path, read_table, table_path
 from casemill.streaming.alerts import FailureAlerts
 from casemill.streaming.bronze import BronzeIngestion
 from casemill.streaming.caseload import LatestCaseload
-from casemill.streaming.feeds import Feed, follow
+from casemill.streaming.consumers import follow
 from casemill.streaming.timeliness import TimelinessRates
 from casemill.vocabulary import COUNTY_LIST, FAIL, REPORT_DATASETS
 
@@ -93,7 +95,7 @@ def silver(spark: SparkSession, args: Namespace) -> bool:
 
 def stage(spark: SparkSession, args: Namespace) -> None:
     """Add a published Silver table to the staged history."""
-    rows = read_path(spark, args.silver, SILVER_SCHEMAS[args.dataset])
+    rows = read_path(spark, args.silver, SILVER[args.dataset])
     warehouse.stage(rows, args.dataset, table_path(spark, args.data, f"{args.dataset}_staged"))
 
 

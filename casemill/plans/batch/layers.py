@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from casemill.plans.batch.stage_log import StageLog
 from casemill.plans.bronze.ingest import bronze_table, ingest_sheets
 from casemill.plans.gold.star import CASELOAD_MART, PROCESSING_MART, Sources, Star, build_star, read_star
-from casemill.plans.silver.publish import SILVER_SCHEMAS, publish_silver
+from casemill.plans.silver.publish import publish_silver
+from casemill.schemas import SILVER
 from casemill.sources.tables import read_path, read_table
 from casemill.vocabulary import ELIGIBILITY
 
@@ -43,7 +44,7 @@ def run_batch(
         return {"blocked_agencies": published.gate.warn_if_blocked()}
 
     def gold() -> dict:
-        rows = read_path(spark, silver_path, SILVER_SCHEMAS[dataset])
+        rows = read_path(spark, silver_path, SILVER[dataset])
         counties = read_table(spark, data_dir, "county_reference")
         if dataset == ELIGIBILITY:
             star = build_star(Sources(rows, None, counties), gold_path, CASELOAD_MART)

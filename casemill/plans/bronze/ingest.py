@@ -10,17 +10,15 @@ from casemill.functions.logic import first_label
 from casemill.functions.months import month_in_file_name
 from casemill.operators.combine import union_all
 from casemill.plans.bronze import sheets
-from casemill.schemas import ELIGIBILITY_BRONZE, INT, LONG, TEXT, TIMELINESS_BRONZE, declare
+from casemill.schemas import BRONZE, INT, LONG, TEXT, declare
 from casemill.sources.landing import CSV, XLS, XLSX, is_delivery, read_landing_folder
 from casemill.sources.store import Table, scratch_copy, write_report
 from casemill.sources.tables import read_table
 from casemill.sources.workbooks import UNREADABLE, sheet_cells, sheets_as_csv
-from casemill.vocabulary import ELIGIBILITY, TIMELINESS, require_dataset
+from casemill.vocabulary import require_dataset
 
 ALL_FORMATS = (CSV, XLS, XLSX)
 
-BRONZE_SCHEMAS = {ELIGIBILITY: ELIGIBILITY_BRONZE, TIMELINESS: TIMELINESS_BRONZE}
-
 _CELL_COLUMNS = {
     "file_id": LONG,
     "agency_id": LONG,
@@ -42,7 +40,7 @@ class Ingested(NamedTuple):
 
 def bronze_table(spark: SparkSession, bronze_dir: str, dataset: str) -> Table:
     require_dataset(dataset)
-    return Table(spark, f"{bronze_dir}/{dataset}_bronze", BRONZE_SCHEMAS[dataset], month_column="report_month")
+    return Table(spark, f"{bronze_dir}/{dataset}_bronze", BRONZE[dataset], month_column="report_month")
 
 
 def archived_sheets(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:

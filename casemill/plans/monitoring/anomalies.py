@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from casemill.functions.logic import first_label
 from casemill.functions.months import month_index_of, shift_month
 from casemill.functions.ratios import exact, quotient
-from casemill.plans.monitoring.arrival import AGENCY_MONTH, expected_months, in_months, is_regional
+from casemill.plans.monitoring.arrival import expected_months, in_months, is_regional
 from casemill.plans.monitoring.evidence import with_severity
-from casemill.vocabulary import FAIL, PASS, PROCESSING_MEASURES, PROCESSING_TYPES, WARN
+from casemill.vocabulary import AGENCY_MONTH, FAIL, PASS, PROCESSING_MEASURES, PROCESSING_TYPES, WARN
 
 BASELINE_MONTHS = 3
 VOLUME_THRESHOLD_PERCENT = 25

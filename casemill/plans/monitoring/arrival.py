@@ -11,6 +11,7 @@ from casemill.plans.counties import COUNTY, listed_names, named_counties
 from casemill.plans.gold.facts import is_governed_region, with_reporting_month
 from casemill.plans.monitoring.evidence import with_severity
 from casemill.vocabulary import (
+    AGENCY_MONTH,
     FAIL,
     OFFICE_UNITS,
     PASS,
@@ -20,8 +21,6 @@ from casemill.vocabulary import (
     WARN,
 )
 
-AGENCY_MONTH = ["agency_id", "reporting_month"]
-
 # A report is due on this day of the following month, and overdue after that month's end.
 DUE_DAY = 15
 
@@ -54,7 +53,7 @@ def freshness(staged: DataFrame, counties: DataFrame, months: Sequence[str], che
     statuses = {PASS: judged <= F.col("due_date"), WARN: judged <= F.col("deadline")}
     return with_severity(
         expected_months(counties, months)
-        .join(arrivals, AGENCY_MONTH, "left")
+        .join(arrivals, list(AGENCY_MONTH), "left")
         .withColumn("due_date", F.add_months(F.concat("reporting_month", F.lit(f"-{DUE_DAY}")).cast("date"), 1))
         .withColumn("deadline", F.last_day("due_date"))
         .withColumn("days_late", F.greatest(F.datediff(judged, "due_date"), F.lit(0)))
@@ -82,7 +81,7 @@ def county_completeness(eligibility: DataFrame, counties: DataFrame, months: Seq
     present = [f"{name}_counties" for name in ("null", "zero", "ok")]
     return (
         _for_each_month(expected, months)
-        .join(found, AGENCY_MONTH, "left")
+        .join(found, list(AGENCY_MONTH), "left")
         .fillna(0)
         .withColumn("missing_counties", F.col("expected_counties") - sum(map(F.col, present)))
         .select(*AGENCY_MONTH, "expected_counties", "missing_counties", *present, "unexpected_counties")
@@ -112,7 +111,7 @@ def pair_completeness(timeliness: DataFrame, counties: DataFrame, months: Sequen
     )
     return (
         expected_months(counties, months)
-        .join(found, AGENCY_MONTH, "left")
+        .join(found, list(AGENCY_MONTH), "left")
         .fillna(PROCESSING_ROWS_PER_MONTH, "missing_pairs")
         .fillna(0)
         .withColumn("status", verdict(any_of(F.col(name) > 0 for name in faults)))

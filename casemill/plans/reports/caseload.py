@@ -12,21 +12,19 @@ from casemill.operators.ordering import rank_within, top_within
 from casemill.operators.sizes import measured
 from casemill.plans.counties import COUNTY, listed_names, named_counties
 from casemill.plans.semantic import metrics
-from casemill.vocabulary import AGE_BANDS
+from casemill.vocabulary import AGE_BANDS, AGENCY_MONTH
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 # A quantile's rank is off by at most one row in this many.
 QUANTILE_ACCURACY = 1000
 
-_AGENCY_MONTH = ["agency_id", "reporting_month"]
-
 
 def monthly_totals(facts: DataFrame) -> DataFrame:
     """Each month's enrollment and payments. More rows than counties betray duplicates."""
     totals = metrics.evaluate(
         facts,
-        _AGENCY_MONTH,
+        AGENCY_MONTH,
         row_count=metrics.fact_count(),
         county_count=metrics.distinct_count("county_fips"),
         total_cases=metrics.total("case_count"),
@@ -46,14 +44,14 @@ def county_trend(facts: DataFrame, county: str) -> DataFrame:
 def largest_counties(facts: DataFrame, count: int) -> DataFrame:
     """The counties with the most cases in each month, and their share of all the agency's cases."""
     counted = facts.where(F.isnotnull("county_fips") & F.isnotnull("case_count"))
-    counties = counted.groupBy(*_AGENCY_MONTH, "county_fips").agg(
+    counties = counted.groupBy(*AGENCY_MONTH, "county_fips").agg(
         F.min("county_name").alias("county_name"), F.sum("case_count").alias("total_cases")
     )
-    largest = top_within(counties, _AGENCY_MONTH, [F.desc("total_cases"), "county_fips"], count, "case_rank")
-    everywhere = metrics.evaluate(counted, _AGENCY_MONTH, all_cases=metrics.total("case_count"))
+    largest = top_within(counties, AGENCY_MONTH, [F.desc("total_cases"), "county_fips"], count, "case_rank")
+    everywhere = metrics.evaluate(counted, AGENCY_MONTH, all_cases=metrics.total("case_count"))
     return _as_printed(
-        largest.join(everywhere, _AGENCY_MONTH).select(
-            *_AGENCY_MONTH,
+        largest.join(everywhere, list(AGENCY_MONTH)).select(
+            *AGENCY_MONTH,
             "case_rank",
             "county_fips",
             "county_name",
@@ -65,13 +63,13 @@ def largest_counties(facts: DataFrame, count: int) -> DataFrame:
 
 def age_distribution(facts: DataFrame) -> DataFrame:
     """Each month's individuals per age band, and the band's share of the five together."""
-    bands = metrics.evaluate(facts, _AGENCY_MONTH, **{name: metrics.total(name) for name in AGE_BANDS.values()})
+    bands = metrics.evaluate(facts, AGENCY_MONTH, **{name: metrics.total(name) for name in AGE_BANDS.values()})
     everyone = sum(F.zeroifnull(name) for name in AGE_BANDS.values())
     shares = {
         band: {"individuals": F.col(name), "band_share": quotient(F.col(name), everyone)}
         for band, name in AGE_BANDS.items()
     }
-    return _as_printed(bands.select(*_AGENCY_MONTH, stacked("age_band", shares)))
+    return _as_printed(bands.select(*AGENCY_MONTH, stacked("age_band", shares)))
 
 
 def growth_ranking(facts: DataFrame, months: int) -> DataFrame:

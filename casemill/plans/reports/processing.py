@@ -65,13 +65,12 @@ def region_ranking(facts: DataFrame) -> DataFrame:
 
 def heatmap(facts: DataFrame) -> DataFrame:
     """One row per region and year, with the application rate of each calendar month as a column."""
-    row = ["agency_id", "year", "region_code"]
     return (
-        timeliness_by(_applications(facts), [*row, "reporting_month"])
+        _applications(facts)
         .withColumn("month_number", month_number_of("reporting_month"))
-        .groupBy(*row)
+        .groupBy("agency_id", "year", "region_code")
         .pivot("month_number", list(range(1, 13)))
-        .agg(F.max("timeliness_rate"))
+        .agg(metrics.ratio("timeliness_rate").aggregate)
         .withColumnsRenamed({str(number): f"rate_{number:02d}" for number in range(1, 13)})
     )
 

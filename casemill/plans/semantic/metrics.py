@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.logic import first_label
-from casemill.functions.months import quarter_of
+from casemill.functions.months import month_index_of, quarter_of
 from casemill.functions.ratios import money_total, quotient
 from casemill.vocabulary import APPLICATIONS, BENCHMARK_RATE, CASELOAD_COUNTS, PROCESSING_MEASURES
 
@@ -57,7 +57,7 @@ def total(measure: str) -> Request:
 
 def closing(measure: str) -> Request:
     """A measure's total in the latest month of the group."""
-    return Request(F.max_by(_base_measure(measure, "summed"), MONTH), [measure], of_months=True)
+    return Request(F.max_by(_base_measure(measure, "summed"), month_index_of(MONTH)), [measure], of_months=True)
 
 
 def monthly_average(measure: str) -> Request:

@@ -25,7 +25,8 @@ def timeliness_rollup(processing: DataFrame) -> DataFrame:
 def caseload_rollup(caseload: DataFrame) -> DataFrame:
     """Enrollment and payments for each region and the whole agency, by quarter and year."""
     sums = {name: metrics.total(name) for name in REQUIRED_MEASURES}
-    regions = evaluate(caseload, ["agency_id", "region_code", MONTH], **sums)
+    # An agency has at most eleven such rows a month, so one task can finish it without further shuffles.
+    regions = evaluate(caseload, ["agency_id", "region_code", MONTH], **sums).repartition("agency_id")
     return evaluate(
         at_every_grain(regions, ["quarter", "year"]),
         ["agency_id", "geography", "period"],

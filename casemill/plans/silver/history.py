@@ -16,12 +16,11 @@ from casemill.plans.counties import COUNTY, with_county_match
 from casemill.schemas import CASELOAD_MEASURE_TYPES, LONG, TEXT, TIMELINESS_STAGED, TIMESTAMP, declare
 from casemill.session import concurrently
 from casemill.sources.store import Table
-from casemill.vocabulary import CASELOAD_MEASURES
+from casemill.vocabulary import AGENCY_MONTH, CASELOAD_MEASURES
 
 COUNTY_MONTH = (*COUNTY, "report_month")
 COUNTY_MONTH_TYPES = {"agency_id": LONG, "county_match": TEXT, "report_month": TEXT}
 
-_AGENCY_MONTH = ("agency_id", "reporting_month")
 _LOAD_TYPES = {"agency_id": LONG, "reporting_month": TEXT, "loaded_at": TIMESTAMP, "source_file": TEXT}
 
 
@@ -97,9 +96,9 @@ class ProcessingHistory:
 
     def read(self) -> DataFrame:
         """The current rows, each with the number of loads that its load has replaced."""
-        replaced = self.loads.read().groupBy(*_AGENCY_MONTH).agg((F.count("*") - 1).alias("replaced_loads"))
-        others = [name for name in TIMELINESS_STAGED.names if name not in _AGENCY_MONTH]
-        return spread_join(self.rows.read().select(*_AGENCY_MONTH, *others), replaced, _AGENCY_MONTH, "left")
+        replaced = self.loads.read().groupBy(*AGENCY_MONTH).agg((F.count("*") - 1).alias("replaced_loads"))
+        others = [name for name in TIMELINESS_STAGED.names if name not in AGENCY_MONTH]
+        return spread_join(self.rows.read().select(*AGENCY_MONTH, *others), replaced, AGENCY_MONTH, "left")
 
 
 def _one_per_key(rows: DataFrame, *recency: str) -> DataFrame:
@@ -109,5 +108,5 @@ def _one_per_key(rows: DataFrame, *recency: str) -> DataFrame:
 def _keep_latest_loads(stored: DataFrame, increment: DataFrame) -> DataFrame:
     # A load that comes again ties with its stored self, and `is_new` lets just one of them through.
     both = stored.withColumn("is_new", F.lit(False)).unionByName(increment.withColumn("is_new", F.lit(True)))
-    latest = greatest_per_key(both, _AGENCY_MONTH, ["loaded_at", "source_file", "is_new"])
+    latest = greatest_per_key(both, AGENCY_MONTH, ["loaded_at", "source_file", "is_new"])
     return spread_join(both, measured(latest), latest.columns, "left_semi").drop("is_new")

@@ -11,9 +11,9 @@ from casemill.plans.silver.corrections import correction_chains
 from casemill.plans.silver.history import CaseloadHistory, ProcessingHistory
 from casemill.plans.silver.publish import Published, publish_silver
 from casemill.session import concurrently, work_folder
+from casemill.sources.feeds import in_order_of_arrival
 from casemill.sources.store import write_report
 from casemill.sources.tables import read_table, read_tables, table_path
-from casemill.streaming.feeds import in_order_of_arrival
 from casemill.vocabulary import ELIGIBILITY, REPORT_DATASETS, TIMELINESS
 
 
@@ -129,7 +129,7 @@ def timeliness_quarantine(spark: SparkSession, data_dir: str, out_dir: str | Non
         "agency_id",
         "source_file",
         "loaded_at",
-        *validation.PROCESSING_GRAIN,
+        *validation.REPORT_GRAIN,
         "disposed_count",
         "timely_count",
         "source_percent",

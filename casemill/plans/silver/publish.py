@@ -10,20 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.functions.text import strip
+from casemill.operators.combine import union_all
 from casemill.operators.conversion import convert
 from casemill.operators.joins import spread_join
-from casemill.operators.rules import PROFILE, RowRule, count_breaches, rule_result, rule_results, with_verdict
+from casemill.operators.rules import PROFILE, RowRule, Rule, count_breaches, rule_result, rule_results, with_verdict
 from casemill.plans.bronze.profiling import with_restored_months
 from casemill.plans.gate import GateOutcome
 from casemill.plans.silver import caseload, sections
 from casemill.plans.silver.validation import TOTAL_RECONCILIATION, validate
-from casemill.schemas import ELIGIBILITY_SILVER, INPUT_TABLES, TIMELINESS_SILVER
+from casemill.schemas import BRONZE, SILVER
 from casemill.session import concurrently
 from casemill.sources.store import Table, new_release, scratch_copy, write_json
 from casemill.sources.tables import read_path, read_tables
 from casemill.vocabulary import ELIGIBILITY, FAIL, PASS, TIMELINESS, require_dataset
 
-SILVER_SCHEMAS = {ELIGIBILITY: ELIGIBILITY_SILVER, TIMELINESS: TIMELINESS_SILVER}
+TYPE_CONVERSION = "TYPE_CONVERSION"
 
 
 class Published(NamedTuple):
@@ -48,7 +49,7 @@ def publish_silver(
     A row without a month blocks its agency, unless `restore_months` lets the file name supply it.
     """
     require_dataset(dataset)
-    bronze = read_path(spark, bronze_path, INPUT_TABLES[f"{dataset}_bronze"])
+    bronze = read_path(spark, bronze_path, BRONZE[dataset])
     if restore_months:
         bronze = with_restored_months(bronze)
     if dataset == TIMELINESS:
@@ -64,16 +65,9 @@ def publish_caseload(
 ) -> Published:
     """Publish caseload rows. The report, `agencies`, holds rule results and counts of removed rows."""
     trimmed = caseload.county_rows(bronze).withColumns({name: strip(name) for name in ("report_month", "county_name")})
-    cleaned = convert(caseload.correct_names(trimmed, corrections), caseload.CONVERSIONS)
-    removed = bronze.groupBy("agency_id").agg(F.struct(*caseload.removal_counts()).alias("structure"))
-    with scratch_copy(cleaned) as rows:
-        checked, rules = validate(rows, counties)
-        rules.insert(0, RowRule("TYPE_CONVERSION", F.col("error_columns") != ""))
-        counts = removed.join(count_breaches(checked, rules, ["agency_id"]), "agency_id", "left")
-        nothing_left = F.when(F.col("row_count").isNull(), F.col("structure.input_rows"))
-        report = _report(counts, rule_result("NOT_EMPTY", nothing_left), rule_results(rules))
+    with scratch_copy(convert(caseload.correct_names(trimmed, corrections), caseload.CONVERSIONS)) as rows:
         with new_release(bronze.sparkSession, report_path) as folder:
-            report = write_json(report, f"{folder}/agencies")
+            report = write_json(_caseload_report(bronze, rows, counties), f"{folder}/agencies")
         return _publish(ELIGIBILITY, rows, report, silver_path)
 
 
@@ -86,50 +80,58 @@ def publish_processing(bronze: DataFrame, silver_path: str, report_path: str, pr
     spark = bronze.sparkSession
     with scratch_copy(sections.typed(sections.mark_rows(bronze, program))) as marked:
         details = marked.where(F.col("role") == sections.DETAIL)
-        checked, rules = validate(details)
-        rules = [rule for rule in rules if rule.name != TOTAL_RECONCILIATION]
-        rules.insert(0, RowRule("TYPE_CONVERSION", F.col("conversion_error")))
         with new_release(spark, report_path) as folder:
             workbooks, totals = concurrently(
                 spark,
                 lambda: write_json(sections.workbook_structure(marked), f"{folder}/workbooks"),
                 lambda: write_json(sections.reconcile_totals(marked), f"{folder}/totals"),
             )
-            counts = (
-                _workbook_counts(workbooks)
-                .join(count_breaches(checked, rules, ["agency_id"]), "agency_id", "left")
-                .join(_total_mismatches(totals), "agency_id", "left")
-            )
-            layout = rule_result("WORKBOOK_LAYOUT", F.col("structure.faulty_workbooks"))
-            mismatches = rule_result(TOTAL_RECONCILIATION, F.col("mismatched_totals"), PROFILE)
-            results = F.array_append(rule_results(rules), mismatches)
-            report = write_json(_report(counts, layout, results), f"{folder}/agencies")
+            report = write_json(_processing_report(details, workbooks, totals), f"{folder}/agencies")
         return _publish(TIMELINESS, details, report, silver_path)
 
 
-def _workbook_counts(workbooks: DataFrame) -> DataFrame:
-    faulty = F.count_if(F.col("status") != sections.OK)
-    structure = F.struct(F.count("*").alias("workbooks"), faulty.alias("faulty_workbooks"))
-    return workbooks.groupBy("agency_id").agg(structure.alias("structure"))
-
-
-def _total_mismatches(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("agency_id").agg(F.count_if(F.col("outcome") == "MISMATCH").alias("mismatched_totals"))
+def _caseload_report(bronze: DataFrame, cleaned: DataFrame, counties: DataFrame) -> DataFrame:
+    rows, rules = validate(cleaned, counties)
+    rules = [RowRule(TYPE_CONVERSION, F.col("error_columns") != ""), *rules]
+    removed = bronze.groupBy("agency_id").agg(*caseload.removal_counts())
+    nothing_left = F.when(F.col("output_rows") == 0, F.col("input_rows"))
+    return _report(rows, rules, removed, [rule_result("NOT_EMPTY", nothing_left)])
+
+
+def _processing_report(details: DataFrame, workbooks: DataFrame, totals: DataFrame) -> DataFrame:
+    rows, rules = validate(details)
+    # Here the printed totals are at hand, so their rule is counted on them instead of on the rows.
+    rules = [RowRule(TYPE_CONVERSION, F.col("conversion_error")), *(r for r in rules if r.name != TOTAL_RECONCILIATION)]
+    structure = (
+        union_all(workbooks, totals)
+        .groupBy("agency_id")
+        .agg(
+            F.count("status").alias("workbooks"),
+            F.count_if(F.col("status") != sections.OK).alias("faulty_workbooks"),
+            F.count_if(F.col("outcome") == "MISMATCH").alias("mismatched_totals"),
+        )
+    )
+    results = [
+        rule_result("WORKBOOK_LAYOUT", F.col("faulty_workbooks")),
+        rule_result(TOTAL_RECONCILIATION, F.col("mismatched_totals"), PROFILE),
+    ]
+    return _report(rows, rules, structure, results)
 
 
-def _report(counts: DataFrame, structure_rule: Column, row_rules: Column) -> DataFrame:
+def _report(rows: DataFrame, rules: list[Rule], structure: DataFrame, structure_results: list[Column]) -> DataFrame:
+    """One entry for each agency of `structure`, also if none of its rows got as far as the rules."""
     return with_verdict(
-        counts.select(
+        structure.join(count_breaches(rows, rules, ["agency_id"]), "agency_id", "left").select(
             "agency_id",
-            "structure",
+            F.struct(*structure.drop("agency_id").columns).alias("structure"),
             F.zeroifnull("row_count").alias("row_count"),
-            F.concat(F.array(structure_rule), row_rules).alias("rules"),
+            F.concat(F.array(*structure_results), rule_results(rules)).alias("rules"),
         )
     )
 
 
 def _publish(dataset: str, rows: DataFrame, report: DataFrame, silver_path: str) -> Published:
-    table = Table(rows.sparkSession, silver_path, SILVER_SCHEMAS[dataset])
+    table = Table(rows.sparkSession, silver_path, SILVER[dataset])
     passed, blocked = (report.where(F.col("status") == status).select("agency_id") for status in (PASS, FAIL))
     fresh = spread_join(rows.select(*table.schema.names), passed, ["agency_id"], "left_semi")
     kept = spread_join(table.read(), passed, ["agency_id"], "left_anti")

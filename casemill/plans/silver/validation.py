@@ -30,7 +30,7 @@ PERCENT_TOLERANCE = 0.00005
 # The one unit that may be listed without figures.
 UNIT_WITHOUT_FIGURES = "MEPD"
 
-PROCESSING_GRAIN = ("reporting_month", "processing_type", "region_code")
+REPORT_GRAIN = ("reporting_month", "processing_type", "region_code")
 TOTAL_RECONCILIATION = "TOTAL_RECONCILIATION"
 
 _PROCESSING_COLUMNS = {"processing_type", "region_code", *PROCESSING_MEASURES}
@@ -105,8 +105,8 @@ def processing_rules(columns: Collection[str]) -> list[Rule]:
         RowRule("PERCENT_RECONCILIATION", misprinted)
         if "source_percent" in columns
         else RowRule("PERCENT_RECONCILIATION", F.lit(True), WARNING),
-        GrainRule("GRAIN_UNIQUENESS", PROCESSING_GRAIN)
-        if set(PROCESSING_GRAIN).issubset(columns)
+        GrainRule("GRAIN_UNIQUENESS", REPORT_GRAIN)
+        if set(REPORT_GRAIN).issubset(columns)
         else RowRule("GRAIN_UNIQUENESS", F.lit(False), PROFILE),
         RowRule(TOTAL_RECONCILIATION, F.lit(False), PROFILE),
     ]

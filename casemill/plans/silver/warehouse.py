@@ -6,20 +6,19 @@ from pyspark.sql import functions as F
 from casemill.functions.months import utc_now
 from casemill.functions.ratios import money_total
 from casemill.operators.joins import spread_join
-from casemill.schemas import ELIGIBILITY_STAGED, MONEY, TIMELINESS_STAGED, retyped
+from casemill.schemas import MONEY, STAGED, retyped
+from casemill.sources.feeds import Feed, consume
 from casemill.sources.filesystem import Folder
 from casemill.sources.store import Table
-from casemill.streaming.feeds import Feed, consume
-from casemill.vocabulary import ELIGIBILITY, TIMELINESS, WORKBOOK, require_dataset
+from casemill.vocabulary import ELIGIBILITY, WORKBOOK, require_dataset
 
-STAGED_SCHEMAS = {ELIGIBILITY: ELIGIBILITY_STAGED, TIMELINESS: TIMELINESS_STAGED}
-LOADED_SCHEMAS = {ELIGIBILITY: retyped(ELIGIBILITY_STAGED, avg_payment_per_case=MONEY), TIMELINESS: TIMELINESS_STAGED}
+LOADED = {dataset: retyped(schema, avg_payment_per_case=MONEY) for dataset, schema in STAGED.items()}
 
 
 def stage(silver: DataFrame, dataset: str, staged_path: str) -> None:
     """Add the Silver rows of workbooks that are not staged yet, stamped with the present time."""
     require_dataset(dataset)
-    spark, schema = silver.sparkSession, STAGED_SCHEMAS[dataset]
+    spark, schema = silver.sparkSession, STAGED[dataset]
     if Folder(spark, staged_path).names():
         silver = spread_join(silver, spark.read.schema(schema).parquet(staged_path), WORKBOOK, "left_anti")
     silver.withColumn("loaded_at", utc_now()).select(*schema.names).write.parquet(staged_path, mode="append")
@@ -28,8 +27,8 @@ def stage(silver: DataFrame, dataset: str, staged_path: str) -> None:
 def load_staged_files(spark: SparkSession, dataset: str, staged_path: str, warehouse_dir: str) -> DataFrame:
     """Append the files at `staged_path` that were not loaded yet, and return the whole table."""
     require_dataset(dataset)
-    table = Table(spark, f"{warehouse_dir}/{dataset}_loaded", LOADED_SCHEMAS[dataset])
-    staged = Feed(staged_path).open(spark, STAGED_SCHEMAS[dataset])
+    table = Table(spark, f"{warehouse_dir}/{dataset}_loaded", LOADED[dataset])
+    staged = Feed(staged_path).open(spark, STAGED[dataset])
     # A double is rounded from its shortest decimal form, so 1.005 becomes 1.01.
     typed = staged.select(*(F.col(field.name).try_cast(field.dataType).alias(field.name) for field in table.schema))
     consume(typed, table.append, f"{table.path}/progress")

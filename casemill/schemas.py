@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casemill.vocabulary import CASELOAD_COUNTS, REPORT_CELLS, SHEET_COLUMNS
+from casemill.vocabulary import CASELOAD_COUNTS, ELIGIBILITY, REPORT_CELLS, SHEET_COLUMNS, TIMELINESS
 
 TEXT = T.StringType()
 INT = T.IntegerType()
@@ -170,6 +170,10 @@ CHECK_CATALOG = declare(
     required=("check_name", "health_domain", "object_name"),
 )
 
+BRONZE = {ELIGIBILITY: ELIGIBILITY_BRONZE, TIMELINESS: TIMELINESS_BRONZE}
+SILVER = {ELIGIBILITY: ELIGIBILITY_SILVER, TIMELINESS: TIMELINESS_SILVER}
+STAGED = {ELIGIBILITY: ELIGIBILITY_STAGED, TIMELINESS: TIMELINESS_STAGED}
+
 INPUT_TABLES = {
     "landed_files": LANDED_FILES,
     "excel_workbooks": EXCEL_WORKBOOKS,

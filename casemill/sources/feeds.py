@@ -3,7 +3,7 @@
 import math
 import posixpath
 from collections.abc import Callable
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,20 +32,6 @@ class Feed(NamedTuple):
         return reader.parquet(posixpath.join(folder, f"{{{name}}}"))
 
 
-class Consumer(Protocol):
-    """Stored tables that take in a stream of rows with the schema `source`."""
-
-    source: StructType
-
-    def __init__(self, spark: SparkSession, folder: str): ...
-
-    def absorb(self, rows: DataFrame, batch: str, /) -> None:
-        """Take in one batch. After a stop, the same rows come again under the same id."""
-
-    def read(self) -> DataFrame:
-        """The result so far."""
-
-
 def consume(
     stream: DataFrame, absorb: Callable[[DataFrame, str], None], progress_dir: str, every: str | None = None
 ) -> None:
@@ -65,28 +51,16 @@ def consume(
     writer.trigger(**trigger).start().awaitTermination()
 
 
-def follow(spark: SparkSession, kind: type[Consumer], feed: Feed, folder: str, every: str | None = None) -> DataFrame:
-    """Bring the tables in `folder` up to date with a feed, from wherever the last run stopped."""
-    consumer = kind(spark, folder)
-    consume(feed.open(spark, kind.source), consumer.absorb, f"{folder}/progress", every)
-    return consumer.read()
-
-
-def backfill(kind: type[Consumer], history: DataFrame, arrived_at: str, folder: str, batches: int = 3) -> DataFrame:
-    """Fill the tables in `folder` by streaming a stored history through them, in about that many batches.
-
-    The history is laid out as a feed only once per folder, so a stopped backfill resumes.
-    """
-    spark, replay = history.sparkSession, f"{folder}/replay"
-    if not latest_version(spark, replay).number:
-        with new_release(spark, replay) as target:
+def replay(history: DataFrame, arrived_at: str, batches: int, path: str) -> Feed:
+    """A history as a feed that is read in about that many batches. It is laid out at `path` only once."""
+    spark = history.sparkSession
+    if not latest_version(spark, path).number:
+        with new_release(spark, path) as folder:
             periods = history.withColumn("period", _period(history, arrived_at, batches))
-            periods.write.parquet(target, partitionBy="period")
-    path = current_release(spark, replay)
-    feed = Feed(path, math.ceil(len(spark.read.schema(kind.source).parquet(path).inputFiles()) / batches))
-    consumer = kind(spark, folder)
-    consume(feed.open(spark, kind.source), consumer.absorb, f"{replay}/progress")
-    return consumer.read()
+            periods.write.parquet(folder, partitionBy="period")
+    folder = current_release(spark, path)
+    files = spark.read.schema(history.schema).parquet(folder).inputFiles()
+    return Feed(folder, math.ceil(len(files) / batches))
 
 
 def in_order_of_arrival(history: DataFrame, arrived_at: str, count: int) -> list[DataFrame]:

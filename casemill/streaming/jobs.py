@@ -7,7 +7,7 @@ from casemill.sources.tables import read_table
 from casemill.streaming.alerts import FailureAlerts
 from casemill.streaming.bronze import BronzeIngestion
 from casemill.streaming.caseload import LatestCaseload
-from casemill.streaming.feeds import backfill
+from casemill.streaming.consumers import backfill
 from casemill.streaming.timeliness import TimelinessRates
 
 

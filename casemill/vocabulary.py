@@ -59,8 +59,11 @@ PASS = "PASS"
 WARN = "WARN"
 FAIL = "FAIL"
 
-# Names mean something only within their agency, so these two columns identify a workbook.
+# Names and codes mean something only within their agency, so keys start with it.
 WORKBOOK = ("agency_id", "source_file")
+AGENCY_MONTH = ("agency_id", "reporting_month")
+
+# The Bronze columns of a processing report.
 REPORT_CELLS = ("c0", "c1", "c2", "c3")
 
 

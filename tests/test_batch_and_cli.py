@@ -9,8 +9,8 @@ from casemill.cli import EXIT_HELD_BACK, main
 from casemill.plans.batch.stage_log import StageLog
 from casemill.plans.gold.star import read_star
 from casemill.sources.store import latest_version
+from tests.sample_reports import APPLICATIONS, REDETERMINATIONS
 from tests.support import arrow_table, deliver, rows_of, stopped_before_commit
-from tests.test_sections import APPLICATIONS, REDETERMINATIONS
 
 
 @pytest.fixture

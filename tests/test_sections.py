@@ -4,11 +4,9 @@ import pytest
 
 from casemill.plans.silver import sections
 from casemill.schemas import TIMELINESS_BRONZE
+from tests.sample_reports import APPLICATIONS, HEADER, REDETERMINATIONS, report_rows
 from tests.support import frame, rows_of
 
-HEADER = "Region|Disposed|Timely|Percent"
-APPLICATIONS = ["Food Benefits APPLICATIONS", HEADER, "01|100|38|38.0%", "TOTAL|100|38|38.0%"]
-REDETERMINATIONS = ["|\tfood benefits redeterminations ", HEADER, "02/09|80|31|38.75%", "total|81|31|"]
 FILLERS = [HEADER, "( Blank )|1", "unknown", "|5|5", "Notes: x", "*|definition"]
 
 LAYOUTS = {
@@ -34,11 +32,6 @@ LAYOUTS = {
 }
 
 
-def report_rows(lines, name="report", agency=1, month="2024-01", spacing=1):
-    """Bronze rows from lines whose cells are separated by bars."""
-    return [(agency, name, at * spacing, month, *f"{line}|||".split("|")[:4]) for at, line in enumerate(lines)]
-
-
 @pytest.mark.parametrize("spacing", [1, 30_000, 70_000])
 def test_layouts_are_read_alike_however_their_rows_fall_into_blocks_and_partitions(spark, spacing):
     rows = [row for name, (lines, *_) in LAYOUTS.items() for row in report_rows(lines, name, spacing=spacing)]

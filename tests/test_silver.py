@@ -13,8 +13,8 @@ from casemill.plans.silver import warehouse
 from casemill.plans.silver.history import CaseloadHistory, ProcessingHistory
 from casemill.plans.silver.publish import publish_caseload, publish_processing, publish_silver
 from casemill.sources.store import current_release
+from tests.sample_reports import APPLICATIONS, REDETERMINATIONS, report_rows
 from tests.support import caseload_row, county_list, frame, processing_row, rows_of, stopped_before_commit, values_of
-from tests.test_sections import APPLICATIONS, REDETERMINATIONS, report_rows
 
 
 def sheet_row(agency, position, name, cases="10"):

@@ -6,10 +6,11 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
+from casemill.sources.feeds import Feed
 from casemill.streaming.alerts import FailureAlerts
 from casemill.streaming.bronze import BronzeIngestion
 from casemill.streaming.caseload import LatestCaseload
-from casemill.streaming.feeds import Feed, backfill, follow
+from casemill.streaming.consumers import backfill, follow
 from casemill.streaming.timeliness import TimelinessRates
 from tests.support import arrow_table, caseload_row, frame, processing_row, rows_of, stopped_before_commit
 
