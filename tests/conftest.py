@@ -30,6 +30,7 @@ def spark() -> Iterator[SparkSession]:
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
+    session.stop()
 
 
 @pytest.fixture(scope="session")

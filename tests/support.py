@@ -8,7 +8,6 @@ from decimal import Decimal
 from pathlib import Path
 from unittest.mock import patch
 
-import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -114,14 +113,6 @@ def assert_same_rows(found: list[tuple], expected: Iterable[tuple]) -> None:
     assert len(found) == len(expected)
 
 
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view on each input table."""
-    connection = duckdb.connect()
-    for name in schemas.INPUT_TABLES:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{Path(data_dir, name)}.parquet'")
-    return connection
-
-
 def final_plan(result: DataFrame) -> str:
     """The physical plan as it was after running to the end."""
     result.collect()

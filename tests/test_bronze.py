@@ -13,12 +13,14 @@ from casemill import schemas
 from casemill.plans.bronze import jobs
 from casemill.plans.bronze.county_lists import load_county_lists
 from casemill.plans.bronze.ingest import as_text, ingest_folder, ingest_workbook_cells
+from casemill.plans.specifications import specification
 from casemill.sources.landing import read_landing_folder, restore_landing_folder
 from casemill.sources.store import current_release
 from casemill.sources.tables import read_table
 from casemill.sources.xls import XlsWorkbook
 from casemill.sources.xlsx import XlsxWorkbook
-from tests.support import deliver, duck, frame, rows_of
+from tests.duck import duck
+from tests.support import deliver, frame, rows_of
 from tests.workbook_files import record, xls_cell, xls_file, xls_labels, xlsx_file, xlsx_rows
 
 SHEET = [
@@ -184,15 +186,10 @@ def test_workbook_ingestion_matches_a_naive_reading(spark, medium_data):
 
 
 def test_the_bronze_profile_covers_every_text_column(spark, awkward_data):
-    profile, connection = jobs.bronze_column_profile(spark, awkward_data).collect(), duck(awkward_data)
+    profile = rows_of(jobs.bronze_column_profile(spark, awkward_data))
+    exact = sorted(duck(awkward_data, specification("exact_bronze_profile")).rows)
     assert len(profile) == 18
-    for row in profile:
-        *exact, distinct = connection.execute(
-            f"SELECT count(*), count(*) - count(v), min(v), max(v), max(length(v)), count(DISTINCT v) "
-            f"FROM (SELECT {row.column_name} AS v FROM {row.table_name})"
-        ).fetchone()
-        assert [row.row_count, row.null_count, row.min_value, row.max_value, row.max_length] == exact
-        assert row.distinct_estimate == pytest.approx(distinct, abs=2)
+    assert profile == [(*row[:-1], pytest.approx(row[-1], abs=2)) for row in exact]
 
 
 def test_excel_reports_reach_bronze_cell_for_cell(spark, awkward_data):

@@ -18,9 +18,11 @@ from casemill.plans.semantic import jobs as semantic
 from casemill.plans.semantic import metrics
 from casemill.plans.semantic.proof import reconcile_views
 from casemill.plans.semantic.views import publish_views
+from casemill.plans.specifications import specification
 from casemill.schemas import TIMELINESS_STAGED
 from casemill.sources.store import current_release, write_parquet
-from tests.support import duck, frame, in_order, processing_row, rows_of, values_of
+from tests.duck import duck
+from tests.support import frame, in_order, processing_row, rows_of, values_of
 
 
 @pytest.fixture
@@ -110,11 +112,7 @@ def test_the_export_reads_back_without_loss_and_a_rerun_replaces_it(spark, out):
 
 
 def test_payment_quantiles_are_within_their_rank_error(spark, medium_data):
-    exact = """
-        SELECT report_month, list_sort(list(total_payments::DOUBLE / case_count)) FROM eligibility_staged
-        WHERE regexp_full_match(report_month, '[0-9]{4}-(0[1-9]|1[0-2])') AND case_count > 0 AND total_payments NOT NULL
-        GROUP BY ALL"""
-    months = dict(duck(medium_data).execute(exact).fetchall())
+    months = dict(duck(medium_data, specification("sorted_payments_per_case")).rows)
     spreads = reports.payment_per_case_quantiles(spark, medium_data).collect()
     assert len(spreads) == len(months)
     for spread in spreads:

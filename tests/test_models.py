@@ -7,31 +7,11 @@ from pyspark.sql import functions as F
 
 from casemill import schemas
 from casemill.plans.models import forecast, jobs, risk
+from casemill.plans.specifications import specification
 from casemill.sources.store import current_release
 from casemill.sources.tables import read_table
-from tests.support import assert_same_rows, caseload_row, duck, frame, processing_row, rows_of, values_of
-
-FORECAST_FACTS = """
-    WITH months AS (
-        SELECT agency_id, upper(trim(county_name, ' ')) AS county_match, report_month,
-               last(case_count ORDER BY loaded_at, case_count) AS cases
-        FROM eligibility_staged WHERE case_count >= 0 AND county_name IS NOT NULL GROUP BY ALL
-    ), wanted AS (
-        SELECT agency_id, county_match, unnest(['2024-10', '2024-11', '2024-12']) AS report_month, avg(cases)
-        FROM months WHERE months.report_month IN ('2024-07', '2024-08', '2024-09') GROUP BY agency_id, county_match
-    )
-    SELECT * FROM wanted LEFT JOIN months USING (agency_id, county_match, report_month)"""
-
-RISK_FACTS = """
-    SELECT agency_id, region_code,
-           sum(timely_count) FILTER (reporting_month = '2024-11')
-               / sum(disposed_count) FILTER (reporting_month = '2024-11') AS last_rate,
-           sum(timely_count) FILTER (reporting_month = '2024-12')
-               / sum(disposed_count) FILTER (reporting_month = '2024-12') < 0.95
-    FROM timeliness_staged
-    WHERE processing_type = 'Applications' AND regexp_full_match(region_code, '0[13-8]|1[01]|02/09')
-      AND disposed_count > 0 AND timely_count BETWEEN 0 AND disposed_count
-    GROUP BY ALL HAVING last_rate IS NOT NULL"""
+from tests.duck import duck
+from tests.support import assert_same_rows, caseload_row, frame, processing_row, rows_of, values_of
 
 
 def stored_error(spark, path):
@@ -50,7 +30,8 @@ def test_the_forecast_beats_the_recent_average_without_seeing_later_months(spark
 
 def test_the_forecast_copes_with_awkward_rows(spark, awkward_data):
     forecasts = forecast.forecast_cases(read_table(spark, awkward_data, "eligibility_staged"), "2024-09")
-    assert_same_rows(rows_of(forecasts.drop("forecast_cases")), duck(awkward_data).execute(FORECAST_FACTS).fetchall())
+    exact = duck(awkward_data, specification("forecast_baselines"))
+    assert_same_rows(rows_of(forecasts.drop("forecast_cases")), exact.rows)
     assert all(math.isfinite(value) and value >= 0 for value in values_of(forecasts, "forecast_cases"))
 
 
@@ -61,7 +42,8 @@ def test_a_single_month_of_history_is_carried_forward(spark):
 
 def test_the_risk_model_beats_the_share_of_misses_without_seeing_the_next_month(spark, medium_data, out):
     scores = jobs.benchmark_miss_risk(spark, medium_data, out)
-    assert_same_rows(rows_of(scores.drop("miss_probability")), duck(medium_data).execute(RISK_FACTS).fetchall())
+    exact = duck(medium_data, specification("benchmark_outcomes"))
+    assert_same_rows(rows_of(scores.drop("miss_probability")), exact.rows)
     error = stored_error(spark, f"{out}/risk_error")
     assert error.held_out_rows > 300 and error.model_error < 0.7 * error.baseline_error
 

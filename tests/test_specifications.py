@@ -11,7 +11,8 @@ import pytest
 from casemill.catalog import all_jobs
 from casemill.plans.specifications import has_specification, specification
 from casemill.session import configured
-from tests.support import AS_IF_LARGE, assert_same_rows, duck, rows_of
+from tests.duck import duck
+from tests.support import AS_IF_LARGE, assert_same_rows, rows_of
 
 JOBS = {name: job for name, job in all_jobs().items() if has_specification(name)}
 
@@ -41,8 +42,7 @@ def results(request, spark):
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_its_sql(request, results, name, tables):
     columns, rows = results[name, tables].result()
-    with duck(request.getfixturevalue(tables)) as connection:
-        expected = connection.execute(specification(name))
-        assert columns == [column[0] for column in expected.description]
-        assert_same_rows(rows, expected.fetchall())
+    expected = duck(request.getfixturevalue(tables), specification(name))
+    assert columns == expected.columns
+    assert_same_rows(rows, expected.rows)
     assert rows or tables == "small_data"
