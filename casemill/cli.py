@@ -24,6 +24,7 @@ from casemill.schemas import SILVER
 from casemill.session import build_session
 from casemill.sources.feeds import Feed
 from casemill.sources.landing import read_landing_folder
+from casemill.sources.store import superseded_folders
 from casemill.sources.tables import read_path, read_table, table_path
 from casemill.streaming.alerts import FailureAlerts
 from casemill.streaming.bronze import BronzeIngestion
@@ -45,6 +46,7 @@ ARGUMENTS = {
     "job": {"choices": all_jobs(), "metavar": "JOB", "help": "a name from `casemill jobs`"},
     "dataset": {"choices": REPORT_DATASETS},
     "stream": {"choices": STREAMS},
+    "output": {"help": "path of a stored table, report or release"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--out": {"required": True, "help": "folder to store tables and reports in"},
     "--landing": {"required": True, "help": "folder of delivered files, as <dataset>/<agency_id>/<file>"},
@@ -130,6 +132,12 @@ def cash_aid(spark: SparkSession, args: Namespace) -> None:
     publish_cash_aid(sheets, read_table(spark, args.data, "county_reference"), args.out)
 
 
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that a stored output no longer needs. Nothing is deleted."""
+    for folder in superseded_folders(spark, args.output):
+        print(folder)
+
+
 COMMANDS = {
     run: ("job", "--data", "--set", "--save"),
     ingest: ("dataset", "--landing", "--out", "--program"),
@@ -141,6 +149,7 @@ COMMANDS = {
     monitor: ("--data", "--out", "--month", "--run-id"),
     stream: ("stream", "--feed", "--out", "--files-per-batch", "--every"),
     cash_aid: ("--sheets", "--data", "--out"),
+    superseded: ("output",),
 }
 
 

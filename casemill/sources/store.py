@@ -58,6 +58,15 @@ def current_release(spark: SparkSession, path: str) -> str:
     return f"{path}/{folders[0]}"
 
 
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of older versions and of unfinished writes. The current version needs none of them."""
+    version = latest_version(spark, path)
+    if not version.number:
+        raise FileNotFoundError(f"There is no stored output at {path}")
+    needed = {folder.split("/")[1] for folder in version.folders}
+    return [f"{path}/data/{name}" for name in Folder(spark, f"{path}/data").names() if name not in needed]
+
+
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new folder and return them as read from there."""
     rows.write.parquet(path)

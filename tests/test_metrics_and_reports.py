@@ -102,6 +102,7 @@ def test_extracts_that_differ_from_their_views_are_not_released(spark, gold, out
 
 def test_the_export_reads_back_without_loss_and_a_rerun_replaces_it(spark, out):
     texts = [None, "", " ", " Éden ", "O'Vel", '"', '""', 'a,"b"', "a\nb", "a\r\nb", "a\rb", "\r", "\\", "#1", "null"]
+    texts += ["\0", "a\0b", "\\N", '\\"', "\t", "x" * 100_000]
     figures = (0, None, -1, 2**62, 1, 1, 1, Decimal("0.10"))
     rows = [(number % 2, text, text, "007", "2024-01", *figures) for number, text in enumerate(texts)]
     for exported in (rows[:1], rows):

@@ -2,13 +2,14 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from casemill.schemas import INT, NAME_CORRECTIONS, TEXT, SchemaError, declare
 from casemill.session import shared_folder, work_folder
-from casemill.sources.store import Table, current_release, new_release
+from casemill.sources.store import Table, current_release, new_release, scratch_copy, superseded_folders
 from casemill.sources.tables import read_table
 from tests.support import frame, rows_of
 
@@ -63,6 +64,14 @@ def test_replacing_months_can_empty_them_but_not_reach_beyond_them(spark, table)
         table.replace_months(frame(spark, SCHEMA, [("2024-02", 1)]), ["2024-01"])
 
 
+def test_a_folder_is_superseded_only_when_none_of_its_months_is_current(spark, table, out):
+    table.replace_months(frame(spark, SCHEMA, [("2024-01", 5)]), ["2024-01"])
+    assert superseded_folders(spark, out) == []
+    current_files = table.overwrite(table.read()).inputFiles()
+    superseded = superseded_folders(spark, out)
+    assert len(superseded) == 2 and not any(folder in file for folder in superseded for file in current_files)
+
+
 def test_a_release_that_fails_never_becomes_current(spark, out):
     with pytest.raises(FileNotFoundError):
         current_release(spark, out)
@@ -92,6 +101,14 @@ def test_what_one_job_stored_is_an_input_table_for_the_next(spark, out):
     assert rows_of(read_table(spark, out, "name_corrections")) == rows
 
 
+def test_a_scratch_copy_is_gone_after_its_block_even_if_that_fails(spark):
+    with pytest.raises(KeyboardInterrupt), scratch_copy(spark.range(3)) as rows:
+        file = Path(urlparse(rows.inputFiles()[0]).path)
+        assert file.exists() and rows.count() == 3
+        raise KeyboardInterrupt
+    assert not file.exists()
+
+
 def session_on(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
