@@ -43,9 +43,9 @@ def bronze_table(spark: SparkSession, bronze_dir: str, dataset: str) -> Table:
     return Table(spark, f"{bronze_dir}/{dataset}_bronze", BRONZE[dataset], month_column="report_month")
 
 
-def archived_sheets(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    """A dataset's CSV deliveries in the table of landed files."""
-    return read_table(spark, data_dir, "landed_files").where((F.col("dataset") == dataset) & is_delivery(CSV))
+def archived_sheets(spark: SparkSession, data_dir: str, *datasets: str) -> DataFrame:
+    """The CSV deliveries of some datasets in the table of landed files."""
+    return read_table(spark, data_dir, "landed_files").where(F.col("dataset").isin(*datasets) & is_delivery(CSV))
 
 
 def as_text(files: DataFrame, formats: Collection[str] = ALL_FORMATS, program: str = "") -> DataFrame:
@@ -79,7 +79,7 @@ def ingest_folder(
 def ingest_sheets(files: DataFrame, dataset: str, bronze_dir: str, program: str = "") -> Ingested:
     """Rebuild a dataset's Bronze table from files whose `content` is CSV text."""
     table = bronze_table(files.sparkSession, bronze_dir, dataset)
-    with scratch_copy(sheets.sheet_lines(files, dataset, program)) as lines:
+    with scratch_copy(sheets.sheet_lines(files.where(F.col("dataset") == dataset), program)) as lines:
         rejected = write_report(sheets.rejected_files(lines), f"{bronze_dir}/{dataset}_rejected")
         return Ingested(table.overwrite(sheets.bronze_rows(lines, dataset)), rejected)
 

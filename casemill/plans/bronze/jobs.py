@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.operators.combine import labelled, union_all
+from casemill.operators.combine import labelled
 from casemill.operators.profile import profile_text_columns
 from casemill.plans.bronze import county_lists, ingest, inspection, profiling, sheets
 from casemill.session import work_folder
@@ -41,8 +41,7 @@ def excel_timeliness_ingest(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def rejected_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sheets that ingestion would turn away and why, so that they can be asked for again."""
-    lines = (sheets.sheet_lines(ingest.archived_sheets(spark, data_dir, name), name) for name in REPORT_DATASETS)
-    return sheets.rejected_files(union_all(*lines))
+    return sheets.rejected_files(sheets.sheet_lines(ingest.archived_sheets(spark, data_dir, *REPORT_DATASETS)))
 
 
 def county_reference_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,8 +6,6 @@ Both the Bronze rows and the account of what became of each file come from these
 file is split twice. None of this shuffles.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +32,31 @@ def header_texts(record: Column) -> Column:
     return F.transform(csv_text.cells(record), collapse_space)
 
 
-def sheet_lines(files: DataFrame, dataset: str, program: str = "") -> DataFrame:
-    """The lines of a dataset's files, whose `content` is CSV text."""
-    return _caseload_lines(files, program) if dataset == ELIGIBILITY else _all_lines(files)
+def sheet_lines(files: DataFrame, program: str = "") -> DataFrame:
+    """The lines of files whose `content` is CSV text. A `rejection` that a file already has stands.
+
+    A caseload sheet gives those from below its header through State Total, with the `positions` of
+    its columns, which may come in any order. A processing report gives all of its lines.
+    """
+    is_caseload, size = F.col("dataset") == ELIGIBILITY, F.zeroifnull(F.array_size("records"))
+    start, end = F.when(is_caseload, HEADER_ROW + 1).otherwise(0), F.col("end")
+    rejection = first_label(
+        {
+            NO_MONTH: F.isnull("report_month"),
+            NO_HEADER: is_caseload & (size <= HEADER_ROW),
+            NO_RECORDS: size == 0,
+            NO_STATE_TOTAL: end == 0,
+        }
+    )
+    body = F.when(F.isnull("rejection"), F.slice("records", start + 1, end - start))
+    dated = files.withColumn("report_month", month_in_file_name("file_name"))
+    return (
+        _with_caseload_columns(dated.withColumn("records", csv_text.records("content")), program)
+        .withColumn("end", _end_of_data())
+        .withColumn("rejection", F.coalesce("rejection", rejection) if "rejection" in files.columns else rejection)
+        .select(*FILE_COLUMNS, "rejection", "positions", F.posexplode_outer(body).alias("row_idx", "record"))
+        .withColumn("row_idx", F.col("row_idx") + start)
+    )
 
 
 def bronze_rows(lines: DataFrame, dataset: str) -> DataFrame:
@@ -68,55 +88,24 @@ def rejected_files(lines: DataFrame) -> DataFrame:
     return lines.where(F.when(F.isnull("row_idx"), F.col("rejection")).isNotNull()).select(*FILE_COLUMNS, "rejection")
 
 
-def _caseload_lines(files: DataFrame, program: str) -> DataFrame:
-    """The lines of caseload sheets from below the header through State Total.
-
-    `positions` tells where each standard column stands in the file, so columns may come in any
-    order. A sheet without a county column has no recognizable end and is taken whole.
-    """
+def _with_caseload_columns(sheets: DataFrame, program: str) -> DataFrame:
+    """Add the `positions` of the standard columns in a caseload sheet's header; null where absent."""
+    header = F.when(F.col("dataset") == ELIGIBILITY, header_texts(F.get("records", HEADER_ROW)))
     positions = (
-        (F.nullifzero(F.array_position("header", header)) - 1).cast("int").alias(column)
-        for header, column in sheet_headers(program).items()
+        (F.nullifzero(F.array_position("header", text)) - 1).cast("int").alias(column)
+        for text, column in sheet_headers(program).items()
     )
-    county_position = F.col("positions.county_name")
+    return sheets.withColumn("header", header).withColumn("positions", F.struct(*positions))
+
+
+def _end_of_data() -> Column:
+    """The number of records through State Total, 0 without one; all of them if there is no county column."""
+    position = F.col("positions.county_name")
 
     def is_last_line(record: Column, index: Column) -> Column:
-        county = F.get(csv_text.cells(record), county_position)
+        county = F.get(csv_text.cells(record), position)
         # The cheap search spares nearly all records from being split into cells here.
         return (index > HEADER_ROW) & record.contains(LAST_LINE) & county.startswith(LAST_LINE)
 
     through_total = F.array_position(F.transform("records", is_last_line), True).cast("int")
-    sheets = (
-        _with_records(files)
-        .withColumn("header", header_texts(F.get("records", HEADER_ROW)))
-        .withColumn("positions", F.struct(*positions))
-        .withColumn("end", F.when(county_position.isNull(), F.array_size("records")).otherwise(through_total))
-    )
-    rejections = {NO_HEADER: F.col("header").isNull(), NO_STATE_TOTAL: F.col("end") == 0}
-    return _lines(sheets, rejections, HEADER_ROW + 1, F.col("end"), "positions")
-
-
-def _all_lines(files: DataFrame) -> DataFrame:
-    """Every line of each file, for sheets whose layout is worked out later."""
-    size = F.zeroifnull(F.array_size("records"))
-    return _lines(_with_records(files), {NO_RECORDS: size == 0}, 0, size)
-
-
-def _with_records(files: DataFrame) -> DataFrame:
-    return files.withColumns(
-        {
-            "report_month": month_in_file_name("file_name"),
-            "records": csv_text.records("content"),
-            "rejection": F.col("rejection") if "rejection" in files.columns else F.lit(None).cast("string"),
-        }
-    )
-
-
-def _lines(sheets: DataFrame, rejections: Mapping[str, Column], start: int, end: Column, *kept: str) -> DataFrame:
-    rejection = F.coalesce("rejection", first_label({NO_MONTH: F.col("report_month").isNull(), **rejections}))
-    body = F.when(F.col("rejection").isNull(), F.slice("records", start + 1, end - start))
-    return (
-        sheets.withColumn("rejection", rejection)
-        .select(*FILE_COLUMNS, "rejection", *kept, F.posexplode_outer(body).alias("row_idx", "record"))
-        .withColumn("row_idx", F.col("row_idx") + start)
-    )
+    return F.when(position.isNull(), F.array_size("records")).otherwise(through_total)

@@ -22,6 +22,10 @@ from casemill.schemas import conform
 from casemill.session import shared_folder, work_folder
 from casemill.sources.filesystem import Folder
 
+# A row group is read by one task. Small ones let many tasks share what a single task has written,
+# such as the rows of one very long sheet.
+_PARQUET_OPTIONS = {"parquet.block.row.count.limit": 100_000}
+
 
 class Version(NamedTuple):
     """The folders of an output at one time, and the ids of all batches appended so far."""
@@ -69,7 +73,7 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new folder and return them as read from there."""
-    rows.write.parquet(path)
+    rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -156,10 +160,11 @@ class Table:
         target = f"{self.path}/{folder}"
         rows = conform(rows, self.schema)
         if self.month_column is None:
-            rows.write.parquet(target)
+            rows.write.options(**_PARQUET_OPTIONS).parquet(target)
             return [folder]
         # Rebalancing merges small months into few files and splits a large month over many tasks.
-        rows.withColumn("month", self._month()).hint("rebalance", "month").write.parquet(target, partitionBy="month")
+        monthly = rows.withColumn("month", self._month()).hint("rebalance", "month")
+        monthly.write.options(**_PARQUET_OPTIONS).parquet(target, partitionBy="month")
         return [f"{folder}/{name}" for name in Folder(self.spark, target).names()]
 
 

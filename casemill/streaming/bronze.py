@@ -2,12 +2,10 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.functions.logic import first_label
-from casemill.functions.months import month_in_file_name
-from casemill.operators.combine import union_all
 from casemill.plans.bronze.ingest import bronze_table
 from casemill.plans.bronze.sheets import FILE_COLUMNS, bronze_rows, sheet_lines
 from casemill.schemas import LANDED_FILES, LONG, TEXT, declare
@@ -44,17 +42,15 @@ class BronzeIngestion:
         The ledger is written last. A batch that is replayed before that finds the same files new,
         and each Bronze table recognizes the batch if it has taken it already.
         """
-        known = self.ledger.read()
-
-        def new(condition: Column) -> DataFrame:
-            return files.where(condition).join(known, "file_id", "left_anti").dropDuplicates(["file_id"])
-
         is_sheet = F.col("dataset").isin(*REPORT_DATASETS) & is_delivery(CSV)
-        skipped = new(~is_sheet).withColumn("report_month", month_in_file_name("file_name"))
-        parsed = (sheet_lines(new(is_sheet & _is_of(dataset)), dataset) for dataset in REPORT_DATASETS)
-        with scratch_copy(union_all(*parsed, skipped.select(*FILE_COLUMNS))) as lines:
+        new = (
+            files.withColumn("content", F.when(is_sheet, F.col("content")))
+            .join(self.ledger.read(), "file_id", "left_anti")
+            .dropDuplicates(["file_id"])
+        )
+        with scratch_copy(sheet_lines(new).withColumn("rejection", F.when(is_sheet, F.col("rejection")))) as lines:
             appends = (
-                partial(table.append, bronze_rows(lines.where(_is_of(dataset)), dataset), batch)
+                partial(table.append, bronze_rows(lines.where(F.col("dataset") == dataset), dataset), batch)
                 for dataset, table in self.bronze.items()
             )
             concurrently(files.sparkSession, *appends)
@@ -64,7 +60,3 @@ class BronzeIngestion:
 
     def read(self) -> DataFrame:
         return self.ledger.read()
-
-
-def _is_of(dataset: str) -> Column:
-    return F.col("dataset") == dataset
