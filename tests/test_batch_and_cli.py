@@ -56,6 +56,20 @@ def test_the_commands_chain_from_files_to_a_report(spark, landing, data, out):
     assert rows_of(spark.read.parquet(f"{out}/result"), "current_rate") == [(0.38,), (0.3875,)]
 
 
+@pytest.mark.parametrize(
+    ("command", "output", "exit_code"),
+    [
+        ("gold --data {data}", "trusted", EXIT_HELD_BACK),
+        ("monitor --data {data} --month 2030-01 --run-id 1", "monitoring_results", EXIT_HELD_BACK),
+        ("stream alerts --feed {data}/monitoring_results.parquet", "alerts", 0),
+    ],
+)
+def test_commands_store_their_output_and_exit_by_the_verdict(spark, awkward_data, out, command, output, exit_code):
+    assert casemill(f"{command.format(data=awkward_data)} --out {out}") == exit_code
+    assert latest_version(spark, f"{out}/{output}").number == 1
+    assert casemill(f"superseded {out}/{output}") == 0
+
+
 @pytest.mark.parametrize(
     "command",
     ["ingest payroll --landing x --out x", "run no_such_job --data x", "run gold_dim_month --data x --set colour=red"],
