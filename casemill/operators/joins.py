@@ -3,7 +3,6 @@
 import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,7 +86,8 @@ def _salted(
     A row's salt comes from its input partition, which spreads identical rows too and does not
     change when a lost task is run again.
     """
-    hot = F.broadcast(spread.sparkSession.createDataFrame(pa.table({"_hot": [*salts], "_salts": [*salts.values()]})))
+    pairs = ", ".join(f"({key}L, {count})" for key, count in salts.items())
+    hot = F.broadcast(spread.sparkSession.sql(f"VALUES {pairs} AS hot(_hot, _salts)"))
     count = F.coalesce("_salts", F.lit(1))
     values = (F.spark_partition_id() % count, F.explode(F.sequence(F.lit(0), count - 1)))
     return tuple(

@@ -47,11 +47,11 @@ def latest_version(spark: SparkSession, path: str) -> Version:
 
 
 @contextmanager
-def new_release(spark: SparkSession, path: str) -> Iterator[str]:
+def new_release(spark: SparkSession, path: str, keep_earlier: bool = False) -> Iterator[str]:
     """A new folder for files that belong together. It becomes current if the block succeeds."""
     base, folder = latest_version(spark, path), _new_folder()
     yield f"{path}/{folder}"
-    _commit(spark, path, base, [folder])
+    _commit(spark, path, base, [folder, *base.folders] if keep_earlier else [folder])
 
 
 def current_release(spark: SparkSession, path: str) -> str:
