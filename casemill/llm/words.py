@@ -118,5 +118,16 @@ def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
+def as_binary(matrix: np.ndarray) -> pa.Array:
+    """One binary value for each row."""
+    width = pa.binary(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(width, len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
+
+
+def as_matrix(values: pa.Array, dtype: type) -> np.ndarray:
+    """The inverse of `as_binary`, for at least one value."""
+    return np.frombuffer(b"".join(values.to_pylist()), dtype).reshape(len(values), -1)
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
