@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.llm import decontamination, mixing, quality
+from casemill.llm import decontamination, lines, mixing, near_duplicates, passages, quality
+from casemill.llm.documents import named
 from casemill.llm.tables import read_corpus_table
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 or more words that came earlier, and where they were."""
+    return passages.remove_repeated_passages(_texts(spark, data_dir))
+
+
 def quality_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, and whether the quality rules keep it.
 
@@ -18,6 +24,19 @@ def quality_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by three-word shingles that overlap by 85 percent or more."""
+    similarity = near_duplicates.Similarity(shingle_words=3, percent=85)
+    return near_duplicates.find_near_duplicates(_texts(spark, data_dir), similarity)
+
+
+def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because ten or more documents share them, and a digest of the rest."""
+    docs = _texts(spark, data_dir)
+    results = named(n_dropped=F.size("dropped_lines").cast("long"), kept_sha256=F.sha2("text", 256))
+    return lines.index_lines(docs).clean(docs).select("doc_id", "n_lines", *results)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat a benchmark item, with a digest of those items and the longest match."""
     found = decontamination.find_contamination(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
