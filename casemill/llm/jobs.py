@@ -1,10 +1,21 @@
-"""One report for each operator over a whole corpus. Every job takes a session and the data folder."""
+"""One report for each operator over a whole corpus."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.llm import decontamination, lines, mixing, near_duplicates, passages, quality
-from casemill.llm.documents import named
+from casemill.llm import (
+    chat,
+    decontamination,
+    language_model,
+    lines,
+    mixing,
+    near_duplicates,
+    passages,
+    personal_data,
+    quality,
+    token_counts,
+)
+from casemill.llm.documents import named, text
 from casemill.llm.tables import read_corpus_table
 
 
@@ -13,6 +24,32 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.remove_repeated_passages(_texts(spark, data_dir))
 
 
+def token_budget(spark: SparkSession, data_dir: str, limit: int = 4096, model_path: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, whether it is over the limit, and how many of its code points fit."""
+    results = named(
+        n_bytes=F.octet_length(text()).cast("long"),
+        n_tokens=token_counts.token_count(),
+        over_limit=token_counts.token_count() > limit,
+        chars_within_limit=token_counts.longest_prefix_within(limit),
+    )
+    return token_counts.with_prefix_tokens(_texts(spark, data_dir), model_path).select("doc_id", *results)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the strict formats find, and all spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    found = personal_data.find_personal_data(_texts(spark, data_dir))
+    counts = {
+        f"n_{kind}": (F.size("base") - F.size(F.array_remove("base.kind", kind))).cast("long")
+        for kind in personal_data.SEED_FORMATS
+    }
+    results = named(**counts, base_sha256=F.sha2(listed(F.col("base")), 256), spans=listed(F.col("spans")))
+    return found.withColumn("base", F.filter("spans", lambda span: span["is_base"])).select("doc_id", *results)
+
+
 def quality_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, and whether the quality rules keep it.
 
@@ -24,6 +61,22 @@ def quality_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of six sevenths of the corpus; the rest is held out."""
+    docs = _texts(spark, data_dir)
+    held_out = F.equal_null(F.crc32(F.col("doc_id").cast("string")) % 7, F.lit(2))
+    model = language_model.train_language_model(docs.where(~held_out))
+    return language_model.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by three-word shingles that overlap by 85 percent or more."""
     similarity = near_duplicates.Similarity(shingle_words=3, percent=85)
@@ -37,6 +90,21 @@ def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.index_lines(docs).clean(docs).select("doc_id", "n_lines", *results)
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format turns of plain text, and give for each conversation digests of what is read back from the output."""
+    formatted = chat.format_conversations(turns.withColumn("parts", chat.text_parts(F.col("text"))))
+    transcript = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    results = named(
+        n_turns=F.size("turns").cast("long"),
+        turns_sha256=F.sha2(F.array_join(transcript, ""), 256),
+        loss_chars=F.length("loss_text").cast("long"),
+        loss_sha256=F.sha2("loss_text", 256),
+        formatted_chars=F.length("formatted").cast("long"),
+        n_attachments=F.size("attachments").cast("long"),
+    )
+    return chat.read_back(formatted).select("conv_id", *results, "expanded_tokens")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat a benchmark item, with a digest of those items and the longest match."""
     found = decontamination.find_contamination(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
