@@ -29,11 +29,13 @@ from casemill.operators.sizes import input_bytes
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
 
-# Common English insults. A corpus in another language needs its own list.
-INSULTS = (
-    "asshole", "bastard", "bitch", "disgusting", "dumb", "idiot", "imbecile", "jerk",
-    "loser", "moron", "pathetic", "scum", "stupid", "worthless",
-)
+# Common insults in English, French, German and Spanish. A corpus in other languages needs its own list.
+INSULTS = """
+    asshole bastard bitch disgusting dumb idiot imbecile jerk loser moron pathetic scum stupid worthless
+    abruti connard crétin débile imbécile salaud stupide
+    arschloch blöd depp dumm dummkopf trottel
+    cabrón estúpido gilipollas idiota imbécil tonto
+""".split()
 
 
 class Measures:
@@ -53,7 +55,8 @@ class Measures:
     def count_characters(self, characters: bytes) -> np.ndarray:
         data, offsets = joined_bytes(self.texts)
         places = np.flatnonzero(byte_class(data, characters))
-        return np.diff(np.searchsorted(places, offsets), append=len(places))
+        ends = np.append(offsets[1:], len(data)) - 1
+        return np.searchsorted(places, ends) - np.searchsorted(places, offsets)
 
     def count_listed(self, listed: Sequence[str]) -> np.ndarray:
         """Occurrences of the listed lower-case words, whatever their case and the punctuation around them."""
