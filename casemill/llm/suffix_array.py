@@ -60,9 +60,9 @@ class SuffixArray:
 def _sort_suffixes(codes: np.ndarray) -> np.ndarray:
     """Prefix doubling: sort by as many codes as fit in 63 bits, then sort again only what still ties."""
     size = len(codes)
-    bits = max(int(codes.max()).bit_length(), 1)
+    bits = int(codes.max() + 1).bit_length()
     depth = 63 // bits
-    padded = np.append(codes, np.zeros(depth, np.int64))
+    padded = np.append(codes + 1, np.zeros(depth, np.int64))
     keys = np.zeros(size, np.int64)
     for offset in range(depth):
         keys = keys << bits | padded[offset : offset + size]
