@@ -83,7 +83,7 @@ class HammingIndex(NamedTuple):
         chunks = signatures.reshape(len(signatures), self.chunks, self.width)
         others = [np.delete(np.arange(self.width), wrong) for wrong in range(self.width)]
         packed = np.zeros((*chunks.shape, 8), np.uint8)
-        packed[..., 2:] = chunks[:, :, others]
+        packed[..., 2 : self.width + 1] = chunks[:, :, others]
         return packed.view("<i8").reshape(len(signatures), self.length) | np.arange(self.length)
 
     def _beyond_radius(self, differs: float) -> float:
