@@ -135,7 +135,7 @@ class LineIndex:
         return (F.conv(F.hex(F.substring("key", 1, 4)), 16, 10).cast("long") % self.shards).cast("int")
 
     def _read(self, table: str, latest: bool = False) -> DataFrame:
-        generations = latest_version(self.spark, self.path).folders[: 1 if latest else None]
+        generations = list(latest_version(self.spark, self.path).folders)[: 1 if latest else None]
         rows = self.spark.read.schema(_TABLES[table]).parquet(*(f"{self.path}/{name}/{table}" for name in generations))
         # Told that there are no rows, the optimizer leaves out the joins with them.
         return rows if generations else rows.limit(0)

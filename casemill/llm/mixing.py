@@ -27,7 +27,6 @@ from casemill.operators.ordering import number_rows, running_total, slice_groups
 from casemill.sources.store import materialized
 
 _TOLERANCE = 1e-6
-_MAX_SWEEPS = 100
 
 
 class Recipe(NamedTuple):
@@ -80,7 +79,7 @@ def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         words_per_weight = level
 
 
-def balance(cells: DataFrame, margins: dict[str, DataFrame], max_rate: float) -> DataFrame:
+def balance(cells: DataFrame, margins: dict[str, DataFrame], max_rate: float, max_sweeps: int = 100) -> DataFrame:
     """Add the `rate` at which cells (words, prior, ...) meet the targets of all margins.
 
     A margin is a column of the cells, with a table of that column and `target`. Its values divide
@@ -90,7 +89,7 @@ def balance(cells: DataFrame, margins: dict[str, DataFrame], max_rate: float) ->
     rate = F.least(F.col("prior") * F.exp("tilt"), F.lit(float(max_rate)))
     taken = F.col("words") * rate
     cells = cells.withColumn("tilt", F.lit(0.0))
-    for _ in range(_MAX_SWEEPS):
+    for _ in range(max_sweeps):
         converged = True
         for column, targets in margins.items():
             # Cells at the cap add no curvature. If all are there, the step is taken as if none were.
