@@ -1,15 +1,21 @@
 """The Spark session, its settings and its shared folder."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from casemill.sources.filesystem import Folder
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,6 +27,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# What has been set up for each application so far. Jobs may ask from several threads.
+_scratch_roots: dict[tuple[str, str], str] = {}
+_shipped: set[str] = set()
+_setup = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings. Under spark-submit, leave `master` to the launcher."""
@@ -44,8 +55,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, out_dir: str | None = None) -> str:
-    """`out_dir` if the caller chose one, else a new path under the shared folder."""
-    return out_dir or f"{shared_folder(spark)}/casemill-{uuid.uuid4().hex}"
+    """`out_dir` if the caller chose one, else a new path in the shared folder that lasts as long as the application."""
+    if out_dir:
+        return out_dir
+    with _setup:
+        place = (spark.sparkContext.applicationId, shared_folder(spark))
+        if place not in _scratch_roots:
+            _scratch_roots[place] = Folder(spark, place[1]).scratch_until_exit()
+    return f"{_scratch_roots[place]}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that Python tasks need no installed copy."""
+    with _setup:
+        if spark.sparkContext.applicationId in _shipped:
+            return
+        package, archive = Path(__file__).parent, io.BytesIO()
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as modules:
+            for module in package.glob("**/*.py"):
+                modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder = Folder(spark, work_folder(spark))
+        folder.create("casemill-tasks.zip", archive.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.uri()}/casemill-tasks.zip")
+        _shipped.add(spark.sparkContext.applicationId)
 
 
 @contextmanager

@@ -28,6 +28,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self, name: str) -> int:
+        """The bytes in all files under a name."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:
@@ -36,11 +40,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. An existing one is never replaced."""
         draft, target = self._child(f".{uuid.uuid4().hex}"), self._child(name)
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._system.rename(draft, target):
@@ -56,5 +63,12 @@ class Folder:
         finally:
             self._system.delete(made, True)
 
+    def scratch_until_exit(self) -> str:
+        """Make a subfolder with a new name, which is removed again when this application ends."""
+        made = self._child(f"casemill-{uuid.uuid4().hex}")
+        self._system.mkdirs(made)
+        self._system.deleteOnExit(made)
+        return made.toString()
+
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")
