@@ -9,11 +9,13 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from casemill.session import ship_package
+
 # Numpy works on about this much text at a time, which bounds a task's memory. A text is never cut.
 BLOCK_BYTES = 2 << 20
 
@@ -60,6 +62,7 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[sli
 
 def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, block_bytes: int = BLOCK_BYTES) -> Column:
     """A column that `compute` fills block by block, with one value for each text."""
+    ship_package(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -74,6 +77,7 @@ def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, block_bytes:
 
 def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[dict]], returns: str) -> DataFrame:
     """`mapInArrow` for a function that yields any number of column dictionaries for a batch."""
+    ship_package(rows.sparkSession)
     spark_schema = DataType.fromDDL(returns)
     schema = to_arrow_schema(spark_schema)
 
