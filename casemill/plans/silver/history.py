@@ -1,7 +1,7 @@
 """Keeping the Silver history current when agencies restate their reports.
 
 Caseload is restated county by county and processing a whole month at a time. Either way only the
-stored months that a delivery touches are rewritten, and applying a delivery twice does no harm.
+stored parts that a delivery touches are rewritten, and applying a delivery twice does no harm.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,7 @@ COUNTY_MONTH = (*COUNTY, "report_month")
 COUNTY_MONTH_TYPES = {"agency_id": LONG, "county_match": TEXT, "report_month": TEXT}
 
 _LOAD_TYPES = {"agency_id": LONG, "reporting_month": TEXT, "loaded_at": TIMESTAMP, "source_file": TEXT}
+_LOADS = declare(**_LOAD_TYPES, required=_LOAD_TYPES)
 
 
 def has_county_month() -> Column:
@@ -36,7 +37,7 @@ class CaseloadHistory:
         schema = declare(
             **COUNTY_MONTH_TYPES, **CASELOAD_MEASURE_TYPES, merge_action=TEXT, merged_in=LONG, required=COUNTY_MONTH
         )
-        self.table = Table(spark, path, schema, month_column="report_month")
+        self.table = Table(spark, path, schema, "report_month", COUNTY)
 
     def start_from(self, staged: DataFrame) -> None:
         """Fill the table with the last load of each county and month, unless it exists already."""
@@ -74,6 +75,25 @@ class CaseloadHistory:
         return self.table.read().withColumn("merge_action", action).drop("merged_in")
 
 
+class CurrentCaseload:
+    """A stored table with the latest staged load of each county and month, and the time of the first."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        times = {"loaded_at": TIMESTAMP, "first_loaded_at": TIMESTAMP}
+        schema = declare(**COUNTY_MONTH_TYPES, **CASELOAD_MEASURE_TYPES, **times, required=(*COUNTY_MONTH, *times))
+        self.table = Table(spark, path, schema, "report_month", COUNTY)
+
+    def apply(self, staged: DataFrame) -> None:
+        """Apply loads in any order. Rows without a county or month are passed over."""
+
+        def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+            first = F.min("first_loaded_at").alias("first_loaded_at")
+            return greatest_per_key(stored.unionByName(arrived), COUNTY_MONTH, ["loaded_at", *CASELOAD_MEASURES], first)
+
+        usable = with_county_match(staged.where(has_county_month())).withColumn("first_loaded_at", F.col("loaded_at"))
+        self.table.merge(usable.select(*self.table.schema.names), keep_latest)
+
+
 class ProcessingHistory:
     """A stored table that holds, for each agency and month, only the rows of its latest load.
 
@@ -82,8 +102,8 @@ class ProcessingHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.rows = Table(spark, f"{path}/rows", TIMELINESS_STAGED, "reporting_month")
-        self.loads = Table(spark, f"{path}/loads", declare(**_LOAD_TYPES, required=_LOAD_TYPES), "reporting_month")
+        self.rows = Table(spark, f"{path}/rows", TIMELINESS_STAGED, "reporting_month", ["agency_id"])
+        self.loads = Table(spark, f"{path}/loads", _LOADS, "reporting_month", ["agency_id"])
 
     def apply(self, staged: DataFrame) -> None:
         """Apply an increment of loads. After a stop, simply apply it again."""

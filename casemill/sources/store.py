@@ -6,10 +6,13 @@ then names the folders that make up the output. Until that file exists, readers
 before. No version is ever deleted. An output takes one writer at a time.
 """
 
+import hashlib
 import json
+import math
 import uuid
 from bisect import bisect
-from collections.abc import Callable, Collection, Iterator
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -26,13 +29,20 @@ from casemill.sources.filesystem import Folder
 # such as the rows of one very long sheet.
 _PARQUET_OPTIONS = {"parquet.block.row.count.limit": 100_000}
 
+BUCKET_BYTES = 32 << 20
+_MAX_BUCKETS = 1024
+
+# An append folds this many folders of one part and of similar size into one.
+_FOLD = 8
+
 
 class Version(NamedTuple):
-    """The folders of an output at one time, and the ids of all batches appended so far."""
+    """The folders of an output at one time. A table also records their bytes, its buckets and an appended batch."""
 
     number: int
-    folders: list[str]
-    batches: list[str]
+    folders: dict[str, int]
+    buckets: int = 1
+    batch: str | None = None
 
 
 def latest_version(spark: SparkSession, path: str) -> Version:
@@ -43,7 +53,7 @@ def latest_version(spark: SparkSession, path: str) -> Version:
     while versions.has(_version_file(beyond)):
         beyond *= 2
     number = bisect(range(1, beyond), False, beyond // 2, key=lambda probe: not versions.has(_version_file(probe)))
-    return Version(**json.loads(versions.read_text(_version_file(number)))) if number else Version(0, [], [])
+    return _read_version(spark, path, number) if number else Version(0, {})
 
 
 @contextmanager
@@ -51,7 +61,7 @@ def new_release(spark: SparkSession, path: str, keep_earlier: bool = False) -> I
     """A new folder for files that belong together. It becomes current if the block succeeds."""
     base, folder = latest_version(spark, path), _new_folder()
     yield f"{path}/{folder}"
-    _commit(spark, path, base, [folder, *base.folders] if keep_earlier else [folder])
+    _commit(spark, path, base, {folder: 0} | (base.folders if keep_earlier else {}))
 
 
 def current_release(spark: SparkSession, path: str) -> str:
@@ -59,7 +69,7 @@ def current_release(spark: SparkSession, path: str) -> str:
     folders = latest_version(spark, path).folders
     if not folders:
         raise FileNotFoundError(f"Nothing has been released at {path}")
-    return f"{path}/{folders[0]}"
+    return f"{path}/{next(iter(folders))}"
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
@@ -67,8 +77,11 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     version = latest_version(spark, path)
     if not version.number:
         raise FileNotFoundError(f"There is no stored output at {path}")
-    needed = {folder.split("/")[1] for folder in version.folders}
-    return [f"{path}/data/{name}" for name in Folder(spark, f"{path}/data").names() if name not in needed]
+    writes = {"/".join(folder.split("/")[:2]) for folder in version.folders}
+    found = [f"data/{name}" for name in Folder(spark, f"{path}/data").names()]
+    for write in sorted(writes.difference(version.folders)):
+        found += [f"{write}/{part}" for part in Folder(spark, f"{path}/{write}").names()]
+    return [f"{path}/{name}" for name in found if name not in writes and name not in version.folders]
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
@@ -103,13 +116,23 @@ def write_report(report: DataFrame, path: str) -> DataFrame:
 
 
 class Table:
-    """A Parquet table with a declared schema. With a `month_column`, each month has its own folder."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, month_column: str | None = None):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.month_column = month_column
+    """A Parquet table with a declared schema, stored in parts that are rewritten one by one.
+
+    A part is one month of the `month_column` and one hash bucket of the columns `bucket_by`. The
+    buckets double as the table grows, so that a part holds about `bucket_bytes` at most.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        month_column: str | None = None,
+        bucket_by: Sequence[str] = (),
+        bucket_bytes: int = BUCKET_BYTES,
+    ):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.month_column, self.bucket_by, self.bucket_bytes = month_column, bucket_by, bucket_bytes
 
     def version(self) -> Version:
         return latest_version(self.spark, self.path)
@@ -119,67 +142,111 @@ class Table:
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some months. Later writes do not change the result."""
-        folders = [name for name in self.version().folders if months is None or _month_of(name) in months]
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        return self._read(name for name in self.version().folders if months is None or _month_of(name) in months)
+
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The current rows of just the parts in which the given rows would lie."""
+        return self._read(self._touched(self.version(), rows))
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace all rows, and return the table."""
-        _commit(self.spark, self.path, self.version(), self._write(rows))
+        base = self.version()
+        self._replace(base, base.folders, rows)
         return self.read()
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add rows, unless a batch with this id was added before."""
         base = self.version()
-        if batch not in base.batches:
-            _commit(self.spark, self.path, base, base.folders + self._write(rows), batch)
-
-    def replace_months(self, rows: DataFrame, months: Collection[str]) -> None:
-        """Make `rows` the whole content of the given months. Other months are not touched."""
-        if not months:
+        # Each attempt leaves the number of the version that it meant to commit.
+        attempts = Folder(self.spark, f"{self.path}/_batches/{hashlib.sha256(batch.encode()).hexdigest()}")
+        numbers = set(map(int, attempts.names()))
+        if any(_read_version(self.spark, self.path, number).batch == batch for number in numbers - {base.number + 1}):
             return
+        if base.number + 1 not in numbers:
+            attempts.create_text(str(base.number + 1), batch)
+        tiers = {name: (_part_of(name), int(math.log(size + 1, _FOLD))) for name, size in base.folders.items()}
+        crowding = Counter(tiers.values())
+        folded = {name for name, tier in tiers.items() if crowding[tier] >= _FOLD}
+        rows = conform(rows, self.schema).union(self._read(folded)) if folded else rows
+        self._replace(base, folded, rows, batch)
+
+    def merge(self, increment: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """Rewrite the parts that an increment touches as `combine(stored, increment)`, and return their rows."""
         base = self.version()
-        written = self._write(rows)
-        if strays := {_month_of(name) for name in written}.difference(months):
-            raise ValueError(f"Rows of {sorted(strays)} lie outside the months to replace")
-        kept = [name for name in base.folders if _month_of(name) not in months]
-        _commit(self.spark, self.path, base, kept + written)
-
-    def merge(self, increment: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> set[str]:
-        """Rewrite the months that an increment holds as `combine(stored, increment)`, and name them."""
-        months = {row[0] for row in increment.select(self._month()).distinct().collect()}
-        self.replace_months(combine(self.read(months), increment), months)
-        return months
-
-    def _month(self) -> Column:
-        # Anything but a month shares one folder, so the calendar bounds the number of folders.
-        month = F.substring(F.col(self.month_column).cast("string"), 1, len("YYYY-MM"))
-        return F.when(is_valid_month(month), month).otherwise("unknown")
-
-    def _write(self, rows: DataFrame) -> list[str]:
+        touched = self._touched(base, increment)
+        return self._replace(base, touched, combine(self._read(touched), increment))
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Store rows in place of those with the same `key`, which must decide the part. Nulls are equal."""
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            same_key = [stored[name].eqNullSafe(new[name]) for name in key]
+            return stored.join(new, same_key, "left_anti").unionByName(new)
+
+        self.merge(rows, combine)
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{name}" for name in folders]
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        # Told that there are no rows, the optimizer leaves out the joins with them.
+        return rows if paths else rows.limit(0)
+
+    def _part(self, buckets: int) -> Column:
+        # Anything but a month shares one name, so the calendar bounds the number of parts.
+        dated = F.col(self.month_column).cast("string") if self.month_column else F.lit("")
+        month = F.substring(dated, 1, len("YYYY-MM"))
+        keys = (F.col(name).cast(self.schema[name].dataType) for name in self.bucket_by)
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)) if buckets > 1 else F.lit(0)
+        return F.concat_ws("_", F.when(is_valid_month(month), month).otherwise("undated"), bucket)
+
+    def _touched(self, base: Version, rows: DataFrame) -> set[str]:
+        parts = {part for (part,) in rows.select(self._part(base.buckets)).distinct().collect()} if base.folders else ()
+        return {name for name in base.folders if _part_of(name) in parts}
+
+    def _replace(self, base: Version, old: Collection[str], rows: DataFrame, batch: str | None = None) -> DataFrame:
+        written = self._write(rows, base.buckets)
+        folders = {name: size for name, size in base.folders.items() if name not in old} | written
+        bytes_per_month = sum(folders.values()) / max(len(set(map(_month_of, folders))), 1)
+        buckets = base.buckets
+        while self.bucket_by and bytes_per_month > buckets * self.bucket_bytes and buckets < _MAX_BUCKETS:
+            buckets *= 2
+        if buckets > base.buckets:
+            folders = self._write(self._read(folders), buckets)
+        _commit(self.spark, self.path, base, folders, buckets, batch)
+        return self._read(written)
+
+    def _write(self, rows: DataFrame, buckets: int) -> dict[str, int]:
         folder = _new_folder()
         target = f"{self.path}/{folder}"
-        rows = conform(rows, self.schema)
-        if self.month_column is None:
-            rows.write.options(**_PARQUET_OPTIONS).parquet(target)
-            return [folder]
-        # Rebalancing merges small months into few files and splits a large month over many tasks.
-        monthly = rows.withColumn("month", self._month()).hint("rebalance", "month")
-        monthly.write.options(**_PARQUET_OPTIONS).parquet(target, partitionBy="month")
-        return [f"{folder}/{name}" for name in Folder(self.spark, target).names()]
+        rows = conform(rows, self.schema).withColumn("part", self._part(buckets))
+        if self.month_column or buckets > 1:
+            # Rebalancing merges small parts into few files and splits a large part over many tasks.
+            rows = rows.hint("rebalance", "part")
+        rows.write.options(**_PARQUET_OPTIONS).parquet(target, partitionBy="part")
+        parts = Folder(self.spark, target)
+        return {f"{folder}/{name}": parts.size(name) for name in parts.names()}
 
 
 def _version_file(number: int) -> str:
     return f"{number:012d}.json"
 
 
+def _read_version(spark: SparkSession, path: str, number: int) -> Version:
+    return Version(**json.loads(Folder(spark, f"{path}/_versions").read_text(_version_file(number))))
+
+
 def _new_folder() -> str:
     return f"data/{uuid.uuid4().hex}"
 
 
+def _part_of(folder: str) -> str:
+    return folder.rpartition("part=")[2]
+
+
 def _month_of(folder: str) -> str:
-    return folder.rpartition("month=")[2]
+    return _part_of(folder).partition("_")[0]
 
 
-def _commit(spark: SparkSession, path: str, base: Version, folders: list[str], *batches: str) -> None:
-    version = Version(base.number + 1, folders, [*base.batches, *batches])
+def _commit(spark: SparkSession, path: str, base: Version, *content) -> None:
+    version = Version(base.number + 1, *content)
     Folder(spark, f"{path}/_versions").create_text(_version_file(version.number), json.dumps(version._asdict()))

@@ -22,17 +22,17 @@ class FailureAlerts:
     source = MONITORING_RESULTS
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.failures = Table(spark, f"{folder}/failures", FAILURES, "reporting_month")
-        self.alerts = Table(spark, f"{folder}/alerts", ALERTS, "reporting_month")
+        self.failures = Table(spark, f"{folder}/failures", FAILURES, "reporting_month", ["agency_id"])
+        self.alerts = Table(spark, f"{folder}/alerts", ALERTS, "reporting_month", ["agency_id"])
 
     def absorb(self, evidence: DataFrame, batch: str) -> None:
         failed = evidence.where(F.col("status") == FAIL).withColumns(dict.fromkeys(_PERIOD, F.col("run_timestamp")))
-        months = self.failures.merge(
+        failures = self.failures.merge(
             failed.select(*FAILURES.names),
             lambda stored, arrived: _condense(stored.unionByName(arrived), [*_ALERT_KEY, "run_id"]),
         )
-        alerts = _condense(self.failures.read(months), list(_ALERT_KEY), F.count("run_id").alias("failing_runs"))
-        self.alerts.replace_months(alerts, months)
+        alerts = _condense(failures, list(_ALERT_KEY), F.count("run_id").alias("failing_runs"))
+        self.alerts.upsert(alerts, list(_ALERT_KEY))
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.functions.logic import first_label
+from casemill.operators.combine import labelled, repeated_keys
 from casemill.plans.bronze.ingest import bronze_table
 from casemill.plans.bronze.sheets import FILE_COLUMNS, bronze_rows, sheet_lines
 from casemill.schemas import LANDED_FILES, LONG, TEXT, declare
 from casemill.session import concurrently
 from casemill.sources.landing import CSV, is_delivery
-from casemill.sources.store import Table, scratch_copy
+from casemill.sources.store import Table, materialized, scratch_copy
 from casemill.vocabulary import REPORT_DATASETS
 
 LEDGER = declare(
@@ -34,7 +35,7 @@ class BronzeIngestion:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.bronze = {dataset: bronze_table(spark, folder, dataset) for dataset in REPORT_DATASETS}
-        self.ledger = Table(spark, f"{folder}/ledger", LEDGER)
+        self.ledger = Table(spark, f"{folder}/ledger", LEDGER, bucket_by=["file_id"])
 
     def absorb(self, files: DataFrame, batch: str) -> None:
         """Ingest the files that the ledger does not know.
@@ -43,11 +44,14 @@ class BronzeIngestion:
         and each Bronze table recognizes the batch if it has taken it already.
         """
         is_sheet = F.col("dataset").isin(*REPORT_DATASETS) & is_delivery(CSV)
-        new = (
-            files.withColumn("content", F.when(is_sheet, F.col("content")))
-            .join(self.ledger.read(), "file_id", "left_anti")
-            .dropDuplicates(["file_id"])
-        )
+        # Only ids are compared, with just the ledger's buckets for them. Usually no row is left to exclude.
+        ids = files.select("file_id")
+        known = self.ledger.read_beside(ids).select("file_id").join(ids, "file_id", "left_semi")
+        repeats = materialized(labelled("seen_in", {"ledger": known, "batch": repeated_keys(ids, ["file_id"])}))
+        slim = files.withColumn("content", F.when(is_sheet, F.col("content")))
+        resent = repeats.groupBy("file_id").agg(F.max("seen_in").alias("seen_in")).where("seen_in = 'batch'")
+        once = slim.join(resent, "file_id", "left_semi").dropDuplicates(["file_id"])
+        new = slim.join(repeats, "file_id", "left_anti").unionByName(once)
         with scratch_copy(sheet_lines(new).withColumn("rejection", F.when(is_sheet, F.col("rejection")))) as lines:
             appends = (
                 partial(table.append, bronze_rows(lines.where(F.col("dataset") == dataset), dataset), batch)

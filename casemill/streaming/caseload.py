@@ -1,23 +1,11 @@
 """The current caseload of every county and month, from a stream of loads."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from casemill.operators.combine import greatest_per_key
-from casemill.plans.counties import with_county_match
-from casemill.plans.silver.history import COUNTY_MONTH, COUNTY_MONTH_TYPES, has_county_month
-from casemill.schemas import CASELOAD_MEASURE_TYPES, ELIGIBILITY_STAGED, TIMESTAMP, declare
+from casemill.plans.silver.history import CurrentCaseload, has_county_month
+from casemill.schemas import ELIGIBILITY_STAGED
 from casemill.session import concurrently
 from casemill.sources.store import Table
-from casemill.vocabulary import CASELOAD_MEASURES
-
-CURRENT = declare(
-    **COUNTY_MONTH_TYPES,
-    **CASELOAD_MEASURE_TYPES,
-    loaded_at=TIMESTAMP,
-    first_loaded_at=TIMESTAMP,
-    required=(*COUNTY_MONTH, "loaded_at", "first_loaded_at"),
-)
 
 
 class LatestCaseload:
@@ -26,21 +14,15 @@ class LatestCaseload:
     source = ELIGIBILITY_STAGED
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.current = Table(spark, f"{folder}/current", CURRENT, "report_month")
+        self.current = CurrentCaseload(spark, f"{folder}/current")
         self.quarantine = Table(spark, f"{folder}/quarantine", ELIGIBILITY_STAGED)
 
     def absorb(self, loads: DataFrame, batch: str) -> None:
-        usable = with_county_match(loads.where(has_county_month())).withColumn("first_loaded_at", F.col("loaded_at"))
         concurrently(
             loads.sparkSession,
-            lambda: self.current.merge(usable.select(*CURRENT.names), _keep_latest),
+            lambda: self.current.apply(loads),
             lambda: self.quarantine.append(loads.where(~has_county_month()), batch),
         )
 
     def read(self) -> DataFrame:
-        return self.current.read()
-
-
-def _keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    first_seen = F.min("first_loaded_at").alias("first_loaded_at")
-    return greatest_per_key(stored.unionByName(arrived), COUNTY_MONTH, ["loaded_at", *CASELOAD_MEASURES], first_seen)
+        return self.current.table.read()

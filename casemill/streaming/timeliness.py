@@ -29,16 +29,15 @@ class TimelinessRates:
     source = TIMELINESS_STAGED
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.figures = Table(spark, f"{folder}/figures", FIGURES, "reporting_month")
-        self.rates = Table(spark, f"{folder}/rates", RATES, "reporting_month")
+        self.figures = Table(spark, f"{folder}/figures", FIGURES, "reporting_month", ["agency_id"])
+        self.rates = Table(spark, f"{folder}/rates", RATES, "reporting_month", ["agency_id"])
 
     def absorb(self, loads: DataFrame, batch: str) -> None:
         usable = loads.where(
             is_valid_month("reporting_month") & is_governed_region() & F.col("processing_type").isin(*PROCESSING_TYPES)
         )
-        months = self.figures.merge(usable.select(*FIGURES.names), _keep_latest)
-        rates = monthly_rates(self.figures.read(months)).withColumnRenamed("row_count", "region_count")
-        self.rates.replace_months(rates, months)
+        figures = self.figures.merge(usable.select(*FIGURES.names), _keep_latest)
+        self.rates.upsert(monthly_rates(figures).withColumnRenamed("row_count", "region_count"), list(_RATE_KEY))
 
     def read(self) -> DataFrame:
         return self.rates.read()

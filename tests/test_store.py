@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from casemill.schemas import INT, NAME_CORRECTIONS, TEXT, SchemaError, declare
+from casemill.schemas import INT, LONG, NAME_CORRECTIONS, TEXT, SchemaError, declare
 from casemill.session import shared_folder, work_folder
 from casemill.sources.store import Table, current_release, new_release, scratch_copy, superseded_folders
 from casemill.sources.tables import read_table
@@ -51,22 +51,36 @@ def test_a_batch_is_appended_once(spark, table):
 
 def test_a_merge_rewrites_only_the_months_that_it_touches(spark, table):
     before = set(table.version().folders)
-    months = table.merge(frame(spark, SCHEMA, [("2024-02", 5)]), lambda stored, new: stored.unionByName(new))
-    assert months == {"2024-02"}
-    assert [folder[-7:] for folder in before - set(table.version().folders)] == ["2024-02"]
+    rewritten = table.merge(frame(spark, SCHEMA, [("2024-02", 5)]), lambda stored, new: stored.unionByName(new))
+    assert rows_of(rewritten) == [("2024-02", 2), ("2024-02", 5)]
+    assert ["2024-02" in folder for folder in before - set(table.version().folders)] == [True]
     assert [value for _, value in rows_of(table.read())] == [3, 1, 2, 5, 4]
 
 
-def test_replacing_months_can_empty_them_but_not_reach_beyond_them(spark, table):
-    table.replace_months(frame(spark, SCHEMA, []), ["2024-01"])
-    assert table.read().count() == 3
-    with pytest.raises(ValueError, match="2024-02"):
-        table.replace_months(frame(spark, SCHEMA, [("2024-02", 1)]), ["2024-01"])
+def test_one_row_merged_into_a_month_of_many_agencies_leaves_the_other_buckets_untouched(spark, out):
+    schema = declare(agency_id=LONG, report_month=TEXT, note=TEXT)
+    table = Table(spark, out, schema, "report_month", ["agency_id"], bucket_bytes=100_000)
+    month = spark.range(30_000).selectExpr("id AS agency_id", "'2024-01' AS report_month", "md5(string(id)) AS note")
+    before = set(table.overwrite(month).inputFiles())
+    table.upsert(frame(spark, schema, [(7, "2024-01", "restated")]), ["agency_id", "report_month"])
+    after = table.read()
+    assert len(before) == 16 and len(before - set(after.inputFiles())) == 1
+    assert after.count() == 30_000 and rows_of(after.where("agency_id = 7"), "note") == [("restated",)]
 
 
-def test_a_folder_is_superseded_only_when_none_of_its_months_is_current(spark, table, out):
-    table.replace_months(frame(spark, SCHEMA, [("2024-01", 5)]), ["2024-01"])
+def test_a_version_remembers_neither_every_batch_nor_a_folder_for_each(spark, out):
+    table = Table(spark, out, SCHEMA)
+    for number in [*range(20), 0, 19]:
+        table.append(frame(spark, SCHEMA, [("2024-01", number)]), f"stream/{number}")
+    versions = [file.read_text() for file in Path(out, "_versions").glob("*.json")]
+    assert len(versions) == 20 and all(text.count("stream/") == 1 and text.count("data/") < 10 for text in versions)
+    assert [value for _, value in rows_of(table.read())] == list(range(20))
+
+
+def test_replaced_parts_and_whole_writes_are_listed_as_superseded(spark, table, out):
     assert superseded_folders(spark, out) == []
+    table.upsert(frame(spark, SCHEMA, [("2024-01", 5)]), ["report_month"])
+    assert ["2024-01" in folder for folder in superseded_folders(spark, out)] == [True]
     current_files = table.overwrite(table.read()).inputFiles()
     superseded = superseded_folders(spark, out)
     assert len(superseded) == 2 and not any(folder in file for folder in superseded for file in current_files)
@@ -115,7 +129,12 @@ def session_on(master, settings):
 
 
 def test_a_cluster_works_in_its_shared_folder_and_must_name_one():
-    assert work_folder(session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})).startswith("hdfs:///shared/")
+    assert shared_folder(session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_on("yarn", {}))
     assert Path(shared_folder(session_on("local[2]", {}))).is_dir()
+
+
+def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
+    first, second = work_folder(spark), work_folder(spark)
+    assert first != second and urlparse(second).path.startswith(urlparse(shared_folder(spark)).path)
