@@ -38,7 +38,7 @@ def without(text: Column | str, characters: str) -> Column:
 
 def title_case(text: Column | str) -> Column:
     """Capitalize each run of letters, also after an apostrophe or hyphen: O'VEL-TOR is O'Vel-Tor."""
-    runs = F.split(F.lower(text), r"(?<=\P{L})(?=\p{L})")
+    runs = F.split(text, r"(?<=\P{L})(?=\p{L})")
     return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
 
 

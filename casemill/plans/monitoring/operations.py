@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.functions.logic import holds, mapped, verdict
+from casemill.functions.logic import holds, verdict
 from casemill.operators.chains import follow_links
 from casemill.operators.combine import greatest_per_key
 from casemill.operators.joins import spread_join
+from casemill.operators.ordering import number_rows
+from casemill.operators.sizes import measured
 
 SUCCESS = "SUCCESS"
 MONITORING_JOB = "monitoring"
@@ -17,9 +19,6 @@ MONTHLY_JOBS = ("silver", "gold", MONITORING_JOB)
 # The longest month, and a few days of slack.
 CADENCE_DAYS = 35
 
-# The catalog is configuration and becomes part of the query plan, so it has to be short.
-MAX_CATALOG_CHECKS = 1000
-
 
 def cadence(runs: DataFrame, counties: DataFrame, check_time: str, jobs: Sequence[str] = MONTHLY_JOBS) -> DataFrame:
     """Per agency and expected job, its last run and last success before `check_time`, and a `status`."""
@@ -47,28 +46,26 @@ def cadence(runs: DataFrame, counties: DataFrame, check_time: str, jobs: Sequenc
 
 def missing_checks(runs: DataFrame, evidence: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each check of the catalog that a monitoring run left no evidence for."""
-    domains = dict(catalog.select("check_name", "health_domain").take(MAX_CATALOG_CHECKS + 1))
-    if len(domains) > MAX_CATALOG_CHECKS:
-        raise ValueError(f"The catalog holds more than {MAX_CATALOG_CHECKS} checks")
-    recorded = (
-        evidence.where(F.col("check_name").isin(list(domains)))
-        .groupBy("agency_id", "run_id")
-        .agg(F.collect_set("check_name").alias("recorded"))
-    )
-    found = F.coalesce("recorded", F.array())
-    return (
+    run = ["agency_id", "run_id"]
+    checks = number_rows(catalog.select("check_name", "health_domain"), ["check_name"], "check_number")
+    expected = checks.count()
+    recorded = measured(spread_join(evidence.select(*run, "check_name"), checks, ["check_name"]).distinct())
+    gaps = (
         runs.where(F.col("job_name") == MONITORING_JOB)
-        .join(recorded, ["agency_id", "run_id"], "left")
-        .withColumn("check_name", F.explode(F.array_except(F.lit(list(domains)), found)))
-        .select(
-            "run_id",
-            "agency_id",
-            "check_name",
-            mapped("check_name", domains).cast("string").alias("health_domain"),
-            "started_at",
-            F.col("status").alias("run_status"),
-            F.size(found).cast("long").alias("checks_recorded"),
-        )
+        .join(recorded.groupBy(*run).agg(F.count("*").alias("checks_recorded")), run, "left")
+        .fillna(0, "checks_recorded")
+        .where(F.col("checks_recorded") < expected)
+        .withColumn("check_number", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(expected))))
+        .join(recorded, [*run, "check_number"], "left_anti")
+    )
+    return spread_join(measured(gaps), checks, ["check_number"], "left").select(
+        "run_id",
+        "agency_id",
+        "check_name",
+        "health_domain",
+        "started_at",
+        F.col("status").alias("run_status"),
+        "checks_recorded",
     )
 
 

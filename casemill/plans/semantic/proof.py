@@ -1,7 +1,6 @@
 """Proving that the metric views neither lose nor multiply facts, and keep their own rules."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from casemill.operators.combine import labelled
 from casemill.plans.gold.facts import CASELOAD_GRAIN, PROCESSING_GRAIN
 from casemill.plans.gold.star import Star
 from casemill.plans.semantic.views import CASELOAD, PROCESSING
+from casemill.schemas import WIDE_COUNT
 from casemill.vocabulary import AGE_BANDS, COMBINED_REGION, REDETERMINATIONS
 
 _FIGURES = ("rows", "volume", "second", "payments")
@@ -22,7 +22,7 @@ def reconcile_views(star: Star, views: Mapping[str, DataFrame]) -> DataFrame:
     """Per agency and view, Gold's figures beside the view's, what is wrong in the view, and a `status`."""
     benchmarked = any_of(F.isnotnull(f"benchmark_{part}") for part in ("rate", "gap", "status"))
     # Unlike acceptance, this lets a row pass if any of its bands is missing.
-    band_sum = reduce(F.try_add, map(F.col, AGE_BANDS.values()))
+    band_sum = sum(F.col(band).cast(WIDE_COUNT) for band in AGE_BANDS.values())
     reconciled = {
         PROCESSING: _reconcile(
             star["fact_processing"],

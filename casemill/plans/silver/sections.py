@@ -13,6 +13,7 @@ from casemill.functions.text import empty_to_null, strip, without
 from casemill.operators.conversion import COUNT, RATE, convert
 from casemill.operators.joins import spread_join
 from casemill.operators.sizes import measured
+from casemill.schemas import WIDE_COUNT
 from casemill.vocabulary import APPLICATIONS, PROCESSING_TYPES, REDETERMINATIONS, REPORT_CELLS, WORKBOOK, section_title
 
 # The header row that follows the title of each section.
@@ -88,8 +89,8 @@ def workbook_structure(marked: DataFrame) -> DataFrame:
 def reconcile_totals(typed_rows: DataFrame) -> DataFrame:
     """For both sections of each sound workbook, the printed TOTAL against the sum of its details.
 
-    `typed_rows` are marked rows that went through `typed`. A sum beyond bigint counts as zero, so
-    that one absurd sheet shows as a mismatch instead of failing the job for every agency.
+    `typed_rows` are marked rows that went through `typed`. Sums are compared exactly, however large.
+    One that bigint cannot hold is shown as null, so that an absurd sheet does not fail the job.
     """
 
     def figures(section: str) -> dict[str, Column]:
@@ -97,16 +98,16 @@ def reconcile_totals(typed_rows: DataFrame) -> DataFrame:
         is_detail, is_total = role == DETAIL, role == TOTAL
         return {
             "detail_rows": F.count_if(is_detail),
-            "detail_disposed": F.zeroifnull(F.try_sum(F.when(is_detail, F.col("disposed_count")))),
-            "detail_timely": F.zeroifnull(F.try_sum(F.when(is_detail, F.col("timely_count")))),
+            "detail_disposed": F.zeroifnull(F.sum(F.when(is_detail, F.col("disposed_count").cast(WIDE_COUNT)))),
+            "detail_timely": F.zeroifnull(F.sum(F.when(is_detail, F.col("timely_count").cast(WIDE_COUNT)))),
             "total_disposed": F.max(F.when(is_total, F.col("disposed_count"))),
             "total_timely": F.max(F.when(is_total, F.col("timely_count"))),
             "workbook_details": F.count_if(F.col("role") == DETAIL),
         }
 
     differences = {
-        "disposed_difference": F.try_subtract("total_disposed", "detail_disposed"),
-        "timely_difference": F.try_subtract("total_timely", "detail_timely"),
+        "disposed_difference": F.col("total_disposed") - F.col("detail_disposed"),
+        "timely_difference": F.col("total_timely") - F.col("detail_timely"),
     }
     outcomes = {
         "NO_TOTAL": F.isnull("total_disposed") | F.isnull("total_timely"),
@@ -119,6 +120,7 @@ def reconcile_totals(typed_rows: DataFrame) -> DataFrame:
         .drop("workbook_details")
         .withColumns(differences)
         .withColumn("outcome", first_label(outcomes, otherwise="MISMATCH"))
+        .withColumns({name: F.col(name).try_cast("long") for name in ("detail_disposed", "detail_timely", *differences)})
     )
 
 

@@ -2,8 +2,8 @@
 WITH titled AS (
     SELECT * EXCLUDE (written, label) REPLACE (
         CASE WHEN county_name <> '' THEN
-            array_to_string([upper(run[1]) || run[2:]
-                             FOR run IN regexp_extract_all(lower(county_name), '\pL+|\PL+')], '')
+            array_to_string([upper(run[1]) || lower(run[2:])
+                             FOR run IN regexp_extract_all(county_name, '\pL+|\PL+')], '')
         ELSE county_name END AS county_name,
         translate(total_payments, '$,', '') AS total_payments,
         translate(avg_payment_per_case, '$,', '') AS avg_payment_per_case)

@@ -16,6 +16,7 @@ DATE = T.DateType()
 TIMESTAMP = T.TimestampNTZType()
 MONEY = T.DecimalType(18, 2)
 MONEY_TOTAL = T.DecimalType(38, 2)
+WIDE_COUNT = T.DecimalType(38, 0)
 
 CASELOAD_MEASURE_TYPES = {**dict.fromkeys(CASELOAD_COUNTS, LONG), "total_payments": MONEY}
 
@@ -61,6 +62,8 @@ LANDED_FILES = declare(**_DELIVERY, content=TEXT, required=_DELIVERY)
 
 EXCEL_WORKBOOKS = declare(**_DELIVERY, content=T.BinaryType(), required=_DELIVERY)
 
+CASH_AID_WORKBOOKS = T.StructType([field for field in EXCEL_WORKBOOKS if field.name != "dataset"])
+
 ELIGIBILITY_BRONZE = declare(
     **_LINEAGE, report_month=TEXT, **dict.fromkeys(SHEET_COLUMNS, TEXT), required=_LINEAGE
 )
@@ -177,6 +180,7 @@ STAGED = {ELIGIBILITY: ELIGIBILITY_STAGED, TIMELINESS: TIMELINESS_STAGED}
 INPUT_TABLES = {
     "landed_files": LANDED_FILES,
     "excel_workbooks": EXCEL_WORKBOOKS,
+    "cash_aid_workbooks": CASH_AID_WORKBOOKS,
     "eligibility_bronze": ELIGIBILITY_BRONZE,
     "timeliness_bronze": TIMELINESS_BRONZE,
     "eligibility_staged": ELIGIBILITY_STAGED,

@@ -31,7 +31,7 @@ def test_collapse_space_evens_out_wrapped_headers(spark):
 
 
 def test_title_case_agrees_with_python(spark):
-    names = ["O'VEL-TOR", "mcVEL", "ÉDEN biÑon", "1x 2Y", "port  ash¹", "a.b", ""]
+    names = ["O'VEL-TOR", "mcVEL", "ÉDEN biÑon", "1x 2Y", "port  ash¹", "a.b", "DİYAR", ""]
     assert_maps(spark, text.title_case, {name: name.title() for name in names} | {None: None})
 
 

@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from casemill import schemas
-from casemill.plans.monitoring import anomalies, arrival, evidence, jobs
+from casemill.plans.monitoring import anomalies, arrival, evidence, jobs, operations
 from casemill.session import configured
 from casemill.sources.tables import read_table
 from tests.support import (
@@ -104,3 +104,11 @@ def test_a_run_records_the_checks_of_the_catalog_once_even_if_it_is_repeated(spa
         log.record(first_run, "health", run_id, "2024-11")
     assert [row.run_id for row in log.history().collect()] == [2] * results.count() + [1] * results.count()
     assert rows_of(log.history().where("run_id = 1")) == rows_of(first_run)
+
+
+def test_a_catalog_of_any_length_gives_all_missing_checks(spark):
+    catalog = spark.range(5000).selectExpr("string(id) AS check_name", "'DOMAIN' AS health_domain")
+    runs = frame(spark, schemas.JOB_RUNS, [(run, 1, "monitoring") for run in (1, 2, 3)])
+    evidence = spark.range(1, 10_000).selectExpr("1L AS agency_id", "1 + id DIV 5000 AS run_id", "string(id % 5000) AS check_name")
+    missing = operations.missing_checks(runs, evidence, catalog)
+    assert rows_of(missing, "run_id", "check_name", "checks_recorded") == sorted([(1, "0", 4999), *((3, str(check), 0) for check in range(5000))])

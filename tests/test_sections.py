@@ -56,6 +56,13 @@ def test_absurd_counts_are_a_mismatch_and_no_overflow(spark):
     assert rows_of(sections.reconcile_totals(typed), "outcome") == [("MISMATCH",)] * 2
 
 
+def test_a_sum_beyond_bigint_is_null_and_never_matches_a_total_of_zero(spark):
+    lines = [*APPLICATIONS[:2], *[f"03|{9 * 10**18}|0"] * 2, "TOTAL|0|0", *REDETERMINATIONS]
+    typed = sections.typed(sections.mark_rows(frame(spark, TIMELINESS_BRONZE, report_rows(lines))))
+    applications = sections.reconcile_totals(typed).where("processing_type = 'Applications'")
+    assert rows_of(applications, "detail_disposed", "disposed_difference", "detail_timely", "outcome") == [(None, None, 0, "MISMATCH")]
+
+
 def test_cells_never_shift_and_totals_are_kept_apart(spark):
     lines = ["XYZ Food Benefits Applications", HEADER, "01||38|38", "03|1,000|2.0|", "TOTAL|1000|40"]
     lines += ["XYZ Food Benefits Redeterminations", *REDETERMINATIONS[1:]]
