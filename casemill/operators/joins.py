@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ _SAMPLE_BYTES = 32 << 20
 # Salts are hashed to partitions at random, so several small pieces spread better than one full one.
 _SALTS_PER_PARTITION = 4
 
+_HELPERS = ("_hot", "_salts", "_origin")
+
 
 def join_on(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", nulls_match: bool = False
@@ -32,7 +35,9 @@ def spread_join(
 
     No broadcast is forced: Spark picks one while the lookup is under its size threshold. Beyond
     that, a sample is taken right away to find the keys that would overfill a shuffle partition,
-    and these are salted. The sample only steers where rows go; the result is exact either way.
+    and these are salted. The sample only steers where rows go; the result is exact either way. It
+    runs the plan of `rows`, and for an inner join that of `lookup`: filter them first, and pass
+    the result of another join through `measured`.
 
     Adaptive execution alone is not enough. It measures compressed bytes, so it overlooks a flood
     of identical rows, and it cannot split a join whose lookup was just aggregated by the same key.
@@ -81,16 +86,26 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
 def _salted(
     spread: DataFrame, repeated: DataFrame, on: Sequence[str], salts: dict[int, int], name: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each hot row of `spread` one salt, and repeat the rows of `repeated` for all salts of their key.
-
-    A row's salt comes from its input partition, which spreads identical rows too and does not
-    change when a lost task is run again.
-    """
+    """Give each hot row of `spread` one salt, and repeat the rows of `repeated` for all salts of their key."""
     pairs = ", ".join(f"({key}L, {count})" for key, count in salts.items())
     hot = F.broadcast(spread.sparkSession.sql(f"VALUES {pairs} AS hot(_hot, _salts)"))
     count = F.coalesce("_salts", F.lit(1))
-    values = (F.spark_partition_id() % count, F.explode(F.sequence(F.lit(0), count - 1)))
+    values = (F.col("_origin") % count, F.explode(F.sequence(F.lit(0), count - 1)))
     return tuple(
-        side.join(hot, F.xxhash64(*on) == F.col("_hot"), "left").withColumn(name, value).drop("_hot", "_salts")
-        for side, value in zip((spread, repeated), values)
+        side.join(hot, F.xxhash64(*on) == F.col("_hot"), "left").withColumn(name, value).drop(*_HELPERS)
+        for side, value in zip((_with_origin(spread), repeated), values)
     )
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
+    """Add `_origin`, a number that spreads identical rows too and does not change when a lost task is run again.
+
+    Where rows come straight from Parquet, it is their place in the file. The partition's number would
+    do, but Spark takes that for nondeterministic and moves no later filter past it to the scan.
+    """
+    try:
+        source = rows.metadataColumn("_metadata")
+        place = F.xxhash64(source["file_size"], source["row_index"])
+        return rows.withColumn("_origin", F.pmod(place, F.lit(1 << 30)).cast("int"))
+    except AnalysisException:
+        return rows.withColumn("_origin", F.spark_partition_id())

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from casemill.functions.logic import first_label, stacked
 from casemill.functions.months import is_valid_month, month_at_index, month_index_of, month_number_of, months_of_year
 from casemill.functions.ratios import quotient
-from casemill.functions.text import match_key
 from casemill.operators.joins import spread_join
 from casemill.operators.ordering import rank_within, top_within
 from casemill.operators.sizes import measured
@@ -35,20 +34,16 @@ def monthly_totals(facts: DataFrame) -> DataFrame:
     return _as_printed(totals)
 
 
-def county_trend(facts: DataFrame, county: str) -> DataFrame:
-    """The monthly totals of one county name, in each agency that has such a county."""
-    chosen = facts.where(match_key("county_name") == match_key(F.lit(county)))
-    return monthly_totals(chosen).drop("avg_payment_per_case")
-
-
 def largest_counties(facts: DataFrame, count: int) -> DataFrame:
     """The counties with the most cases in each month, and their share of all the agency's cases."""
     counted = facts.where(F.isnotnull("county_fips") & F.isnotnull("case_count"))
-    counties = counted.groupBy(*AGENCY_MONTH, "county_fips").agg(
-        F.min("county_name").alias("county_name"), F.sum("case_count").alias("total_cases")
+    counties = measured(
+        counted.groupBy(*AGENCY_MONTH, "county_fips").agg(
+            F.min("county_name").alias("county_name"), F.sum("case_count").alias("total_cases")
+        )
     )
     largest = top_within(counties, AGENCY_MONTH, [F.desc("total_cases"), "county_fips"], count, "case_rank")
-    everywhere = metrics.evaluate(counted, AGENCY_MONTH, all_cases=metrics.total("case_count"))
+    everywhere = counties.groupBy(*AGENCY_MONTH).agg(F.sum("total_cases").alias("all_cases"))
     return _as_printed(
         largest.join(everywhere, list(AGENCY_MONTH)).select(
             *AGENCY_MONTH,
@@ -77,11 +72,12 @@ def growth_ranking(facts: DataFrame, months: int) -> DataFrame:
     if months < 1:
         raise ValueError("Growth is measured over at least one month")
     index = month_index_of("reporting_month")
-    latest = facts.groupBy("agency_id").agg(F.max(index).alias("end_index"))
+    monthly = measured(facts.groupBy(*AGENCY_MONTH, "county_fips").agg(F.sum("case_count").alias("case_count")))
+    latest = monthly.groupBy("agency_id").agg(F.max(index).alias("end_index"))
     age = F.col("end_index") - index
     start, end = F.col("start_cases"), F.col("end_cases")
     growth = (
-        spread_join(facts.where(F.isnotnull("county_fips")), measured(latest), ["agency_id"])
+        spread_join(monthly.where(F.isnotnull("county_fips")), measured(latest), ["agency_id"])
         .where(age.isin(0, months))
         .groupBy("agency_id", "county_fips", "end_index")
         .agg(

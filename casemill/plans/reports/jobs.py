@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from casemill.functions.months import months_of_year
 from casemill.operators.joins import spread_join
+from casemill.operators.sizes import measured
+from casemill.plans.counties import has_county_region
+from casemill.plans.gold.facts import caseload_facts
 from casemill.plans.reports import caseload, deliveries, processing
 from casemill.plans.semantic import serving
 from casemill.plans.semantic.views import publish_views
@@ -46,7 +49,7 @@ def county_caseload_trend(
     spark: SparkSession, data_dir: str, gold_dir: str | None = None, county: str = "Velmora"
 ) -> DataFrame:
     """Total one county's cases, individuals and payments by month."""
-    return caseload.county_trend(serving.caseload(spark, data_dir, gold_dir), county)
+    return caseload.monthly_totals(serving.caseload(spark, data_dir, gold_dir, county)).drop("avg_payment_per_case")
 
 
 def top_counties_by_cases(
@@ -92,8 +95,9 @@ def research_dataset_export(
 ) -> DataFrame:
     """Export a year of county caseload as CSV for the agencies that pass validation, and read it back."""
     path = f"{work_folder(spark, out_dir)}/export"
-    summary = validate(*read_tables(spark, data_dir, "eligibility_staged", "county_reference")).summary()
-    approved = write_report(summary, f"{path}_validation").where(F.col("status") == PASS)
-    facts = serving.caseload(spark, data_dir).where(F.col("reporting_month").isin(months_of_year(year)))
-    deliveries.write_export(spread_join(facts, approved, ["agency_id"], "left_semi"), path)
+    eligibility, counties = read_tables(spark, data_dir, "eligibility_staged", "county_reference")
+    approved = write_report(validate(eligibility, counties).summary(), f"{path}_validation").where(F.col("status") == PASS)
+    exported = measured(spread_join(counties.where(has_county_region()), approved, ["agency_id"], "left_semi"))
+    in_year = eligibility.where(F.col("report_month").isin(months_of_year(year)))
+    deliveries.write_export(caseload_facts(in_year, exported), path)
     return deliveries.read_export(spark, path)

@@ -3,7 +3,9 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from casemill.functions.text import match_key
 from casemill.plans.counties import has_county_region
 from casemill.plans.gold import facts
 from casemill.plans.gold.acceptance import trusted_path
@@ -20,12 +22,17 @@ def processing(spark: SparkSession, data_dir: str, gold_dir: str | None = None)
     return facts.processing_facts(*read_tables(spark, data_dir, "timeliness_staged", "county_reference"))
 
 
-def caseload(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
-    """Caseload facts with their county, region and `reporting_month`; those of trusted Gold if it is given."""
+def caseload(spark: SparkSession, data_dir: str, gold_dir: str | None = None, county: str | None = None) -> DataFrame:
+    """Caseload facts with their county, region and `reporting_month`; those of trusted Gold if it is given.
+
+    With a `county` name, the others are left out before anything is joined.
+    """
+    chosen = F.lit(True) if county is None else match_key("county_name") == match_key(F.lit(county))
     if gold_dir:
-        return caseload_view(read_star(spark, trusted_path(gold_dir)))
+        trusted = read_star(spark, trusted_path(gold_dir))
+        return caseload_view(trusted | {"dim_county": trusted["dim_county"].where(chosen)})
     eligibility, counties = read_tables(spark, data_dir, "eligibility_staged", "county_reference")
-    return facts.caseload_facts(eligibility, counties.where(has_county_region()))
+    return facts.caseload_facts(eligibility.where(chosen), counties.where(chosen & has_county_region()))
 
 
 def star(spark: SparkSession, data_dir: str, gold_dir: str | None = None, tables: Collection[str] = ALL_TABLES) -> Star:

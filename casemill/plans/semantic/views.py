@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.operators.joins import spread_join
+from casemill.operators.sizes import measured
 from casemill.plans.gold.dimensions import region_name
 from casemill.plans.gold.star import Star
 from casemill.plans.semantic.metrics import BELOW_BENCHMARK, MEETS_BENCHMARK, row_ratio
@@ -37,7 +38,7 @@ def processing_view(star: Star) -> DataFrame:
     # The combined region is the same everywhere, also for an agency that has no county list yet.
     combined = F.when(F.col("region_key") == COMBINED_REGION_KEY, COMBINED_REGION)
     return (
-        spread_join(_with_months(star, "fact_processing"), star["dim_region"], ["agency_id", "region_key"], "left")
+        _with_months(star, spread_join(star["fact_processing"], star["dim_region"], ["agency_id", "region_key"], "left"))
         .select(
             "agency_id",
             "region_key",
@@ -58,8 +59,8 @@ def processing_view(star: Star) -> DataFrame:
 
 def caseload_view(star: Star) -> DataFrame:
     """Caseload facts of the counties that have a region, with their average payment per case."""
-    places = spread_join(star["dim_county"], star["dim_region"], ["agency_id", "region_key"])
-    return spread_join(_with_months(star, "fact_caseload"), places, ["county_key", "agency_id"]).select(
+    places = measured(spread_join(star["dim_county"], star["dim_region"], ["agency_id", "region_key"]))
+    return _with_months(star, spread_join(star["fact_caseload"], places, ["county_key", "agency_id"])).select(
         "agency_id",
         "county_key",
         "month_key",
@@ -85,6 +86,6 @@ def publish_views(star: Star) -> dict[str, DataFrame]:
     return published
 
 
-def _with_months(star: Star, fact: str) -> DataFrame:
+def _with_months(star: Star, facts: DataFrame) -> DataFrame:
     # Four-digit years allow for 120,000 months at most.
-    return star[fact].join(F.broadcast(star["dim_month"]), "month_key")
+    return facts.join(F.broadcast(star["dim_month"]), "month_key")

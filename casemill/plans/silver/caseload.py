@@ -28,9 +28,6 @@ CONVERSIONS = {**dict.fromkeys(CASELOAD_COUNTS, COUNT), "total_payments": AMOUNT
 
 CURRENCY_COLUMNS = ("total_payments", "avg_payment_per_case")
 
-# Inner capitals are restored first, so that defects can be listed under their proper spelling.
-CORRECTION_KINDS = ("case", "defect")
-
 # A header that was pasted twice shows up this close to the top of a sheet.
 HEADER_SEARCH_ROWS = 10
 
@@ -86,18 +83,25 @@ def standardize(rows: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def correct_names(rows: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Title-case `county_name`, then apply each kind of the agency's corrections once."""
-    rows = rows.withColumn("county_name", title_case("county_name"))
-    for kind in CORRECTION_KINDS:
-        entries = corrections.where(F.col("kind") == kind).select(
-            "agency_id", F.col("from_name").alias("county_name"), "to_name"
-        )
-        rows = (
-            spread_join(rows, entries, ["agency_id", "county_name"], "left")
-            .withColumn("county_name", F.coalesce("to_name", "county_name"))
-            .drop("to_name")
-        )
-    return rows
+    """Title-case `county_name`, then apply the agency's case corrections once and its defect corrections once."""
+    titled = rows.withColumn("county_name", title_case("county_name"))
+    return (
+        spread_join(titled, measured(_composed(corrections)), ["agency_id", "county_name"], "left")
+        .withColumn("county_name", F.coalesce("to_name", "county_name"))
+        .drop("to_name")
+    )
+
+
+def _composed(corrections: DataFrame) -> DataFrame:
+    """Both kinds of correction as one lookup from `county_name` to `to_name`, so that rows are joined once."""
+    # Inner capitals are restored first, so that defects can be listed under their proper spelling.
+    recased = F.coalesce(F.max(F.when(F.col("kind") == "case", F.col("to_name"))), "county_name")
+    names = corrections.withColumnRenamed("from_name", "county_name").groupBy("agency_id", "county_name")
+    return (
+        names.agg(recased.alias("from_name"))
+        .join(corrections.where(F.col("kind") == "defect"), ["agency_id", "from_name"], "left")
+        .select("agency_id", "county_name", F.coalesce("to_name", "from_name").alias("to_name"))
+    )
 
 
 def reconcile_state_totals(bronze: DataFrame) -> DataFrame:
