@@ -1,42 +1,91 @@
-"""Finding the nearest spelling within two edits, exactly, without comparing all pairs.
+"""Finding the nearest spelling within two edits, exactly, with bounded work for each text.
 
 A candidate is cut into eight pieces. Two edits damage at most two of them, so a text within two
 edits holds the other six unchanged: those before the damage at its start, those after it at its
 end, and those in between at most one place off. Each choice of two pieces to leave out gives a
 signature, and only texts that share a signature are compared. The number of signatures per text
 is fixed, however long the text is.
+
+Names with a long common part crowd the same signatures. A text that would meet more candidates than
+it has ways of being edited is therefore not compared at all. It is looked up by those edits, as
+patterns with wildcards, and each pattern keeps only its first candidate.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemill.operators.combine import union_all
 from casemill.operators.joins import spread_join
-from casemill.operators.sizes import shuffle_partitions
+from casemill.operators.sizes import measured, shuffle_partitions
+from casemill.sources.store import materialized
 
 MAX_DISTANCE = 2
 _PIECES = 8
 
+# A text of n characters has about 2n² patterns with two wildcards.
+_EDITS_PER_SQUARED_LENGTH = 2
+
 
 def nearest_spelling(texts: DataFrame, candidates: DataFrame, scope: Sequence[str], column: str) -> DataFrame:
     """For each text with a candidate of its scope within two edits: `suggestion` and `edit_distance`.
 
     Both frames hold `scope` and `column`. Of equally near candidates the first by code point wins.
     """
-    relevant = spread_join(candidates.select(*scope, F.col(column).alias("suggestion")), texts, scope, "left_semi")
-    offers = _signatures(relevant, "suggestion", growths=(0,))
-    probes = _signatures(texts.select(*scope, column), column, growths=(-1, 0, 1))
-    # Spark's size estimate does not know how many signatures a text has, so it must not broadcast them.
-    return (
-        offers.join(probes.hint("merge"), ["signature", *scope])
-        .withColumn("edit_distance", F.levenshtein(column, "suggestion", MAX_DISTANCE))
-        .where(F.col("edit_distance") >= 0)
-        .groupBy(*scope, column)
-        .agg(F.min(F.struct("edit_distance", "suggestion")).alias("nearest"))
-        .select(*scope, column, "nearest.suggestion", "nearest.edit_distance")
-    )
+    key, signature = [*scope, column], [*scope, "signature"]
+    named = candidates.select(*scope, F.col(column).alias("suggestion"))
+    offers = materialized(_signatures(spread_join(named, texts, scope, "left_semi"), "suggestion", growths=(0,)))
+    crowds = materialized(offers.groupBy(*signature).agg(F.count("*").alias("crowd")))
+    all_probes = materialized(_signatures(texts.select(*key), column, growths=(-1, 0, 1)))
+    probes = materialized(spread_join(all_probes, crowds, signature))
+    meetings = probes.groupBy(*key).agg(F.sum("crowd").alias("meetings"))
+    crowded = materialized(meetings.where(F.col("meetings") > _EDITS_PER_SQUARED_LENGTH * F.length(column) ** 2))
+
+    compared = spread_join(measured(probes.join(crowded, key, "left_anti")), offers, signature)
+    distance = F.levenshtein(column, "suggestion", MAX_DISTANCE).alias("edit_distance")
+    found = compared.select(*key, "suggestion", distance).where(F.col("edit_distance") >= 0)
+    if not crowded.isEmpty():
+        rivals = spread_join(offers, probes.join(crowded, key, "left_semi"), signature, "left_semi")
+        rivals = materialized(rivals.select(*scope, "suggestion").distinct())
+        found = union_all(found, *_by_wildcards(crowded.select(*key), rivals, scope, column))
+    nearest = found.groupBy(*key).agg(F.min(F.struct("edit_distance", "suggestion")).alias("nearest"))
+    return nearest.select(*key, "nearest.suggestion", "nearest.edit_distance")
+
+
+def _by_wildcards(texts: DataFrame, candidates: DataFrame, scope: Sequence[str], column: str) -> Iterator[DataFrame]:
+    """For one distance after the other, the first candidate of each text that has none nearer."""
+    key, pattern = [*scope, column], [*scope, "pattern"]
+    first = F.min("suggestion").alias("suggestion")
+    for distance in range(MAX_DISTANCE + 1):
+        offers = materialized(_wildcard_patterns(candidates, "suggestion", distance).groupBy(*pattern).agg(first))
+        matched = spread_join(materialized(_wildcard_patterns(texts, column, distance)), offers, pattern)
+        settled = materialized(matched.groupBy(*key).agg(first, F.lit(distance).alias("edit_distance")))
+        yield settled
+        texts = texts.join(settled, key, "left_anti")
+        if texts.isEmpty():
+            return
+
+
+def _wildcard_patterns(rows: DataFrame, column: str, wildcards: int) -> DataFrame:
+    """Every way to put so many wildcards over or between a text's characters.
+
+    Two texts share such a pattern exactly if they are at most that many edits apart.
+    """
+    cases = _spread(rows).select("*", F.lit(0).alias("pattern"), F.col(column).alias("rest"))
+    for _ in range(wildcards):
+        # An even place lies before a character, and an odd one on it.
+        place = F.col("place")
+        kept, rest = F.left("rest", (place / 2).cast("int")), F.substr("rest", ((place + 3) / 2).cast("int"))
+        placed = cases.withColumn("place", F.explode(F.sequence(F.lit(0), 2 * F.length("rest"))))
+        cases = placed.withColumns({"pattern": F.xxhash64("pattern", kept), "rest": rest})
+    return cases.select(*rows.columns, F.xxhash64("pattern", "rest").alias("pattern"))
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """A few bytes of text become many rows, so they are spread out first."""
+    return rows.repartition(shuffle_partitions(rows), *rows.columns)
 
 
 def _signatures(rows: DataFrame, column: str, growths: Sequence[int]) -> DataFrame:
@@ -46,8 +95,7 @@ def _signatures(rows: DataFrame, column: str, growths: Sequence[int]) -> DataFra
         for first, second in combinations(range(_PIECES), 2)
         for first_growth, second_growth in product(growths, repeat=2)
     )
-    # A few bytes of text become many rows, so they are spread out first.
-    cases = rows.repartition(shuffle_partitions(rows), *rows.columns).select(
+    cases = _spread(rows).select(
         "*",
         F.length(column).alias("size"),
         F.inline(F.expr(f"array({damages})")).alias("first", "second", "shift", "growth"),
@@ -61,5 +109,5 @@ def _signatures(rows: DataFrame, column: str, growths: Sequence[int]) -> DataFra
     before = F.left(column, start(first))
     between = F.substring(column, start(first + 1) + F.col("shift") + 1, start(second) - start(first + 1))
     after = F.right(column, length - start(second + 1))
-    signature = F.xxhash64(length, first, second, before, between, after)
-    return cases.where(length >= 0).select(*rows.columns, signature.alias("signature"))
+    signature = F.xxhash64(length, before, between, after)
+    return cases.where(length >= 0).select(*rows.columns, signature.alias("signature")).distinct()

@@ -3,17 +3,24 @@
 import re
 from collections import Counter
 from random import Random
+from unittest.mock import patch
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from casemill.operators import joins, spelling
 from casemill.operators.joins import join_on, spread_join
 from casemill.operators.ordering import SLICE, number_rows, slice_groups
 from casemill.plans.monitoring import jobs as monitoring
 from casemill.plans.reports import jobs as reports
+from casemill.plans.semantic import serving
 from casemill.plans.semantic.views import caseload_view
 from casemill.plans.silver import jobs as silver
 from casemill.session import configured
+from casemill.sources import store
 from tests.support import AS_IF_LARGE, final_plan, frame, rows_of
 
 ROWS = 60_000
@@ -82,6 +89,55 @@ def test_scans_read_only_the_columns_and_months_that_are_needed(spark, small_dat
     assert "ReadSchema: struct<agency_id:bigint,case_count:bigint,report_month:string>" in plan
 
 
+@pytest.fixture
+def hot_data(spark, small_data, tmp_path, many_partitions):
+    """The sample tables, with a third of each staged one being copies of a single row."""
+    for name in ("eligibility_staged", "timeliness_staged", "county_reference", "eligibility_bronze", "name_corrections"):
+        rows = pq.read_table(f"{small_data}/{name}.parquet")
+        governed = rows.filter(pc.field("region_code") == "01") if name == "timeliness_staged" else rows
+        copies = governed.take(pa.repeat(0, len(rows) // 2 if name.endswith("staged") else 0))
+        pq.write_table(pa.concat_tables([rows, copies]), tmp_path / f"{name}.parquet")
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield str(tmp_path)
+
+
+def test_later_filters_reach_the_scans_through_a_salted_join(spark, hot_data):
+    by_month = final_plan(serving.caseload(spark, hot_data).where("reporting_month = '2024-03'"))
+    assert "_first_salt" in by_month and "EqualTo(report_month,2024-03)" in by_month
+    by_type = final_plan(reports.applications_annual_kpi(spark, hot_data))
+    assert "_first_salt" in by_type and "EqualTo(processing_type,Applications)" in by_type
+
+
+@pytest.mark.parametrize(
+    "job",
+    [reports.research_dataset_export, reports.county_growth_ranking, reports.dashboard_extract_refresh, silver.silver_eligibility_publish],
+    ids=lambda job: job.__name__,
+)
+def test_no_sample_for_hot_keys_repeats_a_join(spark, hot_data, job):
+    with patch.object(joins, "_hot_keys", wraps=joins._hot_keys) as sampling:
+        job(spark, hot_data)
+    plans = [call.args[0]._jdf.queryExecution().optimizedPlan().toString() for call in sampling.call_args_list]
+    assert plans and not any("Join" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("job", [reports.top_counties_by_cases, reports.county_growth_ranking], ids=lambda job: job.__name__)
+def test_county_rankings_join_the_facts_once(spark, hot_data, job):
+    with patch.object(store, "write_parquet", wraps=store.write_parquet) as writing:
+        computed = [job(spark, hot_data), *(call.args[0] for call in writing.call_args_list)]
+    assert sum(any("eligibility_staged" in file for file in rows.inputFiles()) for rows in computed) == 1
+
+
+def test_names_with_a_common_prefix_are_never_paired_off(spark, many_partitions):
+    names = spark.range(4000).selectExpr("id % 2 = 0 AS listed", "1 AS scope", "format_string('NORTH VALLEY DISTRICT %06d', id) AS name")
+    joined = []
+    with patch.object(spelling, "spread_join", lambda *args: joined.append(spread_join(*args)) or joined[-1]):
+        found = spelling.nearest_spelling(names.where("NOT listed"), names.where("listed"), ["scope"], "name")
+    assert rows_of(found.groupBy("edit_distance").count()) == [(1, 2000)]
+    for rows in joined:
+        tasks = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(tasks) < 60 * 2000 and max(tasks, default=0) < 10 * 2000
+
+
 def test_a_query_for_a_period_reads_only_those_months_of_trusted_gold(spark, gold):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(caseload_view(gold.star).where("quarter = 'Q1'"))
