@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemill.functions.logic import mapped
 from casemill.functions.text import strip
 from casemill.operators.combine import union_all
 from casemill.operators.conversion import convert
@@ -22,10 +23,31 @@ from casemill.schemas import BRONZE, SILVER
 from casemill.session import concurrently
 from casemill.sources.store import Table, new_release, scratch_copy, write_json
 from casemill.sources.tables import read_path, read_tables
-from casemill.vocabulary import ELIGIBILITY, FAIL, PASS, TIMELINESS, require_dataset
+from casemill.vocabulary import ELIGIBILITY, FAIL, PASS, TIMELINESS, WORKBOOK, require_dataset
 
 TYPE_CONVERSION = "TYPE_CONVERSION"
 
+RULE_MESSAGES = {
+    "NOT_EMPTY": "No county row is left after cleaning.",
+    "WORKBOOK_LAYOUT": "A workbook departs from the report's layout; the part `workbooks` says how.",
+    TYPE_CONVERSION: "A count is not whole, or an amount or percentage cannot be read.",
+    "COUNTY_NAME_REQUIRED": "A row names no county.",
+    "REPORT_MONTH_REQUIRED": "A row has no month of the form YYYY-MM.",
+    "REQUIRED_NUMERIC_FIELDS": "Cases, individuals or payments are missing.",
+    "NON_NEGATIVE_VALUES": "Cases, individuals or payments are negative.",
+    "VALID_REPORTING_ENTITY": "A name is not on the agency's county list.",
+    "REQUIRED_FIELDS": "The type, region, month, file or a count is missing.",
+    "SOURCE_PERCENT_WARNING": "No percentage is printed, so the counts cannot be held against it.",
+    "NON_NEGATIVE_COUNTS": "A count is negative.",
+    "COUNT_RELATIONSHIP": "More cases are timely than were disposed.",
+    "ZERO_DENOMINATOR": "Cases are timely although none was disposed.",
+    "PROCESSING_TYPE": "The type is neither Applications nor Redeterminations.",
+    "REGION_WARNING": "A reporting unit is no region. It is published, but will not reach Gold.",
+    "PERCENT_RECONCILIATION": "The printed percentage differs from timely over disposed.",
+    "GRAIN_UNIQUENESS": "A region is reported more than once for a month and type.",
+    TOTAL_RECONCILIATION: "A printed TOTAL is not the sum of its details; the part `totals` says which.",
+}
+
 
 class Published(NamedTuple):
     """The Silver table after a run, and what the gate made of each agency."""
@@ -53,43 +75,65 @@ def publish_silver(
     if restore_months:
         bronze = with_restored_months(bronze)
     if dataset == TIMELINESS:
-        return publish_processing(bronze, silver_path, report_path, program)
+        return publish_processing(bronze, silver_path, report_path, program, bronze_path)
     if data_dir is None:
         raise ValueError("Caseload rows need the folder that holds name_corrections and county_reference")
     lookups = read_tables(spark, data_dir, "name_corrections", "county_reference")
-    return publish_caseload(bronze, *lookups, silver_path, report_path)
+    return publish_caseload(bronze, *lookups, silver_path, report_path, bronze_path)
 
 
 def publish_caseload(
-    bronze: DataFrame, corrections: DataFrame, counties: DataFrame, silver_path: str, report_path: str
+    bronze: DataFrame,
+    corrections: DataFrame,
+    counties: DataFrame,
+    silver_path: str,
+    report_path: str,
+    bronze_path: str | None = None,
 ) -> Published:
-    """Publish caseload rows. The report, `agencies`, holds rule results and counts of removed rows."""
+    """Publish caseload rows. The report, `agencies`, holds the paths, rule results and counts of removed rows."""
     trimmed = caseload.county_rows(bronze).withColumns({name: strip(name) for name in ("report_month", "county_name")})
     with scratch_copy(convert(caseload.correct_names(trimmed, corrections), caseload.CONVERSIONS)) as rows:
         with new_release(bronze.sparkSession, report_path) as folder:
-            report = write_json(_caseload_report(bronze, rows, counties), f"{folder}/agencies")
+            report = _write_report(_caseload_report(bronze, rows, counties), bronze_path, silver_path, folder)
         return _publish(ELIGIBILITY, rows, report, silver_path)
 
 
-def publish_processing(bronze: DataFrame, silver_path: str, report_path: str, program: str = "") -> Published:
+def publish_processing(
+    bronze: DataFrame, silver_path: str, report_path: str, program: str = "", bronze_path: str | None = None
+) -> Published:
     """Publish processing rows.
 
-    The report has three parts: `agencies` with rule results and warnings, `workbooks` with the
-    state of each layout, and `totals` with each section's printed TOTAL beside its details.
+    The report has four parts: `agencies` with the paths, rule results and warnings, `workbooks` with
+    the state of each layout, `printed_totals` with every TOTAL row as text, and `totals` with each
+    section's TOTAL beside the sum of its details.
     """
-    spark = bronze.sparkSession
-    with scratch_copy(sections.typed(sections.mark_rows(bronze, program))) as marked:
+    spark, is_total = bronze.sparkSession, F.col("role") == sections.TOTAL
+    rows = sections.mark_rows(bronze, program).withColumn("printed", F.when(is_total, F.struct(*sections.TEXT_COLUMNS)))
+    with scratch_copy(sections.typed(rows)) as marked:
         details = marked.where(F.col("role") == sections.DETAIL)
+        printed = marked.where(is_total).select(*WORKBOOK, "row_idx", "reporting_month", "processing_type", "printed.*")
         with new_release(spark, report_path) as folder:
-            workbooks, totals = concurrently(
+            workbooks, totals, _ = concurrently(
                 spark,
                 lambda: write_json(sections.workbook_structure(marked), f"{folder}/workbooks"),
                 lambda: write_json(sections.reconcile_totals(marked), f"{folder}/totals"),
+                lambda: write_json(printed, f"{folder}/printed_totals"),
             )
-            report = write_json(_processing_report(details, workbooks, totals), f"{folder}/agencies")
+            report = _write_report(_processing_report(details, workbooks, totals), bronze_path, silver_path, folder)
         return _publish(TIMELINESS, details, report, silver_path)
 
 
+def _write_report(report: DataFrame, bronze_path: str | None, silver_path: str, folder: str) -> DataFrame:
+    """Store the agencies' entries so that each stands alone: with its paths, and a message for each finding."""
+
+    def explained(result: Column) -> Column:
+        return result.withField("message", F.when(result["failed_rows"] > 0, mapped(result["rule"], RULE_MESSAGES)))
+
+    paths = {"bronze_path": bronze_path, "silver_path": silver_path, "report_path": folder}
+    columns = {name: F.lit(path).cast("string") for name, path in paths.items()}
+    return write_json(report.withColumns({"rules": F.transform("rules", explained), **columns}), f"{folder}/agencies")
+
+
 def _caseload_report(bronze: DataFrame, cleaned: DataFrame, counties: DataFrame) -> DataFrame:
     rows, rules = validate(cleaned, counties)
     rules = [RowRule(TYPE_CONVERSION, F.col("error_columns") != ""), *rules]
@@ -131,8 +175,8 @@ def _report(rows: DataFrame, rules: list[Rule], structure: DataFrame, structure_
 
 
 def _publish(dataset: str, rows: DataFrame, report: DataFrame, silver_path: str) -> Published:
-    table = Table(rows.sparkSession, silver_path, SILVER[dataset])
+    table = Table(rows.sparkSession, silver_path, SILVER[dataset], bucket_by=["agency_id"])
     passed, blocked = (report.where(F.col("status") == status).select("agency_id") for status in (PASS, FAIL))
     fresh = spread_join(rows.select(*table.schema.names), passed, ["agency_id"], "left_semi")
-    kept = spread_join(table.read(), passed, ["agency_id"], "left_anti")
-    return Published(table.overwrite(fresh.unionByName(kept)), GateOutcome(f"{dataset} Silver", report, blocked))
+    table.merge(passed, lambda stored, _: fresh.unionByName(spread_join(stored, passed, ["agency_id"], "left_anti")))
+    return Published(table.read(), GateOutcome(f"{dataset} Silver", report, blocked))

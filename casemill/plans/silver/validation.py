@@ -114,7 +114,7 @@ def processing_rules(columns: Collection[str]) -> list[Rule]:
 
 def rule_rows(summary: DataFrame) -> DataFrame:
     """A summary or stored report as one row per agency and rule."""
-    return summary.select("agency_id", F.inline("rules"))
+    return summary.select("agency_id", F.inline("rules")).drop("message")
 
 
 def quarantine(rows: DataFrame, path: str, counties: DataFrame | None = None) -> DataFrame:

@@ -5,22 +5,29 @@ from pyspark.sql import functions as F
 
 from casemill.functions.months import utc_now
 from casemill.functions.ratios import money_total
+from casemill.operators.combine import greatest_per_key
 from casemill.operators.joins import spread_join
-from casemill.schemas import MONEY, STAGED, retyped
+from casemill.schemas import MONEY, STAGED, WIDE_COUNT, retyped
 from casemill.sources.feeds import Feed, consume
 from casemill.sources.filesystem import Folder
-from casemill.sources.store import Table
+from casemill.sources.store import Table, materialized
 from casemill.vocabulary import ELIGIBILITY, WORKBOOK, require_dataset
 
 LOADED = {dataset: retyped(schema, avg_payment_per_case=MONEY) for dataset, schema in STAGED.items()}
 
 
 def stage(silver: DataFrame, dataset: str, staged_path: str) -> None:
-    """Add the Silver rows of workbooks that are not staged yet, stamped with the present time."""
+    """Add the Silver rows of workbooks that are new or differ from their last load, stamped with the present time."""
     require_dataset(dataset)
     spark, schema = silver.sparkSession, STAGED[dataset]
     if Folder(spark, staged_path).names():
-        silver = spread_join(silver, spark.read.schema(schema).parquet(staged_path), WORKBOOK, "left_anti")
+        # A sum of row hashes does not depend on the order of the rows.
+        row = F.to_json(F.struct(*(name for name in schema.names if name != "loaded_at")))
+        digest = F.sum(F.xxhash64(row).cast(WIDE_COUNT)).alias("digest")
+        loads = spark.read.schema(schema).parquet(staged_path).groupBy(*WORKBOOK, "loaded_at").agg(digest)
+        last = greatest_per_key(loads, WORKBOOK, ["loaded_at", "digest"])
+        changed = silver.groupBy(*WORKBOOK).agg(digest).join(last, [*WORKBOOK, "digest"], "left_anti")
+        silver = spread_join(silver, materialized(changed), WORKBOOK, "left_semi")
     silver.withColumn("loaded_at", utc_now()).select(*schema.names).write.parquet(staged_path, mode="append")
 
 

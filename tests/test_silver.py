@@ -11,7 +11,9 @@ from casemill import schemas
 from casemill.plans.gate import GateError
 from casemill.plans.silver import warehouse
 from casemill.plans.silver.history import CaseloadHistory, ProcessingHistory
-from casemill.plans.silver.publish import publish_caseload, publish_processing, publish_silver
+from casemill.plans.silver.publish import RULE_MESSAGES, publish_caseload, publish_processing, publish_silver
+from casemill.plans.silver.sections import TEXT_COLUMNS
+from casemill.plans.silver.validation import caseload_rules
 from casemill.sources.store import current_release
 from tests.sample_reports import APPLICATIONS, REDETERMINATIONS, report_rows
 from tests.support import caseload_row, county_list, frame, processing_row, rows_of, stopped_before_commit, values_of
@@ -78,6 +80,17 @@ def test_processing_is_published_despite_warnings_and_wrong_totals_but_not_failu
     assert rows_of(totals, "processing_type", "total_disposed") == [("Applications", None), ("Redeterminations", 81)]
 
 
+def test_the_report_stands_alone_with_its_paths_messages_and_printed_totals(spark, out):
+    rows = report_rows([*APPLICATIONS[:2], "TOTAL|1,0x|38|38.00%", *REDETERMINATIONS[:2]])
+    frame(spark, schemas.TIMELINESS_BRONZE, rows).write.parquet(f"{out}/bronze")
+    publish_silver(spark, "timeliness", f"{out}/bronze", f"{out}/silver", f"{out}/report")
+    entry, folder = stored_report(spark, f"{out}/report")[1], current_release(spark, f"{out}/report")
+    assert [entry[f"{name}_path"] for name in ("bronze", "silver", "report")] == [f"{out}/bronze", f"{out}/silver", folder]
+    assert [rule["rule"] for rule in entry["rules"] if rule["message"]] == ["WORKBOOK_LAYOUT"]
+    assert {rule["rule"] for rule in entry["rules"]} | {rule.name for rule in caseload_rules([])} < RULE_MESSAGES.keys()
+    assert rows_of(spark.read.json(f"{folder}/printed_totals"), *TEXT_COLUMNS) == [("TOTAL", "1,0x", "38", "38.00%")]
+
+
 def test_lost_months_can_be_restored_from_file_names(spark, out):
     rows = report_rows(APPLICATIONS + REDETERMINATIONS, name="times_2024_03.xlsx", month=None)
     frame(spark, schemas.TIMELINESS_BRONZE, rows).drop("report_month").write.parquet(f"{out}/bronze")
@@ -139,3 +152,9 @@ def test_each_workbook_is_staged_and_loaded_once_also_after_a_stop(spark, out):
     assert load() == load() == [Decimal("1.01")]
     stage(1.005, float("inf"))
     assert load() == [Decimal("1.01"), None]
+
+
+def test_a_correction_is_staged_under_its_old_name_even_if_it_is_taken_back(spark, out):
+    for cases in (1, 2, 2, 1):
+        warehouse.stage(frame(spark, schemas.ELIGIBILITY_SILVER, [caseload_row(case_count=cases)]), "eligibility", out)
+    assert [cases for _, cases in rows_of(spark.read.parquet(out), "loaded_at", "case_count")] == [1, 2, 1]
