@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.functions.logic import stacked, verdict
@@ -15,10 +15,12 @@ from casemill.operators.joins import spread_join
 from casemill.plans.gate import GateOutcome
 from casemill.plans.gold import facts
 from casemill.plans.gold.coverage import unresolved_members
-from casemill.plans.gold.star import Sources, Star, build_star, release_star
+from casemill.plans.gold.star import Sources, Star, build_star, read_star, release_star
 from casemill.session import concurrently
-from casemill.sources.store import write_report
-from casemill.vocabulary import ELIGIBILITY, FAIL, PROCESSING_ROWS_PER_MONTH, PROCESSING_TYPES
+from casemill.sources.store import current_release, write_report
+from casemill.vocabulary import COMBINED_REGION_KEY, ELIGIBILITY, FAIL, PROCESSING_ROWS_PER_MONTH, PROCESSING_TYPES
+
+_RESULTS = "agency_id long, check_name string, violations long, status string"
 
 
 class TrustedGold(NamedTuple):
@@ -32,25 +34,46 @@ def publish_gold(sources: Sources, gold_dir: str) -> TrustedGold:
     """Build a `candidate` star, store its `acceptance` results, and release what passed as `trusted`."""
     candidate = build_star(sources, f"{gold_dir}/candidate")
     gate = accept(candidate, sources, f"{gold_dir}/acceptance")
-    passed = {
-        name: spread_join(rows, gate.blocked, ["agency_id"], "left_anti") if "agency_id" in rows.columns else rows
-        for name, rows in candidate.items()
-    }
+    passed = without_blocked(candidate, gate)
     return TrustedGold(release_star(sources.counties.sparkSession, passed, trusted_path(gold_dir)), gate)
 
 
+def read_gold(spark: SparkSession, gold_dir: str) -> TrustedGold:
+    """What `publish_gold` last stored."""
+    results = spark.read.schema(_RESULTS).json(current_release(spark, f"{gold_dir}/acceptance"))
+    return TrustedGold(read_star(spark, trusted_path(gold_dir)), _outcome(results))
+
+
 def trusted_path(gold_dir: str) -> str:
     return f"{gold_dir}/trusted"
 
 
+def without_blocked(star: Star, gate: GateOutcome) -> Star:
+    return {
+        name: spread_join(rows, gate.blocked, ["agency_id"], "left_anti") if "agency_id" in rows.columns else rows
+        for name, rows in star.items()
+    }
+
+
 def accept(star: Star, sources: Sources, report_path: str) -> GateOutcome:
-    """Judge each agency and store the results. Broken keys are a fault of the build, and raise."""
-    report, _ = concurrently(
+    """Judge each agency and store the results, and beside them the `unresolved_facts`.
+
+    Other broken keys are a fault of the build, and raise.
+    """
+    report, *_ = concurrently(
         sources.counties.sparkSession,
         lambda: write_report(acceptance_checks(star, sources), report_path),
+        lambda: write_report(unresolved_facts(star), f"{report_path}_unresolved"),
         lambda: assert_sound_keys(star),
     )
-    return GateOutcome("Gold", report, report.where(F.col("status") == FAIL).select("agency_id").distinct())
+    return _outcome(report)
+
+
+def unresolved_facts(star: Star) -> DataFrame:
+    """How many facts for the combined region each agency has that lacks a county list, and so all regions."""
+    combined = star["fact_processing"].where(F.col("region_key") == COMBINED_REGION_KEY)
+    counted = combined.groupBy("agency_id", "region_key").agg(F.count("*").alias("fact_rows"))
+    return counted.join(star["dim_region"], ["agency_id", "region_key"], "left_anti")
 
 
 def acceptance_checks(star: Star, sources: Sources) -> DataFrame:
@@ -137,6 +160,10 @@ def publication_summary(gold: TrustedGold) -> DataFrame:
     )
 
 
+def _outcome(results: DataFrame) -> GateOutcome:
+    return GateOutcome("Gold", results, results.where(F.col("status") == FAIL).select("agency_id").distinct())
+
+
 def _county_figures(dim_county: DataFrame) -> DataFrame:
     incomplete = F.isnull("county_fips") | F.isnull("region_key")
     return _cells(dim_county, ["agency_id", "county_fips"], incomplete=incomplete).agg(

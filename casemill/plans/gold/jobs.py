@@ -6,8 +6,10 @@ from casemill.operators.combine import differing_rows, labelled
 from casemill.operators.expectations import run_expectations
 from casemill.plans.gold import acceptance, coverage, facts, mart, reconciliation
 from casemill.plans.gold.county_edits import CountyDimension, orphaned_facts
-from casemill.plans.gold.star import Sources, build_star, read_star
+from casemill.plans.gold.restatements import RestatedGold, monthly_summary
+from casemill.plans.gold.star import Sources, build_star
 from casemill.session import work_folder
+from casemill.sources.feeds import in_order_of_arrival
 from casemill.sources.tables import read_table, read_tables
 from casemill.vocabulary import CASELOAD_MEASURES, ELIGIBILITY, PROCESSING_MEASURES, TIMELINESS
 
@@ -20,6 +22,17 @@ def gold_star_build(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return acceptance.publication_summary(gold)
 
 
+def restated_gold_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, increments: int = 2
+) -> DataFrame:
+    """Apply the staged loads as they arrived and refresh Gold each time, so that corrections replace old figures."""
+    staged, restated = Sources.staged(spark, data_dir), RestatedGold(spark, work_folder(spark, out_dir))
+    arrivals = (in_order_of_arrival(loads, "loaded_at", increments) for loads in (staged.eligibility, staged.timeliness))
+    for eligibility, timeliness in zip(*arrivals):
+        gold = restated.refresh(Sources(eligibility, timeliness, staged.counties))
+    return monthly_summary(gold, restated.current(staged.counties), staged)
+
+
 def gold_acceptance_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build a candidate star and count each agency's violations, without publishing anything."""
     sources, out_dir = Sources.staged(spark, data_dir), work_folder(spark, out_dir)
@@ -37,14 +50,11 @@ def processing_mart_build_and_test(spark: SparkSession, data_dir: str, out_dir:
 def mart_gold_comparison(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Count per table the rows in which a fresh processing mart and trusted Gold differ.
 
-    Without a `gold_dir`, Gold is published anew, and the difference is what its gate holds back.
+    Without a `gold_dir`, Gold is published anew. Rows that its gate holds back are counted apart.
     """
     sources = Sources.staged(spark, data_dir)
-    if gold_dir:
-        gold = read_star(spark, acceptance.trusted_path(gold_dir))
-    else:
-        gold = acceptance.publish_gold(sources, work_folder(spark)).star
-    return reconciliation.compare_builds(mart.build_mart(sources, work_folder(spark)), gold, ("mart", "gold"))
+    gold = acceptance.read_gold(spark, gold_dir) if gold_dir else acceptance.publish_gold(sources, work_folder(spark))
+    return mart.compare_with_gold(mart.build_mart(sources, work_folder(spark)), gold)
 
 
 def gold_dim_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,13 @@
 """The processing mart: a separate build of the processing tables, with tests declared on them."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from casemill.operators.combine import labelled
 from casemill.operators.expectations import Expectation, no_row, not_null, relationship, unique, unique_grain
 from casemill.plans.gold import facts
+from casemill.plans.gold.acceptance import TrustedGold, without_blocked
+from casemill.plans.gold.reconciliation import compare_builds
 from casemill.plans.gold.star import PROCESSING_MART, Sources, Star, build_star
 from casemill.vocabulary import PROCESSING_MEASURES
 
@@ -16,6 +22,18 @@ def build_mart(sources: Sources, path: str) -> Star:
     return build_star(sources._replace(timeliness=staging), path, PROCESSING_MART)
 
 
+def compare_with_gold(mart: Star, gold: TrustedGold) -> DataFrame:
+    """Per table, the rows that only the mart or only Gold has, which are both zero exactly if they agree.
+
+    The mart has no gate. Its rows of blocked agencies are counted apart, as `held_back_rows`.
+    """
+    agencies = labelled("model", {name: rows for name, rows in mart.items() if "agency_id" in rows.columns})
+    blocked = agencies.groupBy("model", "agency_id").count().join(gold.gate.blocked, "agency_id")
+    held_back = blocked.groupBy("model").agg(F.sum("count").alias("held_back_rows"))
+    differences = compare_builds(without_blocked(mart, gold.gate), gold.star, ("mart", "gold"))
+    return differences.join(held_back, "model", "left").fillna(0)
+
+
 def mart_tests() -> list[Expectation]:
     agency = ["agency_id"]
     return [

@@ -9,9 +9,11 @@ from casemill import schemas
 from casemill.operators.expectations import ExpectationError
 from casemill.plans.gold import acceptance
 from casemill.plans.gold.county_edits import CountyDimension
-from casemill.plans.gold.mart import build_mart
-from casemill.plans.gold.reconciliation import compare_builds, differing_cells
-from casemill.plans.gold.star import read_star
+from casemill.plans.gold.mart import build_mart, compare_with_gold
+from casemill.plans.gold.reconciliation import differing_cells
+from casemill.plans.gold.restatements import RestatedGold
+from casemill.plans.gold.star import build_star, read_star
+from casemill.sources.store import current_release
 from tests.support import county_list, frame, processing_row, rows_of, stopped_before_commit, values_of
 
 
@@ -55,9 +57,12 @@ def test_broken_keys_are_a_fault_of_the_build(gold):
     ]
 
 
-def test_the_mart_differs_from_gold_only_by_the_blocked_agency(spark, sources, gold, out):
-    differences = compare_builds(gold.star, build_mart(sources, out), ("gold", "mart"))
-    assert rows_of(differences) == [("dim_month", 0, 0), ("dim_region", 0, 2), ("fact_processing", 0, 1)]
+def test_the_mart_differs_from_gold_only_by_the_blocked_agency(spark, sources, gold, gold_dir, out):
+    mart, stored = build_mart(sources, out), acceptance.read_gold(spark, gold_dir)
+    agreeing = [("dim_month", 0, 0, 0), ("dim_region", 0, 0, 2)]
+    assert rows_of(compare_with_gold(mart, stored)) == [*agreeing, ("fact_processing", 0, 0, 1)]
+    mart["fact_processing"] = mart["fact_processing"].replace(3, 99, "region_key")
+    assert rows_of(compare_with_gold(mart, stored)) == [*agreeing, ("fact_processing", 2, 2, 1)]
     assert "source_percent" not in spark.table("stg_timeliness").columns
 
 
@@ -87,3 +92,28 @@ def test_county_keys_survive_edits_and_are_never_reused(spark, out):
     dimension.apply(changes((4, "000", "retire", None), (5, "999", "retire", None)))
     dimension.apply(changes((6, "004", "upsert", "Yew")))
     assert counties() == [(1, "001", "Ashe"), (2, "002", "Oak"), (4, "004", "Yew")]
+
+
+def test_a_restated_month_replaces_its_figures_and_the_agency_stays_published(spark, sources, out):
+    later = {"loaded_at": F.expr("loaded_at + INTERVAL 1 DAY")}
+    corrections = sources._replace(
+        eligibility=sources.eligibility.where("county_name = 'County 01'").withColumns({**later, "case_count": F.lit(7).cast("long")}),
+        timeliness=sources.timeliness.withColumns({**later, "timely_count": F.col("disposed_count")}),
+    )
+    restated = RestatedGold(spark, out)
+    restated.refresh(sources)
+    with stopped_before_commit("trusted"):
+        restated.refresh(corrections)
+    assert set(values_of(acceptance.read_gold(spark, out).star["fact_caseload"], "case_count")) == {4}
+
+    gold = restated.refresh(corrections)
+    assert values_of(gold.gate.blocked, "agency_id") == [1]
+    assert values_of(gold.star["fact_caseload"], "case_count") == [4] * 10 + [7]
+    assert values_of(gold.star["fact_processing"], "timely_count") == [100] * 20
+
+
+def test_combined_region_facts_without_a_county_list_are_reported_and_stop_nothing(spark, sources, out):
+    unlisted = sources._replace(counties=sources.counties.where("agency_id = 1"))
+    acceptance.accept(build_star(unlisted, f"{out}/star"), unlisted, f"{out}/acceptance")
+    report = spark.read.json(current_release(spark, f"{out}/acceptance_unresolved"))
+    assert rows_of(report, "agency_id", "region_key", "fact_rows") == [(2, 12, 2)]
