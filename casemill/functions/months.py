@@ -66,6 +66,11 @@ def month_in_file_name(name: Column | str) -> Column:
     return _named_month(name, r"[^0-9]++")
 
 
+def month_in_title(title: Column | str) -> Column:
+    """The leftmost month that is written out in full, as in March 2024."""
+    return _named_month(title, " ", "|".join(MONTH_NAMES))
+
+
 def month_in_path(path: Column | str) -> Column:
     """The widest reading, to restore lost lineage: 2024-03 or 2024_03, else a name as in mar2024."""
     numeric = F.regexp_substr(path, F.lit(r"(?:19|20)[0-9]{2}[-_](?:0[1-9]|1[0-2])"))
@@ -107,8 +112,8 @@ def months_of_year(year: int) -> list[str]:
     return month_range(f"{year:04d}-01", f"{year:04d}-12")
 
 
-def _named_month(text: Column | str, separator: str) -> Column:
-    pattern = rf"(?i)({_ANY_ABBREVIATION}){separator}([0-9]{{4}})"
+def _named_month(text: Column | str, separator: str, names: str = _ANY_ABBREVIATION) -> Column:
+    pattern = rf"(?i)({names}){separator}([0-9]{{4}})"
     number = _number_of_name(F.lower(F.regexp_extract(text, pattern, 1)))
     return F.concat(F.regexp_extract(text, pattern, 2), F.lit("-"), F.lpad(number.cast("string"), 2, "0"))
 

@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from casemill.plans.bronze.ingest import bronze_table, ingest_sheets
 from casemill.plans.gold.star import CASELOAD_MART, PROCESSING_MART, Sources, Star, build_star, read_star
 from casemill.plans.silver.publish import publish_silver
 from casemill.schemas import SILVER
+from casemill.sources.landing import CSV
 from casemill.sources.tables import read_path, read_table
 from casemill.vocabulary import ELIGIBILITY
 
@@ -26,9 +28,15 @@ class BatchOutcome(NamedTuple):
 
 
 def run_batch(
-    files: DataFrame, dataset: str, data_dir: str, out_dir: str, run_id: str | None = None, program: str = ""
+    files: DataFrame,
+    dataset: str,
+    data_dir: str,
+    out_dir: str,
+    run_id: str | None = None,
+    program: str = "",
+    formats: Collection[str] = (CSV,),
 ) -> BatchOutcome:
-    """Take sheets whose `content` is CSV text to Gold, with the county list and corrections of `data_dir`.
+    """Take delivered files of the given formats to Gold, with the county list and corrections of `data_dir`.
 
     Called again with the `run_id` of a stopped run, it goes on after the last finished stage.
     """
@@ -37,7 +45,7 @@ def run_batch(
     silver_path, report_path, gold_path = (f"{out_dir}/{dataset}_{name}" for name in ("silver", "report", "gold"))
 
     def bronze() -> dict:
-        return {"rejected_files": ingest_sheets(files, dataset, out_dir, program).rejected.count()}
+        return {"rejected_files": ingest_sheets(files, dataset, out_dir, formats, program).rejected.count()}
 
     def silver() -> dict:
         published = publish_silver(spark, dataset, bronze_path, silver_path, report_path, data_dir, program)

@@ -9,6 +9,7 @@ from casemill.operators.combine import repeated_keys
 from casemill.operators.joins import flag_matches
 from casemill.operators.sizes import measured
 from casemill.schemas import COUNTY_REFERENCE
+from casemill.sources.landing import NO_AGENCY
 from casemill.sources.store import Table, new_release, scratch_copy, write_parquet
 from casemill.vocabulary import COUNTY_REGIONS
 
@@ -21,10 +22,11 @@ WRONG_HEADER = "WRONG_HEADER"
 def list_lines(files: DataFrame) -> DataFrame:
     """One row per record of each file. A file that cannot be read has one row with its `rejection`."""
     has_header = all_of(csv_text.cell_at("header", at) == header for at, header in enumerate(HEADERS))
+    faults = {NO_AGENCY: F.isnull("agency_id"), WRONG_HEADER: ~holds(has_header)}
     records = F.posexplode_outer(F.when(F.col("rejection").isNull(), csv_text.records("content")))
     return (
         files.withColumn("header", csv_text.cells(csv_text.record_at("content", 0)))
-        .withColumn("rejection", F.coalesce("rejection", first_label({WRONG_HEADER: ~holds(has_header)})))
+        .withColumn("rejection", F.coalesce("rejection", first_label(faults)))
         .select("file_id", "agency_id", "file_name", "rejection", records.alias("row_idx", "record"))
     )
 

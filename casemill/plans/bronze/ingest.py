@@ -1,20 +1,22 @@
 """Ingesting a landing folder into Bronze tables, with a report of the files turned away."""
 
 from collections.abc import Collection
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.functions.logic import first_label
-from casemill.functions.months import month_in_file_name
 from casemill.operators.combine import union_all
 from casemill.plans.bronze import sheets
+from casemill.plans.bronze.grids import workbook_lines
 from casemill.schemas import BRONZE, INT, LONG, TEXT, declare
-from casemill.sources.landing import CSV, XLS, XLSX, is_delivery, read_landing_folder
+from casemill.session import work_folder
+from casemill.sources.landing import CSV, XLS, XLSX, is_delivery, read_landing_folder, restore_landing_folder
 from casemill.sources.store import Table, scratch_copy, write_report
 from casemill.sources.tables import read_table
-from casemill.sources.workbooks import UNREADABLE, sheet_cells, sheets_as_csv
+from casemill.sources.workbooks import UNREADABLE, sheet_cells
 from casemill.vocabulary import require_dataset
 
 ALL_FORMATS = (CSV, XLS, XLSX)
@@ -48,18 +50,17 @@ def archived_sheets(spark: SparkSession, data_dir: str, *datasets: str) -> DataF
     return read_table(spark, data_dir, "landed_files").where(F.col("dataset").isin(*datasets) & is_delivery(CSV))
 
 
-def as_text(files: DataFrame, formats: Collection[str] = ALL_FORMATS, program: str = "") -> DataFrame:
-    """Binary deliveries of the given formats as CSV text, so that one parser serves them all."""
-    if not formats or not set(formats) <= set(ALL_FORMATS):
-        raise ValueError(f"Expected some of the formats {', '.join(ALL_FORMATS)}, got {formats!r}")
-    texts = []
-    if CSV in formats:
-        text = F.col("content").cast("string")
-        rejection = first_label({UNREADABLE: ~F.is_valid_utf8(text)})
-        texts.append(files.where(is_delivery(CSV)).withColumns({"rejection": rejection, "content": text}))
-    if excel := [extension for extension in formats if extension != CSV]:
-        texts.append(sheets_as_csv(files.where(is_delivery(*excel)), program))
-    return union_all(*texts)
+def redelivered(archive: DataFrame, extension: str, dataset: str | None = None) -> DataFrame:
+    """The archived deliveries of one format, unpacked into a new landing folder and read from there."""
+    spark, landing = archive.sparkSession, work_folder(archive.sparkSession)
+    restore_landing_folder(archive.where(is_delivery(extension)), landing, [dataset] if dataset else [])
+    return read_landing_folder(spark, landing, dataset)
+
+
+def as_text(files: DataFrame) -> DataFrame:
+    """Files with their `content` as text, and with a `rejection` if it is not UTF-8."""
+    text = F.col("content").cast("string")
+    return files.withColumns({"rejection": first_label({UNREADABLE: ~F.is_valid_utf8(text)}), "content": text})
 
 
 def ingest_folder(
@@ -70,26 +71,34 @@ def ingest_folder(
     formats: Collection[str] = ALL_FORMATS,
     program: str = "",
 ) -> Ingested:
-    """Rebuild a dataset's Bronze table from its landing folder."""
+    """Rebuild a dataset's Bronze table from its landing folder. Lock files and other formats are skipped."""
     require_dataset(dataset)
-    files = as_text(read_landing_folder(spark, landing_dir, dataset), formats, program)
-    return ingest_sheets(files, dataset, bronze_dir, program)
+    files = read_landing_folder(spark, landing_dir, dataset, is_delivery(*formats))
+    return ingest_sheets(files, dataset, bronze_dir, formats, program)
 
 
-def ingest_sheets(files: DataFrame, dataset: str, bronze_dir: str, program: str = "") -> Ingested:
-    """Rebuild a dataset's Bronze table from files whose `content` is CSV text."""
-    table = bronze_table(files.sparkSession, bronze_dir, dataset)
-    with scratch_copy(sheets.sheet_lines(files.where(F.col("dataset") == dataset), program)) as lines:
-        rejected = write_report(sheets.rejected_files(lines), f"{bronze_dir}/{dataset}_rejected")
-        return Ingested(table.overwrite(sheets.bronze_rows(lines, dataset)), rejected)
+def ingest_sheets(
+    files: DataFrame, dataset: str, bronze_dir: str, formats: Collection[str] = ALL_FORMATS, program: str = ""
+) -> Ingested:
+    """Rebuild a dataset's Bronze table from its files of the given formats."""
+    if not formats or not set(formats) <= set(ALL_FORMATS):
+        raise ValueError(f"Expected some of the formats {', '.join(ALL_FORMATS)}, got {formats!r}")
+    table, files = bronze_table(files.sparkSession, bronze_dir, dataset), files.where(F.col("dataset") == dataset)
+    with ExitStack() as scratch:
+        lines = []
+        if CSV in formats:
+            texts = as_text(files.where(is_delivery(CSV)))
+            lines.append(scratch.enter_context(scratch_copy(sheets.sheet_lines(texts, program))))
+        if excel := [extension for extension in formats if extension != CSV]:
+            with scratch_copy(sheet_cells(sheets.admitted(files.where(is_delivery(*excel))), program)) as cells:
+                lines.append(scratch.enter_context(scratch_copy(workbook_lines(cells, program))))
+        rejected = write_report(union_all(*map(sheets.rejected_files, lines)), f"{bronze_dir}/{dataset}_rejected")
+        return Ingested(table.overwrite(union_all(*(sheets.bronze_rows(part, dataset) for part in lines))), rejected)
 
 
 def ingest_workbook_cells(workbooks: DataFrame, bronze_dir: str) -> Ingested:
     """Rebuild the Bronze table that keeps every cell of each workbook's data sheet where it stood."""
     table = Table(workbooks.sparkSession, f"{bronze_dir}/workbook_cells", WORKBOOK_CELLS, "report_month")
-    dated, month = workbooks.withColumn("report_month", month_in_file_name("file_name")), F.col("report_month")
-    undated = dated.where(month.isNull()).drop("content").withColumn("rejection", F.lit(sheets.NO_MONTH))
-    with scratch_copy(sheet_cells(dated.where(month.isNotNull()))) as cells:
-        report = sheets.rejected_files(union_all(cells, undated))
-        rejected = write_report(report, f"{bronze_dir}/workbook_cells_rejected")
+    with scratch_copy(sheet_cells(sheets.admitted(workbooks))) as cells:
+        rejected = write_report(sheets.rejected_files(cells), f"{bronze_dir}/workbook_cells_rejected")
         return Ingested(table.overwrite(cells.where(F.isnotnull("row_idx")).select(*_CELL_COLUMNS)), rejected)

@@ -1,11 +1,12 @@
 """Looking at landed files before they are loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions import csv_text
 from casemill.functions.logic import any_of, first_label, mapped
-from casemill.functions.months import month_in_file_name
+from casemill.functions.months import is_valid_month, month_in_file_name, month_in_title
+from casemill.functions.text import strip
 from casemill.operators.joins import spread_join
 from casemill.operators.sizes import measured
 from casemill.plans.bronze.sheets import HEADER_ROW, NO_MONTH, header_texts
@@ -18,6 +19,9 @@ REPORT_MARKERS = ("TIMELINESS", "APPLICATIONS", "REDETERMINATIONS")
 HEADER_WORDS = ("REGION", "DISPOSED", "TIMELY", "PERCENT")
 MIN_HEADER_WORDS = 3
 
+# A record that starts with this cell states a month in its second.
+PERIOD_LABEL = "Period"
+
 
 def inventory(files: DataFrame) -> DataFrame:
     """Each file's month, size and readiness, and in `copy_of` the first file with the same content."""
@@ -93,3 +97,29 @@ def detect_kind(files: DataFrame) -> DataFrame:
         .withColumn("is_timeliness", F.col("has_marker") & (F.col("header_tokens") >= MIN_HEADER_WORDS))
         .withColumn("misfiled", F.col("is_timeliness") != (F.col("dataset") == TIMELINESS))
     )
+
+
+def crosscheck_months(files: DataFrame) -> DataFrame:
+    """Each file's `name_month`, the earliest month of its title and Period lines, and how they compare."""
+
+    def period(cells: Column) -> Column:
+        label, month = strip(F.get(cells, 0)), strip(F.get(cells, 1))
+        return F.when((label == PERIOD_LABEL) & is_valid_month(month), month)
+
+    content = F.ifnull("content", F.lit(""))
+    title = month_in_title(F.get(csv_text.cells(csv_text.record_at(content, 0)), 0))
+    # The cheap search spares nearly all records from being split into cells.
+    labelled = F.filter(csv_text.records(content), lambda record: record.contains(PERIOD_LABEL))
+    stated = F.array_distinct(F.array_compact(F.array_append(F.transform(F.transform(labelled, csv_text.cells), period), title)))
+    statuses = {
+        "NOT_STATED": F.size("stated") == 0,
+        "CONFLICTING": F.size("stated") > 1,
+        "NO_NAME_MONTH": F.isnull("name_month"),
+        "MISMATCH": F.col("name_month") != F.col("sheet_month"),
+    }
+    return (
+        files.select("file_id", "agency_id", "dataset", "file_name", stated.alias("stated"))
+        .withColumns({"name_month": month_in_file_name("file_name"), "sheet_month": F.array_min("stated")})
+        .withColumn("status", first_label(statuses, otherwise="MATCH"))
+        .drop("stated")
+    )

@@ -1,13 +1,12 @@
 """Bronze jobs. The ingestions unpack the archived deliveries into a landing folder and read that."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casemill.operators.combine import labelled
 from casemill.operators.profile import profile_text_columns
 from casemill.plans.bronze import county_lists, ingest, inspection, profiling, sheets
 from casemill.session import work_folder
-from casemill.sources.landing import CSV, XLS, XLSX, is_delivery, read_landing_folder, restore_landing_folder
+from casemill.sources.landing import CSV, XLS, XLSX
 from casemill.sources.store import write_report
 from casemill.sources.tables import read_table, read_tables
 from casemill.vocabulary import COUNTY_LIST, ELIGIBILITY, REPORT_DATASETS, TIMELINESS
@@ -15,28 +14,26 @@ from casemill.vocabulary import COUNTY_LIST, ELIGIBILITY, REPORT_DATASETS, TIMEL
 
 def bronze_eligibility_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load caseload sheets into Bronze, without their titles and footers but otherwise as received."""
-    landing = _restore(spark, data_dir, ELIGIBILITY)
-    return ingest.ingest_folder(spark, ELIGIBILITY, landing, work_folder(spark, out_dir), [CSV]).rows
+    files = _landed(spark, data_dir, ELIGIBILITY)
+    return ingest.ingest_sheets(files, ELIGIBILITY, work_folder(spark, out_dir), [CSV]).rows
 
 
 def bronze_timeliness_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load processing reports into Bronze as grids of cells that remember their row order."""
-    landing = _restore(spark, data_dir, TIMELINESS)
-    return ingest.ingest_folder(spark, TIMELINESS, landing, work_folder(spark, out_dir), [CSV]).rows
+    files = _landed(spark, data_dir, TIMELINESS)
+    return ingest.ingest_sheets(files, TIMELINESS, work_folder(spark, out_dir), [CSV]).rows
 
 
 def excel_workbook_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the data sheet of each .xlsx workbook into Bronze, cell by cell."""
-    landing = work_folder(spark)
-    restore_landing_folder(read_table(spark, data_dir, "excel_workbooks"), landing)
-    workbooks = read_landing_folder(spark, landing).where(is_delivery(XLSX))
+    workbooks = ingest.redelivered(read_table(spark, data_dir, "excel_workbooks"), XLSX)
     return ingest.ingest_workbook_cells(workbooks, work_folder(spark, out_dir)).rows
 
 
 def excel_timeliness_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load processing reports that came as Excel workbooks into the same Bronze grid as those in CSV."""
-    workbooks = read_table(spark, data_dir, "excel_workbooks").where(F.col("dataset") == TIMELINESS)
-    return ingest.ingest_sheets(ingest.as_text(workbooks, [XLS, XLSX]), TIMELINESS, work_folder(spark, out_dir)).rows
+    workbooks = read_table(spark, data_dir, "excel_workbooks")
+    return ingest.ingest_sheets(workbooks, TIMELINESS, work_folder(spark, out_dir), [XLS, XLSX]).rows
 
 
 def rejected_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +43,8 @@ def rejected_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_reference_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load delivered county lists, publishing sound records and keeping the rest for review."""
-    files = read_landing_folder(spark, _restore(spark, data_dir, COUNTY_LIST), COUNTY_LIST)
-    return county_lists.load_county_lists(ingest.as_text(files, [CSV]), work_folder(spark, out_dir))
+    files = _landed(spark, data_dir, COUNTY_LIST)
+    return county_lists.load_county_lists(ingest.as_text(files), work_folder(spark, out_dir))
 
 
 def landed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +62,11 @@ def workbook_kind_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.detect_kind(read_table(spark, data_dir, "landed_files"))
 
 
+def report_month_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the month in each report's file name against the months that the sheet itself states."""
+    return inspection.crosscheck_months(ingest.archived_sheets(spark, data_dir, *REPORT_DATASETS))
+
+
 def report_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out from file names the months that Bronze rows have lost."""
     bronze = {dataset: read_table(spark, data_dir, f"{dataset}_bronze") for dataset in REPORT_DATASETS}
@@ -83,8 +85,5 @@ def bronze_column_profile(spark: SparkSession, data_dir: str, out_dir: str | Non
     return write_report(profile, f"{work_folder(spark, out_dir)}/bronze_profile")
 
 
-def _restore(spark: SparkSession, data_dir: str, dataset: str) -> str:
-    landing = work_folder(spark)
-    archive = read_table(spark, data_dir, "landed_files").where(F.col("dataset") == dataset)
-    restore_landing_folder(archive, landing, [dataset])
-    return landing
+def _landed(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    return ingest.redelivered(ingest.archived_sheets(spark, data_dir, dataset), CSV, dataset)

@@ -13,6 +13,7 @@ from casemill.functions import csv_text
 from casemill.functions.logic import first_label
 from casemill.functions.months import month_in_file_name
 from casemill.functions.text import collapse_space
+from casemill.sources.landing import NO_AGENCY
 from casemill.vocabulary import ELIGIBILITY, REPORT_CELLS, SHEET_COLUMNS, sheet_headers
 
 FILE_COLUMNS = ("file_id", "agency_id", "dataset", "file_name", "report_month")
@@ -32,53 +33,59 @@ def header_texts(record: Column) -> Column:
     return F.transform(csv_text.cells(record), collapse_space)
 
 
+def admitted(files: DataFrame) -> DataFrame:
+    """Add the `report_month` of each file's name, and a `rejection` if it has no month or no agency."""
+    faults = first_label({NO_AGENCY: F.isnull("agency_id"), NO_MONTH: F.isnull("report_month")})
+    dated = files.withColumn("report_month", month_in_file_name("file_name"))
+    return dated.withColumn("rejection", F.coalesce("rejection", faults) if "rejection" in files.columns else faults)
+
+
+def first_data_row() -> Column:
+    return F.when(F.col("dataset") == ELIGIBILITY, HEADER_ROW + 1).otherwise(0)
+
+
+def layout_faults(size: Column, end: Column) -> dict[str, Column]:
+    """The reasons to reject a sheet of `size` rows, of which the first `end` reach through its data."""
+    return {NO_HEADER: size < first_data_row(), NO_RECORDS: size == 0, NO_STATE_TOTAL: end == 0}
+
+
 def sheet_lines(files: DataFrame, program: str = "") -> DataFrame:
     """The lines of files whose `content` is CSV text. A `rejection` that a file already has stands.
 
     A caseload sheet gives those from below its header through State Total, with the `positions` of
     its columns, which may come in any order. A processing report gives all of its lines.
     """
-    is_caseload, size = F.col("dataset") == ELIGIBILITY, F.zeroifnull(F.array_size("records"))
-    start, end = F.when(is_caseload, HEADER_ROW + 1).otherwise(0), F.col("end")
-    rejection = first_label(
-        {
-            NO_MONTH: F.isnull("report_month"),
-            NO_HEADER: is_caseload & (size <= HEADER_ROW),
-            NO_RECORDS: size == 0,
-            NO_STATE_TOTAL: end == 0,
-        }
-    )
+    start, end, size = first_data_row(), F.col("end"), F.zeroifnull(F.array_size("records"))
     body = F.when(F.isnull("rejection"), F.slice("records", start + 1, end - start))
-    dated = files.withColumn("report_month", month_in_file_name("file_name"))
     return (
-        _with_caseload_columns(dated.withColumn("records", csv_text.records("content")), program)
+        _with_caseload_columns(admitted(files).withColumn("records", csv_text.records("content")), program)
         .withColumn("end", _end_of_data())
-        .withColumn("rejection", F.coalesce("rejection", rejection) if "rejection" in files.columns else rejection)
+        .withColumn("rejection", F.coalesce("rejection", first_label(layout_faults(size, end))))
         .select(*FILE_COLUMNS, "rejection", "positions", F.posexplode_outer(body).alias("row_idx", "record"))
         .withColumn("row_idx", F.col("row_idx") + start)
     )
 
 
 def bronze_rows(lines: DataFrame, dataset: str) -> DataFrame:
-    """Lines as Bronze rows, their cells as received.
+    """Lines as Bronze rows, their cells as received. Lines from workbooks bring their `cells` in order.
 
     Caseload rows have the ten standard columns, null where empty or absent. Processing rows have
     their first four cells, empty text where empty or absent.
     """
+    positions = {column: at for at, column in enumerate(SHEET_COLUMNS)}
+    lines = lines.where(F.col("row_idx").isNotNull())
+    if "cells" not in lines.columns:
+        lines, positions = lines.withColumn("cells", csv_text.cells("record")), F.col("positions")
     if dataset == ELIGIBILITY:
-        cells = {column: csv_text.cell_at("cells", F.col("positions")[column]) for column in SHEET_COLUMNS}
+        cells = {column: csv_text.cell_at("cells", positions[column]) for column in SHEET_COLUMNS}
     else:
         cells = {name: F.ifnull(F.get("cells", at), F.lit("")) for at, name in enumerate(REPORT_CELLS)}
-    return (
-        lines.where(F.col("row_idx").isNotNull())
-        .withColumn("cells", csv_text.cells("record"))
-        .select(
-            "agency_id",
-            F.col("file_name").alias("source_file"),
-            "row_idx",
-            "report_month",
-            *(cell.alias(name) for name, cell in cells.items()),
-        )
+    return lines.select(
+        "agency_id",
+        F.col("file_name").alias("source_file"),
+        "row_idx",
+        "report_month",
+        *(cell.alias(name) for name, cell in cells.items()),
     )
 
 

@@ -1,27 +1,42 @@
-"""The landing folder, where agencies deliver their files: `<landing>/<dataset>/<agency_id>/<name>`.
+"""The landing folder, where agencies deliver their files: `<landing>/<dataset>/<agency_id>/.../<name>`.
 
-A name may carry its delivery number, as in `file-17--caseload-may-2025.csv`; the rest is then
-percent-encoded, so that any original name fits. Other files are numbered by a hash of their path.
+Folders below the agency's, such as one for each year, mean nothing. A name may carry its delivery
+number, as in `file-17--caseload-may-2025.csv`; the rest is then percent-encoded. A name that is too
+long for this lies in `file-17.name`, beside `file-17--`. Other files are numbered by a hash of their path.
+
+Spark's readers list files on one machine and skip those that are empty or start with `_` or `.`, and it
+has no writer for single named files. So tasks list, read and write through pyarrow, which must be
+able to reach the file system.
 """
 
 import re
 from collections.abc import Iterable, Iterator
-from urllib.parse import quote
+from functools import partial
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.functions.logic import any_of
-from casemill.session import listing_in_one_wave
+from casemill.session import ship_package
 from casemill.sources.filesystem import Folder
 
 CSV = ".csv"
 XLS = ".xls"
 XLSX = ".xlsx"
 
-_NUMBERED_NAME = r"(?s)\Afile-(-?[0-9]+)--(.*)"
+# The reason to reject a file that lies in no agency's folder.
+NO_AGENCY = "NO_AGENCY"
+
+_NUMBERED_NAME = re.compile(r"file-(-?[0-9]+)--(.*)", re.DOTALL)
+_LONG_NAME = re.compile(r"file-(-?[0-9]+)\.name")
+_MAX_NAME_BYTES = 200
+
+_ENTRIES = pa.schema({"path": pa.string(), "is_file": pa.bool_(), "number": pa.string(), "file_name": pa.string()})
+_ENTRY_COLUMNS = "path string, is_file boolean, number string, file_name string"
+_BYTES_PER_BATCH = 8 << 20
 
 
 def is_lock_file() -> Column:
@@ -34,60 +49,107 @@ def is_delivery(*extensions: str) -> Column:
     return any_of(F.col("file_name").endswith(extension) for extension in extensions) & ~is_lock_file()
 
 
-def read_landing_folder(spark: SparkSession, landing_dir: str, dataset: str | None = None) -> DataFrame:
-    """One row per file of a dataset, or of all: file_id, agency_id, dataset, file_name, binary content."""
-    folder = f"{landing_dir}/{dataset}" if dataset else landing_dir
-    with listing_in_one_wave(spark):
-        scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    filled = scan.select(_place(F.col("_metadata.file_path")).alias("place"), "content")
-    # Spark lists files of no bytes but gives no row for them, and an empty delivery must be reported.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    empty = listed.select(_place(F.col("uri")).alias("place")).join(filled, "place", "left_anti")
-    files = filled.unionByName(empty.withColumn("content", F.lit(b"")))
-
-    folder_name, agency, name = (F.split_part("place", F.lit("/"), F.lit(part)) for part in (1, 2, 3))
-    number = F.regexp_extract(name, _NUMBERED_NAME, 1)
-    original = F.try_url_decode(F.regexp_extract(name, _NUMBERED_NAME, 2))
-    return files.select(
-        F.coalesce(F.when(number != "", number.try_cast("long")), F.xxhash64("place")).alias("file_id"),
-        F.coalesce(
-            agency.try_cast("long"), F.raise_error(F.concat("place", F.lit(" is not in an agency's folder")))
-        ).alias("agency_id"),
-        folder_name.alias("dataset"),
-        F.coalesce(F.when(number != "", original), name).alias("file_name"),
-        "content",
+def read_landing_folder(
+    spark: SparkSession, landing_dir: str, dataset: str | None = None, wanted: Column | None = None
+) -> DataFrame:
+    """One row per file of a dataset, or of all: file_id, agency_id, dataset, file_name, binary content.
+
+    Only the `wanted` files are opened. The agency_id is null for a file outside the agencies' folders.
+    """
+    ship_package(spark)
+    landing, tasks = Folder(spark, landing_dir), spark.sparkContext.defaultParallelism
+    system, root = _open(landing)
+    if not landing.has(dataset or ""):
+        raise FileNotFoundError(f"There is no folder {landing_dir}/{dataset or ''}")
+    top = F.lit(f"{root}/{dataset}" if dataset else root)
+    entries = spark.range(1, numPartitions=1).select(top.alias("path"), F.lit(False).alias("is_file"))
+    # The entries are dealt out anew after each level, so that a large agency's files are read by all tasks.
+    for recursive in (False, True) if dataset else (False, False, True):
+        entries = entries.mapInArrow(partial(_list_folders, system, recursive), _ENTRY_COLUMNS).repartition(tasks, "path")
+
+    place = F.substr("path", F.lit(len(root) + 2))
+    folders = F.split(place, "/", 3)
+    files = entries.select(
+        F.coalesce(F.col("number").try_cast("long"), F.xxhash64(place)).alias("file_id"),
+        F.when(F.size(folders) == 3, folders[1].try_cast("long")).alias("agency_id"),
+        folders[0].alias("dataset"),
+        "file_name",
+        "path",
     )
+    columns = "file_id long, agency_id long, dataset string, file_name string, content binary"
+    return (files if wanted is None else files.where(wanted)).mapInArrow(partial(_read_files, system), columns)
 
 
 def restore_landing_folder(archive: DataFrame, landing_dir: str, datasets: Iterable[str] = ()) -> None:
     """Unpack a table of archived deliveries into a landing folder, to ingest them again.
 
-    The folders of `datasets` are made even if the archive holds no file for them. Spark has no
-    writer for single named files, so tasks write through pyarrow, which must reach the file system.
+    The folders of `datasets` are made even if the archive holds no file for them.
     """
-    uri = Folder(archive.sparkSession, landing_dir).uri()
-    system, root = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    ship_package(archive.sparkSession)
+    system, root = _open(Folder(archive.sparkSession, landing_dir))
     for folder in (root, *(f"{root}/{dataset}" for dataset in datasets)):
         system.create_dir(folder)
+    files = archive.select("file_id", "agency_id", "dataset", "file_name", F.col("content").cast("binary"))
+    files.mapInArrow(partial(_write_files, system, root), "file_id long").write.format("noop").mode("append").save()
 
-    def encoded(name: str) -> str:
-        return re.sub(r"[%+/:\x00-\x1f]", lambda unsafe: quote(unsafe[0], safe=""), name)
-
-    # A task that is run again writes the same bytes to the same names.
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file in batch.to_pylist():
-                folder = f"{root}/{encoded(file['dataset'])}/{file['agency_id']}"
-                system.create_dir(folder)
-                path = f"{folder}/file-{file['file_id']}--{encoded(file['file_name'])}"
-                with system.open_output_stream(path, compression=None) as stream:
-                    stream.write(file["content"] or b"")
-            yield batch.select(["file_id"])
 
-    files = archive.select("file_id", "agency_id", "dataset", "file_name", F.col("content").cast("binary"))
-    files.mapInArrow(write_files, "file_id long").write.format("noop").mode("append").save()
+def _open(folder: Folder) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", folder.uri()))
+
 
+def _list_folders(system: FileSystem, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by what it holds. Files pass through."""
 
-def _place(uri: Column) -> Column:
-    """`<dataset>/<agency_id>/<name>` of a file's URI, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -3), F.lit("+"), F.lit("%2B")))
+    def entries(folder: str) -> Iterator[dict]:
+        for found in system.get_file_info(FileSelector(folder, recursive=recursive)):
+            entry = {"path": found.path, "is_file": found.is_file, "file_name": found.base_name}
+            if found.is_file and (numbered := _NUMBERED_NAME.fullmatch(found.base_name)):
+                long_name = f"{found.path.removesuffix('--')}.name"
+                has_long_name = not numbered[2] and system.get_file_info(long_name).is_file
+                name = _read(system, long_name).decode() if has_long_name else unquote(numbered[2])
+                yield entry | {"number": numbered[1], "file_name": name}
+            elif not (_LONG_NAME.fullmatch(found.base_name) if found.is_file else recursive):
+                yield entry
+
+    for batch in batches:
+        for entry in batch.to_pylist():
+            yield pa.RecordBatch.from_pylist([entry] if entry["is_file"] else list(entries(entry["path"])), _ENTRIES)
+
+
+def _read_files(system: FileSystem, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        contents, size = [], 0
+        for end, path in enumerate(batch["path"].to_pylist(), 1):
+            contents.append(_read(system, path))
+            size += len(contents[-1])
+            if size >= _BYTES_PER_BATCH or end == len(batch):
+                files = batch[end - len(contents) : end].drop_columns("path")
+                yield files.append_column("content", pa.array(contents, pa.binary()))
+                contents, size = [], 0
+
+
+def _read(system: FileSystem, path: str) -> bytes:
+    with system.open_input_stream(path, compression=None) as stream:
+        return stream.read()
+
+
+def _write_files(system: FileSystem, root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task that is run again writes the same bytes to the same names."""
+
+    def encoded(name: str) -> str:
+        return re.sub(r"[%/:\x00-\x1f]", lambda unsafe: quote(unsafe[0], safe=""), name)
+
+    def write(path: str, content: bytes) -> None:
+        with system.open_output_stream(path, compression=None) as stream:
+            stream.write(content)
+
+    for batch in batches:
+        for file in batch.to_pylist():
+            folder = f"{root}/{encoded(file['dataset'])}/{file['agency_id']}"
+            system.create_dir(folder)
+            numbered, name = f"{folder}/file-{file['file_id']}", encoded(file["file_name"])
+            if len(name.encode()) > _MAX_NAME_BYTES:
+                write(f"{numbered}.name", file["file_name"].encode())
+                name = ""
+            write(f"{numbered}--{name}", file["content"] or b"")
+        yield batch.select(["file_id"])

@@ -5,120 +5,87 @@ right sheet; everything that is done with them happens in DataFrames. Workbooks
 `dataset` and binary `content`, and keep their other columns.
 """
 
-import csv
-import io
-import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 
 import pyarrow as pa
-from pyspark import cloudpickle
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import StructType
 
 from casemill.schemas import INT, TEXT, declare
+from casemill.session import ship_package
 from casemill.sources import xls, xlsx
-from casemill.vocabulary import ELIGIBILITY, caseload_sheet_name
+from casemill.vocabulary import CASH_AID, CASH_AID_SHEET, ELIGIBILITY, caseload_sheet_name
 
 UNREADABLE = "UNREADABLE"
 NO_DATA_SHEET = "NO_DATA_SHEET"
 
-# The size of an Excel sheet.
-_MAX_ROWS = 1_048_576
-_MAX_COLUMNS = 16_384
-
-_CELLS_PER_ROW = 50_000
-_BYTES_PER_BATCH = 1 << 20
-
+_CELLS_PER_BATCH = 50_000
 _CELL = declare(row_idx=INT, col_idx=INT, cell_text=TEXT)
 
-Cells = list[tuple[int, int, str]]
-
-# The decoders travel with the tasks, so that executors need no installed copy of this package.
-for _module in (xls, xlsx, sys.modules[__name__]):
-    cloudpickle.register_pickle_by_value(_module)
-
 
 def sheet_cells(workbooks: DataFrame, program: str = "") -> DataFrame:
     """One row per non-empty cell of each data sheet: sheet_name, row_idx, col_idx and cell_text.
 
-    A workbook that gives no cells has one row without a position, with its `rejection` if any.
+    A workbook that gives no cells has one row without a position. Workbooks come with a `rejection`:
+    where it is set they are not opened, and otherwise it tells if they cannot be read.
     """
+    ship_package(workbooks.sparkSession)
+    per_file = StructType([*workbooks.drop("content").schema, *declare(sheet_name=TEXT)]).toNullable()
+    return workbooks.mapInArrow(partial(_decode, to_arrow_schema(per_file), program), StructType([*per_file, *_CELL]))
 
-    def rows(sheet_name: str | None, cells: Cells) -> Iterator[dict]:
-        for start in range(0, max(len(cells), 1), _CELLS_PER_ROW):
-            yield {"sheet_name": sheet_name, "cells": cells[start : start + _CELLS_PER_ROW]}
-
-    decoded = _decode(workbooks, program, rows, sheet_name=TEXT, cells=ArrayType(_CELL))
-    return decoded.select("*", F.inline_outer("cells")).drop("cells")
-
-
-def sheets_as_csv(workbooks: DataFrame, program: str = "") -> DataFrame:
-    """One row per workbook with its data sheet as CSV text in `content`, or with a `rejection`."""
-
-    def rows(sheet_name: str | None, cells: Cells) -> Iterator[dict]:
-        yield {"content": _csv_text(cells)}
-
-    return _decode(workbooks, program, rows, content=TEXT)
 
+def _decode(per_file: pa.Schema, program: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    no_cell = pa.Table.from_pylist([{}], to_arrow_schema(_CELL))
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        cells = None
+        if not file["rejection"]:
+            file["rejection"], file["sheet_name"], cells = _read_data_sheet(file["content"] or b"", file["dataset"], program)
+        for batch in (cells or no_cell).to_batches(_CELLS_PER_BATCH):
+            repeated = [pa.repeat(pa.scalar(file.get(field.name), field.type), len(batch)) for field in per_file]
+            yield pa.record_batch([*repeated, *batch.columns], [*per_file.names, *_CELL.names])
 
-def _decode(
-    workbooks: DataFrame, program: str, make_rows: Callable[[str | None, Cells], Iterator[dict]], **columns: DataType
-) -> DataFrame:
-    """Replace each workbook's `content` by its `rejection` and the `columns` of the rows made from its sheet."""
-    schema = StructType([*workbooks.drop("content").schema, *declare(rejection=TEXT, **columns)])
-    arrow_schema = to_arrow_schema(schema)
-    data_sheets = {ELIGIBILITY: caseload_sheet_name(program)}
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, consumed = [], 0
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            content = file.pop("content") or b""
-            rejection, sheet_name, cells = _read_data_sheet(content, data_sheets.get(file["dataset"]))
-            rows += ({**file, "rejection": rejection, **row} for row in make_rows(sheet_name, cells))
-            consumed += len(content)
-            if consumed >= _BYTES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                rows, consumed = [], 0
-        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-    return workbooks.mapInArrow(decode, schema)
-
-
-def _read_data_sheet(content: bytes, wanted: str | None) -> tuple[str | None, str | None, Cells]:
-    """The rejection, if any, and the name and sorted non-empty cells of the data sheet."""
+def _read_data_sheet(content: bytes, dataset: str, program: str) -> tuple[str | None, str | None, pa.Table | None]:
+    """The rejection, if any, and the name and non-empty cells of the data sheet."""
     try:
         book = xls.XlsWorkbook(content) if content.startswith(xls.SIGNATURE) else xlsx.XlsxWorkbook(content)
-        sheet = _choose_sheet(book.sheet_names, wanted)
+        sheet = _choose_sheet(book.sheet_names, dataset, program)
         if sheet is None:
-            return NO_DATA_SHEET, None, []
-        cells = sorted(cell for cell in book.cells(sheet) if cell[2])
+            return NO_DATA_SHEET, None, None
+        return None, book.sheet_names[sheet], _final_cells(book.cells(sheet))
     except MemoryError:
         raise
     except Exception:
         # Damaged bytes can trip any layer of decoding, and one bad file must not stop the others.
-        return UNREADABLE, None, []
-    if not all(0 <= row < _MAX_ROWS and 0 <= column < _MAX_COLUMNS for row, column, _ in cells):
-        return UNREADABLE, None, []
-    return None, book.sheet_names[sheet], cells
+        return UNREADABLE, None, None
 
 
-def _choose_sheet(names: list[str], wanted: str | None) -> int | None:
-    """The last sheet of the wanted name in any case and spacing, or the only one; if none is wanted, the first."""
-    if names and (wanted is None or len(names) == 1):
-        return 0
-    return max((index for index, name in enumerate(names) if _squeezed(name) == _squeezed(wanted)), default=None)
+def _final_cells(cells: Iterator[tuple[int, int, str]]) -> pa.Table:
+    """Of several values for one position, the last counts.
 
+    Damage at a sheet's end rejects all of it, so its cells wait here, packed into Arrow as they come.
+    """
+    schema, batches = to_arrow_schema(_CELL), []
+    while chunk := list(islice(cells, _CELLS_PER_BATCH)):
+        batches.append(pa.record_batch(list(zip(*chunk)), schema=schema))
+    positions = pa.Table.from_batches(batches, schema).group_by(["row_idx", "col_idx"], use_threads=False)
+    final = positions.aggregate([("cell_text", "last")]).rename_columns(schema.names)
+    return final.filter(pc.not_equal(final["cell_text"], ""))
 
-def _squeezed(name: str) -> str:
-    return name.upper().replace(" ", "")
+
+def _choose_sheet(names: list[str], dataset: str, program: str) -> int | None:
+    """Cash aid has the first sheet whose name starts rightly, caseload the last of its name or the only one."""
+    if dataset == CASH_AID:
+        return next((at for at, name in enumerate(names) if name.strip().upper().startswith(CASH_AID_SHEET)), None)
+    if dataset == ELIGIBILITY and len(names) > 1:
+        wanted = _squeezed(caseload_sheet_name(program))
+        return max((at for at, name in enumerate(names) if _squeezed(name) == wanted), default=None)
+    return 0 if names else None
 
 
-def _csv_text(cells: Cells) -> str:
-    records = [[] for _ in range(cells[-1][0] + 1 if cells else 0)]
-    for row, column, text in cells:
-        records[row] += [""] * (column - len(records[row])) + [text]
-    output = io.StringIO()
-    csv.writer(output).writerows(records)
-    return output.getvalue()
+def _squeezed(name: str) -> str:
+    return name.upper().replace(" ", "")

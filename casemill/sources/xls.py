@@ -20,6 +20,7 @@ _LABEL = 0x0204
 _BOOL_ERR = 0x0205
 _STRING = 0x0207
 _RK = 0x027E
+_BOF = 0x0809
 
 # What a sheet shows for each error code.
 _ERRORS = {0: "#NULL!", 7: "#DIV/0!", 15: "#VALUE!", 23: "#REF!", 29: "#NAME?", 36: "#NUM!", 42: "#N/A"}
@@ -107,13 +108,15 @@ class _Record:
 
 
 def _records(stream: bytes, offset: int) -> Iterator[tuple[int, _Record]]:
-    kind, pieces = None, []
-    while kind != _EOF:
+    """The records of the substream at an offset, without those of charts and other substreams nested in it."""
+    kind, pieces, depth = None, [], 0
+    while kind != _EOF or depth > 0:
         following, size = struct.unpack_from("<HH", stream, offset)
         if following != _CONTINUE:
-            if pieces:
+            if depth == 1:
                 yield kind, _Record(pieces)
             kind, pieces = following, []
+            depth += (kind == _BOF) - (kind == _EOF)
         pieces.append(stream[offset + 4 : offset + 4 + size])
         offset += 4 + size
 

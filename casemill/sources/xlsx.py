@@ -32,6 +32,8 @@ class XlsxWorkbook:
                 value = cell.findtext("{*}v", "")
                 if cell.get("t") == "s" and value:
                     value = shared[int(value)]
+                elif cell.get("t") == "str":
+                    value = _unescaped(value)
                 elif (inline := cell.find("{*}is")) is not None:
                     value = _rich_text(inline)
                 yield row_idx, col_idx, value
@@ -54,9 +56,17 @@ class XlsxWorkbook:
 
 
 def _rich_text(item: ElementTree.Element) -> str:
-    """A string's runs joined, without phonetic guides, and with escapes such as _x000D_ decoded."""
-    text = "".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in item.iterfind(path))
-    return re.sub(r"_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text)
+    """A string's runs joined, without phonetic guides."""
+    return _unescaped("".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in item.iterfind(path)))
+
+
+def _unescaped(text: str) -> str:
+    """Decode escapes such as _x000D_. Each is one UTF-16 unit, so two may make a character."""
+
+    def decoded(escapes: re.Match) -> str:
+        return bytes.fromhex(re.sub("[_x]", "", escapes[0])).decode("utf-16-be", "replace")
+
+    return re.sub("(?:_x[0-9A-Fa-f]{4}_)+", decoded, text)
 
 
 def _column_index(address: str) -> int:

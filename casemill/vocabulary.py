@@ -3,6 +3,7 @@
 ELIGIBILITY = "eligibility"
 TIMELINESS = "timeliness"
 COUNTY_LIST = "reference"
+CASH_AID = "cash_aid"
 REPORT_DATASETS = (ELIGIBILITY, TIMELINESS)
 
 # The standard headers of a caseload sheet, in sheet order, and the columns they become.
@@ -66,6 +67,9 @@ AGENCY_MONTH = ("agency_id", "reporting_month")
 # The Bronze columns of a processing report.
 REPORT_CELLS = ("c0", "c1", "c2", "c3")
 
+# How the name of a cash-aid workbook's data sheet starts, in upper case.
+CASH_AID_SHEET = "RECIPIENTS"
+
 
 def sheet_headers(program: str = "") -> dict[str, str]:
     """The standard headers on sheets that put the program's name in them, as in 'Total XYZ Payments'."""

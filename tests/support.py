@@ -57,7 +57,7 @@ def processing_month(**changes) -> list[dict]:
     return [processing_row(region_code=region, processing_type=kind, **changes) for region, kind in pairs]
 
 
-def deliver(folder: Path, dataset: str, agency: int, files: dict[str, str | bytes]) -> str:
+def deliver(folder: Path, dataset: str, agency: int | str, files: dict[str, str | bytes]) -> str:
     """Put an agency's files in a landing folder under `folder`, and return that landing folder."""
     target = folder / "landing" / dataset / str(agency)
     target.mkdir(parents=True, exist_ok=True)

@@ -12,7 +12,8 @@ import pytest
 from casemill import schemas
 from casemill.plans.bronze import jobs
 from casemill.plans.bronze.county_lists import load_county_lists
-from casemill.plans.bronze.ingest import as_text, ingest_folder, ingest_workbook_cells
+from casemill.plans.bronze.ingest import as_text, ingest_folder, ingest_sheets, ingest_workbook_cells
+from casemill.plans.bronze.inspection import crosscheck_months
 from casemill.plans.specifications import specification
 from casemill.sources.landing import read_landing_folder, restore_landing_folder
 from casemill.sources.store import current_release
@@ -74,13 +75,58 @@ def test_each_rejected_file_is_reported_and_stops_no_other(spark, tmp_path, out)
     }
 
 
+def test_nested_hidden_long_and_misplaced_files_are_all_accounted_for(spark, tmp_path, out):
+    names = ["jan-2024.csv", "_mar-2024.csv", ".apr-2024.csv", "may-2024".ljust(246, "x") + ".csv"]
+    landing = deliver(tmp_path, "eligibility", 7, dict.fromkeys([*names, "x" * 246 + ".pdf"], SHEET_CSV))
+    for folder in ("7/2024/late", "inbox", ""):
+        deliver(tmp_path, "eligibility", folder, {"feb-2024.csv": SHEET_CSV})
+    ingested = ingest_folder(spark, "eligibility", landing, out, [".csv"])
+    assert rows_of(ingested.rows.where("row_idx = 2"), "agency_id", "source_file") == sorted(
+        (7, name) for name in [*names, "feb-2024.csv"]
+    )
+    assert rows_of(ingested.rejected, "agency_id", "rejection") == [(None, "NO_AGENCY")] * 2
+
+
+def test_a_far_cell_keeps_its_workbook(spark, tmp_path, out):
+    far = '<row r="2000000000"><c r="ZZZZZ2000000000"><v>1</v></c></row>'
+    landing = deliver(tmp_path, "eligibility", 1, {"may-2024.xlsx": xlsx_file([("Data", xlsx_rows(SHEET) + far)])})
+    assert ingest_folder(spark, "eligibility", landing, out, [".xlsx"]).rows.count() == 3
+    cells = ingest_workbook_cells(read_landing_folder(spark, landing), out).rows
+    assert rows_of(cells, "row_idx", "col_idx")[-1] == (1_999_999_999, 12_356_629)
+
+
+def test_a_chart_adds_no_cells_and_the_last_record_of_a_cell_counts(spark, out):
+    chart = record(0x0809, struct.pack("<HH12x", 0x0600, 0x0020)) + xls_labels([["777", "888"]]) + record(0x000A)
+    sheet = xls_labels([["Asp", "10"]]) + chart + xls_labels([["Ash"], ["Oak"]])
+    files = frame(spark, schemas.EXCEL_WORKBOOKS, [(1, 1, "timeliness", "may-2024.xls", None, xls_file([("Data", sheet)]))])
+    assert rows_of(ingest_sheets(files, "timeliness", out, [".xls"]).rows, "c0", "c1", "c2") == [("Ash", "10", ""), ("Oak", "", "")]
+
+
+def test_every_xlsx_escape_is_decoded():
+    rows = xlsx_rows([["O_x2019_Vel_xD83C__xdf32_ _x005F_x000D_"]]) + '<row><c t="str"><v>a_x0009_b</v></c></row>'
+    assert [text for *_, text in XlsxWorkbook(xlsx_file([("Data", rows)])).cells(0)] == ["O’Vel\U0001f332 _x000D_", "a\tb"]
+
+
+def test_the_month_of_a_name_is_held_against_those_in_the_sheet(spark):
+    sheets = {
+        "MATCH": ("may-2024.csv", '\ufeff"Cases, MAY 2024 (not June 2024)"\n Period ,2024-05\nPeriod,2024-13'),
+        "MISMATCH": ("may-2024.csv", "Title\nPeriod,2024-04"),
+        "CONFLICTING": ("may-2024.csv", "May 2024\nPeriod,2024-03"),
+        "NO_NAME_MONTH": ("latest.csv", "June 2024"),
+        "NOT_STATED": ("may-2024.csv", "Jun 2024,May 2024\nMay 2024\nperiod,2024-05"),
+    }
+    files = frame(spark, schemas.LANDED_FILES, [(at, 1, "timeliness", name, None, text) for at, (name, text) in enumerate(sheets.values())])
+    months = ["2024-05", "2024-04", "2024-03", "2024-06", None]
+    assert rows_of(crosscheck_months(files), "file_id", "sheet_month", "status") == list(zip(range(5), months, sheets))
+
+
 def test_unknown_datasets_are_refused(spark, out):
     with pytest.raises(ValueError, match="Unknown dataset"):
         ingest_folder(spark, "payroll", out, out)
 
 
 def test_restoring_a_landing_folder_keeps_any_name_and_content(spark, out):
-    names = ["_hidden.gz", ".dot", "a/b:c", "50% + 1 [x] {y}*.csv", "März\n", "file-9--x", "same", "same"]
+    names = ["_hidden.gz", ".dot", "a/b:c", "50% + 1 [x] {y}*.csv", "März\n", "file-9--x", "same", "same", "", "%" * 250, "é" * 5000]
     files = [(number, -3, "timeliness", name, name.encode() * number) for number, name in enumerate(names)]
     archive = frame(spark, "file_id long, agency_id long, dataset string, file_name string, content binary", files)
     restore_landing_folder(archive, out)
@@ -93,7 +139,7 @@ def test_only_sound_county_records_are_published(spark, tmp_path, out):
         "other.csv": "NAME,FIPS,REGION\nFir,010,01",
     }
     landed = read_landing_folder(spark, deliver(tmp_path, "reference", 1, files), "reference")
-    records = load_county_lists(as_text(landed, [".csv"]), out)
+    records = load_county_lists(as_text(landed), out)
     statuses = dict(rows_of(records, "row_idx", "status"))
     assert statuses == {1: "OK", 3: "BAD_REGION", 4: "DUPLICATE_FIPS", 5: "EXTRA_FIELD"}
     assert rows_of(read_table(spark, out, "county_reference")) == [(1, "Ash", "007", "01")]
