@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-_LAYERS = ("bronze", "silver", "gold", "semantic", "monitoring", "reports", "models", "batch")
+_LAYERS = ("bronze", "silver", "gold", "semantic", "monitoring", "reports", "models", "batch", "cash_aid")
 _MODULES = (*(f"casemill.plans.{layer}.jobs" for layer in _LAYERS), "casemill.streaming.jobs")
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from casemill.catalog import all_jobs
 from casemill.plans.batch.layers import run_batch
 from casemill.plans.bronze.county_lists import load_county_lists
-from casemill.plans.bronze.ingest import as_text, ingest_folder
-from casemill.plans.cash_aid.enrollment import SHEET_ROWS, publish_cash_aid
-from casemill.plans.gold.acceptance import publish_gold
+from casemill.plans.bronze.ingest import ALL_FORMATS, as_text, ingest_folder
+from casemill.plans.cash_aid.enrollment import publish_cash_aid
+from casemill.plans.cash_aid.sheets import ingest_cash_aid
+from casemill.plans.gold.restatements import RestatedGold
 from casemill.plans.gold.star import Sources
 from casemill.plans.monitoring.jobs import monitoring_health_run
 from casemill.plans.silver import warehouse
@@ -23,7 +24,7 @@ from casemill.plans.silver.publish import publish_silver
 from casemill.schemas import SILVER
 from casemill.session import build_session
 from casemill.sources.feeds import Feed
-from casemill.sources.landing import read_landing_folder
+from casemill.sources.landing import XLS, XLSX, is_delivery, read_landing_folder
 from casemill.sources.store import superseded_folders
 from casemill.sources.tables import read_path, read_table, table_path
 from casemill.streaming.alerts import FailureAlerts
@@ -31,7 +32,7 @@ from casemill.streaming.bronze import BronzeIngestion
 from casemill.streaming.caseload import LatestCaseload
 from casemill.streaming.consumers import follow
 from casemill.streaming.timeliness import TimelinessRates
-from casemill.vocabulary import COUNTY_LIST, FAIL, REPORT_DATASETS
+from casemill.vocabulary import CASH_AID, COUNTY_LIST, FAIL, REPORT_DATASETS
 
 EXIT_HELD_BACK = 3
 
@@ -53,7 +54,6 @@ ARGUMENTS = {
     "--bronze": {"required": True, "help": "path of the Bronze table"},
     "--silver": {"required": True, "help": "path of the Silver table"},
     "--report": {"required": True, "help": "path of the validation report"},
-    "--sheets": {"required": True, "help": "Parquet rows of cash-aid sheets"},
     "--feed": {"required": True, "help": "folder to which Parquet files are added"},
     "--month": {"required": True, "help": "the month to check, as YYYY-MM"},
     "--run-id": {"required": True, "type": int, "help": "repeat it to resume a stopped run"},
@@ -84,7 +84,8 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def counties(spark: SparkSession, args: Namespace) -> None:
     """Load the county lists of a landing folder."""
-    records = load_county_lists(as_text(read_landing_folder(spark, args.landing, COUNTY_LIST)), args.out)
+    files = read_landing_folder(spark, args.landing, COUNTY_LIST, is_delivery(*ALL_FORMATS))
+    records = load_county_lists(as_text(files), args.out)
     records.groupBy("status").count().show()
 
 
@@ -102,14 +103,14 @@ def stage(spark: SparkSession, args: Namespace) -> None:
 
 
 def gold(spark: SparkSession, args: Namespace) -> bool:
-    """Rebuild the star schema from the staged history and publish the agencies that pass."""
-    return publish_gold(Sources.staged(spark, args.data), args.out).gate.warn_if_blocked() > 0
+    """Rebuild the star schema from the latest staged loads and publish the agencies that pass."""
+    return RestatedGold(spark, args.out).refresh(Sources.staged(spark, args.data)).gate.warn_if_blocked() > 0
 
 
 def batch(spark: SparkSession, args: Namespace) -> bool:
     """Take a landing folder through Bronze, Silver and Gold."""
-    files = as_text(read_landing_folder(spark, args.landing, args.dataset), program=args.program)
-    outcome = run_batch(files, args.dataset, args.data, args.out, str(args.run_id), args.program)
+    files = read_landing_folder(spark, args.landing, args.dataset, is_delivery(*ALL_FORMATS))
+    outcome = run_batch(files, args.dataset, args.data, args.out, str(args.run_id), args.program, ALL_FORMATS)
     print(f"{outcome.rejected_files} files rejected, {outcome.blocked_agencies} agencies blocked")
     return outcome.blocked_agencies > 0
 
@@ -127,9 +128,12 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def cash_aid(spark: SparkSession, args: Namespace) -> None:
-    """Publish the county summary and monthly trend of the cash-aid program."""
-    sheets = read_path(spark, args.sheets, SHEET_ROWS)
-    publish_cash_aid(sheets, read_table(spark, args.data, "county_reference"), args.out)
+    """Ingest the cash-aid workbooks of a landing folder, and publish their county summary and monthly trend."""
+    listed = read_table(spark, args.data, "county_reference")
+    workbooks = read_landing_folder(spark, args.landing, CASH_AID, is_delivery(XLS, XLSX))
+    ingested = ingest_cash_aid(workbooks, listed, args.out)
+    publish_cash_aid(ingested.enrollment, listed, f"{args.out}/cash_aid_reports")
+    print(f"{ingested.rejected.count()} files rejected, {ingested.left_out.count()} sheet rows left out")
 
 
 def superseded(spark: SparkSession, args: Namespace) -> None:
@@ -148,7 +152,7 @@ COMMANDS = {
     batch: ("dataset", "--landing", "--data", "--out", "--run-id", "--program"),
     monitor: ("--data", "--out", "--month", "--run-id"),
     stream: ("stream", "--feed", "--out", "--files-per-batch", "--every"),
-    cash_aid: ("--sheets", "--data", "--out"),
+    cash_aid: ("--landing", "--data", "--out"),
     superseded: ("output",),
 }
 

@@ -1,114 +1,107 @@
-"""Cleaning cash-aid sheets and publishing their county summary and monthly trend.
-
-These sheets are cleaned leniently and without a gate. Their counts are estimates that carry
-hidden fractions, and spacer rows between the counties hold $0 instead of nothing.
-"""
+"""Reports on cash-aid enrollment: by county, by month, and beside food benefits."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.functions.logic import first_label, stacked
-from casemill.functions.months import month_in_path
+from casemill.functions.logic import first_label, holds
 from casemill.functions.ratios import money_total, quotient
-from casemill.functions.text import label_key, without
+from casemill.functions.text import label_key
 from casemill.operators.combine import greatest_per_key
-from casemill.plans.counties import flag_listed_counties
-from casemill.plans.silver.caseload import lenient_amount, lenient_count
-from casemill.schemas import INT, LONG, TEXT, conform, declare
+from casemill.operators.joins import spread_join
+from casemill.operators.sizes import measured
+from casemill.plans.counties import COUNTY, with_county_match
+from casemill.plans.silver.history import COUNTY_MONTH, has_county_month
 from casemill.session import concurrently
 from casemill.sources.store import new_release, write_parquet
 
-PROGRAMS = ("basic", "state")
-MEASURES = ("cases", "recipients", "payments")
-
-_FIGURES = [f"{program}_{measure}" for program in PROGRAMS for measure in MEASURES]
-_COUNTY = ["agency_id", "county_name"]
-
-SHEET_ROWS = declare(
-    agency_id=LONG,
-    source_file=TEXT,
-    row_idx=INT,
-    county_name=TEXT,
-    **dict.fromkeys(_FIGURES, TEXT),
-    required=("agency_id", "source_file", "row_idx"),
-)
+MEASURES = ("case_count", "recipient_count", "payments")
 
 
 class CashAid(NamedTuple):
     """The three published tables."""
 
-    enrollment: DataFrame
+    current: DataFrame
     county_summary: DataFrame
     monthly_trend: DataFrame
 
 
-def publish_cash_aid(sheets: DataFrame, counties: DataFrame, path: str) -> CashAid:
-    """Clean rows of the schema `SHEET_ROWS`, and release them together with both reports."""
-    spark = sheets.sparkSession
+def publish_cash_aid(enrollment: DataFrame, counties: DataFrame, path: str) -> CashAid:
+    """Release one row per county, month and sub-program together with both reports.
+
+    Where a county was reported twice, the last row of the file with the highest id counts.
+    """
+    spark = enrollment.sparkSession
+    latest = greatest_per_key(enrollment, [*COUNTY_MONTH, "sub_program"], ["file_id", "row_idx", *MEASURES])
     with new_release(spark, path) as folder:
-        enrollment = write_parquet(clean_enrollment(conform(sheets, SHEET_ROWS), counties), f"{folder}/enrollment")
+        current = write_parquet(latest, f"{folder}/current")
         reports = concurrently(
             spark,
-            lambda: write_parquet(county_summary(enrollment, counties), f"{folder}/county_summary"),
-            lambda: write_parquet(monthly_trend(enrollment), f"{folder}/monthly_trend"),
+            lambda: write_parquet(county_summary(current, counties), f"{folder}/county_summary"),
+            lambda: write_parquet(monthly_trend(current), f"{folder}/monthly_trend"),
         )
-    return CashAid(enrollment, *reports)
-
-
-def clean_enrollment(sheets: DataFrame, counties: DataFrame) -> DataFrame:
-    """One row per listed county, month and `program`. The month comes from the file name.
-
-    Where a month was sent twice, the last row of the file whose name sorts last counts.
-    """
-    dated = (
-        flag_listed_counties(sheets, counties)
-        .withColumns({"county_name": label_key("county_name"), "report_month": month_in_path("source_file")})
-        .where(F.col("is_listed") & F.isnotnull("report_month"))
-    )
-    figures = {
-        program: {
-            "cases": lenient_count(without(f"{program}_cases", ",")),
-            "recipients": lenient_count(without(f"{program}_recipients", ",")),
-            "payments": lenient_amount(f"{program}_payments"),
-        }
-        for program in PROGRAMS
-    }
-    key = [*_COUNTY, "report_month"]
-    return greatest_per_key(dated, key, ["source_file", "row_idx", *_FIGURES]).select(*key, stacked("program", figures))
+    return CashAid(current, *reports)
 
 
-def county_summary(enrollment: DataFrame, counties: DataFrame) -> DataFrame:
-    """Per listed county its average month over both programs, its payments, and whether it is served."""
+def county_summary(current: DataFrame, counties: DataFrame) -> DataFrame:
+    """Per listed county its average month over both sub-programs, its payments, and whether it is served."""
     summary = (
-        enrollment.groupBy(*_COUNTY, "report_month")
+        current.groupBy(*COUNTY_MONTH)
         .agg(*(F.sum(measure).alias(measure) for measure in MEASURES))
-        .groupBy(*_COUNTY)
+        .groupBy(*COUNTY)
         .agg(
             F.count("*").alias("month_count"),
-            F.avg("cases").alias("average_cases"),
-            F.avg("recipients").alias("average_recipients"),
+            F.avg("case_count").alias("average_cases"),
+            F.avg("recipient_count").alias("average_recipients"),
             money_total("payments").alias("total_payments"),
         )
     )
     coverage = {"NO_DATA": F.isnull("average_cases"), "SERVED": F.col("average_cases") > 0}
     return (
-        counties.select("agency_id", label_key("county_name").alias("county_name"))
-        .dropna()
-        .distinct()
-        .join(summary, _COUNTY, "left")
+        _listed(counties)
+        .join(summary, list(COUNTY), "left")
         .fillna(0, "month_count")
         .withColumn("coverage", first_label(coverage, otherwise="NO_CASES"))
     )
 
 
-def monthly_trend(enrollment: DataFrame) -> DataFrame:
-    """Per agency, month and program, the counties that reported and their totals."""
-    return enrollment.groupBy("agency_id", "report_month", "program").agg(
+def monthly_trend(current: DataFrame) -> DataFrame:
+    """Per agency, month and sub-program, the counties that reported and their totals."""
+    return current.groupBy("agency_id", "report_month", "sub_program").agg(
         F.count("*").alias("county_count"),
-        F.sum("cases").alias("total_cases"),
-        F.sum("recipients").alias("total_recipients"),
+        F.sum("case_count").alias("total_cases"),
+        F.sum("recipient_count").alias("total_recipients"),
         money_total("payments").alias("total_payments"),
-        quotient(F.sum("payments"), F.sum("cases")).alias("avg_payment_per_case"),
+        quotient(F.sum("payments"), F.sum("case_count")).alias("avg_payment_per_case"),
+    )
+
+
+def beside_food_benefits(enrollment: DataFrame, eligibility: DataFrame, counties: DataFrame) -> DataFrame:
+    """Both programs' cases for every listed county, in each month for which its agency sent cash-aid sheets.
+
+    Food cases are those of the county's latest load. A missing report is unknown, never zero.
+    """
+    months = measured(enrollment.select("agency_id", "report_month").distinct())
+    expected = spread_join(measured(_listed(counties)), months, ["agency_id"])
+    cash_cases = enrollment.groupBy(*COUNTY_MONTH).agg(F.sum("case_count").alias("cash_cases"))
+    loads = with_county_match(eligibility.where(has_county_month())).withColumnRenamed("case_count", "food_cases")
+    food_cases = greatest_per_key(loads, COUNTY_MONTH, ["loaded_at", "food_cases"]).drop("loaded_at")
+
+    cash, food = F.col("cash_cases"), F.col("food_cases")
+    coverage = {
+        "UNKNOWN": ~holds((cash >= 0) & (food >= 0)),
+        "NEITHER": (cash == 0) & (food == 0),
+        "FOOD_ONLY": cash == 0,
+        "CASH_ONLY": food == 0,
+    }
+    return (
+        expected.join(cash_cases, list(COUNTY_MONTH), "left")
+        .join(food_cases, list(COUNTY_MONTH), "left")
+        .withColumn("cash_per_1000_food", F.when((cash >= 0) & (food > 0), 1000.0 * cash / food))
+        .withColumn("coverage", first_label(coverage, otherwise="BOTH"))
     )
+
+
+def _listed(counties: DataFrame) -> DataFrame:
+    return counties.select("agency_id", label_key("county_name").alias("county_match")).where("county_match != ''").distinct()

@@ -1,32 +1,114 @@
-"""The cash-aid build on a few made-up sheet rows."""
+"""Cash aid from workbooks to reports. The small workbooks here are made up for the tests."""
 
-from decimal import Decimal
+import re
+from contextlib import suppress
+from datetime import datetime
+from decimal import ROUND_HALF_EVEN, Decimal, InvalidOperation
+from zipfile import BadZipFile
 
-from casemill.plans.cash_aid.enrollment import SHEET_ROWS, publish_cash_aid
-from tests.support import county_list, frame, rows_of
+import pyarrow.parquet as pq
+import pytest
 
-SHEETS = [
-    (1, "aid-jan-2024.xls", 3, " ASH\t", "15.154", "1,030", "$1,500.50", "2.5", "4", "$200"),
-    (1, "aid-jan-2024.xls", 4, None, None, None, "$0", None, None, "$0"),
-    (1, "aid-jan-2024.xls", 5, "Oak", "0", "0", "$0", "0.4", "0", "$0"),
-    (1, "aid-jan-2024.xls", 6, "State Total", "15", "1,030", "$1,500.50", "3", "4", "$200"),
-    (1, "aid-feb-2024-v1.xls", 3, "Ash", "999", "999", "$999", "999", "999", "$999"),
-    (1, "aid-feb-2024-v2.xls", 3, "Ash", "20", "40", "$100", "*", "*", "pending"),
-    (1, "undated.xls", 3, "Elm", "1", "1", "$1", "1", "1", "$1"),
-]
+from casemill.plans.cash_aid import jobs
+from casemill.plans.cash_aid.enrollment import beside_food_benefits, publish_cash_aid
+from casemill.plans.cash_aid.sheets import ingest_cash_aid
+from casemill.schemas import ELIGIBILITY_STAGED
+from casemill.sources.landing import read_landing_folder
+from casemill.sources.xlsx import XlsxWorkbook
+from tests.support import caseload_row, county_list, deliver, frame, in_order, rows_of
+from tests.workbook_files import xlsx_file, xlsx_rows
 
 
-def test_cash_aid_is_cleaned_and_summed_by_county_and_by_program(spark, out):
-    counties = county_list(spark, (1, "Ash"), (1, "ash"), (1, "Oak"), (1, "Elm"), (1, None))
-    published = publish_cash_aid(frame(spark, SHEET_ROWS, SHEETS), counties, out)
+def workbook(*rows):
+    return xlsx_file([("Notes", xlsx_rows([["", "Ash", "7"]])), (" RECIPIENTS by county", xlsx_rows(rows))])
+
+
+FILES = {
+    "file-1--aid-jan-2024.xlsx": workbook(
+        ["1", " ASH\t", "15.154", "1030", "$1,500.50", "2.5", "4", "$200"],
+        ["", "", "", "", "$0"],
+        [],
+        ["2", "Oak", "0", "0", "$0", "0.4", "0", "$0"],
+        ["", "State Total", "15"],
+    ),
+    "file-2--aid-feb-2024.xlsx": workbook(["1", "Ash", "999", "1,204", "$999"]),
+    "file-3--aid-feb-2024.xlsx": workbook(["1", "Ash", "20", "40", "$100", "*", "*", "pending"]),
+    "file-4--undated.xlsx": workbook(["1", "Elm", "1"]),
+    "file-5--aid-mar-2024.xlsx": xlsx_file([("Cases", "")]),
+    "file-6--aid-mar-2024.xlsx": b"PK",
+}
+
+
+@pytest.fixture(scope="module")
+def counties(spark):
+    return county_list(spark, (1, "Ash"), (1, "ash"), (1, "Oak"), (1, "Elm"), (1, None), (1, " "))
+
+
+@pytest.fixture(scope="module")
+def ingested(spark, counties, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("cash_aid")
+    return ingest_cash_aid(read_landing_folder(spark, deliver(folder, "cash_aid", 1, FILES)), counties, str(folder))
+
+
+def test_rejected_workbooks_and_rows_left_out_are_reported(ingested):
+    assert rows_of(ingested.rejected, "file_id", "rejection") == [(4, "NO_MONTH"), (5, "NO_DATA_SHEET"), (6, "UNREADABLE")]
+    assert dict(ingested.left_out["row_idx", "cells"].collect()) == {1: {"4": "$0"}, 4: {"1": "State Total", "2": "15"}}
+    assert rows_of(ingested.enrollment.where("file_id = 2"), "sub_program", "case_count", "recipient_count") == [
+        ("Basic", 999, None),
+        ("State Program", None, None),
+    ]
+
+
+def test_cash_aid_is_summed_by_county_and_by_program(ingested, counties, out):
+    published = publish_cash_aid(ingested.enrollment, counties, out)
     assert rows_of(published.county_summary) == [
         (1, "ASH", 2, 18.5, 537.0, Decimal("1800.50"), "SERVED"),
         (1, "ELM", 0, None, None, None, "NO_DATA"),
         (1, "OAK", 1, 0.0, 0.0, Decimal(0), "NO_CASES"),
     ]
     assert rows_of(published.monthly_trend.drop("agency_id")) == [
-        ("2024-01", "basic", 2, 15, 1030, Decimal("1500.50"), 1500.5 / 15),
-        ("2024-01", "state", 2, 2, 4, Decimal(200), 100.0),
-        ("2024-02", "basic", 1, 20, 40, Decimal(100), 5.0),
-        ("2024-02", "state", 1, None, None, None, None),
+        ("2024-01", "Basic", 2, 15, 1030, Decimal("1500.50"), 1500.5 / 15),
+        ("2024-01", "State Program", 2, 2, 4, Decimal(200), 100.0),
+        ("2024-02", "Basic", 1, 20, 40, Decimal(100), 5.0),
+        ("2024-02", "State Program", 1, None, None, None, None),
     ]
+
+
+def test_a_missing_report_of_either_program_is_unknown_and_not_zero(spark, ingested, counties):
+    loads = [caseload_row(), *[caseload_row(case_count=340, loaded_at=datetime(2024, 6, 1))] * 2]
+    loads += [caseload_row(county_name="Oak"), caseload_row(county_name="Elm"), caseload_row(report_month="2024-02", case_count=0)]
+    coverage = beside_food_benefits(ingested.enrollment, frame(spark, ELIGIBILITY_STAGED, loads), counties)
+    assert rows_of(coverage) == [
+        (1, "ASH", "2024-01", 17, 340, 50.0, "BOTH"),
+        (1, "ASH", "2024-02", 1019, 0, None, "CASH_ONLY"),
+        (1, "ELM", "2024-01", None, 4, None, "UNKNOWN"),
+        (1, "ELM", "2024-02", None, None, None, "UNKNOWN"),
+        (1, "OAK", "2024-01", 0, 4, 0.0, "FOOD_ONLY"),
+        (1, "OAK", "2024-02", None, None, None, "UNKNOWN"),
+    ]
+
+
+def rounded(text, unit):
+    with suppress(InvalidOperation):
+        return Decimal(text).quantize(Decimal(unit), ROUND_HALF_EVEN) if Decimal(text).is_finite() else None
+
+
+def enrollment_row_by_row(file, listed):
+    with suppress(BadZipFile, StopIteration):
+        book = XlsxWorkbook(file["content"] or b"")
+        sheet = next(at for at, name in enumerate(book.sheet_names) if name.strip().lower().startswith("recipients"))
+        cells = {(row, column): text for row, column, text in book.cells(sheet)}
+        for (row, column), name in cells.items():
+            if column == 1 and (file["agency_id"], name.strip().upper()) in listed:
+                for program, first in (("Basic", 2), ("State Program", 5)):
+                    cases, recipients, paid = (cells.get((row, first + at), "") for at in range(3))
+                    figures = (rounded(cases, "1"), rounded(recipients, "1"), rounded(re.sub("[$,]", "", paid), "0.01"))
+                    yield file["file_id"], file["agency_id"], row, name.strip().upper(), program, *figures
+
+
+def test_the_sample_workbooks_match_a_row_by_row_reading(spark, medium_data):
+    files, counties = (pq.read_table(f"{medium_data}/{name}.parquet").to_pylist() for name in ("cash_aid_workbooks", "county_reference"))
+    listed = {(county["agency_id"], name) for county in counties if (name := (county["county_name"] or "").strip().upper())}
+    dated = r"(?!~\$).*(?i:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)\D+\d{4}.*\.xlsx"
+    expected = [row for file in files if re.fullmatch(dated, file["file_name"]) for row in enrollment_row_by_row(file, listed)]
+    assert expected and rows_of(jobs.cash_aid_sheet_ingest(spark, medium_data).drop("report_month")) == in_order(expected)
