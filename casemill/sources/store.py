@@ -212,7 +212,8 @@ class Table:
             buckets *= 2
         if buckets > base.buckets:
             folders = self._write(self._read(folders), buckets)
-        _commit(self.spark, self.path, base, folders, buckets, batch)
+        if folders != base.folders or batch or not base.number:
+            _commit(self.spark, self.path, base, folders, buckets, batch)
         return self._read(written)
 
     def _write(self, rows: DataFrame, buckets: int) -> dict[str, int]:
