@@ -131,16 +131,19 @@ class PrefixCounter:
         """Replay the merges of both tokens side by side: does none across their border ever come first?"""
         pair_of, pairs = pd.factorize(left.astype(np.int64) * self.size + right)
         apart = np.zeros(len(pairs), bool)
-        rows, left, right = np.arange(len(pairs)), self.first_step[pairs // self.size], self.first_step[pairs % self.size]
+        rows = np.arange(len(pairs))
+        left, right = self.first_step[pairs // self.size], self.first_step[pairs % self.size]
         while len(rows):
-            border = self.merge_ranks[self.merge_pairs.get_indexer(self.right_end[left] * self.size + self.left_end[right])]
+            touching = self.right_end[left] * self.size + self.left_end[right]
+            border = self.merge_ranks[self.merge_pairs.get_indexer(touching)]
             in_left, in_right = self.next_rank[left], self.next_rank[right]
             # Of equal ranks, the leftmost merge is made first.
             crosses = (border < in_left) & (border <= in_right)
             finished = np.minimum(in_left, in_right) == _NO_MERGE
             apart[rows[finished & ~crosses]] = True
             goes_on = ~(finished | crosses)
-            rows, left, right = rows[goes_on], (left + (in_left <= in_right))[goes_on], (right + (in_left > in_right))[goes_on]
+            left, right = left + (in_left <= in_right), right + (in_left > in_right)
+            rows, left, right = rows[goes_on], left[goes_on], right[goes_on]
         return apart[pair_of]
 
     def _merges(self, text: str) -> Iterator[tuple[list[str], int]]:
@@ -180,7 +183,8 @@ class PrefixCounter:
         if any(len(history) != length for history, length in zip(histories, self.length)):
             raise ValueError("The vocabulary holds a piece that its own merges do not reach")
         self.first_step = np.cumsum(self.length) - self.length
-        self.left_end, self.right_end, self.next_rank = np.array([step for steps in histories for step in steps]).T.copy()
+        all_steps = np.array([step for history in histories for step in history])
+        self.left_end, self.right_end, self.next_rank = all_steps.T.copy()
 
 
 def _piece_scores(model: sentencepiece.SentencePieceProcessor) -> dict[str, float]:

@@ -130,7 +130,9 @@ def read_back(conversations: DataFrame) -> DataFrame:
 
 
 def _flattened(rendered: Column, tokens: Column, kind: Column, uri: Column) -> Column:
-    return F.struct(*named(rendered=rendered, tokens=tokens.cast("long"), type=kind.cast("string"), uri=uri.cast("string")))
+    return F.struct(
+        *named(rendered=rendered, tokens=tokens.cast("long"), type=kind.cast("string"), uri=uri.cast("string"))
+    )
 
 
 def _units(amount: Column) -> Column:
@@ -149,7 +151,9 @@ def _pieces(visitor: PartVisitor, message: Column, number: Column) -> Column:
 
     role = F.replace(escape(message["role"]), F.lit("\n"), F.lit(_BREAK_IN_ROLE))
     flattened = F.transform(message["parts"], lambda part: visitor.visit(part))
-    content = F.transform(flattened, lambda part: piece(part, (message["role"] == TRAINED_ROLE) & part["type"].isNull()))
+    content = F.transform(
+        flattened, lambda part: piece(part, (message["role"] == TRAINED_ROLE) & part["type"].isNull())
+    )
     return F.concat(markup(F.concat(F.lit(TURN_START), role, F.lit("\n"))), content, markup(F.lit(TURN_END)))
 
 
@@ -159,22 +163,23 @@ def _placed(pieces: Column) -> Column:
     def place(piece: Column, end: Column) -> Column:
         return piece.withField("start", end - F.length(piece["part"]["rendered"])).withField("end", end)
 
-    return F.zip_with(pieces, running_sums(F.transform(pieces, lambda piece: F.length(piece["part"]["rendered"]))), place)
+    return F.zip_with(
+        pieces, running_sums(F.transform(pieces, lambda piece: F.length(piece["part"]["rendered"]))), place
+    )
 
 
 def _assembled(pieces: Column) -> Column:
-    def fields(source: Column, *names: str) -> list[Column]:
-        return [source[name].alias(name) for name in names]
-
-    trained = F.filter(pieces, lambda piece: piece["is_trained"])
-    attached = F.filter(pieces, lambda piece: piece["part"]["type"].isNotNull())
-    return F.struct(
-        F.array_join(F.transform(pieces, lambda piece: piece["part"]["rendered"]), "").alias("formatted"),
-        F.transform(trained, lambda piece: F.struct(*fields(piece, "turn", "start", "end"))).alias("loss_mask"),
-        F.transform(
-            attached, lambda piece: F.struct(*fields(piece, "turn", "start"), *fields(piece["part"], "type", "uri", "tokens"))
-        ).alias("attachments"),
-        F.aggregate(pieces, F.lit(0).cast("long"), lambda total, piece: total + piece["part"]["tokens"]).alias(
-            "expanded_tokens"
-        ),
+    def span(piece: Column) -> Column:
+        return piece.dropFields("part", "is_trained")
+
+    def attachment(piece: Column) -> Column:
+        reference = {name: piece["part"][name] for name in ("type", "uri", "tokens")}
+        return F.struct(*named(turn=piece["turn"], start=piece["start"], **reference))
+
+    results = named(
+        formatted=F.array_join(pieces["part"]["rendered"], ""),
+        loss_mask=F.transform(F.filter(pieces, lambda piece: piece["is_trained"]), span),
+        attachments=F.transform(F.filter(pieces, lambda piece: piece["part"]["type"].isNotNull()), attachment),
+        expanded_tokens=F.aggregate(pieces["part"]["tokens"], F.lit(0).cast("long"), lambda total, more: total + more),
     )
+    return F.struct(*results)

@@ -56,6 +56,9 @@ class _CodedTexts:
         translation[shared[shared >= 0] + 1] = np.flatnonzero(shared >= 0) + 1
         return translation[self.codes]
 
+    def owners(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.counts)), self.counts + 1)
+
     def locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The text that holds each position, and the word offset in it."""
         owners = np.searchsorted(self.firsts, positions, side="right") - 1
@@ -137,13 +140,14 @@ def _matches_in_shard(benchmark: Broadcast, window: int, texts: pa.Array) -> pa.
     item_ids, items = benchmark.value
     shard = _CodedTexts(texts)
     suffixes = SuffixArray(shard.codes)
-    found = suffixes.search(items.in_codes_of(shard))
+    found = suffixes.search(items.in_codes_of(shard), items.owners())
     item, _ = items.locate(found.pattern)
-    counts = found.length >= np.minimum(items.counts[item], window)
+    is_hit = found.length >= np.minimum(items.counts[item], window)
 
     # Each item gets a copy of the slots to itself, so that its ranges are nested or apart.
     size = len(shard.codes)
-    slots, length = _innermost(*((item * size + edge)[counts] for edge in (found.low, found.high)), found.length[counts])
+    low, high = item * size + found.low, item * size + found.high
+    slots, length = _innermost(low[is_hit], high[is_hit], found.length[is_hit])
     item, position = slots // size, suffixes.positions[slots % size]
 
     order = np.lexsort((position, item))
@@ -169,7 +173,7 @@ def _longest_in_shard(benchmark: Broadcast, block: pa.RecordBatch) -> dict:
     item_ids, items = benchmark.value
     shard = _CodedTexts(block["text"])
     suffixes = SuffixArray(shard.codes)
-    pattern, low, _, length = (column[::-1] for column in suffixes.search(items.in_codes_of(shard)))
+    pattern, low, _, length = (column[::-1] for column in suffixes.search(items.in_codes_of(shard), items.owners()))
     item, item_start = items.locate(pattern)
     item, best = np.unique(item, return_index=True)
     owners, starts = shard.locate(suffixes.positions[low[best]])

@@ -100,7 +100,12 @@ def _link_tiles(linker: Linker, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         anchors = by_size[np.unique(tiles[by_size], return_index=True)[1]]
         is_stray = is_sliced & ~np.isin(roots, roots[anchors])
 
-        links = {"group": batch["group"], "node": batch["node"], "root": batch["node"].take(roots), "is_stray": is_stray}
+        links = {
+            "group": batch["group"],
+            "node": batch["node"],
+            "root": batch["node"].take(roots),
+            "is_stray": is_stray,
+        }
         yield pa.record_batch(links).filter((roots != rows) | is_stray)
 
 

@@ -39,7 +39,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of what the strict formats find, and all spans."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     found = personal_data.find_personal_data(_texts(spark, data_dir))
     counts = {

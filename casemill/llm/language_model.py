@@ -118,11 +118,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         .agg(*named(n_rare=F.count("*"), rare_counts=F.sum(F.log10(F.col("count") + 1))))
     )
     rare_counts = F.zeroifnull("rare_counts")
-    all_mass = F.lit(model.n_tokens + model.n_distinct + 1)
+    all_mass, other_mass = F.lit(model.n_tokens + model.n_distinct + 1), F.lit(model.other_mass)
     results = named(
         n_known=F.col("n_known") + F.zeroifnull("n_rare"),
         base_score=F.col("counts") + rare_counts - F.col("n_tokens") * F.log10(all_mass),
-        score=F.col("network") + F.col("other_counts") + rare_counts - F.col("n_other") * F.log10(F.lit(model.other_mass)),
+        score=F.col("network") + F.col("other_counts") + rare_counts - F.col("n_other") * F.log10(other_mass),
     )
     return scored.join(rare, "place", "left").select("doc_id", "n_tokens", *results)
 
@@ -141,7 +141,9 @@ def _most_frequent(counts: DataFrame, settings: Settings) -> pa.Table:
 
 def _train_copies(texts: DataFrame, network: Network, lookup: Broadcast, settings: Settings) -> Network:
     """Train a copy in every task, and average them by their tokens, each piece of the vector in a task of its own."""
-    copies = texts.mapInArrow(partial(_train, network, lookup, settings), "piece long, tokens long, values array<float>")
+    copies = texts.mapInArrow(
+        partial(_train, network, lookup, settings), "piece long, tokens long, values array<float>"
+    )
     mean = Summarizer.mean(array_to_vector(F.col("values")), F.col("tokens").cast("double"))
     pieces = dict(copies.groupBy("piece").agg(mean).collect())
     if not pieces:

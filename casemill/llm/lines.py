@@ -116,7 +116,9 @@ class LineIndex:
         affected = affected.withColumn("change", F.lit(change).cast("long"))
         with new_release(self.spark, self.path, keep_earlier=True) as folder:
             write_parquet(affected.drop("keys"), f"{folder}/documents")
-            changes = write_parquet(_net(affected.select(F.explode("keys").alias("key"), "change")), f"{folder}/references")
+            changes = write_parquet(
+                _net(affected.select(F.explode("keys").alias("key"), "change")), f"{folder}/references"
+            )
             touched = _net(join_on(earlier, changes, ["key"], "left_semi").union(changes)).toDF("key", "documents")
             untouched = join_on(before, changes, ["key"], "left_anti")
             reaching = touched.where(F.col("documents") >= self.min_documents)
@@ -207,7 +209,8 @@ def _probe_routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for row in batch.filter(batch["filter"].is_valid()).to_pylist():
             filters[row["shard"]] = CuckooFilter(row["filter"])
         lines = batch.filter(batch["filter"].is_null())
-        yield lines.filter(_suspected(lines["key"], lines["shard"].to_numpy(), filters.get)).select([*KEY, "line", "key"])
+        found = _suspected(lines["key"], lines["shard"].to_numpy(), filters.get)
+        yield lines.filter(found).select([*KEY, "line", "key"])
 
 
 def _update_filter(shard: tuple[pa.Scalar], keys: pa.Table, stored: pa.Table) -> pa.Table:

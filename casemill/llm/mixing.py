@@ -67,7 +67,9 @@ def mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Add `target` to (source, source_size). What a source cannot supply goes to the others by weight."""
     ranked = number_rows(sizes, [F.asc_nulls_last("source")], "rank", start=0)
-    weight = F.get(F.lit([float(weight) for weight in recipe.weights]), (F.col("rank") % len(recipe.weights)).cast("int"))
+    weight = F.get(
+        F.lit([float(weight) for weight in recipe.weights]), (F.col("rank") % len(recipe.weights)).cast("int")
+    )
     supply = F.col("source_size") * float(recipe.max_rate)
     words_per_weight = 0.0
     while True:

@@ -75,9 +75,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     )
     repeats = _settle(spans).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end", "is_later")).alias("spans"))
     counts = "n_words long, n_repeated_words long, n_removed_words long"
-    return map_blocks(
-        texts.join(repeats, KEY, "left"), _cut, f"doc_id long, {counts}, removed array<struct<start:int,end:int>>, text string"
-    )
+    returns = f"doc_id long, {counts}, removed array<struct<start:int,end:int>>, text string"
+    return map_blocks(texts.join(repeats, KEY, "left"), _cut, returns)
 
 
 def _minimisers(words: Words, min_words: int) -> _Minimisers:
@@ -161,7 +160,12 @@ def _compare_neighbours(min_words: int, batch: pa.RecordBatch) -> Iterator[dict]
         marked = np.flatnonzero(marks.any(axis=1))
         nearest, farthest = marks[marked].argmax(axis=1), after.shape[1] - marks[marked, ::-1].argmax(axis=1)
         span = {"start": start[marked] - farthest, "end": start[marked] - nearest + min_words}
-        yield {**keys_at(batch, marked), **span, "is_later": np.full(len(marked), later), "window": pa.nulls(len(marked))}
+        yield {
+            **keys_at(batch, marked),
+            **span,
+            "is_later": np.full(len(marked), later),
+            "window": pa.nulls(len(marked)),
+        }
     unsettled = ~is_later[rows, shifts] & np.isin(head[rows], head[[0, -1]])
     rows, first = rows[unsettled], (start[rows] - shifts)[unsettled]
     span = {"start": first, "end": first + min_words}
@@ -194,7 +198,9 @@ def _cut(block: pa.RecordBatch) -> dict:
 
     firsts, beyonds = _union(starts[is_later], ends[is_later])
     owners = words.owners[firsts]
-    cuts = lists_of(np.column_stack([words.starts[firsts], words.ends[beyonds - 1]]).ravel(), owners.repeat(2), len(block))
+    cuts = lists_of(
+        np.column_stack([words.starts[firsts], words.ends[beyonds - 1]]).ravel(), owners.repeat(2), len(block)
+    )
     remaining, offset = [], 0
     for whole, edges in zip(block["text"].cast(pa.binary()).to_pylist(), cuts.to_pylist()):
         edges = [offset, *edges, offset + len(whole)]

@@ -50,7 +50,9 @@ def _digits(value: Column) -> Column:
 def _passes_luhn(digits: Column) -> Column:
     doubled_digit_sums = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
     from_right = F.split(F.reverse(digits), "").cast("array<int>")
-    weighted = F.transform(from_right, lambda digit, at: F.when(at % 2 == 1, doubled_digit_sums[digit]).otherwise(digit))
+    weighted = F.transform(
+        from_right, lambda digit, at: F.when(at % 2 == 1, doubled_digit_sums[digit]).otherwise(digit)
+    )
     return F.aggregate(weighted, F.lit(0), lambda total, digit: total + digit) % 10 == 0
 
 
@@ -74,7 +76,8 @@ SEED_FORMATS = {
 
 # Groups of digits, or one token of letters and digits, of six characters or more with a digit or an @.
 IDENTIFIER = Format(
-    r"(?<![\w.@%+/-])(?:[+(]?[0-9]++(?:[\x20().-]{1,2}+[0-9]++)++\w*+|(?=[A-Za-z_.%+/-]*+[0-9@])\w++(?:[.@%+/-]\w++)*+)",
+    r"(?<![\w.@%+/-])(?:[+(]?[0-9]++(?:[\x20().-]{1,2}+[0-9]++)++\w*+"
+    r"|(?=[A-Za-z_.%+/-]*+[0-9@])\w++(?:[.@%+/-]\w++)*+)",
     "[0-9@]",
     lambda value: (F.length(value) >= 6) & value.rlike("[0-9@]"),
 )
@@ -86,7 +89,9 @@ _CONTEXT = 48
 _SETTLED = 1e-3
 
 
-def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
+) -> DataFrame:
     """For every row, doc_id and its `spans` (kind, start, end, confidence, is_base), by start and then by kind.
 
     Base spans are those in a seed format. `seeds` (kind, value) may add known identifiers of any kind.
@@ -97,7 +102,9 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, bootstra
     discovered = (
         spread_join(unlabelled, instances, ["value"])
         .groupBy("place")
-        .agg(F.collect_list(F.struct("kind", "start", "end", "confidence", F.lit(False).alias("is_base"))).alias("found"))
+        .agg(
+            F.collect_list(F.struct("kind", "start", "end", "confidence", F.lit(False).alias("is_base"))).alias("found")
+        )
     )
     base = F.transform(
         F.filter("mentions", lambda mention: mention["kind"].isNotNull()),
@@ -115,7 +122,9 @@ def redact(original: Column, spans: Column) -> Column:
 
     def replace(done: Column, span: Column) -> Column:
         between = F.substring(original, (done["end"] + 1).cast("int"), (span["start"] - done["end"]).cast("int"))
-        addition = F.when(span["start"] >= done["end"], F.concat(between, F.lit("["), F.upper(span["kind"]), F.lit("]")))
+        addition = F.when(
+            span["start"] >= done["end"], F.concat(between, F.lit("["), F.upper(span["kind"]), F.lit("]"))
+        )
         return F.struct(*named(text=F.concat_ws("", done["text"], addition), end=F.greatest(done["end"], span["end"])))
 
     def finish(done: Column) -> Column:
@@ -147,11 +156,14 @@ def score_graph(mentions: DataFrame, seeds: DataFrame | None, bootstrap: Bootstr
     degrees = materialized(edges.groupBy("pattern").count().where(F.col("count") >= bootstrap.min_instances))
     total = _total_confidence(instances)
     for _ in range(max(bootstrap.iterations, 1)):
-        votes = spread_join(edges, instances, ["value"]).groupBy("pattern", "kind").agg(F.sum("confidence").alias("votes"))
+        voters = spread_join(edges, instances, ["value"])
+        votes = voters.groupBy("pattern", "kind").agg(F.sum("confidence").alias("votes"))
         # One imagined miss keeps a pattern with few instances from being certain.
         rated = votes.join(degrees, "pattern").withColumn("confidence", F.col("votes") / (F.col("count") + 1))
         patterns = materialized(_best(rated.where(F.col("confidence") >= bootstrap.min_confidence), "pattern"))
-        inherited = spread_join(edges, patterns, ["pattern"]).select("value", "kind", F.col("confidence") * bootstrap.damping)
+        inherited = spread_join(edges, patterns, ["pattern"]).select(
+            "value", "kind", F.col("confidence") * bootstrap.damping
+        )
         instances = materialized(_best(certain.union(inherited), "value"))
         before, total = total, _total_confidence(instances)
         if total - before < _SETTLED:
@@ -203,7 +215,9 @@ def _without_overlaps(mentions: Column) -> Column:
     def sift(ordered: Column) -> Column:
         # How far the seeds up to each mention reach, and, negated, where the next seed starts.
         reach = running_maxima(F.transform(ordered, lambda one: F.when(one["kind"].isNotNull(), one["end"])))
-        ahead = running_maxima(F.transform(F.reverse(ordered), lambda one: F.when(one["kind"].isNotNull(), -one["start"])))
+        ahead = running_maxima(
+            F.transform(F.reverse(ordered), lambda one: F.when(one["kind"].isNotNull(), -one["start"]))
+        )
         around = F.zip_with(reach, F.reverse(ahead), lambda end, start: F.struct(*named(after=end, before=-start)))
 
         def unless_overlapping(one: Column, free: Column) -> Column:
@@ -217,5 +231,7 @@ def _without_overlaps(mentions: Column) -> Column:
 
 def _in_order(spans: Column) -> Column:
     kinds = F.lit(list(SEED_FORMATS))
-    keyed = F.transform(spans, lambda span: F.struct(span["start"], F.array_position(kinds, span["kind"]), span.alias("span")))
+    keyed = F.transform(
+        spans, lambda span: F.struct(span["start"], F.array_position(kinds, span["kind"]), span.alias("span"))
+    )
     return F.transform(F.sort_array(keyed), lambda entry: entry["span"])

@@ -22,16 +22,17 @@ class SuffixArray:
         self.codes = codes
         self.positions = _sort_suffixes(codes)
 
-    def search(self, patterns: np.ndarray) -> Matches:
+    def search(self, patterns: np.ndarray, owners: np.ndarray) -> Matches:
         """Binary-search every suffix of `patterns`, in which a negative code ends a pattern.
 
         Each suffix narrows its range of slots word by word. A range is reported at the last length
         for which it holds, so the longest one of a pattern is its longest match. Lengths ascend.
+        Of equal matches that have the same one of `owners`, only the first is reported.
         """
-        found = [Matches(*[np.empty(0, np.int64)] * 4), *self._narrow(patterns)]
+        found = [Matches(*[np.empty(0, np.int64)] * 4), *self._narrow(patterns, owners)]
         return Matches(*map(np.concatenate, zip(*found)))
 
-    def _narrow(self, patterns: np.ndarray) -> Iterator[Matches]:
+    def _narrow(self, patterns: np.ndarray, owners: np.ndarray) -> Iterator[Matches]:
         active = np.flatnonzero(patterns > 0)
         low, high = np.zeros_like(active), np.full_like(active, len(self.codes))
         depth = 0
@@ -40,8 +41,9 @@ class SuffixArray:
             first = self._first_at_least(wanted, low, high, depth)
             beyond = self._first_at_least(wanted + 1, first, high, depth)
             if depth:
-                shrunk = beyond - first < high - low
-                yield Matches(active[shrunk], low[shrunk], high[shrunk], np.full(shrunk.sum(), depth))
+                shrunk = np.flatnonzero(beyond - first < high - low)
+                shrunk = shrunk[np.unique(owners[active[shrunk]] * len(self.codes) + low[shrunk], return_index=True)[1]]
+                yield Matches(active[shrunk], low[shrunk], high[shrunk], np.full(len(shrunk), depth))
             goes_on = first < beyond
             active, low, high, depth = active[goes_on], first[goes_on], beyond[goes_on], depth + 1
 

@@ -42,7 +42,9 @@ ODD_ROWS = [
 def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> DataFrame:
     """Rows of (doc_id, text) or (doc_id, text, source), with every clashing column beside them."""
     table = pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row)) for row in rows], DOCUMENTS)
-    return spark.createDataFrame(table).repartition(partitions).select("*", *(F.lit(name).alias(name) for name in CLASHING))
+    return spark.createDataFrame(table).repartition(partitions).select(
+        "*", *(F.lit(name).alias(name) for name in CLASHING)
+    )
 
 
 def ascii_lower(text: str | None) -> str:

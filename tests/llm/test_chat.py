@@ -23,7 +23,11 @@ def conversation(spark, *turns):
 
 
 def test_attachments_become_placeholders_with_references_and_token_counts(spark):
-    question = [part("text", "Compare "), part("image", uri="a.png", width=280, height=57), part("audio", uri="b.wav", seconds=2.5)]
+    question = [
+        part("text", "Compare "),
+        part("image", uri="a.png", width=280, height=57),
+        part("audio", uri="b.wav", seconds=2.5),
+    ]
     answer = [part("text", "See "), part("document", uri="c.pdf", pages=2), None, part("image"), part("note", "é")]
     row = format_conversations(conversation(spark, ("user", question), ("assistant", answer), ("user", None))).first()
     assert row.formatted == (
@@ -62,16 +66,23 @@ def test_hostile_and_odd_turns_read_back_exactly(spark):
 
     def turn():
         role = random.choice(["user", "assistant", "assistant", None, hostile()])
-        return random.choice([*range(40), None]), random.choice([*range(6), None]), role, random.choice([hostile(), None])
+        conv_id, number = random.choice([*range(40), None]), random.choice([*range(6), None])
+        return conv_id, number, role, random.choice([hostile(), None])
 
     rows = [turn() for _ in range(400)]
-    rows += [*rows[:30], (50, 0, "assistant", prose(0, 100_000)), *((51, number, "assistant", "é") for number in range(5000))]
+    rows += [
+        *rows[:30],
+        (50, 0, "assistant", prose(0, 100_000)),
+        *((51, number, "assistant", "é") for number in range(5000)),
+    ]
     expected = []
     ordered = sorted(rows, key=lambda row: (str(row[0]), row[1] is None, row[1], row[2] or "", row[3] or ""))
     for conv_id, group in groupby(ordered, key=lambda row: row[0]):
         turns = [(role or "", text or "") for _, _, role, text in group]
         loss = "".join(text for role, text in turns if role == "assistant")
-        expected.append((conv_id, len(turns), sha256("".join(f"{role}\n{text}\n" for role, text in turns)), len(loss), sha256(loss)))
+        expected.append(
+            (conv_id, len(turns), sha256("".join(f"{role}\n{text}\n" for role, text in turns)), len(loss), sha256(loss))
+        )
     clashing = dict.fromkeys(["parts", "message", "messages", "formatted", "segment"], F.lit(1))
     digests = jobs.chat_digests(spark.createDataFrame(rows, PLAIN).withColumns(clashing))
     same_rows(digests.select(digests.columns[:5]), expected)
@@ -82,7 +93,8 @@ def test_the_segments_of_a_long_conversation_join_up_to_the_whole(spark):
     turns = spark.createDataFrame([(1, number, "user", str(number)) for number in range(25)], PLAIN)
     turns = turns.withColumn("parts", text_parts(F.col("text")))
     segments = format_conversations(turns, turns_per_row=10).orderBy("segment").collect()
-    assert len(segments) == 3 and "".join(row.formatted for row in segments) == format_conversations(turns).first().formatted
+    assert len(segments) == 3
+    assert "".join(row.formatted for row in segments) == format_conversations(turns).first().formatted
 
 
 def test_formatting_takes_one_shuffle_and_no_python(spark, small_data):

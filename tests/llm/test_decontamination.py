@@ -47,7 +47,9 @@ def test_hits_equal_sliding_windows_however_the_benchmark_is_cut(spark, block_by
     items = [(seed, prose(100 + seed, 5 + 3 * seed, vocabulary=3)) for seed in range(12)]
     items += [(20, "don t stop"), (20, "ONE"), (None, "ab " * 40), (21, None), (22, "?!"), (23, prose(910, 30))] * 2
     found = find_contamination(documents(spark, rows), spark.createDataFrame(items, ITEMS), 7, block_bytes)
-    same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), list(contamination(rows, items, 7)))
+    same_rows(
+        found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), list(contamination(rows, items, 7))
+    )
 
 
 def test_matches_are_the_longest_and_say_where_they_lie(spark):

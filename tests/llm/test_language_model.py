@@ -23,10 +23,16 @@ def tokens_of(text):
 
 def test_the_gradient_equals_finite_differences(network):
     random = np.random.default_rng(2)
-    inputs, targets, state = random.integers(9, size=(6, 4)), random.integers(-1, 9, size=(6, 4)), random.normal(size=(3, 4))
+    inputs, targets = random.integers(9, size=(6, 4)), random.integers(-1, 9, size=(6, 4))
+    state = random.normal(size=(3, 4))
     nudges = 1e-6 * np.eye(len(network.vector))
     up, down = (
-        np.array([network.with_vector(network.vector + sign * nudge).backpropagate(inputs, targets, state)[0] for nudge in nudges])
+        np.array(
+            [
+                network.with_vector(network.vector + sign * nudge).backpropagate(inputs, targets, state)[0]
+                for nudge in nudges
+            ]
+        )
         for sign in (1, -1)
     )
     assert network.backpropagate(inputs, targets, state)[1] == pytest.approx((up - down) / 2e-6, abs=1e-6)
@@ -72,7 +78,8 @@ def test_the_probabilities_of_all_first_tokens_add_up_to_one(spark):
     weights = model.network.unpack(model.network.vector)
     weights.from_input[:], weights.gate_bias[:] = 0, 0
     words = sorted({word for row in docs.collect() for word in row.text.split()})
-    scores = dict(score_documents(documents(spark, [*enumerate(["", "unseen", *words])]), model).select("doc_id", "score").collect())
+    scored = score_documents(documents(spark, [*enumerate(["", "unseen", *words])]), model)
+    scores = dict(scored.select("doc_id", "score").collect())
     end = scores.pop(0)
     assert 10**end + sum(10 ** (score - end) for score in scores.values()) == pytest.approx(1, abs=1e-5)
 

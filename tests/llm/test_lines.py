@@ -26,7 +26,9 @@ def cleaned(rows, indexed, min_documents):
     def key(line):
         return ascii_lower(line).strip(" \t\n\v\f\r")
 
-    counts = Counter(found for _, text in {row[:2] for row in indexed} for found in set(map(key, (text or "").split("\n"))))
+    counts = Counter(
+        found for _, text in {row[:2] for row in indexed} for found in set(map(key, (text or "").split("\n")))
+    )
     for doc_id, text, *_ in rows:
         lines = (text or "").split("\n")
         dropped = [at for at, line in enumerate(lines) if key(line) and counts[key(line)] >= min_documents]

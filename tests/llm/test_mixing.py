@@ -45,7 +45,9 @@ def test_rates_are_tilted_priors_that_meet_two_margins(spark):
     recipe = Recipe(weights=(1,), scale=1.2, max_rate=2, prior="worth", also=("lang", {"0": 0.5}))
     plan = plan_mix(docs, recipe).toPandas().set_index("doc_id")
     expected = plan["rate"] * plan["size"]
-    assert expected.groupby(plan["source"]).sum().tolist() == pytest.approx([1.2 * plan["size"].sum() / 6] * 6, rel=1e-5)
+    assert expected.groupby(plan["source"]).sum().tolist() == pytest.approx(
+        [1.2 * plan["size"].sum() / 6] * 6, rel=1e-5
+    )
     assert expected[plan.index % 3 == 0].sum() == pytest.approx(expected.sum() / 2, rel=1e-5)
     tilts = (plan["rate"] / (1 + plan.index % 5))[plan["rate"] < 2]
     assert (plan["rate"] == 2).any() and tilts.groupby([plan["source"], tilts.index % 3 == 0]).std().max() < 1e-9
@@ -54,7 +56,9 @@ def test_rates_are_tilted_priors_that_meet_two_margins(spark):
 def test_a_target_beyond_reach_is_refused(spark):
     cells = spark.createDataFrame([("a", 10, 1.0)], "source string, words long, prior double")
     with pytest.raises(ValueError, match="meet all targets"):
-        balance(cells, {"source": spark.createDataFrame([("a", 50.0)], "source string, target double")}, 2, max_sweeps=3)
+        balance(
+            cells, {"source": spark.createDataFrame([("a", 50.0)], "source string, target double")}, 2, max_sweeps=3
+        )
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])

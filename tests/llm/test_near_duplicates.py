@@ -24,7 +24,9 @@ def components(count, links):
 
 def by_all_pairs(rows, width, percent):
     sequences = [words_of(ascii_lower(row[1])) for row in rows]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words} for words in sequences]
+    sets = [
+        {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words} for words in sequences
+    ]
 
     def are_linked(left, right):
         shared = len(left & right)

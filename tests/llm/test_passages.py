@@ -44,7 +44,10 @@ def test_crowded_heads_give_the_result_of_comparing_all_windows(spark, size, voc
 
 def test_odd_rows_and_a_passage_in_a_third_of_all(spark):
     shared = prose(0, 50)
-    rows = [(seed, f"{prose(seed, 30)} {shared if seed % 3 else shared[:-9]}\n{prose(-seed * 7 - 500, 9)}") for seed in range(1, 90)]
+    rows = [
+        (seed, f"{prose(seed, 30)} {shared if seed % 3 else shared[:-9]}\n{prose(-seed * 7 - 500, 9)}")
+        for seed in range(1, 90)
+    ]
     docs = documents(spark, rows + ODD_ROWS)
     assert_as_by_all_windows(remove_repeated_passages(docs), docs, 50)
     assert remove_repeated_passages(documents(spark, [])).count() == 0

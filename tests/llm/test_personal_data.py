@@ -39,12 +39,31 @@ def base_spans(text):
 
 def discovered(spark, texts, *options):
     found = find_personal_data(documents(spark, list(enumerate(texts))), *options).collect()
-    return {(span.kind, texts[doc_id][span.start : span.end]) for doc_id, spans in found for span in spans if not span.is_base}
+    return {
+        (span.kind, texts[doc_id][span.start : span.end])
+        for doc_id, spans in found
+        for span in spans
+        if not span.is_base
+    }
 
 
 def test_base_spans_equal_those_of_plain_regular_expressions(spark):
     random = Random(0)
-    bits = ["a@b.c", "_d", "@", ".", "10.0.0.255", "256", "007", " ", "-", "+1 (555) 010-9999", "4111 1111 1111 1111", "\U0001f600", "é\n"]
+    bits = [
+        "a@b.c",
+        "_d",
+        "@",
+        ".",
+        "10.0.0.255",
+        "256",
+        "007",
+        " ",
+        "-",
+        "+1 (555) 010-9999",
+        "4111 1111 1111 1111",
+        "\U0001f600",
+        "é\n",
+    ]
     rows = [*((number, "".join(random.choices(bits, k=25))) for number in range(300)), *ODD_ROWS]
     found = find_personal_data(documents(spark, rows)).collect()
     base = [(doc_id, [span[:3] for span in spans if span.is_base]) for doc_id, spans in found]
@@ -53,7 +72,14 @@ def test_base_spans_equal_those_of_plain_regular_expressions(spark):
 
 
 def test_long_runs_and_floods_of_matches(spark):
-    texts = ["1" * 200_000, "1 " * 100_000, "a" * 200_000 + " @", "a@b" + ".c" * 100_000, "x@y.z " * 10_000, "a." * 100_000 + " 1"]
+    texts = [
+        "1" * 200_000,
+        "1 " * 100_000,
+        "a" * 200_000 + " @",
+        "a@b" + ".c" * 100_000,
+        "x@y.z " * 10_000,
+        "a." * 100_000 + " 1",
+    ]
     found = find_personal_data(documents(spark, list(enumerate(texts))))
     same_rows(found.select("doc_id", F.size("spans")), list(enumerate([0, 0, 0, 1, 10_000, 0])))
 

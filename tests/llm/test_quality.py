@@ -57,7 +57,11 @@ def test_rules_are_ordered_by_rejection_per_cost(spark):
         Rule("quick", lambda measures: measures.n_words < 40),
     ]
     profiles = profile_rules(documents(spark, [(size, prose(size, size)) for size in range(100)]), rules)
-    assert [(profile.rule.name, profile.rejection) for profile in profiles] == [("quick", 0.4), ("slow", 0.8), ("never", 0)]
+    assert [(profile.rule.name, profile.rejection) for profile in profiles] == [
+        ("quick", 0.4),
+        ("slow", 0.8),
+        ("never", 0),
+    ]
 
 
 def test_dropping_leaves_the_other_rows_and_all_columns_alone(spark):
@@ -68,7 +72,9 @@ def test_dropping_leaves_the_other_rows_and_all_columns_alone(spark):
 
 
 def test_the_rules_agree_with_the_labels(spark, medium_data):
-    labelled = jobs.quality_cascade(spark, medium_data).join(spark.read.parquet(f"{medium_data}/labels.parquet"), "doc_id")
+    labelled = jobs.quality_cascade(spark, medium_data).join(
+        spark.read.parquet(f"{medium_data}/labels.parquet"), "doc_id"
+    )
     kept = dict(labelled.where("toxic = 0").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.9 and kept[0] < 0.1
     assert labelled.where("base_failed AND kept").isEmpty()

@@ -23,7 +23,15 @@ def counter():
 def test_every_prefix_counts_as_the_library_encodes_it(library, counter, texts):
     random = Random(texts)
     pieces = [library.id_to_piece(token).replace("▁", " ") for token in range(library.vocab_size())]
-    alphabets = [pieces, " ", " a", "ab", "=-*. ", "etaoin", ["<s>", "</s>", "<0x41>", "▁", "\n", "\x00", "ﬁ", "\U0001f9ea", " "]]
+    alphabets = [
+        pieces,
+        " ",
+        " a",
+        "ab",
+        "=-*. ",
+        "etaoin",
+        ["<s>", "</s>", "<0x41>", "▁", "\n", "\x00", "ﬁ", "\U0001f9ea", " "],
+    ]
     for alphabet in alphabets:
         sample = ["".join(random.choices(alphabet, k=random.randrange(50)))[:70] for _ in range(texts)]
         prefixes = [text[:end] for text in sample for end in range(len(text) + 1)]
@@ -32,7 +40,10 @@ def test_every_prefix_counts_as_the_library_encodes_it(library, counter, texts):
 
 def test_odd_rows(spark, library):
     counted = with_prefix_tokens(documents(spark, ODD_ROWS))
-    same_rows(counted.select("doc_id", token_count(), "row"), [(row[0], len(library.encode(row[1] or "")), "row") for row in ODD_ROWS])
+    same_rows(
+        counted.select("doc_id", token_count(), "row"),
+        [(row[0], len(library.encode(row[1] or "")), "row") for row in ODD_ROWS],
+    )
     assert with_prefix_tokens(documents(spark, [])).count() == 0
 
 
