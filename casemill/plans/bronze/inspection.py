@@ -110,7 +110,9 @@ def crosscheck_months(files: DataFrame) -> DataFrame:
     title = month_in_title(F.get(csv_text.cells(csv_text.record_at(content, 0)), 0))
     # The cheap search spares nearly all records from being split into cells.
     labelled = F.filter(csv_text.records(content), lambda record: record.contains(PERIOD_LABEL))
-    stated = F.array_distinct(F.array_compact(F.array_append(F.transform(F.transform(labelled, csv_text.cells), period), title)))
+    stated = F.array_distinct(
+        F.array_compact(F.array_append(F.transform(F.transform(labelled, csv_text.cells), period), title))
+    )
     statuses = {
         "NOT_STATED": F.size("stated") == 0,
         "CONFLICTING": F.size("stated") > 1,

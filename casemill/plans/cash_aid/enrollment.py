@@ -104,4 +104,5 @@ def beside_food_benefits(enrollment: DataFrame, eligibility: DataFrame, counties
 
 
 def _listed(counties: DataFrame) -> DataFrame:
-    return counties.select("agency_id", label_key("county_name").alias("county_match")).where("county_match != ''").distinct()
+    names = counties.select("agency_id", label_key("county_name").alias("county_match"))
+    return names.where(F.col("county_match") != "").distinct()

@@ -23,7 +23,9 @@ def cash_aid_sheet_ingest(spark: SparkSession, data_dir: str, out_dir: str | Non
 def cash_aid_enrollment_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the cash-aid workbooks, and publish their county summary and their monthly trend by sub-program."""
     out_dir, counties = work_folder(spark, out_dir), read_table(spark, data_dir, "county_reference")
-    published = publish_cash_aid(cash_aid_sheet_ingest(spark, data_dir, out_dir), counties, f"{out_dir}/cash_aid_reports")
+    published = publish_cash_aid(
+        cash_aid_sheet_ingest(spark, data_dir, out_dir), counties, f"{out_dir}/cash_aid_reports"
+    )
     return labelled("report", {"county_summary": published.county_summary, "monthly_trend": published.monthly_trend})
 
 

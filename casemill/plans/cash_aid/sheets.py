@@ -52,7 +52,8 @@ def ingest_cash_aid(workbooks: DataFrame, counties: DataFrame, out_dir: str) ->
             lambda: write_report(sheets.rejected_files(cells), f"{out_dir}/cash_aid_rejected"),
             lambda: write_report(left_out, f"{out_dir}/cash_aid_left_out"),
         )
-        return IngestedSheets(table.overwrite(rows.where(is_county).select(*_PLACE, _by_sub_program())), rejected, left_out)
+        enrollment = table.overwrite(rows.where(is_county).select(*_PLACE, _by_sub_program()))
+    return IngestedSheets(enrollment, rejected, left_out)
 
 
 def _sheet_rows(cells: DataFrame) -> DataFrame:

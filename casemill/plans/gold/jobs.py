@@ -27,7 +27,9 @@ def restated_gold_refresh(
 ) -> DataFrame:
     """Apply the staged loads as they arrived and refresh Gold each time, so that corrections replace old figures."""
     staged, restated = Sources.staged(spark, data_dir), RestatedGold(spark, work_folder(spark, out_dir))
-    arrivals = (in_order_of_arrival(loads, "loaded_at", increments) for loads in (staged.eligibility, staged.timeliness))
+    arrivals = (
+        in_order_of_arrival(loads, "loaded_at", increments) for loads in (staged.eligibility, staged.timeliness)
+    )
     for eligibility, timeliness in zip(*arrivals):
         gold = restated.refresh(Sources(eligibility, timeliness, staged.counties))
     return monthly_summary(gold, restated.current(staged.counties), staged)

@@ -57,7 +57,9 @@ def monthly_summary(gold: TrustedGold, current: Sources, staged: Sources) -> Dat
         "total_timely": F.sum("timely_count"),
     }
     failed = F.count_if(F.col("status") == FAIL)
-    verdicts = gold.gate.report.groupBy("agency_id").agg(failed.alias("failed_checks"), (failed == 0).alias("published"))
+    verdicts = gold.gate.report.groupBy("agency_id").agg(
+        failed.alias("failed_checks"), (failed == 0).alias("published")
+    )
     return (
         labelled("origin", rows)
         .where(is_valid_month("reporting_month"))

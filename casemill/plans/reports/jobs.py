@@ -96,7 +96,8 @@ def research_dataset_export(
     """Export a year of county caseload as CSV for the agencies that pass validation, and read it back."""
     path = f"{work_folder(spark, out_dir)}/export"
     eligibility, counties = read_tables(spark, data_dir, "eligibility_staged", "county_reference")
-    approved = write_report(validate(eligibility, counties).summary(), f"{path}_validation").where(F.col("status") == PASS)
+    report = write_report(validate(eligibility, counties).summary(), f"{path}_validation")
+    approved = report.where(F.col("status") == PASS)
     exported = measured(spread_join(counties.where(has_county_region()), approved, ["agency_id"], "left_semi"))
     in_year = eligibility.where(F.col("report_month").isin(months_of_year(year)))
     deliveries.write_export(caseload_facts(in_year, exported), path)

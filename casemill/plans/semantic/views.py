@@ -37,8 +37,9 @@ def processing_view(star: Star) -> DataFrame:
     )
     # The combined region is the same everywhere, also for an agency that has no county list yet.
     combined = F.when(F.col("region_key") == COMBINED_REGION_KEY, COMBINED_REGION)
+    in_regions = spread_join(star["fact_processing"], star["dim_region"], ["agency_id", "region_key"], "left")
     return (
-        _with_months(star, spread_join(star["fact_processing"], star["dim_region"], ["agency_id", "region_key"], "left"))
+        _with_months(star, in_regions)
         .select(
             "agency_id",
             "region_key",

@@ -120,7 +120,9 @@ def reconcile_totals(typed_rows: DataFrame) -> DataFrame:
         .drop("workbook_details")
         .withColumns(differences)
         .withColumn("outcome", first_label(outcomes, otherwise="MISMATCH"))
-        .withColumns({name: F.col(name).try_cast("long") for name in ("detail_disposed", "detail_timely", *differences)})
+        .withColumns(
+            {name: F.col(name).try_cast("long") for name in ("detail_disposed", "detail_timely", *differences)}
+        )
     )
 
 

@@ -65,7 +65,8 @@ def read_landing_folder(
     entries = spark.range(1, numPartitions=1).select(top.alias("path"), F.lit(False).alias("is_file"))
     # The entries are dealt out anew after each level, so that a large agency's files are read by all tasks.
     for recursive in (False, True) if dataset else (False, False, True):
-        entries = entries.mapInArrow(partial(_list_folders, system, recursive), _ENTRY_COLUMNS).repartition(tasks, "path")
+        listed = entries.mapInArrow(partial(_list_folders, system, recursive), _ENTRY_COLUMNS)
+        entries = listed.repartition(tasks, "path")
 
     place = F.substr("path", F.lit(len(root) + 2))
     folders = F.split(place, "/", 3)

@@ -43,7 +43,9 @@ def _decode(per_file: pa.Schema, program: str, batches: Iterator[pa.RecordBatch]
     for file in (file for batch in batches for file in batch.to_pylist()):
         cells = None
         if not file["rejection"]:
-            file["rejection"], file["sheet_name"], cells = _read_data_sheet(file["content"] or b"", file["dataset"], program)
+            file["rejection"], file["sheet_name"], cells = _read_data_sheet(
+                file["content"] or b"", file["dataset"], program
+            )
         for batch in (cells or no_cell).to_batches(_CELLS_PER_BATCH):
             repeated = [pa.repeat(pa.scalar(file.get(field.name), field.type), len(batch)) for field in per_file]
             yield pa.record_batch([*repeated, *batch.columns], [*per_file.names, *_CELL.names])

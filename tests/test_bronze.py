@@ -98,13 +98,21 @@ def test_a_far_cell_keeps_its_workbook(spark, tmp_path, out):
 def test_a_chart_adds_no_cells_and_the_last_record_of_a_cell_counts(spark, out):
     chart = record(0x0809, struct.pack("<HH12x", 0x0600, 0x0020)) + xls_labels([["777", "888"]]) + record(0x000A)
     sheet = xls_labels([["Asp", "10"]]) + chart + xls_labels([["Ash"], ["Oak"]])
-    files = frame(spark, schemas.EXCEL_WORKBOOKS, [(1, 1, "timeliness", "may-2024.xls", None, xls_file([("Data", sheet)]))])
-    assert rows_of(ingest_sheets(files, "timeliness", out, [".xls"]).rows, "c0", "c1", "c2") == [("Ash", "10", ""), ("Oak", "", "")]
+    files = frame(
+        spark, schemas.EXCEL_WORKBOOKS, [(1, 1, "timeliness", "may-2024.xls", None, xls_file([("Data", sheet)]))]
+    )
+    assert rows_of(ingest_sheets(files, "timeliness", out, [".xls"]).rows, "c0", "c1", "c2") == [
+        ("Ash", "10", ""),
+        ("Oak", "", ""),
+    ]
 
 
 def test_every_xlsx_escape_is_decoded():
     rows = xlsx_rows([["O_x2019_Vel_xD83C__xdf32_ _x005F_x000D_"]]) + '<row><c t="str"><v>a_x0009_b</v></c></row>'
-    assert [text for *_, text in XlsxWorkbook(xlsx_file([("Data", rows)])).cells(0)] == ["O’Vel\U0001f332 _x000D_", "a\tb"]
+    assert [text for *_, text in XlsxWorkbook(xlsx_file([("Data", rows)])).cells(0)] == [
+        "O’Vel\U0001f332 _x000D_",
+        "a\tb",
+    ]
 
 
 def test_the_month_of_a_name_is_held_against_those_in_the_sheet(spark):
@@ -115,7 +123,11 @@ def test_the_month_of_a_name_is_held_against_those_in_the_sheet(spark):
         "NO_NAME_MONTH": ("latest.csv", "June 2024"),
         "NOT_STATED": ("may-2024.csv", "Jun 2024,May 2024\nMay 2024\nperiod,2024-05"),
     }
-    files = frame(spark, schemas.LANDED_FILES, [(at, 1, "timeliness", name, None, text) for at, (name, text) in enumerate(sheets.values())])
+    files = frame(
+        spark,
+        schemas.LANDED_FILES,
+        [(at, 1, "timeliness", name, None, text) for at, (name, text) in enumerate(sheets.values())],
+    )
     months = ["2024-05", "2024-04", "2024-03", "2024-06", None]
     assert rows_of(crosscheck_months(files), "file_id", "sheet_month", "status") == list(zip(range(5), months, sheets))
 
@@ -126,7 +138,19 @@ def test_unknown_datasets_are_refused(spark, out):
 
 
 def test_restoring_a_landing_folder_keeps_any_name_and_content(spark, out):
-    names = ["_hidden.gz", ".dot", "a/b:c", "50% + 1 [x] {y}*.csv", "März\n", "file-9--x", "same", "same", "", "%" * 250, "é" * 5000]
+    names = [
+        "_hidden.gz",
+        ".dot",
+        "a/b:c",
+        "50% + 1 [x] {y}*.csv",
+        "März\n",
+        "file-9--x",
+        "same",
+        "same",
+        "",
+        "%" * 250,
+        "é" * 5000,
+    ]
     files = [(number, -3, "timeliness", name, name.encode() * number) for number, name in enumerate(names)]
     archive = frame(spark, "file_id long, agency_id long, dataset string, file_name string, content binary", files)
     restore_landing_folder(archive, out)

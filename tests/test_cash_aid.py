@@ -51,7 +51,11 @@ def ingested(spark, counties, tmp_path_factory):
 
 
 def test_rejected_workbooks_and_rows_left_out_are_reported(ingested):
-    assert rows_of(ingested.rejected, "file_id", "rejection") == [(4, "NO_MONTH"), (5, "NO_DATA_SHEET"), (6, "UNREADABLE")]
+    assert rows_of(ingested.rejected, "file_id", "rejection") == [
+        (4, "NO_MONTH"),
+        (5, "NO_DATA_SHEET"),
+        (6, "UNREADABLE"),
+    ]
     assert dict(ingested.left_out["row_idx", "cells"].collect()) == {1: {"4": "$0"}, 4: {"1": "State Total", "2": "15"}}
     assert rows_of(ingested.enrollment.where("file_id = 2"), "sub_program", "case_count", "recipient_count") == [
         ("Basic", 999, None),
@@ -76,7 +80,11 @@ def test_cash_aid_is_summed_by_county_and_by_program(ingested, counties, out):
 
 def test_a_missing_report_of_either_program_is_unknown_and_not_zero(spark, ingested, counties):
     loads = [caseload_row(), *[caseload_row(case_count=340, loaded_at=datetime(2024, 6, 1))] * 2]
-    loads += [caseload_row(county_name="Oak"), caseload_row(county_name="Elm"), caseload_row(report_month="2024-02", case_count=0)]
+    loads += [
+        caseload_row(county_name="Oak"),
+        caseload_row(county_name="Elm"),
+        caseload_row(report_month="2024-02", case_count=0),
+    ]
     coverage = beside_food_benefits(ingested.enrollment, frame(spark, ELIGIBILITY_STAGED, loads), counties)
     assert rows_of(coverage) == [
         (1, "ASH", "2024-01", 17, 340, 50.0, "BOTH"),
@@ -107,8 +115,16 @@ def enrollment_row_by_row(file, listed):
 
 
 def test_the_sample_workbooks_match_a_row_by_row_reading(spark, medium_data):
-    files, counties = (pq.read_table(f"{medium_data}/{name}.parquet").to_pylist() for name in ("cash_aid_workbooks", "county_reference"))
-    listed = {(county["agency_id"], name) for county in counties if (name := (county["county_name"] or "").strip().upper())}
+    files, counties = (
+        pq.read_table(f"{medium_data}/{name}.parquet").to_pylist()
+        for name in ("cash_aid_workbooks", "county_reference")
+    )
+    listed = {
+        (county["agency_id"], name) for county in counties if (name := (county["county_name"] or "").strip().upper())
+    }
     dated = r"(?!~\$).*(?i:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)\D+\d{4}.*\.xlsx"
-    expected = [row for file in files if re.fullmatch(dated, file["file_name"]) for row in enrollment_row_by_row(file, listed)]
-    assert expected and rows_of(jobs.cash_aid_sheet_ingest(spark, medium_data).drop("report_month")) == in_order(expected)
+    expected = [
+        row for file in files if re.fullmatch(dated, file["file_name"]) for row in enrollment_row_by_row(file, listed)
+    ]
+    enrollment = jobs.cash_aid_sheet_ingest(spark, medium_data)
+    assert expected and rows_of(enrollment.drop("report_month")) == in_order(expected)

@@ -97,7 +97,9 @@ def test_county_keys_survive_edits_and_are_never_reused(spark, out):
 def test_a_restated_month_replaces_its_figures_and_the_agency_stays_published(spark, sources, out):
     later = {"loaded_at": F.expr("loaded_at + INTERVAL 1 DAY")}
     corrections = sources._replace(
-        eligibility=sources.eligibility.where("county_name = 'County 01'").withColumns({**later, "case_count": F.lit(7).cast("long")}),
+        eligibility=sources.eligibility.where("county_name = 'County 01'").withColumns(
+            {**later, "case_count": F.lit(7).cast("long")}
+        ),
         timeliness=sources.timeliness.withColumns({**later, "timely_count": F.col("disposed_count")}),
     )
     restated = RestatedGold(spark, out)

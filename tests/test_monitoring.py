@@ -109,6 +109,10 @@ def test_a_run_records_the_checks_of_the_catalog_once_even_if_it_is_repeated(spa
 def test_a_catalog_of_any_length_gives_all_missing_checks(spark):
     catalog = spark.range(5000).selectExpr("string(id) AS check_name", "'DOMAIN' AS health_domain")
     runs = frame(spark, schemas.JOB_RUNS, [(run, 1, "monitoring") for run in (1, 2, 3)])
-    evidence = spark.range(1, 10_000).selectExpr("1L AS agency_id", "1 + id DIV 5000 AS run_id", "string(id % 5000) AS check_name")
+    evidence = spark.range(1, 10_000).selectExpr(
+        "1L AS agency_id", "1 + id DIV 5000 AS run_id", "string(id % 5000) AS check_name"
+    )
     missing = operations.missing_checks(runs, evidence, catalog)
-    assert rows_of(missing, "run_id", "check_name", "checks_recorded") == sorted([(1, "0", 4999), *((3, str(check), 0) for check in range(5000))])
+    assert rows_of(missing, "run_id", "check_name", "checks_recorded") == sorted(
+        [(1, "0", 4999), *((3, str(check), 0) for check in range(5000))]
+    )

@@ -134,10 +134,19 @@ def test_nearest_spelling_finds_what_comparing_all_pairs_finds(spark):
 
 def test_crowded_names_get_the_same_suggestions_as_by_all_pairs(spark):
     random = Random(6)
-    listed, asked = ({"N" + "".join(random.choices(letters, k=random.randint(1, 4))) for _ in range(300)} for letters in ("ABCDEFG", "ABXYZ"))
+    listed, asked = (
+        {"N" + "".join(random.choices(letters, k=random.randint(1, 4))) for _ in range(300)}
+        for letters in ("ABCDEFG", "ABXYZ")
+    )
     nearest = {word: min((edit_distance(word, name), name) for name in listed) for word in asked}
-    found = nearest_spelling(*(frame(spark, "scope int, word string", [(0, word) for word in side]) for side in (asked, listed)), ["scope"], "word")
-    assert rows_of(found) == sorted((0, word, name, distance) for word, (distance, name) in nearest.items() if distance <= 2)
+    found = nearest_spelling(
+        *(frame(spark, "scope int, word string", [(0, word) for word in side]) for side in (asked, listed)),
+        ["scope"],
+        "word",
+    )
+    assert rows_of(found) == sorted(
+        (0, word, name, distance) for word, (distance, name) in nearest.items() if distance <= 2
+    )
 
 
 CELLS = [("13,228", "$1,000.125", "$2.5", "x"), ("100.5", "pending", "#DIV/0!", "y"), ("<10", " ", None, "z")]

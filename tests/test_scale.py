@@ -92,7 +92,9 @@ def test_scans_read_only_the_columns_and_months_that_are_needed(spark, small_dat
 @pytest.fixture
 def hot_data(spark, small_data, tmp_path, many_partitions):
     """The sample tables, with a third of each staged one being copies of a single row."""
-    for name in ("eligibility_staged", "timeliness_staged", "county_reference", "eligibility_bronze", "name_corrections"):
+    for name in (
+        "eligibility_staged", "timeliness_staged", "county_reference", "eligibility_bronze", "name_corrections"
+    ):
         rows = pq.read_table(f"{small_data}/{name}.parquet")
         governed = rows.filter(pc.field("region_code") == "01") if name == "timeliness_staged" else rows
         copies = governed.take(pa.repeat(0, len(rows) // 2 if name.endswith("staged") else 0))
@@ -110,7 +112,12 @@ def test_later_filters_reach_the_scans_through_a_salted_join(spark, hot_data):
 
 @pytest.mark.parametrize(
     "job",
-    [reports.research_dataset_export, reports.county_growth_ranking, reports.dashboard_extract_refresh, silver.silver_eligibility_publish],
+    [
+        reports.research_dataset_export,
+        reports.county_growth_ranking,
+        reports.dashboard_extract_refresh,
+        silver.silver_eligibility_publish,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_no_sample_for_hot_keys_repeats_a_join(spark, hot_data, job):
@@ -120,7 +127,9 @@ def test_no_sample_for_hot_keys_repeats_a_join(spark, hot_data, job):
     assert plans and not any("Join" in plan for plan in plans)
 
 
-@pytest.mark.parametrize("job", [reports.top_counties_by_cases, reports.county_growth_ranking], ids=lambda job: job.__name__)
+@pytest.mark.parametrize(
+    "job", [reports.top_counties_by_cases, reports.county_growth_ranking], ids=lambda job: job.__name__
+)
 def test_county_rankings_join_the_facts_once(spark, hot_data, job):
     with patch.object(store, "write_parquet", wraps=store.write_parquet) as writing:
         computed = [job(spark, hot_data), *(call.args[0] for call in writing.call_args_list)]
@@ -128,7 +137,9 @@ def test_county_rankings_join_the_facts_once(spark, hot_data, job):
 
 
 def test_names_with_a_common_prefix_are_never_paired_off(spark, many_partitions):
-    names = spark.range(4000).selectExpr("id % 2 = 0 AS listed", "1 AS scope", "format_string('NORTH VALLEY DISTRICT %06d', id) AS name")
+    names = spark.range(4000).selectExpr(
+        "id % 2 = 0 AS listed", "1 AS scope", "format_string('NORTH VALLEY DISTRICT %06d', id) AS name"
+    )
     joined = []
     with patch.object(spelling, "spread_join", lambda *args: joined.append(spread_join(*args)) or joined[-1]):
         found = spelling.nearest_spelling(names.where("NOT listed"), names.where("listed"), ["scope"], "name")

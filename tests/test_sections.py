@@ -60,7 +60,9 @@ def test_a_sum_beyond_bigint_is_null_and_never_matches_a_total_of_zero(spark):
     lines = [*APPLICATIONS[:2], *[f"03|{9 * 10**18}|0"] * 2, "TOTAL|0|0", *REDETERMINATIONS]
     typed = sections.typed(sections.mark_rows(frame(spark, TIMELINESS_BRONZE, report_rows(lines))))
     applications = sections.reconcile_totals(typed).where("processing_type = 'Applications'")
-    assert rows_of(applications, "detail_disposed", "disposed_difference", "detail_timely", "outcome") == [(None, None, 0, "MISMATCH")]
+    assert rows_of(applications, "detail_disposed", "disposed_difference", "detail_timely", "outcome") == [
+        (None, None, 0, "MISMATCH")
+    ]
 
 
 def test_cells_never_shift_and_totals_are_kept_apart(spark):

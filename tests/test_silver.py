@@ -85,7 +85,11 @@ def test_the_report_stands_alone_with_its_paths_messages_and_printed_totals(spar
     frame(spark, schemas.TIMELINESS_BRONZE, rows).write.parquet(f"{out}/bronze")
     publish_silver(spark, "timeliness", f"{out}/bronze", f"{out}/silver", f"{out}/report")
     entry, folder = stored_report(spark, f"{out}/report")[1], current_release(spark, f"{out}/report")
-    assert [entry[f"{name}_path"] for name in ("bronze", "silver", "report")] == [f"{out}/bronze", f"{out}/silver", folder]
+    assert [entry[f"{name}_path"] for name in ("bronze", "silver", "report")] == [
+        f"{out}/bronze",
+        f"{out}/silver",
+        folder,
+    ]
     assert [rule["rule"] for rule in entry["rules"] if rule["message"]] == ["WORKBOOK_LAYOUT"]
     assert {rule["rule"] for rule in entry["rules"]} | {rule.name for rule in caseload_rules([])} < RULE_MESSAGES.keys()
     assert rows_of(spark.read.json(f"{folder}/printed_totals"), *TEXT_COLUMNS) == [("TOTAL", "1,0x", "38", "38.00%")]
