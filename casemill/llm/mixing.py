@@ -49,7 +49,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """For every row: doc_id, source, size, source_size, its source's target, rate, copies and taken words.
 
     A source's taken words miss its target by at most half of its largest document, with its repeated
-    rows. Raises ValueError if the shares in `recipe.also` cannot be met together with the targets.
+    rows, and one part in a million. Raises ValueError if the shares in `recipe.also` cannot be met too.
     """
     plan = _plan(docs, recipe).withColumn("repeat", F.explode(F.sequence(F.lit(1), "rows")))
     taken = (F.col("copies") * F.col("size")).alias("taken")
