@@ -59,8 +59,8 @@ def replay(history: DataFrame, arrived_at: str, batches: int, path: str) -> Feed
             periods = history.withColumn("period", _period(history, arrived_at, batches))
             periods.write.parquet(folder, partitionBy="period")
     folder = current_release(spark, path)
-    files = spark.read.schema(history.schema).parquet(folder).inputFiles()
-    return Feed(folder, math.ceil(len(files) / batches))
+    files = spark.read.schema(history.schema).parquet(folder).select("_metadata.file_path").distinct().count()
+    return Feed(folder, math.ceil(files / batches))
 
 
 def in_order_of_arrival(history: DataFrame, arrived_at: str, count: int) -> list[DataFrame]:
