@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casemill.operators.combine import differing_rows, labelled
 from casemill.operators.expectations import run_expectations
+from casemill.operators.sizes import measured
 from casemill.plans.gold import acceptance, coverage, facts, mart, reconciliation
 from casemill.plans.gold.county_edits import CountyDimension, orphaned_facts
 from casemill.plans.gold.restatements import RestatedGold, monthly_summary
@@ -140,7 +141,8 @@ def silver_gold_grain_reconciliation(spark: SparkSession, data_dir: str, built_a
 
 def gold_build_diff(spark: SparkSession, data_dir: str, built_at: str = LAST_BUILD_AT) -> DataFrame:
     """Show what would change if the processing fact of `built_at` were rebuilt from the latest loads."""
-    processing = facts.processing_facts(*read_tables(spark, data_dir, "timeliness_staged", "county_reference"))
+    timeliness, counties = read_tables(spark, data_dir, "timeliness_staged", "county_reference")
+    processing = measured(facts.processing_facts(timeliness, counties))
     trusted = facts.with_processing_keys(reconciliation.loaded_before(processing, built_at))
     candidate = facts.with_processing_keys(reconciliation.latest_loads(processing))
     return differing_rows(trusted, candidate, "trusted_copies", "candidate_copies")

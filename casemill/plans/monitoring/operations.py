@@ -75,7 +75,7 @@ def retry_chains(runs: DataFrame) -> DataFrame:
     # A retry of a run that was purged from the log starts a chain of its own.
     known = spread_join(links, runs.select(F.col("run_id").alias("target")), ["target"], "left_semi")
     retries = (
-        follow_links(known)
+        follow_links(measured(known))
         .join(runs, F.col("node") == F.col("run_id"))
         .groupBy(F.col("end").alias("run_id"))
         .agg(

@@ -31,6 +31,7 @@ _PARQUET_OPTIONS = {"parquet.block.row.count.limit": 100_000}
 
 BUCKET_BYTES = 32 << 20
 _MAX_BUCKETS = 1024
+_UNDATED = "undated"
 
 # An append folds this many folders of one part and of similar size into one.
 _FOLD = 8
@@ -197,7 +198,7 @@ class Table:
         month = F.substring(dated, 1, len("YYYY-MM"))
         keys = (F.col(name).cast(self.schema[name].dataType) for name in self.bucket_by)
         bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)) if buckets > 1 else F.lit(0)
-        return F.concat_ws("_", F.when(is_valid_month(month), month).otherwise("undated"), bucket)
+        return F.concat_ws("_", F.when(is_valid_month(month), month).otherwise(_UNDATED), bucket)
 
     def _touched(self, base: Version, rows: DataFrame) -> set[str]:
         parts = {part for (part,) in rows.select(self._part(base.buckets)).distinct().collect()} if base.folders else ()
@@ -219,11 +220,13 @@ class Table:
     def _write(self, rows: DataFrame, buckets: int) -> dict[str, int]:
         folder = _new_folder()
         target = f"{self.path}/{folder}"
-        rows = conform(rows, self.schema).withColumn("part", self._part(buckets))
+        rows = conform(rows, self.schema)
         if self.month_column or buckets > 1:
             # Rebalancing merges small parts into few files and splits a large part over many tasks.
-            rows = rows.hint("rebalance", "part")
-        rows.write.options(**_PARQUET_OPTIONS).parquet(target, partitionBy="part")
+            divided = rows.withColumn("part", self._part(buckets)).hint("rebalance", "part")
+            divided.write.options(**_PARQUET_OPTIONS).parquet(target, partitionBy="part")
+        else:
+            rows.write.options(**_PARQUET_OPTIONS).parquet(f"{target}/part={_UNDATED}_0")
         parts = Folder(self.spark, target)
         return {f"{folder}/{name}": parts.size(name) for name in parts.names()}
 
