@@ -37,7 +37,7 @@ class CaseloadHistory:
         schema = declare(
             **COUNTY_MONTH_TYPES, **CASELOAD_MEASURE_TYPES, merge_action=TEXT, merged_in=LONG, required=COUNTY_MONTH
         )
-        self.table = Table(spark, path, schema, "report_month", COUNTY)
+        self.table = Table(spark, path, schema, "report_month", ["agency_id"])
 
     def start_from(self, staged: DataFrame) -> None:
         """Fill the table with the last load of each county and month, unless it exists already."""
@@ -81,7 +81,7 @@ class CurrentCaseload:
     def __init__(self, spark: SparkSession, path: str):
         times = {"loaded_at": TIMESTAMP, "first_loaded_at": TIMESTAMP}
         schema = declare(**COUNTY_MONTH_TYPES, **CASELOAD_MEASURE_TYPES, **times, required=(*COUNTY_MONTH, *times))
-        self.table = Table(spark, path, schema, "report_month", COUNTY)
+        self.table = Table(spark, path, schema, "report_month", ["agency_id"])
 
     def apply(self, staged: DataFrame) -> None:
         """Apply loads in any order. Rows without a county or month are passed over."""
