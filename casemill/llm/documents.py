@@ -46,7 +46,9 @@ def pack(docs: DataFrame, **columns: Column) -> DataFrame:
 def unpack(packed: DataFrame, **results: Column) -> DataFrame:
     """The caller's columns again, then the results. A result replaces a column of its name."""
     names = [name for name in packed.schema["row"].dataType.names if name.lower() not in results]
-    return packed.select(*(F.col("row")[name].alias(name) for name in names), *named(**results))
+    # In a single select, a lambda would take the caller's column for a working column of the same name.
+    computed = packed.select("row", F.struct(*named(**results)).alias("results"))
+    return computed.select(*(F.col("row")[name].alias(name) for name in names), "results.*")
 
 
 def block_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:

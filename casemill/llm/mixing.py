@@ -61,7 +61,7 @@ def mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     traits = _traits(recipe)
     chosen = _plan(docs, recipe).where("copies > 0").select(*KEY, *traits, "copies")
     rows = join_on(pack(docs, **identity(), **traits), chosen, [*KEY, *traits], nulls_match=True)
-    return unpack(rows, copy=F.explode(F.sequence(F.lit(1), "copies")))
+    return unpack(rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))), copy=F.col("copy"))
 
 
 def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
