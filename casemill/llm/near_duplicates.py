@@ -96,11 +96,12 @@ def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _within_radius(nodes: DataFrame, similarity: Similarity, index: HammingIndex) -> DataFrame:
     signatures = nodes.select("node", "signature")
     keys = map_batches(signatures, partial(_keys, index), "key long, lane int, node long")
-    entries = materialized(with_shared_key(keys)).withColumnRenamed("key", "group")
-    # Close signatures share many keys. Of buckets with the same members, one is enough.
-    buckets = entries.groupBy("group").agg(*named(size=F.count("*"), members=F.bit_xor(F.xxhash64("node"))))
-    distinct = materialized(buckets.groupBy("size", "members").agg(F.min("group").alias("group")).drop("members"))
-    members = materialized(join_on(spread_join(entries, distinct, ["group"]), signatures, ["node"]))
+    entries = materialized(with_shared_key(keys))
+    # Close signatures share many keys. Buckets with the same least member are searched as one group.
+    pivots = entries.groupBy("key").agg(F.min("node").alias("group"))
+    grouped = materialized(spread_join(entries, pivots, ["key"], "left").select("group", "node").distinct())
+    sized = spread_join(grouped, grouped.groupBy("group").agg(F.count("*").alias("size")), ["group"], "left")
+    members = materialized(join_on(sized, signatures, ["node"]))
     weights = {"weight": F.lit(1 / similarity.tile_members), "group_weight": F.col("size") / similarity.tile_members}
     return link_within_groups(members.withColumns(weights), partial(_signature_test, index))
 
@@ -117,7 +118,7 @@ def _confirmed(
     totals = wanted.groupBy("group").agg(*named(size=F.count("*"), group_weight=F.sum("weight")))
     texts = docs.select(*named(**identity(), text=text()))
     members = join_on(texts, materialized(spread_join(wanted, totals, ["group"], "left")), KEY)
-    with_sets = members.withColumn("shingles", _shingles(similarity)).drop("text", *KEY)
+    with_sets = members.dropDuplicates(KEY).withColumn("shingles", _shingles(similarity)).drop("text", *KEY)
     return link_within_groups(materialized(with_sets), partial(_set_test, similarity, index))
 
 
