@@ -92,6 +92,12 @@ def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.index_lines(docs).clean(docs).select("doc_id", "n_lines", *results)
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation in the chat template, with its loss mask."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return chat.format_conversations(turns.withColumn("parts", chat.text_parts(F.col("text"))))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format turns of plain text, and give for each conversation digests of what is read back from the output."""
     formatted = chat.format_conversations(turns.withColumn("parts", chat.text_parts(F.col("text"))))

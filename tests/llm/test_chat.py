@@ -6,6 +6,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 from casemill.llm import jobs
+from casemill.llm.__main__ import main
 from casemill.llm.chat import PART, PartVisitor, format_conversations, placeholder, read_back, text_parts
 from tests.llm.corpora import prose, same_rows, sha256
 from tests.support import final_plan
@@ -100,3 +101,9 @@ def test_the_segments_of_a_long_conversation_join_up_to_the_whole(spark):
 def test_formatting_takes_one_shuffle_and_no_python(spark, small_data):
     plan = final_plan(jobs.chat_digests(spark.read.parquet(f"{small_data}/conversations.parquet")))
     assert plan.count("Exchange ") == 1 and "Python" not in plan and "Arrow" not in plan
+
+
+def test_the_command_line_saves_every_conversation(spark, small_data, out):
+    main(["formatted_chats", "--data", small_data, "--save", out])
+    conversations = spark.read.parquet(f"{small_data}/conversations.parquet").select("conv_id").distinct()
+    assert spark.read.parquet(out).where(F.col("formatted").endswith("<|im_end|>\n")).count() == conversations.count()
