@@ -1,11 +1,13 @@
 """A gated recurrent language model in numpy, with a class-factored softmax.
 
 P(word | history) = P(class | state) * P(word | class, state), where a class is a range of word ids.
-Arrays keep the features on the first axis and the tokens on the last, so every step is one matrix
-product over many texts. The input before a text's first word is the end token, which also clears the state.
+Many texts advance side by side, as the columns of the state, so every step is one matrix product.
+The input before a text's first word is the end token, which also clears the state.
 """
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,18 +18,21 @@ END = 0
 
 _SCORED_AT_ONCE = 8192
 
+# Up to this size, exponentials and their sums fit in single precision without a shift.
+_SAFE_LOGIT = 60
+
 
 class Parameters(NamedTuple):
-    """Views of one flat vector, which is what is trained, averaged and shipped."""
+    """Views of one flat vector, which is what is trained, averaged and shipped.
+
+    The last column of `from_input`, `to_class` and `to_word` is the bias, and meets a feature that is always 1.
+    """
 
     embedding: np.ndarray
     from_input: np.ndarray
     from_state: np.ndarray
-    gate_bias: np.ndarray
     to_class: np.ndarray
-    class_bias: np.ndarray
     to_word: np.ndarray
-    word_bias: np.ndarray
 
 
 class Network:
@@ -37,8 +42,8 @@ class Network:
         self.class_starts, self.hidden = class_starts, hidden
         classes, words = len(class_starts) - 1, class_starts[-1]
         self.class_of = np.repeat(np.arange(classes, dtype=np.int16), np.diff(class_starts))
-        gates = [(3 * hidden, hidden), (3 * hidden, hidden), (3 * hidden, 1)]
-        self._shapes = [(words, hidden), *gates, (classes, hidden), (classes, 1), (words, hidden), (words, 1)]
+        gates = [(3 * hidden, hidden + 1), (3 * hidden, hidden)]
+        self._shapes = [(words, hidden), *gates, (classes, hidden + 1), (words, hidden + 1)]
         self._ends = np.cumsum([rows * columns for rows, columns in self._shapes])
         self.vector = np.zeros(self._ends[-1], np.float32) if vector is None else vector
 
@@ -56,9 +61,10 @@ class Network:
             matrix[:] = random.normal(0, hidden**-0.5, matrix.shape)
         for matrix in (weights.embedding, weights.to_class, weights.to_word):
             matrix[:] = random.normal(0, 0.1, matrix.shape)
+        weights.from_input[:, -1] = 0
         class_counts = np.add.reduceat(counts, network.class_starts[:-1])
-        weights.class_bias[:, 0] = np.log(class_counts / counts.sum())
-        weights.word_bias[:, 0] = np.log(counts / class_counts[network.class_of])
+        weights.to_class[:, -1] = np.log(class_counts / counts.sum())
+        weights.to_word[:, -1] = np.log(counts / class_counts[network.class_of])
         return network
 
     def with_vector(self, vector: np.ndarray) -> "Network":
@@ -73,6 +79,7 @@ class Network:
         The longest texts come first, so those that are still running are always the leading columns.
         """
         weights = self.unpack(self.vector)
+        embedding = _with_ones(weights.embedding)
         order = np.argsort(-lengths, kind="stable")
         firsts = (np.cumsum(lengths) - lengths)[order]
         running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
@@ -83,11 +90,12 @@ class Network:
             offsets = np.cumsum(widths) - widths
             columns = np.arange(widths.sum()) - np.repeat(offsets, widths)
             places = firsts[columns] + np.repeat(np.arange(window.start, window.stop), widths)
-            driven = weights.from_input @ weights.embedding[tokens[places - 1]].T + weights.gate_bias
-            states = np.empty((self.hidden, len(places)), state.dtype)
+            driven = weights.from_input @ embedding.take(tokens[places - 1], axis=0).T
+            states = np.ones((len(places), self.hidden + 1), state.dtype)
             for offset, width in zip(offsets.tolist(), widths.tolist()):
                 step = slice(offset, offset + width)
-                state = states[:, step] = self._cell(weights, driven[:, step], state[:, :width])[0]
+                state = self._cell(weights, driven[:, step], state[:, :width])[0]
+                states[step, :-1] = state.T
             totals += np.bincount(order[columns], self._output(weights, states, tokens[places])[0], len(lengths))
         return totals
 
@@ -100,72 +108,96 @@ class Network:
         """
         weights, gradient = self.unpack(self.vector), np.zeros_like(self.vector)
         slopes = self.unpack(gradient)
-        embedded = weights.embedding[inputs]
-        driven = weights.from_input @ embedded.transpose(0, 2, 1) + weights.gate_bias
+        embedded = _with_ones(weights.embedding).take(inputs, axis=0)
         goes_on = (inputs != END).astype(state.dtype)
-        steps = []
+        states, steps = np.ones_like(embedded), []
         for step in range(len(inputs)):
             before = state * goes_on[step]
-            state, *inner = self._cell(weights, driven[step], before)
-            steps.append((state, before, *inner))
+            state, *inner = self._cell(weights, weights.from_input @ embedded[step].T, before)
+            states[step, :, :-1] = state.T
+            steps.append((before, *inner))
 
-        states = np.hstack([step[0] for step in steps])
-        real = np.flatnonzero(targets >= 0) if targets.min() < 0 else slice(None)
+        real = targets >= 0
+        scores, real_slopes = self._output(weights, states[real], targets[real], slopes)
         state_slopes = np.zeros_like(states)
-        scores, state_slopes[:, real] = self._output(weights, states[:, real], targets.ravel()[real], slopes)
-        state_slopes = state_slopes.reshape(self.hidden, *inputs.shape)
-
-        carried, size = 0, self.hidden
-        for step, (_, before, gates, candidate, recalled) in reversed(list(enumerate(steps))):
-            slope, update, reset = state_slopes[:, step] + carried, gates[:size], gates[size:]
-            to_candidate = slope * update * (1 - candidate * candidate)
-            to_gates = np.vstack([slope * (candidate - before), to_candidate * recalled]) * gates * (1 - gates)
-            driven[step, : 2 * size], driven[step, 2 * size :] = to_gates, to_candidate
-            to_recurrent = np.vstack([to_gates, to_candidate * reset])
-            slopes.from_state[:] += to_recurrent @ before.T
-            carried = (slope * (1 - update) + weights.from_state.T @ to_recurrent) * goes_on[step]
-        slopes.from_input[:] = (driven @ embedded).sum(axis=0)
-        slopes.gate_bias[:, 0] = driven.sum(axis=0).sum(axis=1)
-        for feature, slope in enumerate((weights.from_input.T @ driven).transpose(1, 0, 2)):
-            slopes.embedding[:, feature] = np.bincount(inputs.ravel(), slope.ravel(), len(weights.embedding))
+        state_slopes[real] = real_slopes
+
+        size, slope = self.hidden, np.zeros_like(state)
+        to_cell = np.empty((3 * size, state.shape[1]), state.dtype)
+        to_update, to_reset, to_candidate = np.split(to_cell, 3)
+        to_input = np.empty((size, *inputs.shape))
+        for step, (before, gates, candidate, recalled, change) in reversed(list(enumerate(steps))):
+            slope += state_slopes[step, :, :-1].T
+            passed = slope * gates[:size]
+            np.multiply(passed, 1 - candidate * candidate, out=to_candidate)
+            np.multiply(slope, change, out=to_update)
+            np.multiply(to_candidate, recalled, out=to_reset)
+            to_cell[: 2 * size] *= 1 - gates
+            slopes.from_input[:] += to_cell @ embedded[step]
+            to_input[:, step] = weights.from_input[:, :-1].T @ to_cell
+            to_candidate *= gates[size:]
+            slopes.from_state[:] += to_cell @ before.T
+            slope -= passed
+            slope += weights.from_state.T @ to_cell
+            slope *= goes_on[step]
+        words = inputs.ravel().astype(np.intp)
+        slopes.embedding.T[:] = [np.bincount(words, feature.ravel(), len(weights.embedding)) for feature in to_input]
         return -float(scores.sum()), gradient, state
 
     def _cell(self, weights: Parameters, driven: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The next state, the update and reset gates, the candidate state, and the old state's part in it."""
+        """The next state, the update and reset gates, the candidate, the old state's part in it, and the change."""
         size = self.hidden
         recurrent = weights.from_state @ state
-        gates = 0.5 + 0.5 * np.tanh(0.5 * (driven[: 2 * size] + recurrent[: 2 * size]))
-        recalled = recurrent[2 * size :]
-        candidate = np.tanh(driven[2 * size :] + gates[size:] * recalled)
-        return state + gates[:size] * (candidate - state), gates, candidate, recalled
+        gates, recalled = recurrent[: 2 * size], recurrent[2 * size :]
+        gates += driven[: 2 * size]
+        # The sigmoid, in place and without overflow.
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        recalled *= gates[size:]
+        candidate = np.tanh(driven[2 * size :] + recalled)
+        change = candidate - state
+        change *= gates[:size]
+        return state + change, gates, candidate, recalled, change
 
     def _output(
         self, weights: Parameters, states: np.ndarray, targets: np.ndarray, slopes: Parameters | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The log probability of each target. Given `slopes`, it fills them in and also returns those of the states."""
+        """The log probability of each target, from one row of `states` each.
+
+        Given `slopes`, it fills them in for the output layers and also returns those of the states.
+        """
         classes = self.class_of[targets]
         order = np.argsort(classes, kind="stable")
-        classes, targets, states = classes[order], targets[order], states.take(order, axis=1)
-        scores, errors = _softmax(weights.to_class @ states + weights.class_bias, classes, bool(slopes))
+        classes, targets, states = classes[order].astype(np.intp), targets[order], states.take(order, axis=0)
+        # No state exceeds 1, so the weights bound the logits.
+        bound = max((np.abs(layer) @ np.ones_like(layer[0])).max() for layer in (weights.to_class, weights.to_word))
+        softmax = partial(_softmax, shifted=bound > _SAFE_LOGIT, with_errors=bool(slopes))
+
+        columns = np.arange(len(targets))
+        scores, errors = softmax(weights.to_class @ states.T, classes * len(columns) + columns)
         if slopes:
-            slopes.to_class[:], slopes.class_bias[:, 0] = errors @ states.T, errors.sum(axis=1)
-            state_slopes = weights.to_class.T @ errors
-        for words, members in self._classes_in(classes):
-            logits = weights.to_word[words] @ states[:, members] + weights.word_bias[words]
-            within, errors = _softmax(logits, targets[members] - words.start, bool(slopes))
+            np.matmul(errors, states, out=slopes.to_class)
+            state_slopes = errors.T @ weights.to_class
+
+        edges = np.searchsorted(classes, np.arange(len(self.class_starts)))
+        places = (targets - self.class_starts[classes]) * np.diff(edges)[classes] + columns - edges[classes]
+        for words, members in self._classes_between(edges):
+            within, errors = softmax(weights.to_word[words] @ states[members].T, places[members])
             scores[members] += within
             if slopes:
-                slopes.to_word[words], slopes.word_bias[words, 0] = errors @ states[:, members].T, errors.sum(axis=1)
-                state_slopes[:, members] += weights.to_word[words].T @ errors
+                np.matmul(errors, states[members], out=slopes.to_word[words])
+                state_slopes[members] += errors.T @ weights.to_word[words]
         back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        return scores[back], state_slopes.take(back, axis=1) if slopes else None
+        back[order] = columns
+        return scores[back], state_slopes.take(back, axis=0) if slopes else None
 
-    def _classes_in(self, classes: np.ndarray) -> Iterator[tuple[slice, slice]]:
-        """For each class of several words among the sorted ones, its words and its places."""
-        places, words = np.searchsorted(classes, np.arange(len(self.class_starts))), self.class_starts
-        for chosen in np.flatnonzero((np.diff(places) > 0) & (np.diff(words) > 1)):
-            yield slice(words[chosen], words[chosen + 1]), slice(places[chosen], places[chosen + 1])
+    def _classes_between(self, edges: np.ndarray) -> Iterator[tuple[slice, slice]]:
+        """For each class that has several words and any target, its words and its targets."""
+        for words, members in zip(pairwise(self.class_starts.tolist()), pairwise(edges.tolist())):
+            if words[1] - words[0] > 1 and members[1] > members[0]:
+                yield slice(*words), slice(*members)
 
 
 class Trainer:
@@ -197,14 +229,20 @@ class Trainer:
         self.network.vector -= step * self.mean / (np.sqrt(self.variance) + 1e-6)
 
 
-def _softmax(logits: np.ndarray, chosen: np.ndarray, with_errors: bool) -> tuple[np.ndarray, np.ndarray | None]:
-    """For each column, the log probability of its chosen row, and if asked the loss's slopes for the logits."""
-    columns = np.arange(len(chosen))
-    logits -= logits.max(axis=0)
-    picked = logits[chosen, columns]
+def _softmax(
+    logits: np.ndarray, places: np.ndarray, shifted: bool, with_errors: bool
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """For each column, the log probability at its flat place, and if asked the loss's slopes for the logits."""
+    if shifted:
+        logits -= logits.max(axis=0)
+    picked = logits.take(places)
     odds = np.exp(logits, out=logits)
-    totals = odds.sum(axis=0)
+    totals = np.add.reduce(odds)
     if with_errors:
         odds /= totals
-        odds[chosen, columns] -= 1
+        odds.ravel()[places] -= 1
     return picked - np.log(totals), odds if with_errors else None
+
+
+def _with_ones(matrix: np.ndarray) -> np.ndarray:
+    return np.hstack([matrix, np.ones((len(matrix), 1), matrix.dtype)])

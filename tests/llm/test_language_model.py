@@ -75,8 +75,7 @@ def test_the_probabilities_of_all_first_tokens_add_up_to_one(spark):
     docs = documents(spark, [(seed, prose(seed, 20, vocabulary=30)) for seed in range(20)])
     model = train_language_model(docs, Settings(vocabulary=8, classes=3, lookup_words=20))
     # Without its input weights the network forgets the history, so the end token always scores the same.
-    weights = model.network.unpack(model.network.vector)
-    weights.from_input[:], weights.gate_bias[:] = 0, 0
+    model.network.unpack(model.network.vector).from_input[:] = 0
     words = sorted({word for row in docs.collect() for word in row.text.split()})
     scored = score_documents(documents(spark, [*enumerate(["", "unseen", *words])]), model)
     scores = dict(scored.select("doc_id", "score").collect())
