@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from casemill.llm.documents import (
     KEY,
+    block_slices,
     identity,
     keys_at,
     lists_of,
@@ -39,10 +40,15 @@ from casemill.llm.documents import (
 )
 from casemill.llm.shared_keys import lanes, with_shared_key
 from casemill.llm.words import Words, as_binary, as_matrix, run_hashes, scramble, split_words
+from casemill.operators.sizes import shuffle_partitions
 
 MIN_WORDS = 50
 
 _PLACE = "id long, digest long, start int"
+_SUFFIXES_AT_ONCE = 20_000
+
+# More words than any text has, so that one number can name a text and an offset in it.
+_TEXT_STRIDE = 1 << 32
 
 
 class _Minimisers(NamedTuple):
@@ -65,11 +71,13 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     # Both joins below read the same shuffle of these rows.
     texts = docs.select(*named(doc_id=F.col("doc_id").cast("long"), **identity(), text=text()))
     heads = map_batches(texts, partial(_heads, min_words), f"key long, lane int, {_PLACE}")
-    shared = with_shared_key(heads).groupBy(*KEY).agg(F.collect_list("start").alias("starts"))
-    suffixes = map_blocks(
+    shared = with_shared_key(heads).groupBy(*KEY).agg(F.collect_set("start").alias("starts"))
+    suffixes = map_batches(
         texts.join(shared, KEY), partial(_suffixes, min_words), f"head long, after binary, before binary, {_PLACE}"
     )
-    suffix_array = suffixes.orderBy("head", "after", "before", *KEY, "start")
+    # Repeats compress so well that adaptive execution would merge their ranges again, so their number is fixed.
+    order = ["head", "after", "before", *KEY, "start"]
+    suffix_array = suffixes.repartitionByRange(shuffle_partitions(docs), *order).sortWithinPartitions(*order)
     spans = map_batches(
         suffix_array, partial(_compare_neighbours, min_words), f"{_PLACE}, end int, is_later boolean, window long"
     )
@@ -103,24 +111,24 @@ def _heads(min_words: int, batch: pa.RecordBatch) -> Iterator[dict]:
     yield {"key": heads, "lane": lanes(heads), **keys_at(batch, rows), "start": starts}
 
 
-def _suffixes(min_words: int, block: pa.RecordBatch) -> dict:
+def _suffixes(min_words: int, batch: pa.RecordBatch) -> Iterator[dict]:
     """The wanted suffixes, with the word codes `after` and, backwards, `before` the head, as far as its windows go."""
-    words = split_words(block["text"])
-    owners, starts = block["starts"].value_parent_indices().to_numpy(), block["starts"].flatten().to_numpy()
-    minimisers = _minimisers(words, min_words)
-    wanted = np.searchsorted(minimisers.position, words.firsts[owners] + starts)
-    position, head, first_window, last_window = (column[wanted, None] for column in minimisers)
-
-    codes = words.hashes.astype(np.uint32) | 1
     reach = min_words // 2
-    after, before = position + min_words - reach + np.arange(reach), position - 1 - np.arange(reach)
-    return {
-        "head": head.ravel(),
-        "after": as_binary(codes.take(after, mode="clip") * (after < last_window + min_words)),
-        "before": as_binary(codes.take(before, mode="clip") * (before >= first_window)),
-        **keys_at(block, owners),
-        "start": starts,
-    }
+    for block in (batch[rows] for rows in text_blocks(batch["text"])):
+        words = split_words(block["text"])
+        owners, starts = block["starts"].value_parent_indices().to_numpy(), block["starts"].flatten().to_numpy()
+        minimisers, codes = _minimisers(words, min_words), words.hashes.astype(np.uint32) | 1
+        wanted = np.searchsorted(minimisers.position, words.firsts[owners] + starts)
+        for some in block_slices(np.ones_like(wanted), _SUFFIXES_AT_ONCE):
+            position, head, first_window, last_window = (column[wanted[some], None] for column in minimisers)
+            after, before = position + min_words - reach + np.arange(reach), position - 1 - np.arange(reach)
+            yield {
+                "head": head.ravel(),
+                "after": as_binary(codes.take(after, mode="clip") * (after < last_window + min_words)),
+                "before": as_binary(codes.take(before, mode="clip") * (before >= first_window)),
+                **keys_at(block, owners[some]),
+                "start": starts[some],
+            }
 
 
 def _compare_neighbours(min_words: int, batch: pa.RecordBatch) -> Iterator[dict]:
@@ -131,7 +139,10 @@ def _compare_neighbours(min_words: int, batch: pa.RecordBatch) -> Iterator[dict]
     places = np.column_stack([batch[name].to_numpy() for name in (*KEY, "start")])
     distinct = np.append(True, (places[1:] != places[:-1]).any(axis=1))
     batch, places = batch.filter(distinct), places[distinct]
-    rank = np.argsort(np.lexsort(places.T[::-1]))
+    by_place = np.lexsort(places.T[::-1])
+    starts_text = np.append(True, np.diff(places[by_place, :-1], axis=0).any(axis=1))
+    rank = np.argsort(by_place)
+    document, example = np.cumsum(starts_text)[rank] - 1, by_place[starts_text]
     head, start = batch["head"].to_numpy(), places[:, -1]
     after, before = as_matrix(batch["after"], np.uint32), as_matrix(batch["before"], np.uint32)
 
@@ -159,13 +170,11 @@ def _compare_neighbours(min_words: int, batch: pa.RecordBatch) -> Iterator[dict]
     for marks, later in ((is_later, True), (is_repeated & ~is_later, False)):
         marked = np.flatnonzero(marks.any(axis=1))
         nearest, farthest = marks[marked].argmax(axis=1), after.shape[1] - marks[marked, ::-1].argmax(axis=1)
-        span = {"start": start[marked] - farthest, "end": start[marked] - nearest + min_words}
-        yield {
-            **keys_at(batch, marked),
-            **span,
-            "is_later": np.full(len(marked), later),
-            "window": pa.nulls(len(marked)),
-        }
+        # A text that repeats itself has many overlapping spans in one stretch. They leave as one.
+        offset = document[marked] * _TEXT_STRIDE + start[marked]
+        firsts, beyonds = _union(offset - farthest, offset - nearest + min_words)
+        span = {"start": firsts % _TEXT_STRIDE, "end": beyonds % _TEXT_STRIDE, "is_later": np.full(len(firsts), later)}
+        yield {**keys_at(batch, example[firsts // _TEXT_STRIDE]), **span, "window": pa.nulls(len(firsts))}
     unsettled = ~is_later[rows, shifts] & np.isin(head[rows], head[[0, -1]])
     rows, first = rows[unsettled], (start[rows] - shifts)[unsettled]
     span = {"start": first, "end": first + min_words}
