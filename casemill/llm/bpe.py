@@ -6,8 +6,9 @@ ends there and may follow the last token of the prefix before it. Then
 
     count[i] = count[i - length of last[i]] + cost of last[i]
 
-No token reaches from a word into the white space after it, so each word starts afresh. All words
-of a block advance together, one character a step, and equal beginnings are worked out only once.
+No token reaches from a word into the white space after it, or across a character that never merges,
+such as a line break or most of Chinese. So each such word starts afresh. All words of a block advance
+together, one character a step, and equal beginnings are worked out only once.
 """
 
 from collections.abc import Iterator
@@ -44,6 +45,8 @@ class PrefixCounter:
         for piece in filter(lambda piece: len(piece) == 1, ids):
             self.symbol[ord(piece)] = ids[piece]
         self.symbol[ord(" ")] = ids[SPACE]
+        self.never_merges = np.ones(self.size, bool)
+        self.never_merges[[ids[character] for piece in ids if len(piece) > 1 for character in piece]] = False
 
         self._index_endings(ids)
         self._record_merges(ids)
@@ -55,7 +58,8 @@ class PrefixCounter:
         sizes = np.array([len(text) + 1 for text in texts])
         text_starts = np.cumsum(sizes) - sizes
         is_space = symbols == self.symbol[ord(SPACE)]
-        starts_word = is_space & ~np.roll(is_space, 1)
+        is_alone = self.never_merges[symbols]
+        starts_word = is_space & ~np.roll(is_space, 1) | is_alone | np.roll(is_alone, 1)
         starts_word[text_starts] = True
         starts = np.flatnonzero(starts_word)
         lengths = np.diff(starts, append=len(symbols))
@@ -71,7 +75,7 @@ class PrefixCounter:
 
     def _count_within_words(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         last, counts = symbols.copy(), self.cost[symbols]
-        at, ends, beginning = starts, starts + lengths, np.zeros_like(starts)
+        at, ends, beginning = starts, starts + lengths, symbols[starts].astype(np.int64)
         depth = 1
         while (goes_on := at + 1 < ends).sum() > _FEW_WORDS:
             at, ends, depth = at[goes_on] + 1, ends[goes_on], depth + 1
