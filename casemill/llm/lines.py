@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.llm.cuckoo import CuckooFilter
-from casemill.llm.documents import KEY, identity, keys_at, map_blocks, named, pack, per_text, text, unpack
+from casemill.llm.documents import KEY, identity, keys_at, lists_of, map_blocks, named, pack, per_text, text, unpack
 from casemill.operators.joins import join_on, spread_join
 from casemill.session import work_folder
 from casemill.sources.store import latest_version, materialized, new_release, write_parquet
@@ -43,6 +43,8 @@ _TABLES = {
 }
 _LINES = "id long, digest long, line int, key binary"
 _LANES = 64
+_KEY_BYTES = 16
+_PROBE_BYTES = 8 << 20
 
 
 class LineIndex:
@@ -80,32 +82,38 @@ class LineIndex:
     def clean(self, docs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
         """Replace `text` by its remaining lines, and add n_lines and the numbers of the `dropped_lines`, from 0.
 
-        Filters of up to `max_broadcast_bytes` go to the lines. Beyond that, the line keys go to their shards.
+        While the filters, and the few keys that they mistake, fit in `max_broadcast_bytes` each, they go to
+        the texts, which are not shuffled. Beyond that, line keys go to their shards and the verdicts are joined.
         """
-        cleaned = self._cleaned(docs, max_broadcast_bytes)
-        return unpack(cleaned, **{name: F.col(name) for name in ("text", "n_lines", "dropped_lines")})
+        rows = self._with_dropped_lines(docs, max_broadcast_bytes).select("row", "row.text", "dropped")
+        split = rows.select("row", *named(lines=F.split(text(), "\n"), dropped=F.coalesce("dropped", F.array())))
+        staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
+        remaining = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
+        return unpack(split, text=remaining, n_lines=F.size("lines").cast("long"), dropped_lines=F.col("dropped"))
 
-    def _cleaned(self, docs: DataFrame, max_broadcast_bytes: int) -> DataFrame:
-        suspects = materialized(self._probe(docs.select(*named(**identity(), text=text())), max_broadcast_bytes))
+    def _with_dropped_lines(self, docs: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+        texts, filters = docs.select(*named(**identity(), text=text())), self._read("filters", latest=True)
+        broadcast = self.spark.sparkContext.broadcast
+        if (filters.agg(F.sum(F.length("filter"))).first()[0] or 0) <= max_broadcast_bytes:
+            stored = {shard: CuckooFilter(data) for shard, data in filters.collect()}
+            shared = broadcast([stored.get(shard) for shard in range(self.shards)])
+            suspects = materialized(map_blocks(texts, partial(_suspects, shared), _LINES, _PROBE_BYTES))
+            mistaken = materialized(suspects.select("key").distinct().join(self.frequent_keys(), "key", "left_anti"))
+            if mistaken.count() * _KEY_BYTES <= max_broadcast_bytes:
+                cleared = broadcast({bytes(key) for (key,) in mistaken.collect()})
+                dropped = per_text(partial(_dropped_lines, shared, cleared), "array<int>", _PROBE_BYTES)
+                return pack(docs, dropped=dropped)
+        else:
+            suspects = materialized(self._probe_at_shards(texts, filters))
         confirmed = spread_join(suspects, self.frequent_keys(), ["key"], "left_semi")
         dropped = materialized(confirmed.groupBy(*KEY).agg(F.sort_array(F.collect_set("line")).alias("dropped")))
-        rows = join_on(pack(docs, **identity()), dropped, KEY, "left").select("row", "row.text", "dropped")
-        split = rows.select("row", *named(lines=F.split(text(), "\n"), dropped_lines=F.coalesce("dropped", F.array())))
-        staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped_lines")
-        remaining = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
-        return split.select("row", "dropped_lines", *named(text=remaining, n_lines=F.size("lines").cast("long")))
+        return join_on(pack(docs, **identity()), dropped, KEY, "left")
 
-    def _probe(self, texts: DataFrame, max_broadcast_bytes: int) -> DataFrame:
-        """The lines that the filters take for frequent."""
-        filters = self._read("filters", latest=True)
-        if (filters.agg(F.sum(F.length("filter"))).first()[0] or 0) <= max_broadcast_bytes:
-            shared = self.spark.sparkContext.broadcast({shard: CuckooFilter(data) for shard, data in filters.collect()})
-            return map_blocks(texts, partial(_probe_all_shards, shared, self.shards), _LINES, 8 << 20)
+    def _probe_at_shards(self, texts: DataFrame, filters: DataFrame) -> DataFrame:
         # Each filter serves several lanes, so that a hot line does not fill one task.
         lanes = filters.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
-        lines = map_blocks(texts, _keyed_lines, _LINES).withColumns(
-            {"shard": self._shard(), "lane": F.pmod(F.hash(*KEY), F.lit(_LANES))}
-        )
+        lines = map_blocks(texts, lambda block: _in_documents(block, _keyed_lines(block["text"])), _LINES)
+        lines = lines.withColumns({"shard": self._shard(), "lane": F.pmod(F.hash(*KEY), F.lit(_LANES))})
         routed = lines.unionByName(lanes, allowMissingColumns=True).repartition("shard", "lane")
         return routed.sortWithinPartitions("shard", F.isnull("filter")).mapInArrow(_probe_routed, _LINES)
 
@@ -172,13 +180,19 @@ def _distinct_keys(texts: pa.Array) -> pa.Array:
     return pa.array([sorted({key for _, key in lines}) for lines in _line_keys(texts)], pa.list_(pa.binary()))
 
 
-def _keyed_lines(block: pa.RecordBatch) -> dict:
-    texts = list(_line_keys(block["text"]))
-    return {
-        **keys_at(block, np.repeat(np.arange(len(block)), [len(lines) for lines in texts])),
-        "line": pa.array([number for lines in texts for number, _ in lines], pa.int32()),
-        "key": pa.array([key for lines in texts for _, key in lines], pa.binary()),
+def _keyed_lines(texts: pa.Array) -> pa.RecordBatch:
+    """The `line` number and `key` of every line that has one, and the index of its `text`."""
+    keyed = list(_line_keys(texts))
+    columns = {
+        "text": np.repeat(np.arange(len(texts)), [len(lines) for lines in keyed]),
+        "line": pa.array([number for lines in keyed for number, _ in lines], pa.int32()),
+        "key": pa.array([key for lines in keyed for _, key in lines], pa.binary()),
     }
+    return pa.record_batch(columns)
+
+
+def _in_documents(block: pa.RecordBatch, lines: pa.RecordBatch) -> dict:
+    return {**keys_at(block, lines["text"]), "line": lines["line"], "key": lines["key"]}
 
 
 def _parts(keys: list[bytes]) -> np.ndarray:
@@ -195,10 +209,21 @@ def _suspected(keys: pa.Array, shards: np.ndarray, filter_of: Callable[[int], Cu
     return found
 
 
-def _probe_all_shards(filters: Broadcast, shards: int, block: pa.RecordBatch) -> dict:
-    lines = _keyed_lines(block)
-    found = _suspected(lines["key"], _parts(lines["key"].to_pylist())["shard"] % shards, filters.value.get)
-    return {name: column.filter(found) for name, column in lines.items()}
+def _probe(filters: list[CuckooFilter | None], texts: pa.Array) -> pa.RecordBatch:
+    """The lines that the filters of all shards take for frequent."""
+    lines = _keyed_lines(texts)
+    shards = _parts(lines["key"].to_pylist())["shard"] % len(filters)
+    return lines.filter(_suspected(lines["key"], shards, filters.__getitem__))
+
+
+def _suspects(filters: Broadcast, block: pa.RecordBatch) -> dict:
+    return _in_documents(block, _probe(filters.value, block["text"]))
+
+
+def _dropped_lines(filters: Broadcast, cleared: Broadcast, texts: pa.Array) -> pa.Array:
+    suspects = _probe(filters.value, texts)
+    frequent = suspects.filter(np.array([key not in cleared.value for key in suspects["key"].to_pylist()], bool))
+    return lists_of(frequent["line"], frequent["text"].to_numpy(), len(texts))
 
 
 def _probe_routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

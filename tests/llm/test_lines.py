@@ -66,6 +66,16 @@ def test_insertions_and_deletions_equal_counting_anew(spark, out):
     assert_holds(reopened, [])
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 40, 0])
+def test_lines_that_a_filter_mistakes_stay_however_much_can_be_broadcast(spark, out, max_broadcast_bytes):
+    common = "\n".join(f"common {number}" for number in range(8))
+    index = LineIndex(spark, out, min_documents=2, shards=1)
+    index.insert(documents(spark, [(1, common), (2, common)]))
+    # So many other lines give even this tiny filter a dozen or more false positives.
+    docs = documents(spark, [(3, "\n".join([common, *map(str, range(300_000))]))])
+    assert index.clean(docs, max_broadcast_bytes).select("dropped_lines").first()[0] == list(range(8))
+
+
 def test_a_stopped_update_leaves_the_index_as_it_was(spark, out, monkeypatch):
     index = index_lines(documents(spark, ROWS[:30]), 4, out)
     monkeypatch.setattr(LineIndex, "_updated_filters", None)
