@@ -13,9 +13,11 @@ Ties are broken by id and text, so reruns agree. An empty table gives an empty o
 ignored by the plan and pass through `mix`, which replaces only a column named `copy`.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,9 @@ from casemill.sources.store import materialized
 
 _TOLERANCE = 1e-6
 
+# Rates at the cap have no curvature. This little of it keeps the Hessian invertible.
+_CURVATURE_AT_CAP = 1e-3
+
 
 class Recipe(NamedTuple):
     """What a mix should hold.
@@ -81,34 +86,63 @@ def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         words_per_weight = level
 
 
-def balance(cells: DataFrame, margins: dict[str, DataFrame], max_rate: float, max_sweeps: int = 100) -> DataFrame:
-    """Add the `rate` at which cells (words, prior, ...) meet the targets of all margins.
+def balance(
+    cells: DataFrame, targets: DataFrame, strata: dict[str, float], max_rate: float, max_steps: int = 60
+) -> DataFrame:
+    """Add the `rate` at which cells (source, stratum, prior, words) meet the targets of the sources and the `strata`.
 
-    A margin is a column of the cells, with a table of that column and `target`. Its values divide
-    the cells, so its block of the Hessian is diagonal and a Newton step needs one aggregation. The
-    margins take their steps in turn until every target is met.
+    Sources divide the cells, so their block of the Hessian is diagonal, and Spark eliminates it by
+    aggregation however many there are. What is left to solve locally has one row for each given stratum.
     """
     rate = F.least(F.col("prior") * F.exp("tilt"), F.lit(float(max_rate)))
-    taken = F.col("words") * rate
     cells = cells.withColumn("tilt", F.lit(0.0))
-    for _ in range(max_sweeps):
-        converged = True
-        for column, targets in margins.items():
-            # Cells at the cap add no curvature. If all are there, the step is taken as if none were.
-            hessian = F.coalesce(F.sum(F.when(rate < max_rate, taken)), F.sum(taken))
-            sums = cells.groupBy(column).agg(*named(taken=F.sum(taken), hessian=hessian))
-            gradient = F.col("taken") - F.col("target")
-            unmet = join_on(sums, targets, [column], nulls_match=True).where(
-                F.abs(gradient) > _TOLERANCE * F.greatest("target", F.lit(1.0))
-            )
-            steps = materialized(unmet.select(column, _damped(-F.try_divide(gradient, "hessian")).alias("step")))
-            if not steps.isEmpty():
-                converged = False
-                stepped = spread_join(cells, steps, [column], "left", nulls_match=True)
-                cells = materialized(stepped.withColumn("tilt", F.col("tilt") + F.zeroifnull("step")).drop("step"))
-        if converged:
+    last_miss, radius = math.inf, 1.0
+    for _ in range(max_steps):
+        derivatives = materialized(_derivatives(cells.withColumn("rate", rate), targets, list(strata), max_rate))
+        miss, strata_steps = _solve_for_strata(derivatives, np.array(list(strata.values())))
+        if miss <= _TOLERANCE:
             return cells.withColumn("rate", rate).drop("tilt")
-    raise ValueError(f"No rates up to {max_rate} meet all targets")
+        last_miss, radius = miss, radius if miss < last_miss else radius / 2
+        strata_steps = (strata_steps / max(1, np.abs(strata_steps).max(initial=0) / radius)).tolist()
+
+        slope = sum((F.col("coupling")[at] * step for at, step in enumerate(strata_steps)), F.col("gradient"))
+        source_steps = derivatives.select("source", _damped(-F.try_divide(slope, "hessian")).alias("step"))
+        by_stratum = (F.when(F.col("stratum") == name, step).otherwise(0.0) for name, step in zip(strata, strata_steps))
+        tilt = sum(by_stratum, F.col("tilt") + F.zeroifnull("step"))
+        stepped = spread_join(cells, source_steps, ["source"], "left", nulls_match=True)
+        cells = materialized(stepped.withColumn("tilt", tilt).drop("step"))
+    raise ValueError(f"Found no rates up to {max_rate} that meet all targets")
+
+
+def _derivatives(rated: DataFrame, targets: DataFrame, strata: list[str], max_rate: float) -> DataFrame:
+    """Per source the dual's gradient and Hessian, and for each stratum the words `taken` and their `coupling`."""
+
+    def by_stratum(amount: Column) -> Column:
+        sums = (F.sum(F.when(F.col("stratum") == name, amount).otherwise(0.0)) for name in strata)
+        return F.array(*sums).cast("array<double>")
+
+    taken = F.col("words") * F.col("rate")
+    curvature = F.when(F.col("rate") < max_rate, taken).otherwise(taken * _CURVATURE_AT_CAP)
+    sums = named(total=F.sum(taken), hessian=F.sum(curvature), taken=by_stratum(taken), coupling=by_stratum(curvature))
+    with_targets = join_on(rated.groupBy("source").agg(*sums), targets, ["source"], nulls_match=True)
+    return with_targets.withColumn("gradient", F.col("total") - F.col("target"))
+
+
+def _solve_for_strata(derivatives: DataFrame, wanted: np.ndarray) -> tuple[float, np.ndarray]:
+    """The greatest relative miss of any target, and the strata's Newton steps from the Schur complement."""
+    strata, coupling = range(len(wanted)), F.col("coupling")
+    shares = [F.try_divide(coupling[at], "hessian") for at in strata]
+    totals = derivatives.agg(
+        F.max(F.abs("gradient") / F.greatest("target", F.lit(1.0))),
+        *(F.sum(F.col("taken")[at]) for at in strata),
+        *(F.sum(share * F.col("gradient")) for share in shares),
+        *(F.sum(coupling[row] * (float(row == column) - shares[column])) for row in strata for column in strata),
+    )
+    source_miss, *sums = (value or 0.0 for value in totals.first())
+    sums = np.reshape(sums, (len(wanted) + 2, len(wanted)))
+    gradient, eliminated, complement = sums[0] - wanted, sums[1], sums[2:]
+    miss = np.max(np.abs(gradient) / np.maximum(wanted, 1), initial=source_miss)
+    return miss, np.linalg.pinv(complement, 1e-9) @ (eliminated - gradient)
 
 
 def _damped(step: Column) -> Column:
@@ -134,12 +168,11 @@ def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
     units = materialized(sized.groupBy(sized.columns).agg(*named(rows=F.count("*"), words=F.sum("size"))))
     cells = materialized(units.groupBy(*traits).agg(F.sum("words").alias("words")))
     targets = source_targets(cells.groupBy("source").agg(F.sum("words").alias("source_size")), recipe)
-    margins = {"source": targets}
+    strata = {}
     if recipe.also:
         total = targets.agg(F.sum("target")).first()[0] or 0.0
-        shares = [(value, share * total) for value, share in recipe.also[1].items()]
-        margins["stratum"] = docs.sparkSession.createDataFrame(shares, "stratum string, target double")
-    rates = balance(cells.where("words > 0"), margins, recipe.max_rate)
+        strata = {name: share * total for name, share in recipe.also[1].items()}
+    rates = balance(cells.where("words > 0"), targets, strata, recipe.max_rate)
 
     remainders = rates.groupBy("source").agg(F.sum(F.col("words") * (F.col("rate") % 1)).alias("remainder"))
     per_cell = join_on(cells.drop("words"), rates.drop("words"), list(traits), "left", nulls_match=True)

@@ -56,9 +56,7 @@ def test_rates_are_tilted_priors_that_meet_two_margins(spark):
 def test_a_target_beyond_reach_is_refused(spark):
     cells = spark.createDataFrame([("a", 10, 1.0)], "source string, words long, prior double")
     with pytest.raises(ValueError, match="meet all targets"):
-        balance(
-            cells, {"source": spark.createDataFrame([("a", 50.0)], "source string, target double")}, 2, max_sweeps=3
-        )
+        balance(cells, spark.createDataFrame([("a", 50.0)], "source string, target double"), {}, 2, max_steps=3)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
