@@ -14,7 +14,7 @@ from casemill.operators.expectations import assert_expectations, not_null, relat
 from casemill.operators.joins import spread_join
 from casemill.plans.gate import GateOutcome
 from casemill.plans.gold import facts
-from casemill.plans.gold.coverage import unresolved_members
+from casemill.plans.gold.coverage import count_members, reported_months, unresolved_members
 from casemill.plans.gold.star import Sources, Star, build_star, read_star, release_star
 from casemill.session import concurrently
 from casemill.sources.store import current_release, write_report
@@ -32,8 +32,7 @@ class TrustedGold(NamedTuple):
 
 def publish_gold(sources: Sources, gold_dir: str) -> TrustedGold:
     """Build a `candidate` star, store its `acceptance` results, and release what passed as `trusted`."""
-    candidate = build_star(sources, f"{gold_dir}/candidate")
-    gate = accept(candidate, sources, f"{gold_dir}/acceptance")
+    candidate, gate = judge_candidate(sources, gold_dir)
     passed = without_blocked(candidate, gate)
     return TrustedGold(release_star(sources.counties.sparkSession, passed, trusted_path(gold_dir)), gate)
 
@@ -55,18 +54,20 @@ def without_blocked(star: Star, gate: GateOutcome) -> Star:
     }
 
 
-def accept(star: Star, sources: Sources, report_path: str) -> GateOutcome:
-    """Judge each agency and store the results, and beside them the `unresolved_facts`.
+def judge_candidate(sources: Sources, gold_dir: str) -> tuple[Star, GateOutcome]:
+    """Build a `candidate` star, judge each agency, and store the results and beside them the `unresolved_facts`.
 
     Other broken keys are a fault of the build, and raise.
     """
+    members = count_members(sources)
+    star = build_star(sources, f"{gold_dir}/candidate", months=reported_months(members))
     report, *_ = concurrently(
         sources.counties.sparkSession,
-        lambda: write_report(acceptance_checks(star, sources), report_path),
-        lambda: write_report(unresolved_facts(star), f"{report_path}_unresolved"),
+        lambda: write_report(acceptance_checks(star, members, sources.counties), f"{gold_dir}/acceptance"),
+        lambda: write_report(unresolved_facts(star), f"{gold_dir}/acceptance_unresolved"),
         lambda: assert_sound_keys(star),
     )
-    return _outcome(report)
+    return star, _outcome(report)
 
 
 def unresolved_facts(star: Star) -> DataFrame:
@@ -76,14 +77,14 @@ def unresolved_facts(star: Star) -> DataFrame:
     return counted.join(star["dim_region"], ["agency_id", "region_key"], "left_anti")
 
 
-def acceptance_checks(star: Star, sources: Sources) -> DataFrame:
-    """For every agency in any source, the number of `violations` of each check and its `status`."""
+def acceptance_checks(star: Star, members: DataFrame, counties: DataFrame) -> DataFrame:
+    """For every agency with counted members or listed counties, the `violations` of each check and its `status`."""
     figures = union_all(
         _county_figures(star["dim_county"]),
         _processing_figures(star["fact_processing"]),
         _caseload_figures(star["fact_caseload"]),
-        _silver_figures(sources),
-        unresolved_members(sources).select("agency_id", F.lit(1).alias("unresolved")),
+        _silver_figures(members),
+        unresolved_members(members, counties).select("agency_id", F.lit(1).alias("unresolved")),
     )
 
     def total(name: str) -> Column:
@@ -193,9 +194,10 @@ def _caseload_figures(fact: DataFrame) -> DataFrame:
     )
 
 
-def _silver_figures(sources: Sources) -> DataFrame:
-    reports = labelled("dataset", sources.reports())
-    return _cells(reports, ["agency_id", "reporting_month"], staged=F.col("dataset") == ELIGIBILITY).agg(
+def _silver_figures(members: DataFrame) -> DataFrame:
+    staged = F.sum(F.when(F.col("dataset") == ELIGIBILITY, F.col("row_count")))
+    months = reported_months(members).groupBy("agency_id", "reporting_month").agg(staged.alias("staged"))
+    return months.groupBy("agency_id").agg(
         F.count_if(is_valid_month("reporting_month")).alias("months"), F.sum("staged").alias("staged_rows")
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casemill.functions.logic import first_label, holds
 from casemill.functions.months import is_valid_month
 from casemill.functions.text import match_key
-from casemill.operators.combine import union_all
+from casemill.operators.combine import labelled, union_all
 from casemill.operators.spelling import nearest_spelling
 from casemill.plans.counties import COUNTY, has_county_region, listed_names, named_counties
 from casemill.plans.gold.facts import is_governed_region
@@ -14,27 +14,44 @@ from casemill.plans.gold.star import Sources
 from casemill.sources.store import materialized
 from casemill.vocabulary import COMBINED_REGION, ELIGIBILITY, TIMELINESS
 
+# For each dataset, the columns that name the members of its dimensions.
+_MEMBER_COLUMNS = {
+    ELIGIBILITY: {"MONTH": "reporting_month", "COUNTY": "county_name"},
+    TIMELINESS: {"MONTH": "reporting_month", "REGION": "region_code"},
+}
 
-def unresolved_members(sources: Sources) -> DataFrame:
-    """Each month, region and county of Silver that has no place in its dimension, with its rows."""
 
-    def members(rows: DataFrame, dataset: str, dimension: str, column: str) -> DataFrame:
-        labels = (F.lit(dataset).alias("dataset"), F.lit(dimension).alias("dimension"))
-        return rows.groupBy("agency_id", *labels, F.col(column).alias("member")).agg(F.count("*").alias("row_count"))
+def count_members(sources: Sources) -> DataFrame:
+    """Per agency, dataset and dimension, each `member` that Silver names and its `row_count`, stored.
 
-    months = (
-        members(rows.where(~holds(is_valid_month("reporting_month"))), dataset, "MONTH", "reporting_month")
-        for dataset, rows in sources.reports().items()
-    )
-    regional = sources.timeliness.where(is_governed_region() & (F.col("region_code") != COMBINED_REGION))
-    regions = members(regional, TIMELINESS, "REGION", "region_code").join(
-        sources.counties.select("agency_id", F.col("region_code").alias("member")).distinct(),
-        ["agency_id", "member"],
-        "left_anti",
+    This is all that a Gold build needs of Silver beside the facts, and it takes one scan of each dataset.
+    """
+
+    def members(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+        pairs = (F.struct(F.lit(kind).alias("dimension"), rows[name].alias("member")) for kind, name in columns.items())
+        return rows.select("agency_id", F.inline(F.array(*pairs)))
+
+    named = {dataset: members(rows, _MEMBER_COLUMNS[dataset]) for dataset, rows in sources.reports().items()}
+    by_member = labelled("dataset", named).groupBy("agency_id", "dataset", "dimension", "member")
+    return materialized(by_member.agg(F.count("*").alias("row_count")))
+
+
+def reported_months(members: DataFrame) -> DataFrame:
+    """Of the counted members, the months, valid or not, as `reporting_month`."""
+    return members.where(F.col("dimension") == "MONTH").withColumn("reporting_month", F.col("member"))
+
+
+def unresolved_members(members: DataFrame, counties: DataFrame) -> DataFrame:
+    """Of the counted members, each month, region and county that has no place in its dimension."""
+    months = reported_months(members).where(~holds(is_valid_month("reporting_month")))
+    regions = (
+        members.where(F.col("dimension") == "REGION")
+        .withColumn("region_code", F.col("member"))
+        .where(is_governed_region() & (F.col("region_code") != COMBINED_REGION))
+        .join(counties.select("agency_id", "region_code").distinct(), ["agency_id", "region_code"], "left_anti")
     )
-    names = members(sources.eligibility, ELIGIBILITY, "COUNTY", "county_name")
-    counties = _unlisted(names.withColumn("county_match", match_key("member")), sources.counties)
-    return union_all(*months, regions, counties.drop("county_match"))
+    names = members.where(F.col("dimension") == "COUNTY").withColumn("county_match", match_key("member"))
+    return union_all(months, regions, _unlisted(names, counties)).select(*members.columns)
 
 
 def crosswalk(eligibility: DataFrame, counties: DataFrame) -> DataFrame:

@@ -38,8 +38,7 @@ def restated_gold_refresh(
 
 def gold_acceptance_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build a candidate star and count each agency's violations, without publishing anything."""
-    sources, out_dir = Sources.staged(spark, data_dir), work_folder(spark, out_dir)
-    gate = acceptance.accept(build_star(sources, f"{out_dir}/candidate"), sources, f"{out_dir}/acceptance")
+    _, gate = acceptance.judge_candidate(Sources.staged(spark, data_dir), work_folder(spark, out_dir))
     gate.warn_if_blocked()
     return gate.report
 
@@ -100,7 +99,8 @@ def orphan_caseload_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_unresolved_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the months, regions and counties whose rows would not make it into Gold."""
-    return coverage.unresolved_members(Sources.staged(spark, data_dir))
+    sources = Sources.staged(spark, data_dir)
+    return coverage.unresolved_members(coverage.count_members(sources), sources.counties)
 
 
 def county_crosswalk_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,11 +77,17 @@ class Sources(NamedTuple):
         return {name: facts.with_reporting_month(rows) for name, rows in datasets.items() if rows is not None}
 
 
-def build_star(sources: Sources, path: str, tables: Collection[str] = ALL_TABLES) -> Star:
-    """Rebuild the named tables in full and release them together. Facts read the written dimensions."""
+def build_star(
+    sources: Sources, path: str, tables: Collection[str] = ALL_TABLES, months: DataFrame | None = None
+) -> Star:
+    """Rebuild the named tables in full and release them together. Facts read the written dimensions.
+
+    A caller that knows every `reporting_month` of the sources spares them a scan by giving the `months`.
+    """
     spark, star = sources.counties.sparkSession, {}
+    dated = sources.reports().values() if months is None else [months]
     dimension_builders = {
-        "dim_month": lambda: dimensions.dim_month(*sources.reports().values()),
+        "dim_month": lambda: dimensions.dim_month(*dated),
         "dim_region": lambda: dimensions.dim_region(sources.counties),
         "dim_county": lambda: dimensions.dim_county(sources.counties),
     }

@@ -1,8 +1,10 @@
 """Publishing Gold, the checks that only a broken build can trip, and editing the county dimension."""
 
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from casemill import schemas
@@ -12,7 +14,7 @@ from casemill.plans.gold.county_edits import CountyDimension
 from casemill.plans.gold.mart import build_mart, compare_with_gold
 from casemill.plans.gold.reconciliation import differing_cells
 from casemill.plans.gold.restatements import RestatedGold
-from casemill.plans.gold.star import build_star, read_star
+from casemill.plans.gold.star import Sources, read_star
 from casemill.sources.store import current_release
 from tests.support import county_list, frame, processing_row, rows_of, stopped_before_commit, values_of
 
@@ -38,6 +40,13 @@ def test_a_stopped_build_leaves_the_earlier_gold_readable(spark, sources, gold,
     assert values_of(star["fact_caseload"], "county_key") == list(range(2, 13))
 
 
+def test_a_build_scans_the_staged_caseload_once_for_its_members_and_once_for_its_facts(spark, small_data, out):
+    with patch.object(DataFrameWriter, "__init__", autospec=True, side_effect=DataFrameWriter.__init__) as writers:
+        acceptance.publish_gold(Sources.staged(spark, small_data), out)
+    plans = [call.args[1]._jdf.queryExecution().optimizedPlan().toString() for call in writers.call_args_list]
+    assert sum("Relation" in line and "report_month" in line for plan in plans for line in plan.splitlines()) == 2
+
+
 def test_broken_keys_are_a_fault_of_the_build(gold):
     star = gold.star | {
         "dim_county": gold.star["dim_county"].withColumn("county_key", F.lit(2).cast("long")),
@@ -116,6 +125,6 @@ def test_a_restated_month_replaces_its_figures_and_the_agency_stays_published(sp
 
 def test_combined_region_facts_without_a_county_list_are_reported_and_stop_nothing(spark, sources, out):
     unlisted = sources._replace(counties=sources.counties.where("agency_id = 1"))
-    acceptance.accept(build_star(unlisted, f"{out}/star"), unlisted, f"{out}/acceptance")
+    acceptance.judge_candidate(unlisted, out)
     report = spark.read.json(current_release(spark, f"{out}/acceptance_unresolved"))
     assert rows_of(report, "agency_id", "region_key", "fact_rows") == [(2, 12, 2)]
