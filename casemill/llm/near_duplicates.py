@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.llm.components import connected_components
@@ -64,12 +64,18 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One unchanged row for each component: that with the least doc_id, and of repeated rows just one."""
+    """One unchanged row for each component: that with the least doc_id, and of repeated rows just one.
+
+    Repeats of a row are salted in the joins and thinned out before they meet, so no task gathers them.
+    """
     is_keeper = (F.col("id") == F.col("keeper.id")) & (F.col("digest") == F.col("keeper.digest"))
     linked = _with_keepers(docs, similarity).where(F.isnotnull("keeper")).select(*KEY, is_keeper.alias("is_keeper"))
-    rows = join_on(pack(docs, **identity()), materialized(linked.distinct()), KEY, "left")
-    repeat = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))
-    return unpack(rows.withColumn("repeat", repeat).where("is_keeper IS NULL OR is_keeper AND repeat = 1"))
+    surplus = materialized(linked.groupBy(*KEY, "is_keeper").count().where("NOT is_keeper OR count > 1"))
+    rows = pack(docs, **identity())
+    if surplus.where("count > 1").isEmpty():
+        return unpack(join_on(rows, surplus, KEY, "left_anti"))
+    repeated_keepers = spread_join(rows, surplus.where("is_keeper"), KEY, "left_semi")
+    return unpack(spread_join(rows, surplus, KEY, "left_anti").unionByName(repeated_keepers.dropDuplicates(KEY)))
 
 
 def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -3,13 +3,16 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from casemill.llm import jobs
 from casemill.llm.components import connected_components
 from casemill.llm.forests import spanning_forest
 from casemill.llm.minhash import HammingIndex
 from casemill.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
+from casemill.session import configured
 from tests.llm.corpora import ODD_ROWS, ascii_lower, documents, prose, same_rows, words_of
+from tests.support import AS_IF_LARGE, final_plan
 
 
 def components(count, links):
@@ -88,6 +91,16 @@ def test_one_row_of_each_component_stays(spark):
     same_rows(drop_near_duplicates(docs), [tuple(row) for row in set(docs.collect()) if row[:2] not in gone])
 
 
+def test_floods_of_repeated_rows_are_salted_and_leave_one_row(spark):
+    single = [(seed, prose(seed, 40)) for seed in range(60)]
+    docs = documents(spark, [*single, *[single[0]] * 200, *[(99, prose(1, 40))] * 200])
+    with configured(spark, AS_IF_LARGE):
+        kept = drop_near_duplicates(docs.withColumn("tags", F.create_map(F.lit("a"), F.lit(1))))
+        same_rows(kept.select("doc_id", "text"), single)
+        plan = final_plan(kept)
+    assert "_salt" in plan and "Window" not in plan
+
+
 def test_an_empty_table(spark):
     assert find_near_duplicates(documents(spark, [])).count() == 0
 
