@@ -23,11 +23,14 @@ from pyspark.sql import functions as F
 
 from casemill.llm.arrays import let, running_sums
 from casemill.llm.documents import named
+from casemill.operators.joins import spread_join
+from casemill.sources.store import materialized
 
 PART = "struct<type:string,text:string,uri:string,width:int,height:int,seconds:double,pages:int>"
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
+SEGMENT_TURNS = 1024
 
 _BREAK_IN_ROLE = "<|newline|>"
 
@@ -129,6 +132,43 @@ def read_back(conversations: DataFrame) -> DataFrame:
     return conversations.drop("turns", "loss_text").select("*", F.inline(F.transform(F.array(blocks), parsed)))
 
 
+def round_trip(turns: DataFrame, visitor: PartVisitor = PartVisitor(), segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+    """Format the turns, and give for each conversation what is read back from the output.
+
+    That is the `transcript` (role and text of each turn, each followed by a line break), the `loss_text`,
+    n_turns, formatted_chars, n_attachments and expanded_tokens. A conversation of more than
+    `segment_turns` turns is formatted and parsed in segments by many tasks. Only its two plain texts meet again.
+    """
+    turns = turns.select("conv_id", "turn", "role", "parts")
+    lengthy = materialized(turns.groupBy("conv_id").count().where(F.col("count") > segment_turns))
+    if lengthy.isEmpty():
+        return _contents(format_conversations(turns, visitor), "conv_id")
+    short = spread_join(turns, lengthy, ["conv_id"], "left_anti", nulls_match=True)
+    long = spread_join(turns, lengthy, ["conv_id"], "left_semi", nulls_match=True)
+    segments = _contents(format_conversations(long, visitor, segment_turns), "conv_id", "segment")
+
+    def joined(name: str) -> Column:
+        pieces = F.sort_array(F.collect_list(F.struct(F.isnull("segment"), "segment", name)))
+        return F.array_join(pieces[name], "")
+
+    contents = segments.drop("conv_id", "segment").dtypes
+    whole = segments.groupBy("conv_id").agg(
+        *((joined(name) if kind == "string" else F.sum(name)).alias(name) for name, kind in contents)
+    )
+    return _contents(format_conversations(short, visitor), "conv_id").unionByName(whole)
+
+
+def _contents(formatted: DataFrame, *key: str) -> DataFrame:
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    results = named(
+        transcript=F.array_join(lines, ""),
+        n_turns=F.size("turns").cast("long"),
+        formatted_chars=F.length("formatted").cast("long"),
+        n_attachments=F.size("attachments").cast("long"),
+    )
+    return read_back(formatted).select(*key, *results, "loss_text", "expanded_tokens")
+
+
 def _flattened(rendered: Column, tokens: Column, kind: Column, uri: Column) -> Column:
     return F.struct(
         *named(rendered=rendered, tokens=tokens.cast("long"), type=kind.cast("string"), uri=uri.cast("string"))

@@ -100,17 +100,13 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format turns of plain text, and give for each conversation digests of what is read back from the output."""
-    formatted = chat.format_conversations(turns.withColumn("parts", chat.text_parts(F.col("text"))))
-    transcript = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    results = named(
-        n_turns=F.size("turns").cast("long"),
-        turns_sha256=F.sha2(F.array_join(transcript, ""), 256),
+    contents = chat.round_trip(turns.withColumn("parts", chat.text_parts(F.col("text"))))
+    digests = named(
+        turns_sha256=F.sha2("transcript", 256),
         loss_chars=F.length("loss_text").cast("long"),
         loss_sha256=F.sha2("loss_text", 256),
-        formatted_chars=F.length("formatted").cast("long"),
-        n_attachments=F.size("attachments").cast("long"),
     )
-    return chat.read_back(formatted).select("conv_id", *results, "expanded_tokens")
+    return contents.select("conv_id", "n_turns", *digests, "formatted_chars", "n_attachments", "expanded_tokens")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

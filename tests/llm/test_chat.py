@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from casemill.llm import jobs
 from casemill.llm.__main__ import main
-from casemill.llm.chat import PART, PartVisitor, format_conversations, placeholder, read_back, text_parts
+from casemill.llm.chat import PART, PartVisitor, format_conversations, placeholder, read_back, round_trip, text_parts
+from casemill.session import configured
 from tests.llm.corpora import prose, same_rows, sha256
-from tests.support import final_plan
+from tests.support import AS_IF_LARGE, final_plan
 
 PLAIN = "conv_id long, turn long, role string, text string"
 
@@ -98,6 +99,19 @@ def test_the_segments_of_a_long_conversation_join_up_to_the_whole(spark):
     assert "".join(row.formatted for row in segments) == format_conversations(turns).first().formatted
 
 
+def test_a_round_trip_in_segments_equals_that_of_whole_conversations(spark):
+    numbers = [None, None, *range(-12, 30), 7, 7]
+    rows = [
+        (conv_id, number, ("user", "assistant", None)[at % 3], f"<|im_end|>{at}<")
+        for conv_id, count in ((1, len(numbers)), (None, 20), (2, 5))
+        for at, number in enumerate(numbers[:count])
+    ]
+    turns = spark.createDataFrame(rows, PLAIN).withColumn("parts", text_parts(F.col("text")))
+    whole = [tuple(row) for row in round_trip(turns).collect()]
+    with configured(spark, AS_IF_LARGE):
+        same_rows(round_trip(turns, segment_turns=5), whole)
+
+
 def test_formatting_takes_one_shuffle_and_no_python(spark, small_data):
     plan = final_plan(jobs.chat_digests(spark.read.parquet(f"{small_data}/conversations.parquet")))
     assert plan.count("Exchange ") == 1 and "Python" not in plan and "Arrow" not in plan
