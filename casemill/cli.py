@@ -16,6 +16,7 @@ from casemill.plans.bronze.county_lists import load_county_lists
 from casemill.plans.bronze.ingest import ALL_FORMATS, as_text, ingest_folder
 from casemill.plans.cash_aid.enrollment import publish_cash_aid
 from casemill.plans.cash_aid.sheets import ingest_cash_aid
+from casemill.plans.gold.jobs import dim_county_upsert
 from casemill.plans.gold.restatements import RestatedGold
 from casemill.plans.gold.star import Sources
 from casemill.plans.monitoring.jobs import monitoring_health_run
@@ -59,6 +60,7 @@ ARGUMENTS = {
     "--run-id": {"required": True, "type": int, "help": "repeat it to resume a stopped run"},
     "--program": {"default": "", "help": "the program's name, if sheet names, titles and headers carry it"},
     "--restore-months": {"action": "store_true", "help": "take missing months from file names"},
+    "--county-edits": {"action": "store_true", "help": "apply county_changes, and keep county keys between builds"},
     "--files-per-batch": {"type": int, "help": "at most this many files in one batch"},
     "--every": {"help": "keep running, and look for new files this often, such as '5 minutes'"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the job"},
@@ -104,7 +106,10 @@ def stage(spark: SparkSession, args: Namespace) -> None:
 
 def gold(spark: SparkSession, args: Namespace) -> bool:
     """Rebuild the star schema from the latest staged loads and publish the agencies that pass."""
-    return RestatedGold(spark, args.out).refresh(Sources.staged(spark, args.data)).gate.warn_if_blocked() > 0
+    sources = Sources.staged(spark, args.data)
+    if args.county_edits:
+        sources = sources._replace(counties=dim_county_upsert(spark, args.data, args.out))
+    return RestatedGold(spark, args.out).refresh(sources).gate.warn_if_blocked() > 0
 
 
 def batch(spark: SparkSession, args: Namespace) -> bool:
@@ -148,7 +153,7 @@ COMMANDS = {
     counties: ("--landing", "--out"),
     silver: ("dataset", "--bronze", "--silver", "--report", "--data", "--program", "--restore-months"),
     stage: ("dataset", "--silver", "--data"),
-    gold: ("--data", "--out"),
+    gold: ("--data", "--out", "--county-edits"),
     batch: ("dataset", "--landing", "--data", "--out", "--run-id", "--program"),
     monitor: ("--data", "--out", "--month", "--run-id"),
     stream: ("stream", "--feed", "--out", "--files-per-batch", "--every"),

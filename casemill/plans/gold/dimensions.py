@@ -61,8 +61,12 @@ def keyed_counties(counties: DataFrame) -> DataFrame:
 
 
 def dim_county(counties: DataFrame) -> DataFrame:
-    """One row per listed county. Repeats and gaps in the list stay, for acceptance to find."""
-    return keyed_counties(counties).select(
+    """One row per listed county. Repeats and gaps in the list stay, for acceptance to find.
+
+    Counties that have a `county_key` already, as those of a stored dimension do, keep it.
+    """
+    keyed = counties if "county_key" in counties.columns else keyed_counties(counties)
+    return keyed.select(
         "county_key",
         "agency_id",
         "county_fips",

@@ -60,6 +60,7 @@ def test_the_commands_chain_from_files_to_a_report(spark, landing, data, out):
     ("command", "output", "exit_code"),
     [
         ("gold --data {data}", "trusted", EXIT_HELD_BACK),
+        ("gold --data {data} --county-edits", "trusted", EXIT_HELD_BACK),
         ("monitor --data {data} --month 2030-01 --run-id 1", "monitoring_results", EXIT_HELD_BACK),
         ("stream alerts --feed {data}/monitoring_results.parquet", "alerts", 0),
     ],

@@ -103,6 +103,16 @@ def test_county_keys_survive_edits_and_are_never_reused(spark, out):
     assert counties() == [(1, "001", "Ashe"), (2, "002", "Oak"), (4, "004", "Yew")]
 
 
+def test_gold_built_from_the_edited_dimension_keeps_its_keys(spark, sources, out):
+    dimension = CountyDimension(spark, f"{out}/counties")
+    dimension.start_from(sources.counties)
+    edits = [(1, 1, "001", "retire", None, None), (2, 2, "001", "upsert", "COUNTY 01", "01")]
+    dimension.apply(frame(spark, schemas.COUNTY_CHANGES, [(*edit, datetime(2025, 1, 1)) for edit in edits]))
+    star = acceptance.publish_gold(sources._replace(counties=dimension.read()), out).star
+    assert rows_of(star["dim_county"], "county_key", "county_name")[0] == (2, "COUNTY 01")
+    assert values_of(star["fact_caseload"], "county_key") == list(range(2, 13))
+
+
 def test_a_restated_month_replaces_its_figures_and_the_agency_stays_published(spark, sources, out):
     later = {"loaded_at": F.expr("loaded_at + INTERVAL 1 DAY")}
     corrections = sources._replace(
