@@ -12,6 +12,7 @@ from casemill.functions.ratios import money_total
 from casemill.operators.combine import labelled, union_all
 from casemill.operators.expectations import assert_expectations, not_null, relationship, unique
 from casemill.operators.joins import spread_join
+from casemill.operators.sizes import measured
 from casemill.plans.gate import GateOutcome
 from casemill.plans.gold import facts
 from casemill.plans.gold.coverage import count_members, reported_months, unresolved_members
@@ -48,8 +49,9 @@ def trusted_path(gold_dir: str) -> str:
 
 
 def without_blocked(star: Star, gate: GateOutcome) -> Star:
+    blocked = measured(gate.blocked)
     return {
-        name: spread_join(rows, gate.blocked, ["agency_id"], "left_anti") if "agency_id" in rows.columns else rows
+        name: spread_join(rows, blocked, ["agency_id"], "left_anti") if "agency_id" in rows.columns else rows
         for name, rows in star.items()
     }
 

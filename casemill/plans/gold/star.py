@@ -6,11 +6,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casemill.operators.sizes import is_small
 from casemill.plans.gold import dimensions, facts
 from casemill.schemas import CASELOAD_MEASURE_TYPES, INT, LONG, TEXT, conform, declare
 from casemill.session import concurrently
 from casemill.sources.filesystem import Folder
-from casemill.sources.store import current_release, new_release, write_parquet
+from casemill.sources.store import current_release, new_release, write_parquet, write_partitioned
 from casemill.sources.tables import read_tables
 from casemill.vocabulary import ELIGIBILITY, TIMELINESS
 
@@ -57,6 +58,9 @@ ALL_TABLES = tuple(SCHEMAS)
 PROCESSING_MART = ("dim_month", "dim_region", "fact_processing")
 CASELOAD_MART = ("dim_month", "dim_region", "dim_county", "fact_caseload")
 
+# Facts are nearly all of a star, and every build stores them anew.
+_COMPRESSION = {"fact_processing": "zstd", "fact_caseload": "zstd"}
+
 Star = dict[str, DataFrame]
 
 
@@ -97,7 +101,7 @@ def build_star(
     }
 
     def write(name: str, build: Callable[[], DataFrame]) -> None:
-        star[name] = write_parquet(conform(build(), SCHEMAS[name]), f"{folder}/{name}")
+        star[name] = write_parquet(conform(build(), SCHEMAS[name]), f"{folder}/{name}", _COMPRESSION.get(name))
 
     with new_release(spark, path) as folder:
         for builders in (dimension_builders, fact_builders):
@@ -114,7 +118,9 @@ def release_star(spark: SparkSession, star: Star, path: str) -> Star:
     def write(name: str) -> None:
         rows = conform(star[name], SCHEMAS[name])
         if name.startswith("fact_"):
-            rows.hint("rebalance", "month_key").write.parquet(f"{folder}/{name}", partitionBy="month_key")
+            # Each task of a large fact holds enough rows for files of its own.
+            rows = rows.hint("rebalance", "month_key") if is_small(rows) else rows
+            write_partitioned(rows, f"{folder}/{name}", "month_key", _COMPRESSION[name])
         else:
             rows.write.parquet(f"{folder}/{name}")
 

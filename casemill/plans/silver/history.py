@@ -4,6 +4,8 @@ Caseload is restated county by county and processing a whole month at a time. Ei
 stored parts that a delivery touches are rewritten, and applying a delivery twice does no harm.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from casemill.operators.sizes import measured
 from casemill.plans.counties import COUNTY, with_county_match
 from casemill.schemas import CASELOAD_MEASURE_TYPES, LONG, TEXT, TIMELINESS_STAGED, TIMESTAMP, declare
 from casemill.session import concurrently
+from casemill.sources.keyed import KeyedTable
 from casemill.sources.store import Table
 from casemill.vocabulary import AGENCY_MONTH, CASELOAD_MEASURES
 
@@ -81,17 +84,17 @@ class CurrentCaseload:
     def __init__(self, spark: SparkSession, path: str):
         times = {"loaded_at": TIMESTAMP, "first_loaded_at": TIMESTAMP}
         schema = declare(**COUNTY_MONTH_TYPES, **CASELOAD_MEASURE_TYPES, **times, required=(*COUNTY_MONTH, *times))
-        self.table = Table(spark, path, schema, "report_month", ["agency_id"])
+        self.table = KeyedTable(spark, path, schema, "report_month", ["agency_id"])
 
     def apply(self, staged: DataFrame) -> None:
         """Apply loads in any order. Rows without a county or month are passed over."""
 
-        def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        def keep_latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
             first = F.min("first_loaded_at").alias("first_loaded_at")
-            return greatest_per_key(stored.unionByName(arrived), COUNTY_MONTH, ["loaded_at", *CASELOAD_MEASURES], first)
+            return greatest_per_key(rows, key, ["loaded_at", *CASELOAD_MEASURES], first)
 
         usable = with_county_match(staged.where(has_county_month())).withColumn("first_loaded_at", F.col("loaded_at"))
-        self.table.merge(usable.select(*self.table.schema.names), keep_latest)
+        self.table.reduce(usable.select(*self.table.schema.names), COUNTY_MONTH, keep_latest)
 
 
 class ProcessingHistory:
@@ -128,5 +131,9 @@ def _one_per_key(rows: DataFrame, *recency: str) -> DataFrame:
 def _keep_latest_loads(stored: DataFrame, increment: DataFrame) -> DataFrame:
     # A load that comes again ties with its stored self, and `is_new` lets just one of them through.
     both = stored.withColumn("is_new", F.lit(False)).unionByName(increment.withColumn("is_new", F.lit(True)))
-    latest = greatest_per_key(both, AGENCY_MONTH, ["loaded_at", "source_file", "is_new"])
-    return spread_join(both, measured(latest), latest.columns, "left_semi").drop("is_new")
+    recency = ["loaded_at", "source_file", "is_new"]
+    load = [*AGENCY_MONTH, *recency]
+    loads = both.select(load).distinct()
+    # Replaced loads are far fewer than current ones, so their list can be sent to the rows for far longer.
+    replaced = loads.exceptAll(greatest_per_key(loads, AGENCY_MONTH, recency))
+    return spread_join(both.dropna(subset=load), measured(replaced), load, "left_anti").drop("is_new")

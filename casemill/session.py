@@ -5,9 +5,10 @@ import tempfile
 import threading
 import uuid
 import zipfile
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -32,6 +33,12 @@ _scratch_roots: dict[tuple[str, str], str] = {}
 _shipped: set[str] = set()
 _setup = threading.RLock()
 
+_OPEN_FILES_PER_TASK = 32
+
+# For each session, how many writes are under way without a sort, and how to put its setting back.
+_unsorted_writes: Counter = Counter()
+_unsorted_settings: dict[Any, ExitStack] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings. Under spark-submit, leave `master` to the launcher."""
@@ -99,6 +106,27 @@ def listing_in_one_wave(spark: SparkSession) -> AbstractContextManager[None]:
     return configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
+@contextmanager
+def writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open for each of a few folders, where Spark would first sort its rows by folder.
+
+    The setting must not change under a running write, so it is put back when the last thread leaves.
+    """
+    session, setting = spark._jsparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES_PER_TASK)}
+    with _setup:
+        if not _unsorted_writes[session]:
+            _unsorted_settings.setdefault(session, ExitStack()).enter_context(configured(spark, setting))
+        _unsorted_writes[session] += 1
+    try:
+        yield
+    finally:
+        with _setup:
+            _unsorted_writes[session] -= 1
+            if not _unsorted_writes[session]:
+                del _unsorted_writes[session]
+                _unsorted_settings.pop(session).close()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor() as pool:

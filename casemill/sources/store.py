@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from casemill.functions.months import is_valid_month
 from casemill.schemas import conform
-from casemill.session import shared_folder, work_folder
+from casemill.session import shared_folder, work_folder, writing_unsorted
 from casemill.sources.filesystem import Folder
 
 # A row group is read by one task. Small ones let many tasks share what a single task has written,
@@ -36,6 +36,9 @@ _UNDATED = "undated"
 # An append folds this many folders of one part and of similar size into one.
 _FOLD = 8
 
+# When buckets double, a file is cut into at most this many by the task that reads it. More take a shuffle.
+_LOCAL_SPLIT = 8
+
 
 class Version(NamedTuple):
     """The folders of an output at one time. A table also records their bytes, its buckets and an appended batch."""
@@ -45,6 +48,9 @@ class Version(NamedTuple):
     buckets: int = 1
     batch: str | None = None
 
+    def folders_of(self, parts: Collection[str]) -> set[str]:
+        return {name for name in self.folders if _part_of(name) in parts}
+
 
 def latest_version(spark: SparkSession, path: str) -> Version:
     """The current version; number 0, without folders, if nothing was committed yet."""
@@ -85,12 +91,18 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     return [f"{path}/{name}" for name in found if name not in writes and name not in version.folders]
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write rows to a new folder and return them as read from there."""
-    rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+    rows.write.options(**_PARQUET_OPTIONS).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_partitioned(rows: DataFrame, path: str, column: str, compression: str | None = None) -> None:
+    """Write rows to a new folder with a subfolder for each value of a column, from the tasks that hold them."""
+    with writing_unsorted(rows.sparkSession):
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path, partitionBy=column, compression=compression)
+
+
 def materialized(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor."""
     return write_parquet(rows, work_folder(rows.sparkSession))
@@ -202,29 +214,33 @@ class Table:
 
     def _touched(self, base: Version, rows: DataFrame) -> set[str]:
         parts = {part for (part,) in rows.select(self._part(base.buckets)).distinct().collect()} if base.folders else ()
-        return {name for name in base.folders if _part_of(name) in parts}
+        return base.folders_of(parts)
 
     def _replace(self, base: Version, old: Collection[str], rows: DataFrame, batch: str | None = None) -> DataFrame:
         written = self._write(rows, base.buckets)
+        self._swap(base, old, written, batch)
+        return self._read(written)
+
+    def _swap(self, base: Version, old: Collection[str], written: dict[str, int], batch: str | None = None) -> None:
         folders = {name: size for name, size in base.folders.items() if name not in old} | written
         bytes_per_month = sum(folders.values()) / max(len(set(map(_month_of, folders))), 1)
         buckets = base.buckets
         while self.bucket_by and bytes_per_month > buckets * self.bucket_bytes and buckets < _MAX_BUCKETS:
             buckets *= 2
         if buckets > base.buckets:
-            folders = self._write(self._read(folders), buckets)
+            folders = self._write(self._read(folders), buckets, gathered=buckets <= _LOCAL_SPLIT * base.buckets)
         if folders != base.folders or batch or not base.number:
             _commit(self.spark, self.path, base, folders, buckets, batch)
-        return self._read(written)
 
-    def _write(self, rows: DataFrame, buckets: int) -> dict[str, int]:
+    def _write(self, rows: DataFrame, buckets: int, gathered: bool = False) -> dict[str, int]:
+        """Rows are `gathered` if each task holds those of only a few parts already."""
         folder = _new_folder()
         target = f"{self.path}/{folder}"
         rows = conform(rows, self.schema)
         if self.month_column or buckets > 1:
+            divided = rows.withColumn("part", self._part(buckets))
             # Rebalancing merges small parts into few files and splits a large part over many tasks.
-            divided = rows.withColumn("part", self._part(buckets)).hint("rebalance", "part")
-            divided.write.options(**_PARQUET_OPTIONS).parquet(target, partitionBy="part")
+            write_partitioned(divided if gathered else divided.hint("rebalance", "part"), target, "part")
         else:
             rows.write.options(**_PARQUET_OPTIONS).parquet(f"{target}/part={_UNDATED}_0")
         parts = Folder(self.spark, target)

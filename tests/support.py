@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
@@ -10,7 +11,7 @@ from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -119,5 +120,23 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def plans_written_to(folder: str) -> Iterator[list[str]]:
+    """The final plan of each Parquet write in the block whose path contains `folder`."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path, *args, **options):
+        if folder in path:
+            plans.append(final_plan(writer._df))
+        write(writer, path, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield plans
+
+
+def shuffles_in(plan: str) -> int:
+    return len(re.findall(r"\bExchange ", plan))
+
+
 # Small inputs then take the paths of large ones: nothing is broadcast and partitions stay apart.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
