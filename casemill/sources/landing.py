@@ -145,7 +145,7 @@ def _write_files(system: FileSystem, root: str, batches: Iterator[pa.RecordBatch
             stream.write(content)
 
     for batch in batches:
-        for file in batch.to_pylist():
+        for file in (batch.slice(at, 1).to_pylist()[0] for at in range(len(batch))):
             folder = f"{root}/{encoded(file['dataset'])}/{file['agency_id']}"
             system.create_dir(folder)
             numbered, name = f"{folder}/file-{file['file_id']}", encoded(file["file_name"])

@@ -5,9 +5,10 @@ right sheet; everything that is done with them happens in DataFrames. Workbooks
 `dataset` and binary `content`, and keep their other columns.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,12 +19,14 @@ from pyspark.sql.types import StructType
 from casemill.schemas import INT, TEXT, declare
 from casemill.session import ship_package
 from casemill.sources import xls, xlsx
+from casemill.sources.spool import Spool
 from casemill.vocabulary import CASH_AID, CASH_AID_SHEET, ELIGIBILITY, caseload_sheet_name
 
 UNREADABLE = "UNREADABLE"
 NO_DATA_SHEET = "NO_DATA_SHEET"
 
 _CELLS_PER_BATCH = 50_000
+_TILE_ROWS, _TILE_COLUMNS = 1000, 50
 _CELL = declare(row_idx=INT, col_idx=INT, cell_text=TEXT)
 
 
@@ -39,44 +42,61 @@ def sheet_cells(workbooks: DataFrame, program: str = "") -> DataFrame:
 
 
 def _decode(per_file: pa.Schema, program: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    no_cell = pa.Table.from_pylist([{}], to_arrow_schema(_CELL))
-    for file in (file for batch in batches for file in batch.to_pylist()):
-        cells = None
-        if not file["rejection"]:
-            file["rejection"], file["sheet_name"], cells = _read_data_sheet(
-                file["content"] or b"", file["dataset"], program
-            )
-        for batch in (cells or no_cell).to_batches(_CELLS_PER_BATCH):
-            repeated = [pa.repeat(pa.scalar(file.get(field.name), field.type), len(batch)) for field in per_file]
-            yield pa.record_batch([*repeated, *batch.columns], [*per_file.names, *_CELL.names])
-
-
-def _read_data_sheet(content: bytes, dataset: str, program: str) -> tuple[str | None, str | None, pa.Table | None]:
+    no_cell = pa.RecordBatch.from_pylist([{}], to_arrow_schema(_CELL))
+    for file in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
+        with Spool() as spool:
+            tiles = ()
+            if not file["rejection"]:
+                file["rejection"], file["sheet_name"], tiles = _read_data_sheet(
+                    file.pop("content") or b"", file["dataset"], program, spool
+                )
+            cells = (batch for tile in tiles for batch in tile.to_batches(_CELLS_PER_BATCH) if len(batch))
+            for batch in chain([next(cells, no_cell)], cells):
+                repeated = [pa.repeat(pa.scalar(file.get(field.name), field.type), len(batch)) for field in per_file]
+                yield pa.record_batch([*repeated, *batch.columns], [*per_file.names, *_CELL.names])
+
+
+def _read_data_sheet(
+    content: bytes, dataset: str, program: str, spool: Spool
+) -> tuple[str | None, str | None, Iterable[pa.Table]]:
     """The rejection, if any, and the name and non-empty cells of the data sheet."""
     try:
         book = xls.XlsWorkbook(content) if content.startswith(xls.SIGNATURE) else xlsx.XlsxWorkbook(content)
         sheet = _choose_sheet(book.sheet_names, dataset, program)
         if sheet is None:
-            return NO_DATA_SHEET, None, None
-        return None, book.sheet_names[sheet], _final_cells(book.cells(sheet))
-    except MemoryError:
-        raise
-    except Exception:
+            return NO_DATA_SHEET, None, ()
+        return None, book.sheet_names[sheet], _final_cells(book.cells(sheet), spool)
+    except Exception as error:
+        # A lack of memory or disk is no fault of the workbook.
+        if isinstance(error, MemoryError) or (isinstance(error, OSError) and error.errno):
+            raise
         # Damaged bytes can trip any layer of decoding, and one bad file must not stop the others.
-        return UNREADABLE, None, None
+        return UNREADABLE, None, ()
 
 
-def _final_cells(cells: Iterator[tuple[int, int, str]]) -> pa.Table:
+def _final_cells(cells: Iterator[tuple[int, int, str]], spool: Spool) -> Iterator[pa.Table]:
     """Of several values for one position, the last counts.
 
-    Damage at a sheet's end rejects all of it, so its cells wait here, packed into Arrow as they come.
+    Damage at a sheet's end rejects all of it, so its cells are read at once and wait in the spool.
+    They come back one tile of the sheet at a time, in whatever order the file held them.
     """
-    schema, batches = to_arrow_schema(_CELL), []
+    schema, pieces = to_arrow_schema(_CELL), defaultdict(list)
     while chunk := list(islice(cells, _CELLS_PER_BATCH)):
-        batches.append(pa.record_batch(list(zip(*chunk)), schema=schema))
-    positions = pa.Table.from_batches(batches, schema).group_by(["row_idx", "col_idx"], use_threads=False)
-    final = positions.aggregate([("cell_text", "last")]).rename_columns(schema.names)
-    return final.filter(pc.not_equal(final["cell_text"], ""))
+        tiles = defaultdict(list)
+        for cell in chunk:
+            tiles[cell[0] // _TILE_ROWS, cell[1] // _TILE_COLUMNS].append(cell)
+        for tile, found in tiles.items():
+            pieces[tile].append(spool.add(pa.record_batch(list(zip(*found)), schema=schema).serialize().to_pybytes()))
+
+    def final(numbers: list[int]) -> pa.Table:
+        last = schema.empty_table()
+        for number in numbers:
+            both = pa.Table.from_batches([*last.to_batches(), pa.ipc.read_record_batch(spool[number], schema)])
+            positions = both.group_by(["row_idx", "col_idx"], use_threads=False)
+            last = positions.aggregate([("cell_text", "last")]).rename_columns(schema.names)
+        return last.filter(pc.not_equal(last["cell_text"], ""))
+
+    return map(final, pieces.values())
 
 
 def _choose_sheet(names: list[str], dataset: str, program: str) -> int | None:
