@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from casemill.functions.logic import holds
 from casemill.sources.filesystem import Folder
-from casemill.sources.store import current_release, latest_version, new_release
+from casemill.sources.store import current_release, latest_version, new_release, write_partitioned
 
 
 class Feed(NamedTuple):
@@ -57,7 +57,7 @@ def replay(history: DataFrame, arrived_at: str, batches: int, path: str) -> Feed
     if not latest_version(spark, path).number:
         with new_release(spark, path) as folder:
             periods = history.withColumn("period", _period(history, arrived_at, batches))
-            periods.write.parquet(folder, partitionBy="period")
+            write_partitioned(periods, folder, "period")
     folder = current_release(spark, path)
     files = spark.read.schema(history.schema).parquet(folder).select("_metadata.file_path").distinct().count()
     return Feed(folder, math.ceil(files / batches))

@@ -2,17 +2,29 @@
 
 from datetime import date, datetime
 from itertools import count
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from casemill.sources.feeds import Feed
+from casemill.session import configured
+from casemill.sources.feeds import Feed, replay
 from casemill.streaming.alerts import FailureAlerts
 from casemill.streaming.bronze import BronzeIngestion
 from casemill.streaming.caseload import LatestCaseload
 from casemill.streaming.consumers import backfill, follow
 from casemill.streaming.timeliness import TimelinessRates
-from tests.support import arrow_table, caseload_row, frame, processing_row, rows_of, stopped_before_commit
+from tests.support import (
+    arrow_table,
+    caseload_row,
+    frame,
+    plans_written_to,
+    processing_row,
+    rows_of,
+    shuffles_in,
+    stopped_before_commit,
+)
 
 EARLY, LATE = datetime(2020, 1, 1), datetime(2025, 1, 1)
 
@@ -58,6 +70,28 @@ def test_an_older_load_that_comes_late_only_moves_the_first_arrival(spark, recei
     assert LatestCaseload(spark, out).quarantine.read().count() == 1
 
 
+def test_a_batch_is_shuffled_once_and_the_stored_rows_of_other_agencies_not_at_all(spark, receive):
+    receive(LatestCaseload, *(caseload_row(agency_id=agency) for agency in range(50)))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "2000"}), plans_written_to("/current/") as plans:
+        current = receive(LatestCaseload, caseload_row(agency_id=7, loaded_at=LATE, case_count=9))
+    assert [shuffles_in(plan) for plan in plans] == [1] and "LeftAnti" in plans[0]
+    assert rows_of(current, "agency_id", "case_count") == [(agency, 9 if agency == 7 else 4) for agency in range(50)]
+
+
+def test_a_replay_keeps_a_file_open_for_each_period_instead_of_sorting_the_history(spark, out):
+    history = frame(spark, LatestCaseload.source, [caseload_row(loaded_at=time) for time in (LATE, EARLY, LATE, EARLY)])
+    setting, open_files, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def record(*args, **options):
+        open_files.append(int(spark.conf.get(setting)))
+        write(*args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        feed = replay(history.coalesce(1), "loaded_at", 2, out)
+    assert min(open_files) >= 2 and spark.conf.get(setting) == "0"
+    assert rows_of(spark.read.parquet(feed.path), "period", "loaded_at") == [(0, EARLY)] * 2 + [(1, LATE)] * 2
+
+
 def test_a_restatement_replaces_figures_instead_of_adding_to_them(receive):
     rates = receive(TimelinessRates, processing_row(), processing_row(region_code="03"))
     assert rows_of(rates, "timeliness_rate") == [(0.9,)]
