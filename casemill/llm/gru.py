@@ -1,25 +1,25 @@
 """A gated recurrent language model in numpy, with a class-factored softmax.
 
 P(word | history) = P(class | state) * P(word | class, state), where a class is a range of word ids.
-Many texts advance side by side, as the columns of the state, so every step is one matrix product.
+Many texts advance side by side, as the rows of the state, so every step is made of matrix products.
+What a word adds to the gates does not depend on its place, and is computed once for all its occurrences.
 The input before a text's first word is the end token, which also clears the state.
 """
 
-from collections.abc import Iterator
-from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from casemill.llm.documents import block_slices
+from casemill.llm.softmax import Softmax
 
 END = 0
 
-_SCORED_AT_ONCE = 8192
+_SCORED_AT_ONCE = 32768
 
-# Up to this size, exponentials and their sums fit in single precision without a shift.
-_SAFE_LOGIT = 60
+# A plain number would be converted anew in every step.
+_ONE, _HALF = np.array(1, np.float32), np.array(0.5, np.float32)
 
 
 class Parameters(NamedTuple):
@@ -71,133 +71,117 @@ class Network:
         return Network(self.class_starts, self.hidden, vector)
 
     def unpack(self, vector: np.ndarray) -> Parameters:
-        return Parameters(*map(np.reshape, np.split(vector, self._ends[:-1]), self._shapes))
+        parts = zip(pairwise([0, *self._ends.tolist()]), self._shapes)
+        return Parameters(*(vector[first:end].reshape(shape) for (first, end), shape in parts))
 
     def log_likelihoods(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The natural log probability of each text, with the state carried from its first token to its end.
 
-        The longest texts come first, so those that are still running are always the leading columns.
+        The longest texts come first, so those that are still running are always the leading rows.
         """
         weights = self.unpack(self.vector)
-        embedding = _with_ones(weights.embedding)
+        cell = _Cell(weights, _with_ones(weights.embedding))
         order = np.argsort(-lengths, kind="stable")
         firsts = (np.cumsum(lengths) - lengths)[order]
         running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        state = np.zeros((self.hidden, len(lengths)), self.vector.dtype)
+        state = np.zeros((len(lengths), self.hidden), self.vector.dtype)
         totals = np.zeros(len(lengths))
         for window in block_slices(running, _SCORED_AT_ONCE):
             widths = running[window]
             offsets = np.cumsum(widths) - widths
-            columns = np.arange(widths.sum()) - np.repeat(offsets, widths)
-            places = firsts[columns] + np.repeat(np.arange(window.start, window.stop), widths)
-            driven = weights.from_input @ embedding.take(tokens[places - 1], axis=0).T
-            states = np.ones((len(places), self.hidden + 1), state.dtype)
+            lanes = np.arange(widths.sum()) - np.repeat(offsets, widths)
+            places = firsts.take(lanes) + np.repeat(np.arange(window.start, window.stop), widths)
+            inputs = tokens.take(places - 1).astype(np.intp)
+            states = np.empty((len(places), self.hidden), state.dtype)
             for offset, width in zip(offsets.tolist(), widths.tolist()):
                 step = slice(offset, offset + width)
-                state = self._cell(weights, driven[:, step], state[:, :width])[0]
-                states[step, :-1] = state.T
-            totals += np.bincount(order[columns], self._output(weights, states, tokens[places])[0], len(lengths))
+                before, state = state[:width], states[step]
+                cell.advance(inputs[step], before, state)
+            totals[order[: widths[0]]] += np.bincount(lanes, self._output(weights, states, tokens.take(places))[0])
         return totals
 
     def backpropagate(
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[float, np.ndarray, np.ndarray]:
-        """The loss of a window of (step, lane) tokens, its gradient, and the state to carry into the next.
+        """The loss of a window of (step, lane) tokens, its gradient, and the (feature, lane) state to carry on.
 
         The gradient stops at the window's start. Negative targets are padding.
         """
         weights, gradient = self.unpack(self.vector), np.zeros_like(self.vector)
-        slopes = self.unpack(gradient)
-        embedded = _with_ones(weights.embedding).take(inputs, axis=0)
-        goes_on = (inputs != END).astype(state.dtype)
-        states, steps = np.ones_like(embedded), []
-        for step in range(len(inputs)):
-            before = state * goes_on[step]
-            state, *inner = self._cell(weights, weights.from_input @ embedded[step].T, before)
-            states[step, :, :-1] = state.T
-            steps.append((before, *inner))
-
-        real = targets >= 0
-        scores, real_slopes = self._output(weights, states[real], targets[real], slopes)
-        state_slopes = np.zeros_like(states)
-        state_slopes[real] = real_slopes
-
-        size, slope = self.hidden, np.zeros_like(state)
-        to_cell = np.empty((3 * size, state.shape[1]), state.dtype)
-        to_update, to_reset, to_candidate = np.split(to_cell, 3)
-        to_input = np.empty((size, *inputs.shape))
-        for step, (before, gates, candidate, recalled, change) in reversed(list(enumerate(steps))):
-            slope += state_slopes[step, :, :-1].T
-            passed = slope * gates[:size]
-            np.multiply(passed, 1 - candidate * candidate, out=to_candidate)
-            np.multiply(slope, change, out=to_update)
-            np.multiply(to_candidate, recalled, out=to_reset)
-            to_cell[: 2 * size] *= 1 - gates
-            slopes.from_input[:] += to_cell @ embedded[step]
-            to_input[:, step] = weights.from_input[:, :-1].T @ to_cell
-            to_candidate *= gates[size:]
-            slopes.from_state[:] += to_cell @ before.T
+        slopes, size, dtype = self.unpack(gradient), self.hidden, gradient.dtype
+        words, counts, ranks = _distinct(inputs)
+        embedded = _with_ones(weights.embedding.take(words, axis=0))
+        cell = _Cell(weights, embedded)
+        state, states, steps = state.T.astype(dtype), np.empty((*inputs.shape, size), dtype), []
+        for step, is_end in enumerate(inputs == END):
+            before, state, cleared = state, states[step], is_end.nonzero()[0]
+            if len(cleared):
+                before = before.copy()
+                before[cleared] = 0
+            steps.append((before, cleared, *cell.advance(ranks[step], before, state)))
+
+        scores, state_slopes = self._output(weights, states.reshape(-1, size), targets.ravel(), slopes)
+
+        slope, to_cells = np.zeros_like(state), np.empty((*inputs.shape, 3 * size), dtype)
+        to_update, to_reset, to_recalled, to_candidate = parts = np.empty((4, *state.shape), dtype)
+        # Numpy moves the features of one gate faster as a single item than as a short row.
+        item = np.dtype((np.void, size * dtype.itemsize))
+        by_lane = parts.view(item)[:, :, 0].T
+        for to_cell, from_output in zip(to_cells[::-1], state_slopes.reshape(states.shape)[::-1]):
+            before, cleared, update, reset, candidate, recalled, change = steps.pop()
+            slope += from_output
+            passed = np.multiply(slope, update, out=update)
             slope -= passed
-            slope += weights.from_state.T @ to_cell
-            slope *= goes_on[step]
-        words = inputs.ravel().astype(np.intp)
-        slopes.embedding.T[:] = [np.bincount(words, feature.ravel(), len(weights.embedding)) for feature in to_input]
-        return -float(scores.sum()), gradient, state
-
-    def _cell(self, weights: Parameters, driven: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The next state, the update and reset gates, the candidate, the old state's part in it, and the change."""
-        size = self.hidden
-        recurrent = weights.from_state @ state
-        gates, recalled = recurrent[: 2 * size], recurrent[2 * size :]
-        gates += driven[: 2 * size]
-        # The sigmoid, in place and without overflow.
-        gates *= 0.5
-        np.tanh(gates, out=gates)
-        gates += 1
-        gates *= 0.5
-        recalled *= gates[size:]
-        candidate = np.tanh(driven[2 * size :] + recalled)
-        change = candidate - state
-        change *= gates[:size]
-        return state + change, gates, candidate, recalled, change
+            np.multiply(slope, change, out=to_update)
+            np.subtract(_ONE, np.square(candidate, out=to_candidate), out=to_candidate)
+            to_candidate *= passed
+            np.multiply(to_candidate, reset, out=to_recalled)
+            np.subtract(to_candidate, to_recalled, out=to_reset)
+            to_reset *= recalled
+            # The state reaches the candidate through the reset gate, and the input directly.
+            by_gate = to_cell.view(item)
+            by_gate[:] = by_lane[:, :3]
+            slopes.from_state[:] += to_cell.T.dot(before)
+            slope += np.matmul(to_cell, weights.from_state, out=passed)
+            by_gate[:, 2] = by_lane[:, 3]
+            if len(cleared):
+                slope[cleared] = 0
+
+        by_word = _sums_by_word(to_cells.reshape(-1, 3 * size), counts, ranks.ravel())
+        np.matmul(by_word.T, embedded, out=slopes.from_input)
+        slopes.embedding[words] = by_word @ weights.from_input[:, :-1]
+        return -float(scores.sum()), gradient, state.T
 
     def _output(
         self, weights: Parameters, states: np.ndarray, targets: np.ndarray, slopes: Parameters | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The log probability of each target, from one row of `states` each.
+        """The log probability of each target, from one row of `states` each, and 0 for padding.
 
         Given `slopes`, it fills them in for the output layers and also returns those of the states.
         """
-        classes = self.class_of[targets]
-        order = np.argsort(classes, kind="stable")
-        classes, targets, states = classes[order].astype(np.intp), targets[order], states.take(order, axis=0)
-        # No state exceeds 1, so the weights bound the logits.
-        bound = max((np.abs(layer) @ np.ones_like(layer[0])).max() for layer in (weights.to_class, weights.to_word))
-        softmax = partial(_softmax, shifted=bound > _SAFE_LOGIT, with_errors=bool(slopes))
-
-        columns = np.arange(len(targets))
-        scores, errors = softmax(weights.to_class @ states.T, classes * len(columns) + columns)
+        n_classes = len(weights.to_class)
+        classes = self.class_of.take(targets)
+        classes[targets < 0] = n_classes
+        order = classes.argsort(kind="stable")
+        classes = classes.take(order)
+        edges = classes.searchsorted(np.arange(n_classes + 1, dtype=classes.dtype))
+        real, padding = order[: edges[-1]], order[edges[-1] :]
+        scores = np.zeros(len(order), states.dtype)
+        if not len(real):
+            return scores, np.zeros_like(states)
+        states = _with_ones(states.take(real, axis=0))
+
+        among = Softmax(weights.to_class, states, classes[: len(real)], np.array([0, n_classes]), edges[[0, -1]])
+        state_slopes = among.backpropagate(slopes.to_class) if slopes else None
+        within = Softmax(weights.to_word, states, targets.take(real), self.class_starts, edges)
+        scores[real] = among.scores + within.scores
         if slopes:
-            np.matmul(errors, states, out=slopes.to_class)
-            state_slopes = errors.T @ weights.to_class
-
-        edges = np.searchsorted(classes, np.arange(len(self.class_starts)))
-        places = (targets - self.class_starts[classes]) * np.diff(edges)[classes] + columns - edges[classes]
-        for words, members in self._classes_between(edges):
-            within, errors = softmax(weights.to_word[words] @ states[members].T, places[members])
-            scores[members] += within
-            if slopes:
-                np.matmul(errors, states[members], out=slopes.to_word[words])
-                state_slopes[members] += errors.T @ weights.to_word[words]
-        back = np.empty_like(order)
-        back[order] = columns
-        return scores[back], state_slopes.take(back, axis=0) if slopes else None
-
-    def _classes_between(self, edges: np.ndarray) -> Iterator[tuple[slice, slice]]:
-        """For each class that has several words and any target, its words and its targets."""
-        for words, members in zip(pairwise(self.class_starts.tolist()), pairwise(edges.tolist())):
-            if words[1] - words[0] > 1 and members[1] > members[0]:
-                yield slice(*words), slice(*members)
+            state_slopes += within.backpropagate(slopes.to_word)
+            back = np.zeros_like(order)
+            back[real] = np.arange(len(real))
+            state_slopes = state_slopes.take(back, axis=0)
+            state_slopes[padding] = 0
+        return scores, state_slopes
 
 
 class Trainer:
@@ -218,31 +202,82 @@ class Trainer:
         for start in range(0, len(inputs), self.window):
             window = slice(start, start + self.window)
             _, gradient, state = self.network.backpropagate(inputs[window], targets[window], state)
-            self._descend(gradient / (self.window * lanes))
+            self._descend(gradient, self.window * lanes)
 
-    def _descend(self, gradient: np.ndarray) -> None:
-        gradient /= max(1, np.linalg.norm(gradient))
+    def _descend(self, gradient: np.ndarray, n_tokens: int) -> None:
+        """One step along the mean gradient, clipped to length 1. The summed `gradient` is used up as working space.
+
+        The moments are kept as decayed sums, 10 and 100 times their size, which saves two passes over the vector.
+        """
+        gradient *= 1 / max(n_tokens, float(np.linalg.norm(gradient)))
         self.updates += 1
-        self.mean += 0.1 * (gradient - self.mean)
-        self.variance += 0.01 * (gradient * gradient - self.variance)
-        step = self.learning_rate * (1 - 0.99**self.updates) ** 0.5 / (1 - 0.9**self.updates)
-        self.network.vector -= step * self.mean / (np.sqrt(self.variance) + 1e-6)
-
-
-def _softmax(
-    logits: np.ndarray, places: np.ndarray, shifted: bool, with_errors: bool
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """For each column, the log probability at its flat place, and if asked the loss's slopes for the logits."""
-    if shifted:
-        logits -= logits.max(axis=0)
-    picked = logits.take(places)
-    odds = np.exp(logits, out=logits)
-    totals = np.add.reduce(odds)
-    if with_errors:
-        odds /= totals
-        odds.ravel()[places] -= 1
-    return picked - np.log(totals), odds if with_errors else None
+        self.mean *= 0.9
+        self.mean += gradient
+        self.variance *= 0.99
+        self.variance += np.square(gradient, out=gradient)
+        step = np.sqrt(self.variance, out=gradient)
+        step += 10 * 1e-6
+        np.divide(self.mean, step, out=step)
+        step *= self.learning_rate * (1 - 0.99**self.updates) ** 0.5 / (1 - 0.9**self.updates)
+        self.network.vector -= step
+
+
+class _Cell:
+    """The recurrent step, for inputs that are rows of `embedded`."""
+
+    def __init__(self, weights: Parameters, embedded: np.ndarray):
+        n_gates = 2 * weights.embedding.shape[1]
+        # The gates' sigmoid is taken as (1 + tanh(x / 2)) / 2, which cannot overflow.
+        self.state_to_gates = weights.from_state[:n_gates].T.copy() / 2
+        self.state_to_candidate = weights.from_state[n_gates:].T.copy()
+        self.in_gates = embedded @ (weights.from_input[:n_gates].T / 2)
+        self.in_candidate = embedded @ weights.from_input[n_gates:].T
+
+    def advance(self, inputs: np.ndarray, state: np.ndarray, out: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Write the next state to `out`. Returns both gates, the candidate, the old state's part in it, the change."""
+        gates, recalled = state.dot(self.state_to_gates), state.dot(self.state_to_candidate)
+        gates += self.in_gates.take(inputs, axis=0)
+        np.tanh(gates, out=gates)
+        gates += _ONE
+        gates *= _HALF
+        update, reset = gates[:, : state.shape[1]].copy(), gates[:, state.shape[1] :].copy()
+        recalled *= reset
+        candidate = self.in_candidate.take(inputs, axis=0)
+        candidate += recalled
+        np.tanh(candidate, out=candidate)
+        change = candidate - state
+        change *= update
+        np.add(state, change, out=out)
+        return update, reset, candidate, recalled, change
+
+
+def _distinct(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words from the rarest on, their counts, and each token's rank among them."""
+    counts = np.bincount(tokens.ravel())
+    small = np.min_scalar_type(tokens.size)
+    words = np.flatnonzero(counts > 0)
+    words = words[np.argsort(counts[words].astype(small), kind="stable")]
+    ranks = np.empty(len(counts), small)
+    ranks[words] = np.arange(len(words))
+    return words, counts[words], ranks.take(tokens)
+
+
+def _sums_by_word(values: np.ndarray, counts: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Add up a row for each token to a row for each distinct word, all words of the same count at once."""
+    order, ones = ranks.argsort(kind="stable"), np.ones(counts[-1], values.dtype)
+    sums = np.empty((len(counts), values.shape[1]), values.dtype)
+    for first, end in pairwise([0, *(np.flatnonzero(counts[1:] > counts[:-1]) + 1).tolist(), len(counts)]):
+        count, n_words = int(counts[first]), end - first
+        tokens, order = order[: count * n_words], order[count * n_words :]
+        if count == 1:
+            values.take(tokens, axis=0, out=sums[first:end], mode="clip")
+        else:
+            terms = values.take(tokens.reshape(n_words, count).T, axis=0, mode="clip")
+            ones[:count].dot(terms.reshape(count, -1), out=sums[first:end].ravel())
+    return sums
 
 
 def _with_ones(matrix: np.ndarray) -> np.ndarray:
-    return np.hstack([matrix, np.ones((len(matrix), 1), matrix.dtype)])
+    wider = np.empty((len(matrix), matrix.shape[1] + 1), matrix.dtype)
+    wider[:, :-1], wider[:, -1] = matrix, 1
+    return wider

@@ -37,6 +37,8 @@ from casemill.sources.store import materialized
 _END_WORD = 0
 _OTHER = 1
 _BLOCK_BYTES = 16 << 20
+# Scoring takes a step for each token of a block's longest text, and keeps only the tokens of a block in memory.
+_SCORED_BYTES = 64 << 20
 _PIECES = 64
 
 
@@ -108,8 +110,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     `score` is the model's, and `base_score` that of the add-one smoothed counts alone.
     """
-    fields = "n_tokens long, n_known long, n_other long, network double, counts double, other_counts double"
-    scores = per_text(partial(_score, model.network, model.lookup), f"{fields}, unlisted array<long>", _BLOCK_BYTES)
+    fields = "network double, n_tokens long, n_known long, n_other long, counts double, other_counts double"
+    scores = per_text(partial(_score, model.network, model.lookup), f"{fields}, unlisted array<long>", _SCORED_BYTES)
     scored = docs.select("doc_id", *named(scores=scores, place=F.monotonically_increasing_id()))
     scored = materialized(scored.select("doc_id", "place", "scores.*"))
     rare = (
@@ -169,10 +171,12 @@ def _train(
     network: Network, lookup: Broadcast, settings: Settings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     trainer, seen = Trainer(network, settings.window, settings.lanes, settings.learning_rate), 0
+    # Training tells only the named words apart, and their index is small enough for the cache.
+    by_name = lookup.value.words[: lookup.value.n_named + 1]
     for batch in batches:
         for block in text_blocks(batch["text"], _BLOCK_BYTES):
             words, _ = _word_sequences(batch["text"][block])
-            trainer.learn(lookup.value.tokens[lookup.value.words.get_indexer(words)])
+            trainer.learn(lookup.value.tokens[by_name.get_indexer(words)])
             seen += len(words)
     if seen:
         pieces = np.array_split(trainer.network.vector, _PIECES)
@@ -180,16 +184,26 @@ def _train(
 
 
 def _score(network: Network, lookup: Broadcast, texts: pa.Array) -> pa.StructArray:
+    log_counts = np.log10(lookup.value.counts + 1)
+    tokens, sums = zip(*(_look_up(lookup.value, log_counts, texts[block]) for block in text_blocks(texts)))
+    tokens, sums = np.concatenate(tokens), pa.concat_arrays(sums)
+    return struct_of(
+        network=network.log_likelihoods(tokens, sums.field("n_tokens").to_numpy()) / np.log(10),
+        **{field.name: sums.field(field.name) for field in sums.type},
+    )
+
+
+def _look_up(lookup: Lookup, listed_log_counts: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, pa.StructArray]:
+    """The network's tokens of all texts, and for each text what the counts say about it."""
     words, lengths = _word_sequences(texts)
-    places = lookup.value.words.get_indexer(words)
-    tokens, log_counts = lookup.value.tokens[places], np.log10(lookup.value.counts + 1)[places]
+    places = lookup.words.get_indexer(words)
+    tokens, log_counts = lookup.tokens[places], listed_log_counts[places]
     firsts = np.cumsum(lengths) - lengths
     unlisted = np.flatnonzero(places < 0)
-    return struct_of(
+    return tokens, struct_of(
         n_tokens=lengths,
         n_known=np.add.reduceat(log_counts > 0, firsts, dtype=np.int64),
         n_other=np.add.reduceat(tokens == _OTHER, firsts, dtype=np.int64),
-        network=network.log_likelihoods(tokens, lengths) / np.log(10),
         counts=np.add.reduceat(log_counts, firsts),
         other_counts=np.add.reduceat(log_counts * (tokens == _OTHER), firsts),
         unlisted=lists_of(words[unlisted], np.searchsorted(firsts, unlisted, side="right") - 1, len(texts)),

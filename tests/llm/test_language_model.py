@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casemill.llm import jobs
+from casemill.llm.documents import BLOCK_BYTES
 from casemill.llm.gru import END, Network, Trainer
 from casemill.llm.language_model import Settings, score_documents, train_language_model
 from tests.llm.corpora import ODD_ROWS, ascii_lower, documents, prose, words_of
@@ -45,6 +46,74 @@ def test_texts_scored_together_and_in_windows_score_as_in_one_unbroken_run(netwo
     assert network.log_likelihoods(np.concatenate(texts), np.array(list(map(len, texts)))) == pytest.approx(alone)
 
 
+@pytest.mark.parametrize("output_scale", [1, 200])
+def test_single_precision_scores_equal_the_plain_formulas(network, output_scale):
+    network = network.with_vector(network.vector.astype(np.float32))
+    for layer in network.unpack(network.vector)[-2:]:
+        layer *= output_scale
+    weights = network.unpack(network.vector.astype(np.float64))
+
+    def plain(text):
+        state, total = np.zeros(3), 0
+        for word, target in zip([END, *text], text):
+            driven = (weights.from_input @ np.append(weights.embedding[word], 1)).reshape(3, 3)
+            recurrent = (weights.from_state @ state).reshape(3, 3)
+            update, reset = 1 / (1 + np.exp(-driven[:2] - recurrent[:2]))
+            state = (1 - update) * state + update * np.tanh(driven[2] + reset * recurrent[2])
+            classes, words = (layer @ np.append(state, 1) for layer in weights[-2:])
+            own = network.class_of[target]
+            total += classes[own] - np.logaddexp.reduce(classes)
+            total += words[target] - np.logaddexp.reduce(words[network.class_of == own])
+        return total
+
+    random = np.random.default_rng(5)
+    texts = [np.append(random.integers(1, 9, size=size), END) for size in (40, 0, 7, 40)]
+    # So many copies span several windows.
+    scores = network.log_likelihoods(np.concatenate(texts * 1000), np.array(list(map(len, texts * 1000))))
+    assert scores == pytest.approx(list(map(plain, texts)) * 1000, rel=2e-6)
+
+
+def test_repeated_words_share_the_products_of_the_input_layer(network):
+    products = []
+
+    class Counted(np.ndarray):
+        def __array_ufunc__(self, ufunc, method, *operands, out=(), **options):
+            if out:
+                options["out"] = tuple(map(np.asarray, out))
+            result = getattr(ufunc, method)(*map(np.asarray, operands), **options)
+            if ufunc is np.matmul:
+                products.append(result.size * operands[0].shape[-1])
+            return np.asarray(result).view(Counted)
+
+    def multiplications(inputs):
+        products.clear()
+        counted = network.with_vector(network.vector.view(Counted))
+        counted.backpropagate(inputs, np.ones_like(inputs), np.zeros((3, 4)))
+        return sum(products)
+
+    # Each word meets the input weights once forward and once backward.
+    for_each_word = 2 * network.unpack(network.vector).from_input[:, :-1].size
+    distinct = np.arange(1, 9).reshape(2, 4)
+    assert multiplications(distinct) - multiplications(np.ones_like(distinct)) >= 7 * for_each_word
+
+
+def test_a_window_of_padding_teaches_nothing(network):
+    loss, gradient, _ = network.backpropagate(np.ones((2, 4), int), np.full((2, 4), -1), np.zeros((3, 4)))
+    assert loss == 0 and not gradient.any()
+
+
+def test_updates_equal_plain_adam_with_clipping(network):
+    trainer, random = Trainer(network, window=4, lanes=8, learning_rate=0.02), np.random.default_rng(6)
+    vector, mean, variance = network.vector.copy(), 0, 0
+    for update, spread in enumerate([1e-5, 0.1, 50, 0.1], start=1):
+        summed = random.normal(0, spread, len(vector))
+        gradient = summed / 32 / max(1, np.linalg.norm(summed / 32))
+        mean, variance = 0.9 * mean + 0.1 * gradient, 0.99 * variance + 0.01 * gradient**2
+        vector -= 0.02 * (1 - 0.99**update) ** 0.5 / (1 - 0.9**update) * mean / (np.sqrt(variance) + 1e-6)
+        trainer._descend(summed, 32)
+        assert trainer.network.vector == pytest.approx(vector, abs=1e-12)
+
+
 def test_the_state_remembers_what_counts_cannot():
     sound, unsound = ([[2, 4, 4, 4, 4, last, END], [3, 4, 4, 4, 4, 5 - last, END]] for last in (2, 3))
     trainer = Trainer(Network.from_counts(np.ones(5), classes=2, hidden=12), window=16, lanes=8, learning_rate=0.02)
@@ -83,6 +152,17 @@ def test_the_probabilities_of_all_first_tokens_add_up_to_one(spark):
     assert 10**end + sum(10 ** (score - end) for score in scores.values()) == pytest.approx(1, abs=1e-5)
 
 
+def test_texts_score_alike_in_every_block_of_a_large_batch(spark):
+    texts = [prose(seed, 400 + seed, vocabulary=60) for seed in range(7)]
+    model = train_language_model(documents(spark, list(enumerate(texts))), Settings(vocabulary=16, lookup_words=30))
+    many = texts * (2 * BLOCK_BYTES // len("".join(texts)) + 1)
+    alone, together = (
+        np.array(sorted(score_documents(documents(spark, list(enumerate(each))).coalesce(1), model).collect()))[:, 1:]
+        for each in (texts, many)
+    )
+    assert together == pytest.approx(np.resize(alone, together.shape))
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []))
     assert score_documents(documents(spark, []), model).count() == 0
