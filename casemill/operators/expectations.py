@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.functions.logic import verdict
+from casemill.functions.logic import all_of, verdict
 from casemill.operators.combine import repeated_keys, union_all
 from casemill.vocabulary import FAIL
 
@@ -58,13 +58,20 @@ def unique_grain(model: str, columns: Sequence[str]) -> Expectation:
     return Expectation(model, "grain_unique", WHOLE_ROW, lambda models: repeated_keys(models[model], columns))
 
 
-def relationship(model: str, column: str, parent: str, within: Sequence[str] = ()) -> Expectation:
-    """Every non-null value occurs in the parent's column of the same name. Each orphaned row is a failure."""
+def relationship(
+    model: str, column: str, parent: str, within: Sequence[str] = (), counted_in: str | None = None
+) -> Expectation:
+    """Every non-null value occurs in the parent's column of the same name. Each orphaned row is a failure.
+
+    If the model is a summary, `counted_in` names its column that says how many rows each stands for.
+    """
     key = [*within, column]
 
     def offenders(models: Models) -> DataFrame:
-        used = models[model].where(F.isnotnull(column)).groupBy(*key).agg(F.count("*").alias("rows"))
-        return used.join(models[parent].select(*key).distinct(), key, "left_anti")
+        used = models[model].where(F.isnotnull(column)).select(*key, _weight(counted_in).alias("rows"))
+        known = models[parent].where(all_of(map(F.isnotnull, key))).select(*key, F.lit(True).alias("_known"))
+        keys = union_all(used, known).groupBy(*key).agg(F.sum("rows").alias("rows"), F.max("_known").alias("_known"))
+        return keys.where(F.isnull("_known")).drop("_known")
 
     return Expectation(model, "relationships", column, offenders, weight="rows")
 
@@ -72,15 +79,16 @@ def relationship(model: str, column: str, parent: str, within: Sequence[str] = (
 def run_expectations(models: Models, expectations: Sequence[Expectation]) -> DataFrame:
     """One row per expectation with its number of `failures` and its `status`.
 
-    All conditions on the rows of one model are counted in a single scan.
+    All conditions on the rows of one model are counted in a single scan, and all other offenders in a single stage.
     """
-    results, per_row = [], defaultdict(list)
-    for test in expectations:
+    offenders, totals, per_row = [], [], defaultdict(list)
+    for number, test in enumerate(expectations):
         if test.condition is None:
-            failures = F.zeroifnull(F.sum(test.weight)) if test.weight else F.count("*")
-            results.append(test.offenders(models).agg(F.inline(F.array(_result(test, failures)))))
+            offenders.append(test.offenders(models).select(_weight(test.weight).alias(f"test_{number}")))
+            totals.append(_result(test, F.zeroifnull(F.sum(f"test_{number}"))))
         else:
             per_row[test.model].append(_result(test, F.count_if(test.condition)))
+    results = [union_all(*offenders).agg(F.inline(F.array(*totals)))] if offenders else []
     results += (models[model].agg(F.inline(F.array(*counts))) for model, counts in per_row.items())
     return union_all(*results).withColumn("status", verdict(F.col("failures") > 0))
 
@@ -94,6 +102,10 @@ def assert_expectations(models: Models, expectations: Sequence[Expectation]) ->
         )
 
 
+def _weight(column: str | None) -> Column:
+    return F.col(column) if column else F.lit(1)
+
+
 def _result(test: Expectation, failures: Column) -> Column:
     names = (F.lit(getattr(test, field)).alias(field) for field in ("model", "test_name", "column_name"))
     return F.struct(*names, failures.alias("failures"))

@@ -33,7 +33,7 @@ def restated_gold_refresh(
     )
     for eligibility, timeliness in zip(*arrivals):
         gold = restated.refresh(Sources(eligibility, timeliness, staged.counties))
-    return monthly_summary(gold, restated.current(staged.counties), staged)
+    return monthly_summary(gold, staged)
 
 
 def gold_acceptance_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

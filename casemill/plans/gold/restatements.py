@@ -7,6 +7,7 @@ from casemill.functions.months import is_valid_month
 from casemill.functions.ratios import money_total
 from casemill.operators.combine import labelled, union_all
 from casemill.plans.gold.acceptance import TrustedGold, publish_gold
+from casemill.plans.gold.coverage import reported_months
 from casemill.plans.gold.star import Sources
 from casemill.plans.silver.history import CurrentCaseload, ProcessingHistory, has_county_month
 from casemill.session import concurrently
@@ -35,20 +36,23 @@ class RestatedGold:
         return Sources(caseload, self.processing.rows.read(), counties)
 
 
-def monthly_summary(gold: TrustedGold, current: Sources, staged: Sources) -> DataFrame:
-    """Per agency and current month: the gate's verdict, the staged rows that were superseded, and what Gold holds."""
+def monthly_summary(gold: TrustedGold, staged: Sources) -> DataFrame:
+    """Per agency and current month: the gate's verdict, the staged rows that were superseded, and what Gold holds.
+
+    `gold` is what the last refresh returned, which has counted the rows of current Silver already.
+    """
     # The calendar bounds the number of months.
     months = F.broadcast(gold.star["dim_month"].select("month_key", "reporting_month"))
     usable = staged._replace(eligibility=staged.eligibility.where(has_county_month()))
     rows = {
         "staged": union_all(*usable.reports().values()).select("agency_id", "reporting_month"),
-        "current": union_all(*current.reports().values()).select("agency_id", "reporting_month"),
+        "current": reported_months(gold.members).select("agency_id", "reporting_month", "row_count"),
         "caseload": gold.star["fact_caseload"].join(months, "month_key"),
         "processing": gold.star["fact_processing"].join(months, "month_key"),
     }
     counts = {name: F.count_if(F.col("origin") == name) for name in rows}
     figures = {
-        "superseded_rows": counts["staged"] - counts["current"],
+        "superseded_rows": counts["staged"] - F.zeroifnull(F.sum("row_count")),
         "caseload_rows": counts["caseload"],
         "processing_rows": counts["processing"],
         "total_cases": F.sum("case_count"),

@@ -111,10 +111,12 @@ class ProcessingHistory:
     def apply(self, staged: DataFrame) -> None:
         """Apply an increment of loads. After a stop, simply apply it again."""
         increment = staged.where(is_valid_month("reporting_month"))
+        # The list of loads tells which parts are touched and which rows replaced, so the rows are read only once more.
+        arriving = _loads_in(increment)
         concurrently(
             staged.sparkSession,
-            lambda: self.rows.merge(increment, _keep_latest_loads),
-            lambda: self.loads.merge(increment.select(*_LOAD_TYPES), lambda old, new: old.unionByName(new).distinct()),
+            lambda: self.rows.merge(arriving, lambda stored, loads: _keep_latest_loads(stored, increment, loads)),
+            lambda: self.loads.merge(arriving, lambda old, new: old.unionByName(new).distinct()),
         )
 
     def read(self) -> DataFrame:
@@ -128,12 +130,18 @@ def _one_per_key(rows: DataFrame, *recency: str) -> DataFrame:
     return greatest_per_key(with_county_match(rows), COUNTY_MONTH, [*recency, *CASELOAD_MEASURES]).drop(*recency)
 
 
-def _keep_latest_loads(stored: DataFrame, increment: DataFrame) -> DataFrame:
-    # A load that comes again ties with its stored self, and `is_new` lets just one of them through.
-    both = stored.withColumn("is_new", F.lit(False)).unionByName(increment.withColumn("is_new", F.lit(True)))
+def _loads_in(rows: DataFrame) -> DataFrame:
+    return measured(rows.select(*_LOAD_TYPES).distinct())
+
+
+def _keep_latest_loads(stored: DataFrame, increment: DataFrame, arriving_loads: DataFrame) -> DataFrame:
+    def together(old: DataFrame, new: DataFrame) -> DataFrame:
+        # A load that comes again ties with its stored self, and `is_new` lets just one of them through.
+        return old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+
+    both, loads = together(stored, increment), together(_loads_in(stored), arriving_loads)
     recency = ["loaded_at", "source_file", "is_new"]
     load = [*AGENCY_MONTH, *recency]
-    loads = both.select(load).distinct()
     # Replaced loads are far fewer than current ones, so their list can be sent to the rows for far longer.
     replaced = loads.exceptAll(greatest_per_key(loads, AGENCY_MONTH, recency))
     return spread_join(both.dropna(subset=load), measured(replaced), load, "left_anti").drop("is_new")

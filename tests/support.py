@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -134,6 +134,19 @@ def plans_written_to(folder: str) -> Iterator[list[str]]:
         yield plans
 
 
+def metered(rows: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """The same rows, and a function that tells how many times over they have been read so far."""
+    spark, total = rows.sparkSession, rows.count()
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), lambda: read.value / total
+
+
 def shuffles_in(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan))
 
