@@ -1,10 +1,12 @@
-"""Stored tables with one row per key, which take in an increment with a single shuffle."""
+"""Stored tables with one row per key, which take in an increment with two scans and a single shuffle."""
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from casemill.operators.joins import join_on
@@ -18,9 +20,18 @@ _FEWEST_ROWS_PER_TASK = 25_000
 # Rows that are copied keep their files apart. Beyond this many files a part, they are gathered again.
 _FILES_PER_PART = 16
 
+# Tasks that share a part take mostly whole slices of it. Groups then stay together, and compress better.
+_SLICES_PER_PART = 16
+
+# Every group has a sketch of its distinct keys, so it must be small.
+_SKETCH_ERROR = 0.1
+
 
 class KeyedTable(Table):
-    """A table by month whose key includes the `month_column` and the columns `bucket_by`."""
+    """A table by month whose key includes the `month_column` and the columns `bucket_by`.
+
+    The rows that agree in these columns are a group.
+    """
 
     def reduce(
         self, increment: DataFrame, key: Sequence[str], one_per: Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -31,36 +42,77 @@ class KeyedTable(Table):
         and give the same result if some of the rows were aggregated before.
         """
         base = self.version()
-        part = self._part(base.buckets)
-        arriving = increment.groupBy(part).agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*key))).collect()
-        # All rows of a key meet in one task, so a part with many repeats is thinned out where it is read.
-        repetitive = {name for name, rows, keys in arriving if rows - keys > min(rows / 5, _ROWS_PER_TASK)}
-        if repetitive:
-            repeats = part.isin(repetitive)
-            increment = increment.where(~repeats).unionByName(one_per(increment.where(repeats), key))
-        sizes = {name: keys if name in repetitive else rows for name, rows, keys in arriving}
-        touched = base.folders_of(sizes)
-        with self._split(self._read(touched), len(touched), increment) as (met, unmet):
-            rows = met.unionByName(increment).withColumn("part", part)
-            tasks = self._tasks(sum(sizes.values()) + met.count())
-            # Ranges keep both a key and a part together, so one shuffle serves the aggregate and the files.
-            reduced = one_per(rows.repartitionByRange(tasks, "part", *key), ["part", *key])
-            written = self._write(reduced.drop("part").unionByName(unmet), base.buckets, gathered=True)
+        row_slice = self._slice(base.buckets)
+        distinct_keys = F.approx_count_distinct(F.xxhash64(*key), _SKETCH_ERROR)
+        counted = increment.groupBy(self._group).agg(F.count("*").alias("_rows"), distinct_keys.alias("_keys"))
+        with scratch_copy(counted) as groups:
+            arriving = groups.groupBy(row_slice).sum("_rows", "_keys").collect()
+            # All rows of a key meet in one task, so a slice with many repeats is thinned out where it is read.
+            repetitive = self._repetitive(arriving)
+            if repetitive:
+                repeats = row_slice["id"].isin([piece.id for piece in repetitive])
+                increment = increment.where(~repeats).unionByName(one_per(increment.where(repeats), key))
+            sizes = Counter({piece: keys if piece in repetitive else rows for piece, rows, keys in arriving})
+            touched = base.folders_of({piece.part for piece in sizes})
+            with self._split(self._read(touched), len(touched), groups) as (met, unmet, met_counts):
+                sizes.update(dict(met_counts.groupBy(row_slice).sum("_rows").collect()))
+                rows = self._in_ranges(met.unionByName(increment).withColumn("_slice", row_slice["id"]), key, sizes)
+                reduced = one_per(rows, [*key, "_task"]).drop("_task")
+                written = self._write(reduced.unionByName(unmet), base.buckets, gathered=True)
         self._swap(base, touched, written)
 
+    @property
+    def _group(self) -> list[str]:
+        return [self.month_column, *self.bucket_by]
+
+    def _slice(self, buckets: int) -> Column:
+        """A row's `part`, and the `id` of the slice of that part which holds its group."""
+        group = (F.col(name).cast(self.schema[name].dataType) for name in self._group)
+        part, number = self._part(buckets), F.pmod(F.hash(*group), F.lit(_SLICES_PER_PART))
+        return F.struct(part.alias("part"), F.xxhash64(part, number).alias("id"))
+
     def _tasks(self, rows: int) -> int:
         cores = min(self.spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_PER_TASK)
         return max(math.ceil(rows / _ROWS_PER_TASK), cores, 1)
 
+    def _repetitive(self, arriving: Sequence[Row]) -> set[Row]:
+        """The slices whose repeats are worth another scan, since they would swell the whole shuffle or one task."""
+        total = sum(rows for _, rows, _ in arriving)
+        repeats = {piece: rows - keys for piece, rows, keys in arriving if rows - keys > min(rows / 5, _ROWS_PER_TASK)}
+        bearable = 0 if sum(repeats.values()) > total / 5 else total / self._tasks(total) / 5
+        return {piece for piece, count in repeats.items() if count > bearable}
+
+    def _in_ranges(self, rows: DataFrame, key: Sequence[str], sizes: Counter[Row]) -> DataFrame:
+        """Lay the slices end to end and shuffle an equal range of them to each `_task`.
+
+        Ranges keep both a key and a part together, so one shuffle serves the aggregate and the files.
+        Their bounds follow from the `sizes`, where `repartitionByRange` would read all rows to sample them.
+        """
+        tasks, pieces = self._tasks(sizes.total()), sorted(sizes)
+        if tasks == 1:
+            return rows.drop("_slice").repartition(1).withColumn("_task", F.lit(0))
+        starts = accumulate((sizes[piece] for piece in pieces), initial=0)
+        ranges = {piece.id: f"({piece.id}L, {start}L, {sizes[piece]}L)" for piece, start in zip(pieces, starts)}
+        # The calendar and the limit on buckets bound the number of slices.
+        slices = F.broadcast(self.spark.sql(f"VALUES {', '.join(ranges.values())} AS slices(_slice, _start, _size)"))
+        position = F.col("_start") + F.pmod(F.xxhash64(*key), "_size")
+        placed = slices.join(rows, "_slice").withColumn("_task", (position * tasks / sizes.total()).cast("int"))
+        return placed.drop(*slices.columns).repartitionById(tasks, "_task")
+
     @contextmanager
-    def _split(self, stored: DataFrame, parts: int, increment: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """The stored rows that the increment may change, and those that can be copied without a shuffle."""
-        everything = stored, stored.limit(0)
+    def _split(self, stored: DataFrame, parts: int, groups: DataFrame) -> Iterator[tuple[DataFrame, ...]]:
+        """The stored rows that the arriving groups may change, and those that can be copied without a shuffle.
+
+        The third frame counts the former in `_rows`, beside the columns of their group.
+        """
+        everything = stored, stored.limit(0), stored.withColumn("_rows", F.lit(1))
         if not parts or is_small(stored) or len(stored.inputFiles()) > _FILES_PER_PART * parts:
             yield everything
             return
-        group = [self.month_column, *self.bucket_by]
-        in_both = join_on(stored.select(group).distinct(), increment.select(group).distinct(), group, nulls_match=True)
-        with scratch_copy(in_both) as shared:
-            sides = (join_on(stored, shared, group, how, nulls_match=True) for how in ("left_semi", "left_anti"))
-            yield tuple(sides) if will_broadcast(shared) else everything
+        counted = stored.groupBy(self._group).agg(F.count("*").alias("_rows"))
+        # The arriving groups grow with the input, yet compress so well that Spark would broadcast them.
+        arriving = groups.select(self._group).hint("merge")
+        with scratch_copy(join_on(counted, arriving, self._group, nulls_match=True)) as in_both:
+            shared = in_both.select(self._group)
+            sides = (join_on(stored, shared, self._group, how, nulls_match=True) for how in ("left_semi", "left_anti"))
+            yield (*sides, in_both) if will_broadcast(shared) else everything

@@ -1,6 +1,7 @@
 """How often keeping Silver current and publishing Gold read their rows, and that odd rows still count."""
 
 from datetime import timedelta
+from random import Random
 from unittest.mock import patch
 
 import pytest
@@ -10,9 +11,11 @@ from casemill.operators import expectations
 from casemill.plans.gold import acceptance
 from casemill.plans.gold.restatements import RestatedGold, monthly_summary
 from casemill.plans.gold.star import Sources
-from casemill.plans.silver.history import ProcessingHistory
+from casemill.plans.silver.history import CurrentCaseload, ProcessingHistory
 from casemill.schemas import ELIGIBILITY_STAGED, TIMELINESS_STAGED
 from casemill.session import configured
+from casemill.sources import keyed
+from casemill.streaming.caseload import LatestCaseload
 from tests.support import (
     AS_IF_LARGE,
     LOADED,
@@ -37,6 +40,12 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def small_tasks():
+    with patch.object(keyed, "_ROWS_PER_TASK", 500):
+        yield
+
+
 def test_processing_loads_are_read_once_to_list_them_and_once_to_store_them(spark, out):
     history = ProcessingHistory(spark, out)
     history.apply(frame(spark, TIMELINESS_STAGED, [processing_row(), processing_row(agency_id=2)]))
@@ -90,3 +99,49 @@ def test_a_relationship_takes_one_shuffle_and_finds_the_same_orphans_in_a_summar
     results = expectations.run_expectations(models, tests)
     assert rows_of(results, "model", "failures") == [("child", 4), ("empty", 0), ("summary", 4)]
     assert shuffles_in(final_plan(results)) == len(tests) + 1
+
+
+def test_a_batch_is_read_once_each_to_count_to_store_and_to_quarantine_it(spark, out, small_tasks):
+    latest = LatestCaseload(spark, out)
+    latest.absorb(frame(spark, ELIGIBILITY_STAGED, [caseload_row(agency_id=agency) for agency in range(600)]), "first")
+    new = [caseload_row(agency_id=agency, report_month="2024-02") for agency in range(1200)]
+    late = [caseload_row(loaded_at=LATER, case_count=None)] * 3
+    batch, reads = metered(frame(spark, ELIGIBILITY_STAGED, [*new, *late, caseload_row(county_name=None)]))
+    with configured(spark, ONLY_SHORT_LISTS_ARE_BROADCAST):
+        latest.absorb(batch, "second")
+    assert reads() == 3
+    assert rows_of(latest.read().groupBy("case_count").count()) == [(4, 1799), (None, 1)]
+    assert latest.quarantine.read().count() == 1
+
+
+@pytest.mark.parametrize("threshold", ["-1", "2500", "10m"])
+def test_nulls_copies_and_empty_batches_leave_one_row_per_key_however_many_tasks(spark, out, small_tasks, threshold):
+    random, current, seen = Random(5), CurrentCaseload(spark, out), {}
+    current.table.bucket_bytes = 8000
+    key_columns, load_columns = ("agency_id", "county_name", "report_month"), ("loaded_at", "case_count")
+    for agencies, count in ((range(1), 0), (range(30), 1500), (range(1), 0), (range(25, 40), 1500)):
+        rows = []
+        for _ in range(count):
+            county = random.choice([None, *(f"COUNTY {number}" for number in range(40))])
+            key = (random.choice(agencies), county, random.choice([None, "2024-13", *["2024-01", "2024-02"] * 9]))
+            load = (random.choice([LOADED, LATER]), random.choice([None, 0, 1]))
+            rows.append(dict(zip(key_columns + load_columns, key + load)))
+            if None not in key and "2024-13" not in key:
+                seen.setdefault(key, []).append(load)
+        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            current.apply(frame(spark, ELIGIBILITY_STAGED, rows + rows[:3] * 300))
+        assert current.table.exists()
+    expected = [
+        (*key, *max(loads, key=lambda load: (load[0], load[1] is not None, load[1])), min(time for time, _ in loads))
+        for key, loads in seen.items()
+    ]
+    found = rows_of(current.table.read(), "agency_id", "county_match", "report_month", *load_columns, "first_loaded_at")
+    assert found == sorted(expected) and current.table.version().buckets > 1
+
+
+def test_one_large_agency_is_shared_evenly_by_the_tasks(spark, out, small_tasks):
+    large = [caseload_row(county_name=f"County {number}") for number in range(3000)]
+    current = CurrentCaseload(spark, out)
+    current.apply(frame(spark, ELIGIBILITY_STAGED, large + [caseload_row(agency_id=n) for n in range(1000)]))
+    files = values_of(current.table.read().groupBy("_metadata.file_path").count(), "count")
+    assert sum(files) == 4000 and max(files) < 600
