top_counties_by_cases: sum and rank small agencies after a single shuffle

Symptom: after the county join, nearly every fact was shuffled twice more, to sum it per county and to rank it, and the monthly totals took a further shuffle.
Evidence: at 10 times sf0.1, 191 MB were shuffled for 0.06 GB of input: 57 for the county sums, 57 for the ranks and 7 for the totals; summing and cutting to fifteen beforehand removed few rows.
Fix: partition the facts of small agencies by agency once and take sums, totals and ranks in that task; large agencies stay spread and are cut down before each shuffle as before. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 674 -> 625 s, shuffle 2.24 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.36 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 541 -> 273 MB; at 6 GB of input CPU 2695 -> 2066 s, shuffle 13.69 -> 6.02 GB, spill 2.30 -> 0.00 GB, read 3.82 -> 2.17 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 906 -> 336 MB; with hot keys, at 1 GB of input CPU 579 -> 499 s, shuffle 1.58 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.33 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 440 -> 273 MB.

@@ -1,11 +1,12 @@
 """Reports on who is enrolled where."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.functions.logic import first_label, stacked
 from casemill.functions.months import is_valid_month, month_at_index, month_index_of, month_number_of, months_of_year
 from casemill.functions.ratios import quotient
+from casemill.operators.grouping import gather_small_groups
 from casemill.operators.joins import spread_join
 from casemill.operators.ordering import rank_within, top_within
 from casemill.operators.sizes import measured
@@ -36,16 +37,29 @@ def monthly_totals(facts: DataFrame) -> DataFrame:
 
 def largest_counties(facts: DataFrame, count: int) -> DataFrame:
     """The counties with the most cases in each month, and their share of all the agency's cases."""
-    counted = facts.where(F.isnotnull("county_fips") & F.isnotnull("case_count"))
-    counties = measured(
-        counted.groupBy(*AGENCY_MONTH, "county_fips").agg(
+
+    def per_county(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*AGENCY_MONTH, "county_fips").agg(
             F.min("county_name").alias("county_name"), F.sum("case_count").alias("total_cases")
         )
-    )
-    largest = top_within(counties, AGENCY_MONTH, [F.desc("total_cases"), "county_fips"], count, "case_rank")
-    everywhere = counties.groupBy(*AGENCY_MONTH).agg(F.sum("total_cases").alias("all_cases"))
+
+    def largest(counties: DataFrame) -> DataFrame:
+        return top_within(counties, AGENCY_MONTH, [F.desc("total_cases"), "county_fips"], count, "case_rank")
+
+    needed = [*AGENCY_MONTH, "county_fips", "case_count"]
+    counted = measured(facts.select(*needed, "county_name").dropna(subset=needed))
+    gathered, spread = gather_small_groups(counted, "agency_id")
+
+    # Where an agency fits in one task, a single shuffle serves its sums, its totals and its ranks.
+    all_cases = F.sum("total_cases").over(Window.partitionBy(*AGENCY_MONTH))
+    of_gathered = largest(per_county(gathered).withColumn("all_cases", all_cases))
+
+    # A large agency stays spread over the tasks, and is summed up and cut down before each shuffle.
+    everywhere = spread.groupBy(*AGENCY_MONTH).agg(F.sum("case_count").alias("all_cases"))
+    of_spread = largest(per_county(spread)).join(everywhere, list(AGENCY_MONTH))
+
     return _as_printed(
-        largest.join(everywhere, list(AGENCY_MONTH)).select(
+        of_gathered.unionByName(of_spread).select(
             *AGENCY_MONTH,
             "case_rank",
             "county_fips",
